@@ -79,7 +79,7 @@ def page_rank(
         if change * shrink / (1 - shrink) <= tolerance:
             break
         last_change = change
-    return scores.select("node", (F.col("score") / F.lit(total)).alias("score"))
+    return scores.select("node", F.try_divide("score", F.lit(total)).alias("score"))
 
 
 def _walk(scores: DataFrame, moves: DataFrame, jumps: DataFrame) -> DataFrame:

@@ -28,6 +28,8 @@ def build_session(
         SparkSession.builder.appName("reeltally")
         .config("spark.ui.enabled", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        # One report generates more classes than Spark keeps by default; reruns would recompile.
+        .config("spark.sql.codegen.cache.maxEntries", "5000")
         .config(map=dict(settings or {}))
     )
     spark = (builder.master(master) if master else builder).getOrCreate()

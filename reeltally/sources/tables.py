@@ -32,6 +32,7 @@ class Commit(NamedTuple):
 
     folder: str
     kind: str
+    key: str
     label: str
 
 
@@ -54,10 +55,16 @@ class StoredTable:
         self._declared = self._schema = StructType.fromDDL(schema) if schema else None
         self._spark = folder.spark
 
+    @classmethod
+    def open(cls, folder: Folder) -> StoredTable:
+        """The table that some job has stored in ``folder``, with the key that it was given."""
+        commits = cls(folder).commits()
+        return cls(folder, commits[-1].key.split(",") if commits and commits[-1].key else ())
+
     def commits(self) -> list[Commit]:
         """The finished writes, oldest first."""
         markers = [name.split("+") for name in (self.folder / _MARKERS).names() if name[0].isdigit()]
-        return [Commit(folder, kind, unquote(label)) for folder, kind, label in markers]
+        return [Commit(*map(unquote, parts)) for parts in markers]
 
     def exists(self) -> bool:
         """Whether any write has finished."""
@@ -156,7 +163,7 @@ class StoredTable:
     def _writing(self, rows: DataFrame, kind: str, label: str) -> Iterator[DataFrame]:
         commits = self.commits()
         number = int(commits[-1].folder.partition("-")[0]) + 1 if commits else 1
-        commit = Commit(f"{number:010d}-{uuid.uuid4().hex[:12]}", kind, label)
+        commit = Commit(f"{number:010d}-{uuid.uuid4().hex[:12]}", kind, ",".join(self.key), label)
         rows.write.partitionBy(*self.partition_by).parquet((self.folder / commit.folder).path)
         yield self._scan(commit)
-        (self.folder / _MARKERS).add_marker(f"{commit.folder}+{kind}+{quote(label, safe='')}")
+        (self.folder / _MARKERS).add_marker("+".join(quote(part, safe=",") for part in commit))

@@ -26,11 +26,11 @@ class Pace:
 CATCH_UP = Pace()
 
 
-def read_stream(spark: SparkSession, source: str, table: str, pace: Pace) -> DataFrame:
-    """The rows of ``source/TABLE.parquet`` as a stream, with the table's declared schema."""
+def read_stream(spark: SparkSession, folder: str, table: str, pace: Pace) -> DataFrame:
+    """The rows of ``folder/TABLE.parquet`` as a stream, with the table's declared schema."""
     reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", pace.files_per_batch)
     # Spark streams a plain path only if it is a folder; as a pattern it may be a single file too.
-    return reader.option("maxFileAge", "36500d").parquet(f"{source}/{{{table}.parquet}}")
+    return reader.option("maxFileAge", "36500d").parquet(f"{folder}/{{{table}.parquet}}")
 
 
 def run_stream(

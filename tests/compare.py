@@ -1,4 +1,4 @@
-"""Holding Spark results against DuckDB's."""
+"""Expected results from outside Spark, and comparing with them."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ import math
 from pathlib import Path
 
 import duckdb
+import numpy as np
 from pyspark.sql import DataFrame
 
 from reeltally.definitions import sql_definition
@@ -52,3 +53,14 @@ def _same(one, other) -> bool:
     if isinstance(one, float) and isinstance(other, float):
         return math.isclose(one, other, rel_tol=1e-12)
     return one == other
+
+
+def solved_page_rank(nodes, edges):
+    """The scores from the linear system itself, without iterating."""
+    index = {node: number for number, node in enumerate(nodes)}
+    moves = np.zeros((len(index), len(index)))
+    for source, target, weight in edges:
+        moves[index[target], index[source]] = weight
+    moves /= np.maximum(moves.sum(axis=0), 1)
+    scores = np.linalg.solve(np.eye(len(index)) - 0.85 * moves, np.ones(len(index)))
+    return dict(zip(index, scores / scores.sum()))

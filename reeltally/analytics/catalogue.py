@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reeltally.functions.numbers import money, or_zero, sums
-from reeltally.functions.times import rental_day, rental_week
+from reeltally.functions.times import week_start
 from reeltally.operators.calendar import timeline
 from reeltally.operators.frames import count_rows, for_each, overall
 from reeltally.operators.ordered import OrderedGroups, sum_before
 from reeltally.operators.ranking import top_per_group
-from reeltally.plans.lookups import copy_categories, film_rentals, rentals_with_payments
+from reeltally.plans.lookups import copy_categories, dated, film_rentals, rentals_with_payments
 from reeltally.sources.scratch import materialize
 from reeltally.sources.shop import Shop, Source, open_shop
 
@@ -19,7 +19,7 @@ from reeltally.sources.shop import Shop, Source, open_shop
 def category_rentals(shop: Shop, days: DataFrame) -> DataFrame:
     """The distinct ``rentals`` of every category on every ``rental_day`` in ``days``, 0 if none."""
     keys = ["rental_day", "category_id"]
-    linked = shop.rental.select(rental_day(), "inventory_id").join(copy_categories(shop), "inventory_id")
+    linked = dated(shop.rental).join(copy_categories(shop), "inventory_id")
     grid = for_each(shop.category, days).join(count_rows(linked, keys, "rentals"), keys, "left")
     return grid.withColumn("rentals", or_zero("rentals"))
 
@@ -28,7 +28,7 @@ def category_daily_share(spark: SparkSession, source: Source) -> DataFrame:
     """Every category's rentals, share and rank on each rental day, unrented ones included."""
     shop = open_shop(spark, source)
     day = Window.partitionBy("rental_day")
-    return category_rentals(shop, shop.rental.select(rental_day())).withColumns(
+    return category_rentals(shop, dated(shop.rental).select("rental_day")).withColumns(
         {
             "share": F.try_divide("rentals", F.sum("rentals").over(day)),
             "day_rank": F.rank().over(day.orderBy(F.desc("rentals"))).cast("bigint"),
@@ -44,7 +44,7 @@ def weekly_film_chart(spark: SparkSession, source: Source, places: int = 10) ->
     """
     shop = open_shop(spark, source)
     keys = ["week_start", "film_id"]
-    counts = materialize(count_rows(film_rentals(shop), [rental_week(), "film_id"], "rentals"))
+    counts = materialize(count_rows(film_rentals(shop), [week_start("rental_day"), "film_id"], "rentals"))
     chart = materialize(top_per_group(counts, ["week_start"], [F.desc("rentals"), "film_id"], places))
 
     standing = F.struct((-F.col("rentals")).alias("shortfall"), "film_id")
@@ -79,7 +79,8 @@ def daily_film_movers(spark: SparkSession, source: Source, places: int = 3) -> D
     shop = open_shop(spark, source)
     by_day = timeline("rental_day")
     days = (
-        shop.rental.select(rental_day())
+        dated(shop.rental)
+        .select("rental_day")
         .distinct()
         .withColumns({"before": F.lag("rental_day").over(by_day), "after": F.lead("rental_day").over(by_day)})
     )
@@ -90,7 +91,7 @@ def daily_film_movers(spark: SparkSession, source: Source, places: int = 3) -> D
     ]
     moves = (
         film_rentals(shop)
-        .select(rental_day(), "film_id")
+        .select("rental_day", "film_id")
         .join(F.broadcast(days), "rental_day")
         .select("film_id", "rental_day", F.inline(F.array(*roles)))
         .where("day is not null and compared_day is not null")

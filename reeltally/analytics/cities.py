@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reeltally.functions.numbers import money, or_zero, sum_where, sums
-from reeltally.functions.times import day_of, is_late, rental_day, rental_month
+from reeltally.functions.times import day_of, month_start
 from reeltally.operators.calendar import change_from_previous, days_between, timeline
 from reeltally.operators.frames import count_rows, for_each
 from reeltally.operators.ranking import winner
 from reeltally.plans.lookups import copy_films, customer_cities, film_rentals, rentals_with_payments
-from reeltally.plans.returns import RETURN_TOTALS, mean_days_held, return_totals
+from reeltally.plans.returns import RETURN_TOTALS, is_late, mean_days_held, return_totals
 from reeltally.sources.shop import Source, open_shop
 
 
@@ -25,7 +25,7 @@ def city_daily_report(spark: SparkSession, source: Source) -> DataFrame:
         rentals_with_payments(shop)
         .join(customer_cities(shop), "customer_id")
         .join(copy_films(shop), "inventory_id", "left")
-        .select("*", rental_day(), F.isnotnull("film_id").alias("has_film"))
+        .select("*", "rental_day", F.isnotnull("film_id").alias("has_film"))
         .groupingSets([by_customer, by_title], *by_customer, "has_film", "title")
         .agg(F.count("*").alias("rentals"), *sums("revenue"), F.count_if(is_late()).alias("late"))
         .groupBy(*city_day)
@@ -61,7 +61,7 @@ def late_returns_cube(spark: SparkSession, source: Source) -> DataFrame:
     return (
         film_rentals(shop)
         .join(customer_cities(shop), "customer_id", "left")
-        .groupBy(rental_month(), "rating", "city_id")
+        .groupBy(month_start("rental_day"), "rating", "city_id")
         .agg(F.count("*").alias("rentals"), *return_totals())
         .cube(*dimensions)
         .agg(F.grouping_id().cast("int").alias("rolled_up"), *sums("rentals", *RETURN_TOTALS))
@@ -85,16 +85,17 @@ def unusual_city_days(spark: SparkSession, source: Source, threshold: float = 4.
     and promotions do not widen their own yardstick. Days without rentals count as 0.
     """
     shop = open_shop(spark, source)
-    day = day_of("rental_date").alias("calendar_day")
-    rentals = shop.rental.join(customer_cities(shop), "customer_id")
-    span = shop.rental.agg(days_between(F.min(day), F.max(day)).alias("days"))
+    keys = ["city_id", "calendar_day"]
+    rentals = shop.rental.withColumn("calendar_day", day_of("rental_date"))
+    counts = count_rows(rentals.join(customer_cities(shop), "customer_id"), keys, "rentals")
+    span = rentals.agg(days_between(F.min("calendar_day"), F.max("calendar_day")).alias("days"))
     calendar = span.select(F.explode("days").alias("calendar_day"))
 
     alike = Window.partitionBy("city_id", F.weekday("calendar_day"))
     distance = F.col("rentals") - F.col("usual_rentals")
     return (
         for_each(shop.city.select("city_id"), calendar)
-        .join(count_rows(rentals, ["city_id", day], "rentals"), ["city_id", "calendar_day"], "left")
+        .join(counts, keys, "left")
         .withColumn("rentals", or_zero("rentals"))
         .withColumn("usual_rentals", F.median("rentals").over(alike))
         .withColumn("spread", F.median(F.abs(distance)).over(alike))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reeltally.functions.numbers import money, or_zero, sums
-from reeltally.functions.times import day_of, is_late, rental_day, rental_month, whole_seconds
+from reeltally.functions.times import month_start, whole_seconds
 from reeltally.operators.calendar import count_events, fill_gaps, timeline
 from reeltally.operators.frames import count_rows
 from reeltally.operators.ordered import OrderedGroups, row_before, sum_before
@@ -18,10 +18,12 @@ from reeltally.operators.quantiles import with_quantile_scores
 from reeltally.operators.ranking import winner
 from reeltally.plans.lookups import (
     copy_films,
+    customer_days,
     film_categories,
     known_customers,
     rentals_with_payments,
 )
+from reeltally.plans.returns import is_late
 from reeltally.sources.scratch import materialize
 from reeltally.sources.shop import Source, open_shop
 
@@ -36,8 +38,8 @@ def customer_summary(spark: SparkSession, source: Source) -> DataFrame:
         .agg(
             F.count("*").alias("rentals"),
             F.sum("revenue").alias("revenue"),
-            day_of(F.min("rental_date")).alias("first_day"),
-            day_of(F.max("rental_date")).alias("last_day"),
+            F.min("rental_day").alias("first_day"),
+            F.max("rental_day").alias("last_day"),
             F.count_distinct("film_id").alias("films"),
             F.count_if(is_late()).alias("late_returns"),
         )
@@ -81,7 +83,7 @@ def customer_rental_sequence(spark: SparkSession, source: Source) -> DataFrame:
 def customer_cohort_retention(spark: SparkSession, source: Source) -> DataFrame:
     """For customers grouped by their first month, how many rent in each later one and what they pay."""
     shop = open_shop(spark, source)
-    months = rentals_with_payments(shop).groupBy("customer_id", rental_month()).agg(*sums("revenue"))
+    months = rentals_with_payments(shop).groupBy("customer_id", month_start("rental_day")).agg(*sums("revenue"))
     cohort = F.min("month_start").over(Window.partitionBy("customer_id"))
     activity = (
         known_customers(months, shop)
@@ -113,7 +115,7 @@ def rolling_active_customers(spark: SparkSession, source: Source) -> DataFrame:
     """
     shop = open_shop(spark, source)
     day, history = F.col("rental_day"), timeline("rental_day", ["customer_id"])
-    visits = known_customers(shop.rental.select("customer_id", rental_day()).distinct(), shop).select(
+    visits = customer_days(shop).select(
         day,
         F.datediff(day, F.lag(day).over(history)).alias("pause_before"),
         F.datediff(F.lead(day).over(history), day).alias("pause_after"),
@@ -152,8 +154,8 @@ def customer_rfm_scores(spark: SparkSession, source: Source) -> DataFrame:
         rentals_with_payments(shop)
         .groupBy("customer_id")
         .agg(
-            F.max(day_of("rental_date")).alias("last_day"),
-            F.count_distinct(day_of("rental_date")).alias("rental_days"),
+            F.max("rental_day").alias("last_day"),
+            F.count_distinct("rental_day").alias("rental_days"),
             money(F.sum("revenue")).alias("revenue"),
         )
     )

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reeltally.functions.numbers import sums
-from reeltally.functions.times import rental_day, rental_month, whole_seconds
+from reeltally.functions.times import month_start, whole_seconds
 from reeltally.operators.calendar import in_periods
-from reeltally.plans.lookups import copy_categories, film_rentals
+from reeltally.plans.lookups import copy_categories, dated, film_rentals
 from reeltally.sources.scratch import Target, target_folder
 from reeltally.sources.shop import Source, open_shop
 from reeltally.sources.tables import StoredTable
@@ -27,9 +27,9 @@ def approx_distinct_customers(spark: SparkSession, source: Source, target: Targe
     Stores one sketch per day in ``customer_sketches`` and merges those for the longer periods.
     """
     days = (
-        open_shop(spark, source)
-        .rental.where(F.isnotnull("customer_id"))
-        .groupBy(rental_day())
+        dated(open_shop(spark, source).rental)
+        .where(F.isnotnull("customer_id"))
+        .groupBy("rental_day")
         .agg(
             F.count("*").alias("rentals"),
             F.hll_sketch_agg("customer_id", _LOG_SKETCH_SIZE).alias("customers"),
@@ -52,7 +52,7 @@ def approx_hold_time_quantiles(spark: SparkSession, source: Source) -> DataFrame
     return (
         film_rentals(open_shop(spark, source))
         .where("return_date >= rental_date")
-        .groupBy(rental_month(), "rental_duration")
+        .groupBy(month_start("rental_day"), "rental_duration")
         .agg(
             F.count("*").alias("returned"),
             *(estimates[index].alias(name) for index, name in enumerate(quantiles)),
@@ -68,8 +68,9 @@ def approx_frequent_films(spark: SparkSession, source: Source) -> DataFrame:
     leaders = F.call_function("approx_top_k", F.col("film_id"), F.lit(128), F.lit(_TRACKED_FILMS))
     shop = open_shop(spark, source)
     return (
-        shop.rental.join(shop.inventory.where(F.isnotnull("film_id")), "inventory_id")
-        .groupBy(rental_month())
+        dated(shop.rental)
+        .join(shop.inventory.where(F.isnotnull("film_id")), "inventory_id")
+        .groupBy(month_start("rental_day"))
         .agg(leaders.alias("leaders"), F.count("*").alias("month_rentals"))
         .select("month_start", F.inline("leaders").alias("film_id", "approx_rentals"), "month_rentals")
         .where("approx_rentals >= 0.009 * month_rentals")

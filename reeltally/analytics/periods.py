@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltally.functions.numbers import money, or_zero, percentage, sums
-from reeltally.functions.times import day_of, is_late, rental_day, rental_month, rental_week
+from reeltally.functions.times import day_of, month_start, week_start
 from reeltally.operators.calendar import fill_gaps, in_periods, timeline
 from reeltally.operators.frames import attach
-from reeltally.plans.lookups import copy_films, film_rentals, rentals_with_payments
+from reeltally.plans.lookups import copy_films, film_rentals, is_active, rentals_with_payments
+from reeltally.plans.returns import is_late
 from reeltally.sources.shop import Source, open_shop
 
 _GRAINS = ("week", "month", "year", "all")
@@ -26,7 +27,7 @@ def daily_corrected_kpis(spark: SparkSession, source: Source) -> DataFrame:
     days = (
         rentals_with_payments(shop)
         .join(copy_films(shop), "inventory_id", "left")
-        .groupBy(rental_day(), "customer_id")
+        .groupBy("rental_day", "customer_id")
         .agg(
             F.count("*").alias("rentals"),
             F.sum("revenue").alias("revenue"),
@@ -38,7 +39,7 @@ def daily_corrected_kpis(spark: SparkSession, source: Source) -> DataFrame:
         .agg(
             *sums("rentals", "revenue", "returned_on_time", "late_returns"),
             F.count("is_known").alias("customers"),
-            F.count_if(F.col("active") == 1).alias("active_customers"),
+            F.count_if(is_active()).alias("active_customers"),
         )
     )
     by_day, late = timeline("rental_day"), F.col("late_returns")
@@ -84,7 +85,7 @@ def period_rollup(spark: SparkSession, source: Source) -> DataFrame:
     is made of whole pieces, so only those rows are repeated for the four grains.
     """
     shop = open_shop(spark, source)
-    piece = F.greatest(rental_week(), rental_month()).alias("piece")
+    piece = F.greatest(week_start("rental_day"), month_start("rental_day")).alias("piece")
     film_range = [F.min("low_film").alias("low_film"), F.max("high_film").alias("high_film")]
     customer_pieces = (
         rentals_with_payments(shop)

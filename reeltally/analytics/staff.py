@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reeltally.functions.numbers import money, or_zero, sums
-from reeltally.functions.times import rental_day, rental_month
+from reeltally.functions.times import month_start
 from reeltally.operators.frames import count_rows, for_each
 from reeltally.plans.lookups import rentals_with_payments, staff_names
 from reeltally.sources.scratch import materialize
@@ -19,16 +19,17 @@ def staff_monthly_scorecard(spark: SparkSession, source: Source) -> DataFrame:
     Idle clerks are included, namesakes stay apart, and all who tie share a day or a rank.
     """
     shop = open_shop(spark, source)
-    shifts = (
+    all_shifts = materialize(
         rentals_with_payments(shop)
-        .groupBy("staff_id", rental_day())
+        .groupBy("staff_id", "rental_day")
         .agg(F.count("*").alias("rentals"), *sums("revenue"))
-        .join(shop.staff, "staff_id", "semi")
     )
-    best_of_day = shifts.groupBy("rental_day").agg(F.max("rentals").alias("best"))
+    shifts = all_shifts.join(shop.staff, "staff_id", "semi")
+    # One row per calendar day.
+    best_of_day = F.broadcast(shifts.groupBy("rental_day").agg(F.max("rentals").alias("best")))
     months = (
-        shifts.join(F.broadcast(best_of_day), "rental_day")
-        .groupBy("staff_id", F.trunc("rental_day", "month").alias("month_start"))
+        shifts.join(best_of_day, "rental_day")
+        .groupBy("staff_id", month_start("rental_day"))
         .agg(
             *sums("rentals", "revenue"),
             F.count("*").alias("days_worked"),
@@ -36,7 +37,7 @@ def staff_monthly_scorecard(spark: SparkSession, source: Source) -> DataFrame:
         )
     )
     cards = materialize(
-        for_each(staff_names(shop), shop.rental.select(rental_month()))
+        for_each(staff_names(shop), all_shifts.select(month_start("rental_day")))
         .join(months, ["staff_id", "month_start"], "left")
         .withColumns({name: or_zero(name) for name in ("rentals", "days_worked", "days_best")})
         .withColumn("revenue", money("revenue"))

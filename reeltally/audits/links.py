@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltally.functions.numbers import or_zero, sum_where, sums
-from reeltally.operators.frames import union_all
+from reeltally.operators.frames import count_rows, union_all
 from reeltally.plans.lookups import rentals_with_payments, with_details
+from reeltally.sources.schemas import KEYS
 from reeltally.sources.shop import Source, open_shop
 
 # Referring table, column, and the table whose key that column points at.
@@ -90,3 +91,25 @@ def daily_count_reconciliation(spark: SparkSession, source: Source) -> DataFrame
         .when(F.col("with_staff") == 0, "staff")
     )
     return days.withColumn("blanked_from", blanked_from)
+
+
+def source_key_audit(spark: SparkSession, source: Source) -> DataFrame:
+    """Rows, distinct keys, null keys and repeated keys of each table that has a key.
+
+    Files do not enforce keys as a database does, and a repeated one multiplies rentals in a join.
+    """
+    shop = open_shop(spark, source)
+    keys = union_all(
+        shop.table(name).select(F.lit(name).alias("table_name"), F.col(key).alias("key"))
+        for name, key in KEYS.items()
+    )
+    return (
+        count_rows(keys, ["table_name", "key"], "times")
+        .groupBy("table_name")
+        .agg(
+            F.sum("times").alias("table_rows"),
+            F.count("key").alias("distinct_keys"),
+            sum_where(F.isnull("key"), "times").alias("null_keys"),
+            F.count_if(F.isnotnull("key") & (F.col("times") > 1)).alias("repeated_keys"),
+        )
+    )

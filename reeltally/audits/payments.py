@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltally.functions.numbers import money, sum_where
-from reeltally.functions.times import day_of, rental_day
-from reeltally.operators.frames import union_all
-from reeltally.operators.ordered import OrderedGroups, max_before, row_before
+from reeltally.functions.times import day_of
+from reeltally.operators.frames import count_rows, union_all
+from reeltally.operators.ordered import OrderedGroups, max_before, row_before, sum_before
+from reeltally.plans.lookups import dated
 from reeltally.sources.scratch import materialize
 from reeltally.sources.shop import Source, open_shop
 
@@ -23,7 +24,7 @@ def daily_cash_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     shop = open_shop(spark, source)
     is_matched, is_cash = F.isnotnull("rental_day"), F.col("entry") == 0
     entries = (
-        shop.payment.join(shop.rental.select("rental_id", rental_day()), "rental_id", "left")
+        shop.payment.join(dated(shop.rental), "rental_id", "left")
         .select(
             "rental_day",
             "amount",
@@ -98,3 +99,28 @@ def attribute_unmatched_payments(spark: SparkSession, source: Source) -> DataFra
             day_of("rental.at").alias("rental_day"),
         )
     )
+
+
+def outlying_payments(spark: SparkSession, source: Source, factor: int = 10) -> DataFrame:
+    """Charges of at least ``factor`` times the median charge of their rental's day.
+
+    They are likely mistyped, and each one lifts the day's revenue and largest payment. The median
+    is the lower middle amount, found exactly from the counts of the day's distinct amounts.
+    """
+    shop = open_shop(spark, source)
+    charges = shop.payment.where("amount > 0").join(dated(shop.rental), "rental_id")
+    amounts = materialize(count_rows(charges, ["rental_day", "amount"], "charges"))
+    totals = amounts.groupBy("rental_day").agg(F.sum("charges").alias("total"))
+    # Both broadcasts hold one row per calendar day.
+    medians = (
+        OrderedGroups(amounts, ["rental_day"], ["amount"])
+        .fold(amounts, cheaper=sum_before(F.col("charges")))
+        .join(F.broadcast(totals), "rental_day")
+        .where("2 * cheaper < total and total <= 2 * (cheaper + charges)")
+        .select("rental_day", F.col("amount").alias("usual_amount"))
+    )
+    return (
+        charges.join(F.broadcast(medians), "rental_day")
+        .where(F.col("amount") >= F.col("usual_amount") * factor)
+        .select("payment_id", "rental_id", "rental_day", "amount", "usual_amount")
+    )

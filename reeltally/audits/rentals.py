@@ -6,11 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltally.concurrency import run_together
-from reeltally.functions.times import rental_day
 from reeltally.operators.checks import DataCheckError
 from reeltally.operators.frames import attach
 from reeltally.operators.ordered import OrderedGroups, max_before, sum_before
-from reeltally.plans.lookups import with_details
+from reeltally.plans.lookups import dated, with_details
 from reeltally.sources.schemas import RENTAL_FIELDS, SCHEMAS
 from reeltally.sources.scratch import Target, target_folder
 from reeltally.sources.shop import Shop, Source, open_shop
@@ -56,7 +55,8 @@ def quarantine_rentals(spark: SparkSession, source: Source, target: Target = Non
         kept, held, given = run_together(spark, sound.count, faulty.count, shop.rental.count)
         if kept + held != given:
             raise DataCheckError(f"{kept} clean and {held} faulty rentals do not add up to {given}")
-    return quarantine.read().select("rental_id", F.explode("reasons").alias("reason"), rental_day())
+    reason = F.explode("reasons").alias("reason")
+    return dated(quarantine.read()).select("rental_id", reason, "rental_day")
 
 
 def copy_double_bookings(spark: SparkSession, source: Source) -> DataFrame:

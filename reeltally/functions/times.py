@@ -17,19 +17,14 @@ def day_of(moment: Column | str) -> Column:
     return _column(moment).cast("date")
 
 
-def rental_day() -> Column:
-    """The day under which a rental is reported."""
-    return day_of("rental_date").alias("rental_day")
+def month_start(day: Column | str) -> Column:
+    """The first day of a date's month."""
+    return F.trunc(day, "month").alias("month_start")
 
 
-def rental_month() -> Column:
-    """The first day of a rental's month."""
-    return F.trunc(day_of("rental_date"), "month").alias("month_start")
-
-
-def rental_week() -> Column:
-    """The Monday of a rental's week."""
-    return F.trunc(day_of("rental_date"), "week").alias("week_start")
+def week_start(day: Column | str) -> Column:
+    """The Monday of a date's week."""
+    return F.trunc(day, "week").alias("week_start")
 
 
 def day_literal(day: date) -> Column:
@@ -56,13 +51,3 @@ def whole_days(start: Column | str, end: Column | str) -> Column:
 def whole_seconds(start: Column | str, end: Column | str) -> Column:
     """Complete seconds from ``start`` to ``end``, cut toward zero."""
     return (_column(end) - _column(start)).cast("bigint")
-
-
-def days_held() -> Column:
-    """How many complete days a copy was kept; null while it is out."""
-    return whole_days("rental_date", "return_date")
-
-
-def is_late() -> Column:
-    """Whether a copy was kept beyond its film's allowed days; null if either is unknown."""
-    return days_held() > F.col("rental_duration")

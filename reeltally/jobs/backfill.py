@@ -3,61 +3,77 @@
 from __future__ import annotations
 
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reeltally.functions.times import day_literal, day_of, rental_day
+from reeltally.functions.times import day_literal, day_of
 from reeltally.jobs.days import report_for_days, store_days
 from reeltally.jobs.publish import REPORT_NAME, report_table
+from reeltally.jobs.runs import resumable_run
+from reeltally.operators.calendar import distinct_days
 from reeltally.operators.checks import DataCheckError
+from reeltally.plans.lookups import dated
 from reeltally.sources.scratch import Target, target_folder
 from reeltally.sources.shop import Shop, Source, open_shop
 from reeltally.sources.tables import DELETED
 
 
+class _Range(NamedTuple):
+    """Days to store, and the last earlier day with rentals, to which the first is compared."""
+
+    first: date
+    last: date
+    lead_in: date
+
+
 def backfill_daily_report(
     spark: SparkSession,
     source: Source,
     target: Target = None,
     first_day: date = date.min,
     last_day: date = date.max,
-    run_id: str = "",
+    run_id: str | None = None,
     database: str | None = None,
 ) -> DataFrame:
     """Replace the stored days from ``first_day`` through ``last_day``, by default all of them.
 
     The range is worked off by calendar year, newest first. Each year is recorded in the same step
-    that stores it, so calling again with the same ``run_id`` goes on where a run stopped. Days
-    outside the range are not touched. Returns the whole stored report.
+    that stores it; calling again after a stop, or with the same ``run_id``, skips those years.
+    Days outside the range are not touched. Returns the whole stored report.
     """
     if first_day > last_day:
         raise ValueError(f"first_day {first_day} is after last_day {last_day}")
-    shop, report = open_shop(spark, source), report_table(target_folder(spark, target))
+    shop, namespace = open_shop(spark, source), target_folder(spark, target)
+    report = report_table(namespace)
+    with resumable_run(namespace / "daily_report_backfills", run_id) as run:
+        for days in _yearly_ranges(shop, report.read(), first_day, last_day):
+            label = f"backfill_{run}_{days.first}_{days.last}"
+            if not report.has(label):
+                store_days(report, _range_changes(spark, shop, report.read(), days), label)
+    if database:
+        report.register(database, REPORT_NAME)
+    return report.read()
 
-    rental_days = [row.rental_day for row in shop.rental.select(rental_day()).distinct().collect()]
-    if None in rental_days:
-        raise DataCheckError("rental_day must be filled, but some rentals have no rental_date")
-    stored_days = [row.rental_day for row in report.read().select("rental_day").collect()]
-    years = {day.year for day in rental_days + stored_days if first_day <= day <= last_day}
 
+def _yearly_ranges(shop: Shop, stored: DataFrame, first_day: date, last_day: date) -> list[_Range]:
+    """Newest first, the years in which there is something to store or to remove."""
+    rented, listed = (distinct_days(rows, "rental_day") for rows in (dated(shop.rental), stored))
+    if None in rented:
+        raise DataCheckError("rental_day must be filled, but some rentals have no rental_date")
+    years = {day.year for day in rented + listed if first_day <= day <= last_day}
+    ranges = []
     for year in sorted(years, reverse=True):
         first, last = max(first_day, date(year, 1, 1)), min(last_day, date(year, 12, 31))
-        label = f"backfill_{run_id}_{first}_{last}"
-        if not (run_id and report.has(label)):
-            lead_in = max((day for day in rental_days if day < first), default=first)
-            store_days(report, _range_changes(spark, shop, report.read(), lead_in, first, last), label)
-    if database:
-        report.register(database, REPORT_NAME)
-    return report.read()
+        lead_in = max((day for day in rented if day < first), default=first)
+        ranges.append(_Range(first, last, lead_in))
+    return ranges
 
 
-def _range_changes(
-    spark: SparkSession, shop: Shop, stored: DataFrame, lead_in: date, first: date, last: date
-) -> DataFrame:
-    """The ``lead_in`` day is computed only for the first day's difference to refer to."""
-    in_range = F.col("rental_day").between(day_literal(first), day_literal(last))
-    chosen = day_of("rental_date").between(day_literal(lead_in), day_literal(last))
-    fresh = report_for_days(spark, shop, chosen).where(in_range)
-    both = fresh.join(stored.where(in_range).select("rental_day"), "rental_day", "full")
-    return both.withColumn(DELETED, F.isnull("total_rentals"))
+def _range_changes(spark: SparkSession, shop: Shop, stored: DataFrame, days: _Range) -> DataFrame:
+    first, last, lead_in = map(day_literal, days)
+    in_range = F.col("rental_day").between(first, last)
+    fresh = report_for_days(spark, shop, day_of("rental_date").between(lead_in, last))
+    both = fresh.join(stored.select("rental_day"), "rental_day", "full")
+    return both.where(in_range).withColumn(DELETED, F.isnull("total_rentals"))

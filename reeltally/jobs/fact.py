@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltally.functions.numbers import money, or_zero
-from reeltally.functions.times import days_held, is_late, rental_month
+from reeltally.functions.times import month_start
 from reeltally.operators.checks import require_same_keys
 from reeltally.plans.lookups import rentals_with_payments, with_details
+from reeltally.plans.returns import is_late
 from reeltally.sources.scratch import Target, target_folder
 from reeltally.sources.shop import Source, open_shop
 from reeltally.sources.tables import StoredTable
@@ -34,9 +35,9 @@ def build_rental_fact(spark: SparkSession, source: Source, target: Target = None
         "staff_name",
         or_zero("payments").alias("payments"),
         money("revenue").alias("revenue"),
-        days_held().alias("days_held"),
+        "days_held",
         is_late().alias("is_late"),
-        rental_month(),
+        month_start("rental_day"),
     )
     folder = target_folder(spark, target) / "rental_fact"
     table = StoredTable(folder, ["rental_id"], partition_by=["month_start"])

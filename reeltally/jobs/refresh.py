@@ -13,14 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltally.concurrency import run_together
-from reeltally.functions.times import day_literal, day_of, rental_day
+from reeltally.functions.times import day_of
 from reeltally.jobs.days import report_for_days, store_days
 from reeltally.jobs.feed import apply_changes, change_table, live_rentals, valid_changes
 from reeltally.jobs.publish import REPORT_NAME, publish_daily_report, report_table
 from reeltally.jobs.uploads import apply_payments, parse_lines, sound_payments, uploaded_table
-from reeltally.operators.calendar import change_from_previous, timeline
+from reeltally.operators.calendar import change_from_previous, distinct_days, on_days, timeline
 from reeltally.operators.frames import union_all
 from reeltally.operators.ranking import latest_per_key, newer_than, top_per_group
+from reeltally.plans.lookups import dated
 from reeltally.sources.scratch import Target, target_folder
 from reeltally.sources.shop import Shop, Source, open_shop
 from reeltally.sources.tables import DELETED, StoredTable
@@ -48,10 +49,7 @@ def refresh_daily_report(
     stale = StoredTable(state / "stale_days", ["rental_day"], "rental_day date")
 
     def current_shop() -> Shop:
-        return shop.with_tables(
-            rental=apply_changes(shop.rental, changes.read()),
-            payment=apply_payments(shop.payment, payments.read()),
-        )
+        return updated_shop(shop, changes.read(), payments.read())
 
     def label() -> str:
         return _LABEL + stale.commits()[-1].folder
@@ -62,7 +60,7 @@ def refresh_daily_report(
     days = affected_days(current_shop(), new_changes, new_payments)
     if stale.exists() and not report.has(label()):
         days = days.union(stale.read()).distinct()
-    stale_days = [day_literal(row.rental_day) for row in stale.replace(days).collect()]
+    stale_days = distinct_days(stale.replace(days), "rental_day")
 
     run_together(
         spark,
@@ -71,14 +69,21 @@ def refresh_daily_report(
     )
 
     if stale_days:
-        fresh = report_for_days(spark, current_shop(), day_of("rental_date").isin(stale_days))
-        stored = report.read().withColumn(DELETED, F.col("rental_day").isin(stale_days))
+        fresh = report_for_days(spark, current_shop(), on_days(day_of("rental_date"), stale_days))
+        stored = report.read().withColumn(DELETED, on_days(F.col("rental_day"), stale_days))
         store_days(report, _report_changes(stored, fresh), label())
     if database:
         report.register(database, REPORT_NAME)
     return report.read()
 
 
+def updated_shop(shop: Shop, changes: DataFrame, payments: DataFrame) -> Shop:
+    """``shop`` after the latest change of each rental and the latest upload of each payment."""
+    return shop.with_tables(
+        rental=apply_changes(shop.rental, changes), payment=apply_payments(shop.payment, payments)
+    )
+
+
 def affected_days(shop: Shop, changes: DataFrame, payments: DataFrame) -> DataFrame:
     """The days whose figures can differ once ``changes`` and ``payments`` are applied to ``shop``.
 
@@ -88,7 +93,7 @@ def affected_days(shop: Shop, changes: DataFrame, payments: DataFrame) -> DataFr
     replaced = shop.payment.join(payments.select("payment_id").distinct(), "payment_id", "semi")
     touched = union_all(rows.select("rental_id") for rows in (changes, payments, replaced))
     rentals = shop.rental.join(touched.distinct(), "rental_id", "semi")
-    return rentals.unionByName(live_rentals(changes)).select(rental_day()).distinct()
+    return dated(rentals.unionByName(live_rentals(changes))).select("rental_day").distinct()
 
 
 def _report_changes(stored: DataFrame, fresh: DataFrame) -> DataFrame:

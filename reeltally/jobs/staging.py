@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltally.concurrency import run_together
+from reeltally.jobs.runs import resumable_run
 from reeltally.operators.frames import union_all
 from reeltally.plans.report import PASSES, SUMMARY_CHAIN, Pass
 from reeltally.plans.summaries import AWARDS, MULTI_FILM_CUSTOMERS
@@ -25,26 +26,27 @@ _MAIN_FIGURES = {
 
 
 def stage_daily_summaries(
-    spark: SparkSession, source: Source, target: Target = None, run_id: str = ""
+    spark: SparkSession, source: Source, target: Target = None, run_id: str | None = None
 ) -> DataFrame:
     """Store each summary with all its columns; return every day's label and main figure of each.
 
-    Calling again with the same ``run_id`` resumes that run: finished summaries are kept, and only
-    the passes that the others need are made. A new or empty ``run_id`` replaces all ten.
+    A fresh run replaces all ten. Calling again after a stop, or with the same ``run_id``, keeps
+    the finished summaries and makes only the passes that the others need.
     """
     shop, folder = open_shop(spark, source), target_folder(spark, target) / "summaries"
     tables = {name: StoredTable(folder / name, ["rental_day"]) for name in SUMMARY_CHAIN}
 
-    def store(days: DataFrame, name: str) -> None:
-        tables[name].replace(days.where(F.isnotnull(name)).select("rental_day", f"{name}.*"), run_id)
+    def store(days: DataFrame, name: str, run: str) -> None:
+        tables[name].replace(days.where(F.isnotnull(name)).select("rental_day", f"{name}.*"), run)
 
-    def finish(each: Pass) -> None:
-        if missing := [name for name in each.summaries if not (run_id and tables[name].has(run_id))]:
+    def finish(each: Pass, run: str) -> None:
+        if missing := [name for name in each.summaries if not tables[name].has(run)]:
             days = each.build(spark, shop)
             days = materialize(days) if len(missing) > 1 else days
-            run_together(spark, *(partial(store, days, name) for name in missing))
+            run_together(spark, *(partial(store, days, name, run) for name in missing))
 
-    run_together(spark, *(partial(finish, each) for each in PASSES))
+    with resumable_run(folder / "_runs", run_id) as run:
+        run_together(spark, *(partial(finish, each, run) for each in PASSES))
     return union_all(_overview(name, table.read()) for name, table in tables.items())
 
 

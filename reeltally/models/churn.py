@@ -7,9 +7,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reeltally.functions.times import day_literal, rental_day
+from reeltally.functions.times import day_literal
 from reeltally.models.learning import fit_probability, quality_table, ranking_quality, result_table
-from reeltally.plans.lookups import known_customers
+from reeltally.plans.lookups import customer_days
 from reeltally.sources.scratch import Target, materialize, target_folder
 from reeltally.sources.shop import Source, open_shop
 
@@ -27,7 +27,6 @@ def customer_churn_model(
     """
     shop, folder = open_shop(spark, source), target_folder(spark, target) / "churn_model"
     now = day_literal(cut_off)
-    visits = known_customers(shop.rental.select("customer_id", rental_day()).distinct(), shop)
     age = F.datediff("asked_on", "rental_day")
     habits = {
         "idle_days": F.min(F.when(age > 0, age)),
@@ -37,7 +36,8 @@ def customer_churn_model(
         "latest_visits": F.count_if(age.between(1, RECENT_DAYS // 3)),
     }
     customers = materialize(
-        visits.withColumn("asked_on", F.explode(F.array(now - HORIZON_DAYS, now)))
+        customer_days(shop)
+        .withColumn("asked_on", F.explode(F.array(now - HORIZON_DAYS, now)))
         .groupBy("customer_id", "asked_on")
         .agg(
             *(habit.alias(name) for name, habit in habits.items()),

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltally.functions.numbers import or_zero
-from reeltally.functions.times import is_late, midnight
+from reeltally.functions.times import midnight
 from reeltally.models.learning import fit_probability, quality_table, ranking_quality, result_table
 from reeltally.operators.frames import attach
 from reeltally.plans.lookups import film_rentals
+from reeltally.plans.returns import is_late
 from reeltally.sources.scratch import Target, materialize, target_folder
 from reeltally.sources.shop import Source, open_shop
 

@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltally.functions.numbers import sums
-from reeltally.functions.times import day_of, is_late, rental_day
+from reeltally.functions.times import day_of
 from reeltally.models.learning import with_cluster
 from reeltally.operators.frames import overall
 from reeltally.plans.lookups import film_rentals, known_customers
+from reeltally.plans.returns import is_late
 from reeltally.sources.scratch import materialize
 from reeltally.sources.shop import Source, open_shop
 
@@ -20,7 +21,7 @@ def customer_segments(spark: SparkSession, source: Source, segments: int = 5) ->
     today = day_of(overall(shop.rental, F.max("rental_date")))
     totals = (
         film_rentals(shop)
-        .groupBy("customer_id", rental_day())
+        .groupBy("customer_id", "rental_day")
         .agg(F.count("*").alias("rentals"), F.count_if(is_late()).alias("late_returns"))
         .groupBy("customer_id")
         .agg(

@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reeltally.functions.numbers import money, or_zero, sum_where, sums
-from reeltally.functions.times import is_late, rental_day
 from reeltally.models.learning import quality_table, result_table, with_cluster
 from reeltally.operators.frames import attach, count_rows
 from reeltally.operators.ranking import winner
 from reeltally.plans.lookups import copy_films, film_rentals, known_customers, rentals_with_payments
+from reeltally.plans.returns import is_late
 from reeltally.sources.scratch import Target, materialize, target_folder
 from reeltally.sources.shop import Shop, Source, open_shop
 
@@ -131,7 +131,7 @@ def daily_audience_report(spark: SparkSession, source: Source, communities: int
     return (
         rentals_with_payments(shop)
         .join(copy_films(shop), "inventory_id", "left")
-        .groupBy(rental_day(), "customer_id")
+        .groupBy("rental_day", "customer_id")
         .agg(F.count("*").alias("rentals"), *sums("revenue"), F.count_if(is_late()).alias("late_returns"))
         .join(customer_communities(links, film_communities(links, communities)), "customer_id", "left")
         .groupBy("rental_day", "community")

@@ -7,11 +7,13 @@ further partitioning.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from reeltally.functions.numbers import or_zero
+from reeltally.functions.times import day_literal
 
 
 def timeline(position: Column | str, groups: Sequence[Column | str] = ()) -> WindowSpec:
@@ -29,6 +31,16 @@ def days_between(first: Column, last: Column) -> Column:
     return F.transform(F.sequence(F.lit(0), F.datediff(last, first)), lambda step: first + step)
 
 
+def distinct_days(rows: DataFrame, day: str) -> list[date]:
+    """The distinct dates in a column. The calendar, not the data, bounds how many are collected."""
+    return [row[day] for row in rows.select(day).distinct().collect()]
+
+
+def on_days(day: Column, days: Sequence[date]) -> Column:
+    """Whether ``day`` is one of ``days``, as a filter that reaches the Parquet scan."""
+    return day.isin([day_literal(each) for each in days])
+
+
 def fill_gaps(
     rows: DataFrame, position: str, groups: Sequence[str] = (), through: Column | None = None
 ) -> DataFrame:

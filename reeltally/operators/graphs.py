@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reeltally.functions.numbers import sum_where
 from reeltally.operators.frames import attach
-from reeltally.sources.scratch import materialize
+from reeltally.sources.scratch import materialize, materialize_all
 
 _STEPS_PER_TABLE = 7
 
@@ -55,21 +55,23 @@ def page_rank(
     node without outgoing edges jumps anywhere. Power iteration goes on until the summed error
     of all scores, judged by how fast the changes shrink, is below ``tolerance``.
     """
-    if not 0 <= damping < 1:
-        raise ValueError("damping must be at least 0 and below 1")
-    leaving = edges.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("leaving"))
-    nodes = materialize(nodes.select("node").join(leaving, "node", "left"))
-    moves = edges.join(nodes, F.col("source") == F.col("node")).select(
-        "node", "target", (F.col("weight") / F.col("leaving") * damping).alias("share")
+    if not 0 <= damping < 1 or tolerance < 1e-14:
+        raise ValueError("damping must lie in [0, 1) and tolerance must be at least 1e-14")
+    leaving = edges.groupBy("source").agg(F.sum("weight").alias("leaving"))
+    share = (F.col("weight") / F.col("leaving") * damping).alias("share")
+    moves, nodes = materialize_all(
+        attach(edges, leaving, ["source"]).select(F.col("source").alias("node"), "target", share),
+        nodes.select("node").join(leaving.toDF("node", "leaving"), "node", "left"),
     )
 
     # Scores are kept at a mean of 1, so that they stay well above rounding on any graph size.
     count, stuck = nodes.agg(F.count("*"), F.count_if(F.isnull("leaving"))).first()
     scores, total, last_change = nodes.withColumn("score", F.lit(1.0)), count, None
     while count:
-        arriving = ((1 - damping) * total + damping * stuck) / count
-        walked = _walk(scores, moves, nodes.select("node", F.lit(arriving).alias("score")))
-        scores = materialize(walked.join(scores.select("node", "leaving", F.col("score").alias("was")), "node"))
+        arriving = F.lit(((1 - damping) * total + damping * stuck) / count)
+        walked = _walk(scores, moves, nodes.select("node", arriving.alias("score")))
+        before = scores.select("node", "leaving", F.col("score").alias("was"))
+        scores = materialize(walked.join(before, "node"))
         total, stuck, change = scores.agg(
             F.sum("score"),
             sum_where(F.isnull("leaving"), "score"),

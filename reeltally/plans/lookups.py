@@ -8,14 +8,23 @@ copies, customers and clerks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.functions.labels import staff_name
-from reeltally.functions.times import rental_day
+from reeltally.functions.times import day_of, whole_days
 from reeltally.sources.shop import Shop
 
 
+def dated(rentals: DataFrame) -> DataFrame:
+    """Add ``rental_day`` and ``days_held``, the complete days until the return, if there was one.
+
+    Done before any join, this lets the two timestamps be left behind at the scan.
+    """
+    held = whole_days("rental_date", "return_date")
+    return rentals.withColumns({"rental_day": day_of("rental_date"), "days_held": held})
+
+
 def copy_films(shop: Shop) -> DataFrame:
     """Each copy that has a film row, with the film's columns."""
     return shop.inventory.join(shop.film, "film_id")
@@ -37,6 +46,11 @@ def customer_cities(shop: Shop, how: str = "inner") -> DataFrame:
     return shop.renter.join(shop.address.join(shop.city, "city_id"), "address_id", how)
 
 
+def is_active() -> Column:
+    """Whether an account is active now. Only the flag 1 means so."""
+    return F.col("active") == 1
+
+
 def staff_names(shop: Shop) -> DataFrame:
     """Each clerk with their ``staff_name``."""
     return shop.staff.select("staff_id", staff_name().alias("staff_name"))
@@ -44,7 +58,7 @@ def staff_names(shop: Shop) -> DataFrame:
 
 def film_rentals(shop: Shop) -> DataFrame:
     """The rentals that lead to a film row, with the film's columns."""
-    return shop.rental.join(copy_films(shop), "inventory_id")
+    return dated(shop.rental).join(copy_films(shop), "inventory_id")
 
 
 def known_customers(rows: DataFrame, shop: Shop) -> DataFrame:
@@ -54,7 +68,12 @@ def known_customers(rows: DataFrame, shop: Shop) -> DataFrame:
 
 def known_film_rentals(shop: Shop) -> DataFrame:
     """The rentals that have both an account and a film row, with the film's columns."""
-    return known_customers(shop.rental, shop).join(copy_films(shop), "inventory_id")
+    return known_customers(dated(shop.rental), shop).join(copy_films(shop), "inventory_id")
+
+
+def customer_days(shop: Shop) -> DataFrame:
+    """The distinct ``customer_id`` and ``rental_day`` of the customers that have an account."""
+    return known_customers(dated(shop.rental).select("customer_id", "rental_day").distinct(), shop)
 
 
 def rentals_with_payments(shop: Shop) -> DataFrame:
@@ -69,7 +88,7 @@ def rentals_with_payments(shop: Shop) -> DataFrame:
         F.max("amount").alias("max_paid"),
         F.min("amount").alias("min_paid"),
     )
-    return shop.rental.join(paid, "rental_id", "left")
+    return dated(shop.rental).join(paid, "rental_id", "left")
 
 
 def with_details(rentals: DataFrame, shop: Shop) -> DataFrame:
@@ -91,7 +110,6 @@ def with_details(rentals: DataFrame, shop: Shop) -> DataFrame:
         .join(shop.inventory.join(films, "film_id", "left"), "inventory_id", "left")
         .withColumns(
             {
-                "rental_day": rental_day(),
                 "has_film": F.isnotnull("has_film"),
                 "has_category": F.isnotnull("category_links"),
                 "has_customer": F.isnotnull("has_customer"),

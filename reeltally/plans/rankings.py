@@ -12,9 +12,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reeltally.functions.times import rental_day
 from reeltally.operators.frames import union_all
-from reeltally.plans.lookups import customer_cities, film_categories, staff_names
+from reeltally.plans.lookups import customer_cities, dated, film_categories, staff_names
 from reeltally.sources.shop import Shop
 
 
@@ -46,11 +45,11 @@ def label_counts(shop: Shop, rankings: Sequence[str], measures: Sequence[Column]
         table, key, label = RANKINGS[name]
         tables[key].append(table(shop).withColumns({"ranking": F.lit(name), "label": F.col(label)}))
     labelled = union_all(_follow(shop, key, union_all(rows)) for key, rows in tables.items())
-    by_label = labelled.groupBy(rental_day(), "ranking", "label")
+    by_label = labelled.groupBy("rental_day", "ranking", "label")
     return by_label.agg(F.count("*").alias("rentals"), *measures)
 
 
 def _follow(shop: Shop, key: str, labels: DataFrame) -> DataFrame:
     if key == "film_id":
-        return shop.rental.join(shop.inventory.join(labels, key), "inventory_id")
-    return shop.rental.join(labels, key)
+        return dated(shop.rental).join(shop.inventory.join(labels, key), "inventory_id")
+    return dated(shop.rental).join(labels, key)

@@ -15,9 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltally.functions.numbers import or_zero, sum_where, sums, whole_percentage
-from reeltally.functions.times import rental_day
 from reeltally.operators.ranking import winner
-from reeltally.plans.lookups import copy_films, customer_cities
+from reeltally.plans.lookups import copy_films, customer_cities, dated, is_active
 from reeltally.plans.rankings import label_counts
 from reeltally.plans.returns import RETURN_TOTALS, duration_columns, return_totals
 from reeltally.plans.summaries import (
@@ -114,14 +113,15 @@ def _film_pass(spark: SparkSession, shop: Shop) -> DataFrame:
 
 def _customer_pass(spark: SparkSession, shop: Shop) -> DataFrame:
     by_city = (
-        shop.rental.join(copy_films(shop), "inventory_id", "left")
-        .groupBy(rental_day(), "customer_id")
+        dated(shop.rental)
+        .join(copy_films(shop), "inventory_id", "left")
+        .groupBy("rental_day", "customer_id")
         .agg(F.count("*").alias("rentals"), several_films())
         .join(customer_cities(shop, "left"), "customer_id")
         .groupBy("rental_day", F.isnotnull("city_id").alias("has_city"), F.col("city").alias("label"))
         .agg(
             F.sum("rentals").alias("rentals"),
-            sum_where(F.col("active") == 1, "rentals").alias("active_rentals"),
+            sum_where(is_active(), "rentals").alias("active_rentals"),
             F.count_if("several_films").alias(MULTI_FILM_CUSTOMERS),
         )
     )

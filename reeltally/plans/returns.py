@@ -6,17 +6,21 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from reeltally.functions.numbers import or_zero, rounded_ratio
-from reeltally.functions.times import days_held
 
 RETURN_TOTALS = ("returned", "total_days_held", "returned_early", "returned_on_time", "late_returns")
 
 
+def is_late() -> Column:
+    """Whether a copy was kept beyond its film's allowed days; null if either is unknown."""
+    return F.col("days_held") > F.col("rental_duration")
+
+
 def return_totals(weight: Column | int = 1) -> list[Column]:
     """Aggregates over rentals that have their film's columns, named as in ``RETURN_TOTALS``.
 
     "On time" means kept for exactly the allowed days. A ``weight`` of -1 takes a rental back.
     """
-    held, allowed = days_held(), F.col("rental_duration")
+    held, allowed = F.col("days_held"), F.col("rental_duration")
     values = (F.isnotnull(held), held, held < allowed, held == allowed, held > allowed)
     return [
         or_zero(F.sum(value.cast("bigint") * weight)).alias(name)

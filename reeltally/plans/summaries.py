@@ -8,11 +8,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltally.functions.numbers import money, or_zero, percentage, whole_percentage
-from reeltally.functions.times import rental_day
 from reeltally.operators.calendar import change_from_previous, timeline
 from reeltally.operators.frames import count_rows, union_all
 from reeltally.operators.ranking import winner
-from reeltally.plans.lookups import film_rentals, known_customers, rentals_with_payments, staff_names
+from reeltally.plans.lookups import (
+    dated,
+    film_rentals,
+    is_active,
+    known_customers,
+    rentals_with_payments,
+    staff_names,
+)
 from reeltally.plans.rankings import label_counts
 from reeltally.plans.returns import duration_columns, return_totals
 from reeltally.sources.shop import Shop, Source, open_shop
@@ -78,7 +84,7 @@ def daily_revenue(spark: SparkSession, source: Source) -> DataFrame:
     """
     return (
         rentals_with_payments(open_shop(spark, source))
-        .groupBy(rental_day())
+        .groupBy("rental_day")
         .agg(
             F.sum(F.coalesce("payments", F.lit(1))).alias("total_rentals"),
             money(F.sum("revenue")).alias("total_revenue"),
@@ -97,7 +103,7 @@ def daily_duration_stats(spark: SparkSession, source: Source) -> DataFrame:
     """Mean days held, and the returns that were exactly due or late, for each rental day."""
     return (
         film_rentals(open_shop(spark, source))
-        .groupBy(rental_day())
+        .groupBy("rental_day")
         .agg(F.count("*").alias("rentals"), *return_totals())
         .select("rental_day", *duration_columns())
     )
@@ -155,9 +161,10 @@ def daily_customer_activity(spark: SparkSession, source: Source) -> DataFrame:
     """Each day's rentals by known customers, and the share made by those now flagged active."""
     shop = open_shop(spark, source)
     return (
-        shop.rental.join(shop.renter, "customer_id")
-        .groupBy(rental_day())
-        .agg(F.count("*").alias("rentals"), F.count_if(F.col("active") == 1).alias("active_rentals"))
+        dated(shop.rental)
+        .join(shop.renter, "customer_id")
+        .groupBy("rental_day")
+        .agg(F.count("*").alias("rentals"), F.count_if(is_active()).alias("active_rentals"))
         .select("rental_day", *activity_columns())
     )
 
@@ -165,7 +172,7 @@ def daily_customer_activity(spark: SparkSession, source: Source) -> DataFrame:
 def daily_multi_film_customers(spark: SparkSession, source: Source) -> DataFrame:
     """How many customers rented two or more distinct films; days without any have no row."""
     shop = open_shop(spark, source)
-    visits = film_rentals(shop).groupBy(rental_day(), "customer_id").agg(several_films())
+    visits = film_rentals(shop).groupBy("rental_day", "customer_id").agg(several_films())
     qualifying = known_customers(visits.where("several_films"), shop)
     return count_rows(qualifying, ["rental_day"], MULTI_FILM_CUSTOMERS)
 

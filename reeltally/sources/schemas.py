@@ -24,3 +24,16 @@ SCHEMAS = {
     "rental_feed": f"change_id bigint, op string, changed_at timestamp_ntz, {_RENTAL}",
     "payment_upload": "line_id bigint, file_name string, raw_line string",
 }
+
+# The column that is filled and unique in each table that has one. The lookups rely on these.
+KEYS = {
+    "rental": "rental_id",
+    "payment": "payment_id",
+    "inventory": "inventory_id",
+    "film": "film_id",
+    "category": "category_id",
+    "renter": "customer_id",
+    "address": "address_id",
+    "city": "city_id",
+    "staff": "staff_id",
+}

@@ -4,9 +4,13 @@ from __future__ import annotations
 
 import os
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reeltally.concurrency import run_together
 from reeltally.sources.folders import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -36,3 +40,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = (scratch_folder(spark) / "rows").path
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_all(*frames: DataFrame) -> list[DataFrame]:
+    """:func:`materialize` for several independent frames at the same time."""
+    return run_together(frames[0].sparkSession, *(partial(materialize, rows) for rows in frames))
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors within a block. They keep their lineage and leave no files."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

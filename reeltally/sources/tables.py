@@ -39,7 +39,9 @@ class Commit(NamedTuple):
 class StoredTable:
     """A Parquet table with one row per ``key``.
 
-    Without a ``schema``, the table takes that of the rows written to it.
+    Without a ``schema``, the table takes that of the rows written to it. Filters on the columns of
+    ``partition_by`` and ``sort_by`` skip most of its files and row groups. Changes are folded into
+    a full write once ``compact_after`` of them have piled up.
     """
 
     def __init__(
@@ -48,10 +50,11 @@ class StoredTable:
         key: Sequence[str] = (),
         schema: str | None = None,
         partition_by: Sequence[str] = (),
+        sort_by: Sequence[str] = (),
         compact_after: int = 16,
     ):
-        self.folder, self.key, self.partition_by = folder, list(key), list(partition_by)
-        self.compact_after = compact_after
+        self.folder, self.key = folder, list(key)
+        self.partition_by, self.sort_by, self.compact_after = partition_by, sort_by, compact_after
         self._declared = self._schema = StructType.fromDDL(schema) if schema else None
         self._spark = folder.spark
 
@@ -164,6 +167,8 @@ class StoredTable:
         commits = self.commits()
         number = int(commits[-1].folder.partition("-")[0]) + 1 if commits else 1
         commit = Commit(f"{number:010d}-{uuid.uuid4().hex[:12]}", kind, ",".join(self.key), label)
+        if self.sort_by:
+            rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
         rows.write.partitionBy(*self.partition_by).parquet((self.folder / commit.folder).path)
         yield self._scan(commit)
         (self.folder / _MARKERS).add_marker("+".join(quote(part, safe=",") for part in commit))

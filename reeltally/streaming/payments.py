@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from reeltally.concurrency import run_together
 from reeltally.functions.numbers import money, or_zero
-from reeltally.functions.times import rental_day
 from reeltally.operators.frames import union_all
+from reeltally.plans.lookups import dated
 from reeltally.sources.scratch import Target, target_folder
 from reeltally.sources.shop import open_shop
 from reeltally.sources.tables import DELETED, StoredTable
@@ -24,7 +24,7 @@ def stream_daily_revenue(
 ) -> DataFrame:
     """Keep each rental day's payments and revenue current, however late the payments come."""
     folder = target_folder(spark, target) / "live_revenue"
-    rentals = open_shop(spark, source).rental.select("rental_id", rental_day())
+    rentals = dated(open_shop(spark, source).rental).select("rental_id", "rental_day")
     days = (
         read_stream(spark, source, "payment", pace)
         .join(rentals, "rental_id")

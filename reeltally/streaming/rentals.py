@@ -7,15 +7,17 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reeltally.functions.times import rental_day
-from reeltally.operators.frames import attach
+from reeltally.functions.numbers import or_zero
+from reeltally.functions.times import day_of
+from reeltally.operators.calendar import distinct_days, on_days
+from reeltally.operators.frames import attach, overall, union_all
 from reeltally.operators.intervals import merge_intervals
 from reeltally.operators.ranking import winner
-from reeltally.plans.lookups import known_film_rentals
+from reeltally.plans.lookups import dated, film_rentals, known_customers
 from reeltally.plans.rankings import RANKINGS, label_counts
 from reeltally.plans.summaries import several_films
-from reeltally.sources.scratch import Target, target_folder
-from reeltally.sources.shop import Shop, open_shop
+from reeltally.sources.scratch import Target, cached, target_folder
+from reeltally.sources.shop import open_shop
 from reeltally.sources.tables import DELETED, StoredTable
 from reeltally.streaming.runner import CATCH_UP, Pace, read_stream, run_stream
 
@@ -32,31 +34,46 @@ def stream_daily_leaders(
     folder, key = target_folder(spark, target) / "live_leaders", ["ranking", "rental_day"]
     schema = "ranking string, rental_day date, label string, rentals bigint"
     leaders = StoredTable(folder / "leaders", key, schema)
-
-    def challenge(changed: DataFrame, label: str) -> None:
-        contenders = leaders.read().unionByName(changed)
-        best = contenders.groupBy(*key).agg(winner("label", "rentals").alias("won"))
-        leaders.replace(best.select(*key, "won.label", "won.rentals"))
-
-    run_stream(label_counts(_live_shop(spark, source, pace), list(RANKINGS)), folder, challenge, pace)
+    counts = StoredTable(folder / "counts", [*key, "label"], schema, sort_by=["rental_day"])
+
+    def recount(batch: DataFrame, label: str) -> None:
+        if counts.has(label):
+            return
+        added = label_counts(open_shop(spark, source).with_tables(rental=batch), list(RANKINGS))
+        earlier = _days_of(batch, counts).withColumnRenamed("rentals", "earlier")
+        total = F.col("rentals") + or_zero("earlier")
+        raised = attach(added, earlier, counts.key).withColumn("rentals", total)
+        with counts.merging(raised, label) as changed:
+            contenders = union_all([leaders.read(), changed])
+            best = contenders.groupBy(*key).agg(winner("label", "rentals").alias("won"))
+            leaders.replace(best.select(*key, "won.label", "won.rentals"))
+
+    run_stream(read_stream(spark, source, "rental", pace), folder, recount, pace)
     return leaders.read()
 
 
 def stream_multi_film_customers(
     spark: SparkSession, source: str, target: Target = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Append a customer once per day, as soon as they have rented a second distinct film."""
-    folder = target_folder(spark, target) / "live_multi_film"
-    qualified = (
-        known_film_rentals(_live_shop(spark, source, pace))
-        .groupBy("customer_id", rental_day())
-        .agg(several_films())
-        .where("several_films")
-        .drop("several_films")
-    )
-    table = StoredTable(folder / "customer_days", qualified.columns, qualified.schema.toDDL())
-    run_stream(qualified, folder, lambda changed, label: table.insert_new(changed), pace)
-    return table.read()
+    """Append a customer once per day, as soon as they have rented a second distinct film.
+
+    Only the first film of each customer and day is remembered.
+    """
+    folder, key = target_folder(spark, target) / "live_multi_film", ["customer_id", "rental_day"]
+    schema, by_day = "customer_id bigint, rental_day date", ["rental_day"]
+    reported = StoredTable(folder / "customer_days", key, schema, sort_by=by_day)
+    firsts = StoredTable(folder / "first_films", key, f"{schema}, film_id bigint", sort_by=by_day)
+
+    def report(batch: DataFrame, label: str) -> None:
+        shop = open_shop(spark, source).with_tables(rental=batch)
+        visits = film_rentals(shop).groupBy(*key).agg(several_films(), F.min("film_id").alias("new"))
+        with cached(known_customers(visits, shop).join(_days_of(batch, firsts), key, "left")) as seen:
+            qualified = seen.where("several_films or new != film_id")
+            reported.merge(qualified.join(_days_of(batch, reported), key, "anti"), label)
+            firsts.merge(seen.where(F.isnull("film_id")).withColumn("film_id", F.col("new")), label)
+
+    run_stream(read_stream(spark, source, "rental", pace), folder, report, pace)
+    return reported.read()
 
 
 def stream_customer_visits(
@@ -72,26 +89,31 @@ def stream_customer_visits(
         .where(F.isnotnull("customer_id"))
         .selectExpr("customer_id", "rental_date visit_start", "rental_date visit_end", "1L rentals")
     )
-    visits = StoredTable(folder / "visits", key, moments.schema.toDDL())
+    schema = f"{moments.schema.toDDL()}, last_day date"
+    visits = StoredTable(folder / "visits", key, schema, sort_by=["last_day"])
 
     def extend(batch: DataFrame, label: str) -> None:
-        reach = batch.groupBy("customer_id").agg(
-            (F.min("visit_start") - F.lit(VISIT_GAP)).alias("earliest"),
-            (F.max("visit_end") + F.lit(VISIT_GAP)).alias("latest"),
-        )
+        earliest = (F.min("visit_start") - F.lit(VISIT_GAP)).alias("earliest")
+        latest = (F.max("visit_end") + F.lit(VISIT_GAP)).alias("latest")
+        recent = visits.read(before=label).where(F.col("last_day") >= day_of(overall(batch, earliest)))
         nearby = (
-            attach(visits.read(before=label), reach, ["customer_id"], "inner")
+            attach(recent, batch.groupBy("customer_id").agg(earliest, latest), ["customer_id"])
             .where("visit_end >= earliest and visit_start <= latest")
             .select(*batch.columns)
         )
-        merged = merge_intervals(nearby.union(batch), *key, "visit_end", "rentals", VISIT_GAP)
-        compared = merged.join(nearby.select(*key, F.col("rentals").alias("was")), key, "full")
-        changed = compared.where(~F.col("rentals").eqNullSafe(F.col("was")))
-        visits.merge(changed.withColumn(DELETED, F.isnull("rentals")), label)
+        merged = merge_intervals(batch.union(nearby), *key, "visit_end", "rentals", VISIT_GAP)
+        changed = (
+            merged.join(nearby.select(*key, F.col("rentals").alias("was")), key, "full")
+            .where("rentals is distinct from was")
+            .withColumns({"last_day": day_of("visit_end"), DELETED: F.isnull("rentals")})
+        )
+        visits.merge(changed, label)
 
     run_stream(moments, folder, extend, pace)
-    return visits.read()
+    return visits.read().drop("last_day")
 
 
-def _live_shop(spark: SparkSession, source: str, pace: Pace) -> Shop:
-    return open_shop(spark, source).with_tables(rental=read_stream(spark, source, "rental", pace))
+def _days_of(rentals: DataFrame, table: StoredTable) -> DataFrame:
+    """The table's rows on the days of ``rentals``, so that a batch does not read all history."""
+    days = distinct_days(dated(rentals), "rental_day") if table.exists() else []
+    return table.read().where(on_days(F.col("rental_day"), days))

@@ -37,16 +37,16 @@ def test_staging_resumes_with_the_unfinished_summaries(spark, tiny, empty, tmp_p
         return StoredTable(Folder(spark, tmp_path / "summaries" / name))
 
     with power_cut("/top_film/"):
-        stage_daily_summaries(spark, tiny, tmp_path, run_id="monday")
+        stage_daily_summaries(spark, tiny, tmp_path)
     assert [name for name in SUMMARY_CHAIN if not summary(name).exists()] == ["top_film"]
 
-    resumed = stage_daily_summaries(spark, tiny, tmp_path, run_id="monday")
+    resumed = stage_daily_summaries(spark, tiny, tmp_path)
     assert_matches_definition(resumed, "stage_daily_summaries", tiny)
     assert {len(summary(name).commits()) for name in SUMMARY_CHAIN} == {1}
     assert_matches_definition(summary("duration").read(), "daily_duration_stats", tiny)
     assert_matches_definition(summary("top_staff").read(), "daily_top_staff", tiny)
 
-    assert rows_of(stage_daily_summaries(spark, empty, tmp_path, run_id="tuesday")) == []
+    assert rows_of(stage_daily_summaries(spark, empty, tmp_path)) == []
 
 
 def test_backfill_compares_with_a_day_outside_its_range(spark, tiny, tmp_path):

@@ -25,7 +25,8 @@ STREAMS = [
     (stream_daily_duration_stats, ["rental_feed"], "/days/"),
     (stream_daily_duration_stats, ["rental_feed"], "/changes/"),
     (stream_daily_leaders, ["rental"], "/leaders/"),
-    (stream_multi_film_customers, ["rental"], "/customer_days/"),
+    (stream_daily_leaders, ["rental"], "/counts/"),
+    (stream_multi_film_customers, ["rental"], "/first_films/"),
     (stream_customer_visits, ["rental"], "/visits/"),
     (stream_unpaid_rentals, ["rental", "payment"], "/rentals/"),
     (stream_unpaid_rentals, ["rental", "payment"], "/waiting_payments/"),

@@ -10,7 +10,7 @@ from reeltally.operators.frames import attach, count_rows, overall
 from reeltally.operators.graphs import connected_components, page_rank
 from reeltally.operators.ordered import OrderedGroups, row_before
 from reeltally.operators.pairs import repeated_pairs
-from reeltally.plans.lookups import film_rentals, known_film_rentals
+from reeltally.plans.lookups import film_rentals, known_customers, with_film
 from reeltally.sources.scratch import materialize
 from reeltally.sources.shop import Source, open_shop
 
@@ -59,15 +59,15 @@ def film_bundles(spark: SparkSession, source: Source, one_in: int = 20) -> DataF
 def film_next_rental_rank(spark: SparkSession, source: Source) -> DataFrame:
     """PageRank of films on the graph of what customers rent next."""
     shop = open_shop(spark, source)
-    order = ["rental_date", "rental_id"]
-    sequences = OrderedGroups(shop.rental, ["customer_id"], order).fold(
-        known_film_rentals(shop).select("customer_id", "film_id", *order),
-        previous=row_before("film_id"),
+    sequences = OrderedGroups(shop.rental, ["customer_id"], ["rental_date", "rental_id"]).fold(
+        with_film(known_customers(shop.rental, shop), shop), previous=row_before("film_id")
     )
     # A first or repeated film has no source. It adds no edge, but keeps the film among the nodes.
     came_from = F.nullif(F.col("previous.film_id"), F.col("film_id")).alias("source")
-    steps = materialize(count_rows(sequences, [came_from, F.col("film_id").alias("target")], "weight"))
+    went_to = F.col("film_id").alias("target")
+    steps = materialize(count_rows(sequences, [came_from, went_to], "weight"))
     is_edge = F.isnotnull("source")
-    films = steps.groupBy(F.col("target").alias("node")).agg(sum_where(is_edge, "weight").alias("in_weight"))
+    in_weight = sum_where(is_edge, "weight").alias("in_weight")
+    films = steps.groupBy(F.col("target").alias("node")).agg(in_weight)
     ranked = films.join(page_rank(films, steps.where(is_edge)), "node")
     return ranked.withColumnRenamed("node", "film_id")

@@ -11,7 +11,7 @@ from reeltally.operators.calendar import timeline
 from reeltally.operators.frames import count_rows, for_each, overall
 from reeltally.operators.ordered import OrderedGroups, sum_before
 from reeltally.operators.ranking import top_per_group
-from reeltally.plans.lookups import copy_categories, dated, film_rentals, rentals_with_payments
+from reeltally.plans.lookups import dated, film_rentals, rentals_by_category, rentals_with_payments
 from reeltally.sources.scratch import materialize
 from reeltally.sources.shop import Shop, Source, open_shop
 
@@ -19,8 +19,8 @@ from reeltally.sources.shop import Shop, Source, open_shop
 def category_rentals(shop: Shop, days: DataFrame) -> DataFrame:
     """The distinct ``rentals`` of every category on every ``rental_day`` in ``days``, 0 if none."""
     keys = ["rental_day", "category_id"]
-    linked = dated(shop.rental).join(copy_categories(shop), "inventory_id")
-    grid = for_each(shop.category, days).join(count_rows(linked, keys, "rentals"), keys, "left")
+    counts = count_rows(rentals_by_category(shop), keys, "rentals")
+    grid = for_each(shop.category, days).join(counts, keys, "left")
     return grid.withColumn("rentals", or_zero("rentals"))
 
 
@@ -44,11 +44,14 @@ def weekly_film_chart(spark: SparkSession, source: Source, places: int = 10) ->
     """
     shop = open_shop(spark, source)
     keys = ["week_start", "film_id"]
-    counts = materialize(count_rows(film_rentals(shop), [week_start("rental_day"), "film_id"], "rentals"))
-    chart = materialize(top_per_group(counts, ["week_start"], [F.desc("rentals"), "film_id"], places))
+    rentals = film_rentals(shop).select(week_start("rental_day"), "film_id")
+    counts = materialize(count_rows(rentals, keys, "rentals"))
+    best_first = [F.desc("rentals"), "film_id"]
+    chart = materialize(top_per_group(counts, ["week_start"], best_first, places))
 
     standing = F.struct((-F.col("rentals")).alias("shortfall"), "film_id")
-    last_week = counts.select((F.col("week_start") + 7).alias("week_start"), "film_id", standing.alias("standing"))
+    next_week = (F.col("week_start") + 7).alias("week_start")
+    last_week = counts.select(next_week, "film_id", standing.alias("standing"))
     charted = last_week.join(F.broadcast(chart), keys, "semi")
     previous = count_rows(
         last_week.select("week_start", F.col("standing").alias("rival"))
@@ -75,14 +78,18 @@ def weekly_film_chart(spark: SparkSession, source: Source, places: int = 10) ->
 
 
 def daily_film_movers(spark: SparkSession, source: Source, places: int = 3) -> DataFrame:
-    """The films whose rentals moved most since the last earlier day with rentals."""
+    """The films whose rentals moved most since the last earlier day with rentals.
+
+    Only the list of days is broadcast.
+    """
     shop = open_shop(spark, source)
     by_day = timeline("rental_day")
     days = (
         dated(shop.rental)
         .select("rental_day")
         .distinct()
-        .withColumns({"before": F.lag("rental_day").over(by_day), "after": F.lead("rental_day").over(by_day)})
+        .withColumn("before", F.lag("rental_day").over(by_day))
+        .withColumn("after", F.lead("rental_day").over(by_day))
     )
     # A rental counts for its own day, and as the comparison for the next one.
     roles = [

@@ -10,7 +10,7 @@ from reeltally.functions.times import day_of, month_start
 from reeltally.operators.calendar import change_from_previous, days_between, timeline
 from reeltally.operators.frames import count_rows, for_each
 from reeltally.operators.ranking import winner
-from reeltally.plans.lookups import copy_films, customer_cities, film_rentals, rentals_with_payments
+from reeltally.plans.lookups import film_rentals, rentals_with_payments, with_city, with_film
 from reeltally.plans.returns import RETURN_TOTALS, is_late, mean_days_held, return_totals
 from reeltally.sources.shop import Source, open_shop
 
@@ -23,9 +23,8 @@ def city_daily_report(spark: SparkSession, source: Source) -> DataFrame:
     is_customer = F.isnotnull("customer_id")
     days = (
         rentals_with_payments(shop)
-        .join(customer_cities(shop), "customer_id")
-        .join(copy_films(shop), "inventory_id", "left")
-        .select("*", "rental_day", F.isnotnull("film_id").alias("has_film"))
+        .transform(with_city, shop)
+        .transform(with_film, shop, "left")
         .groupingSets([by_customer, by_title], *by_customer, "has_film", "title")
         .agg(F.count("*").alias("rentals"), *sums("revenue"), F.count_if(is_late()).alias("late"))
         .groupBy(*city_day)
@@ -60,7 +59,7 @@ def late_returns_cube(spark: SparkSession, source: Source) -> DataFrame:
     dimensions = ["month_start", "rating", "city_id"]
     return (
         film_rentals(shop)
-        .join(customer_cities(shop), "customer_id", "left")
+        .transform(with_city, shop, "left")
         .groupBy(month_start("rental_day"), "rating", "city_id")
         .agg(F.count("*").alias("rentals"), *return_totals())
         .cube(*dimensions)
@@ -87,7 +86,7 @@ def unusual_city_days(spark: SparkSession, source: Source, threshold: float = 4.
     shop = open_shop(spark, source)
     keys = ["city_id", "calendar_day"]
     rentals = shop.rental.withColumn("calendar_day", day_of("rental_date"))
-    counts = count_rows(rentals.join(customer_cities(shop), "customer_id"), keys, "rentals")
+    counts = count_rows(with_city(rentals, shop), keys, "rentals")
     span = rentals.agg(days_between(F.min("calendar_day"), F.max("calendar_day")).alias("days"))
     calendar = span.select(F.explode("days").alias("calendar_day"))
 

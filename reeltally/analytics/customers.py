@@ -11,17 +11,18 @@ from pyspark.sql import functions as F
 
 from reeltally.functions.numbers import money, or_zero, sums
 from reeltally.functions.times import month_start, whole_seconds
-from reeltally.operators.calendar import count_events, fill_gaps, timeline
+from reeltally.operators.calendar import across_all, count_events, fill_gaps, timeline
 from reeltally.operators.frames import count_rows
 from reeltally.operators.ordered import OrderedGroups, row_before, sum_before
 from reeltally.operators.quantiles import with_quantile_scores
 from reeltally.operators.ranking import winner
 from reeltally.plans.lookups import (
-    copy_films,
     customer_days,
     film_categories,
     known_customers,
     rentals_with_payments,
+    through_copies,
+    with_film,
 )
 from reeltally.plans.returns import is_late
 from reeltally.sources.scratch import materialize
@@ -33,7 +34,7 @@ def customer_summary(spark: SparkSession, source: Source) -> DataFrame:
     shop = open_shop(spark, source)
     totals = (
         rentals_with_payments(shop)
-        .join(copy_films(shop), "inventory_id", "left")
+        .transform(with_film, shop, "left")
         .groupBy("customer_id")
         .agg(
             F.count("*").alias("rentals"),
@@ -45,9 +46,8 @@ def customer_summary(spark: SparkSession, source: Source) -> DataFrame:
         )
     )
     names = film_categories(shop).where(F.isnotnull("name")).select("film_id", "name").distinct()
-    named_rentals = shop.rental.join(shop.inventory.join(names, "film_id"), "inventory_id")
     favourites = (
-        count_rows(named_rentals, ["customer_id", "name"], "rentals")
+        count_rows(through_copies(shop.rental, shop, names), ["customer_id", "name"], "rentals")
         .groupBy("customer_id")
         .agg(winner("name", "rentals")["name"].alias("favourite_category"))
     )
@@ -61,11 +61,11 @@ def customer_summary(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def customer_rental_sequence(spark: SparkSession, source: Source) -> DataFrame:
-    """Each rental's number in its customer's history, the gap before it, and if the film repeats."""
+    """Each rental's number in its customer's history, the gap before it, and if it is a repeat."""
     shop = open_shop(spark, source)
     order = ["rental_date", "rental_id"]
     own = shop.rental.where(F.isnotnull("customer_id"))
-    rentals = own.join(shop.inventory, "inventory_id", "left").select("customer_id", "film_id", *order)
+    rentals = own.join(shop.inventory, "inventory_id", "left")
     histories = OrderedGroups(own, ["customer_id"], order)
     placed = histories.fold(rentals, earlier=sum_before(F.lit(1)), previous=row_before(*order))
     same_film = OrderedGroups(rentals, ["customer_id", "film_id"], order)
@@ -81,9 +81,13 @@ def customer_rental_sequence(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def customer_cohort_retention(spark: SparkSession, source: Source) -> DataFrame:
-    """For customers grouped by their first month, how many rent in each later one and what they pay."""
+    """Of the customers who began in a month, how many rent in each later one and what they pay."""
     shop = open_shop(spark, source)
-    months = rentals_with_payments(shop).groupBy("customer_id", month_start("rental_day")).agg(*sums("revenue"))
+    months = (
+        rentals_with_payments(shop)
+        .groupBy("customer_id", month_start("rental_day"))
+        .agg(*sums("revenue"))
+    )
     cohort = F.min("month_start").over(Window.partitionBy("customer_id"))
     activity = (
         known_customers(months, shop)
@@ -91,9 +95,10 @@ def customer_cohort_retention(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy("cohort_month", _months_since_cohort(F.col("month_start")).alias("months_since"))
         .agg(F.count("*").alias("customers"), *sums("revenue"))
     )
-    last_month = F.max(F.add_months("cohort_month", "months_since")).over(Window.partitionBy())
+    last_month = across_all(F.max(F.add_months("cohort_month", "months_since")))
     size = F.first("customers").over(timeline("months_since", ["cohort_month"]))
-    return fill_gaps(activity, "months_since", ["cohort_month"], _months_since_cohort(last_month)).select(
+    last = _months_since_cohort(last_month)
+    return fill_gaps(activity, "months_since", ["cohort_month"], through=last).select(
         "cohort_month",
         "months_since",
         size.alias("cohort_size"),
@@ -136,7 +141,8 @@ def rolling_active_customers(spark: SparkSession, source: Source) -> DataFrame:
     )
     rented_on = F.when(F.col("customers_1d") > 0, F.col("calendar_day"))
     by_day = timeline("calendar_day")
-    return fill_gaps(events, "calendar_day", through=F.max(rented_on).over(Window.partitionBy())).select(
+    last_day = across_all(F.max(rented_on))
+    return fill_gaps(events, "calendar_day", through=last_day).select(
         "calendar_day",
         "customers_1d",
         F.sum(F.expr("entered_7d - left_7d")).over(by_day).alias("customers_7d"),

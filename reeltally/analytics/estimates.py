@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reeltally.functions.numbers import sums
 from reeltally.functions.times import month_start, whole_seconds
 from reeltally.operators.calendar import in_periods
-from reeltally.plans.lookups import copy_categories, dated, film_rentals
+from reeltally.plans.lookups import dated, film_rentals, rentals_by_category
 from reeltally.sources.scratch import Target, target_folder
 from reeltally.sources.shop import Source, open_shop
 from reeltally.sources.tables import StoredTable
@@ -19,9 +21,12 @@ _LOG_SKETCH_SIZE = 14
 _QUANTILE_ACCURACY = 2_000
 # A frequent film's count is off by at most 3.5 / 4096, or 0.09%, of the month's rentals.
 _TRACKED_FILMS = 4_096
+_FREQUENT_SHARE = 0.009
 
 
-def approx_distinct_customers(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
+def approx_distinct_customers(
+    spark: SparkSession, source: Source, target: Target = None
+) -> DataFrame:
     """Estimated distinct customers by day, week, month and overall.
 
     Stores one sketch per day in ``customer_sketches`` and merges those for the longer periods.
@@ -65,15 +70,17 @@ def approx_frequent_films(spark: SparkSession, source: Source) -> DataFrame:
 
     The cut is made at 0.9%, which leaves room for the sketch's error: no film under 0.8% appears.
     """
-    leaders = F.call_function("approx_top_k", F.col("film_id"), F.lit(128), F.lit(_TRACKED_FILMS))
     shop = open_shop(spark, source)
+    at_most = F.lit(math.ceil(1 / _FREQUENT_SHARE) * 2)
+    leaders = F.call_function("approx_top_k", F.col("film_id"), at_most, F.lit(_TRACKED_FILMS))
+    each_leader = F.inline("leaders").alias("film_id", "approx_rentals")
     return (
         dated(shop.rental)
         .join(shop.inventory.where(F.isnotnull("film_id")), "inventory_id")
         .groupBy(month_start("rental_day"))
         .agg(leaders.alias("leaders"), F.count("*").alias("month_rentals"))
-        .select("month_start", F.inline("leaders").alias("film_id", "approx_rentals"), "month_rentals")
-        .where("approx_rentals >= 0.009 * month_rentals")
+        .select("month_start", each_leader, "month_rentals")
+        .where(F.col("approx_rentals") >= _FREQUENT_SHARE * F.col("month_rentals"))
     )
 
 
@@ -85,8 +92,8 @@ def approx_category_overlap(spark: SparkSession, source: Source) -> DataFrame:
     """
     shop = open_shop(spark, source)
     audiences = (
-        shop.rental.where(F.isnotnull("customer_id"))
-        .join(copy_categories(shop), "inventory_id")
+        rentals_by_category(shop)
+        .where(F.isnotnull("customer_id"))
         .groupBy("category_id")
         .agg(F.theta_sketch_agg("customer_id", _LOG_SKETCH_SIZE).alias("audience"))
     )

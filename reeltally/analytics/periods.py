@@ -9,7 +9,13 @@ from reeltally.functions.numbers import money, or_zero, percentage, sums
 from reeltally.functions.times import day_of, month_start, week_start
 from reeltally.operators.calendar import fill_gaps, in_periods, timeline
 from reeltally.operators.frames import attach
-from reeltally.plans.lookups import copy_films, film_rentals, is_active, rentals_with_payments
+from reeltally.plans.lookups import (
+    accounts,
+    film_rentals,
+    is_active,
+    rentals_with_payments,
+    with_film,
+)
 from reeltally.plans.returns import is_late
 from reeltally.sources.shop import Source, open_shop
 
@@ -26,7 +32,7 @@ def daily_corrected_kpis(spark: SparkSession, source: Source) -> DataFrame:
     shop = open_shop(spark, source)
     days = (
         rentals_with_payments(shop)
-        .join(copy_films(shop), "inventory_id", "left")
+        .transform(with_film, shop, "left")
         .groupBy("rental_day", "customer_id")
         .agg(
             F.count("*").alias("rentals"),
@@ -34,11 +40,11 @@ def daily_corrected_kpis(spark: SparkSession, source: Source) -> DataFrame:
             F.count_if(~is_late()).alias("returned_on_time"),
             F.count_if(is_late()).alias("late_returns"),
         )
-        .join(shop.renter.withColumn("is_known", F.lit(True)), "customer_id", "left")
+        .join(accounts(shop), "customer_id", "left")
         .groupBy("rental_day")
         .agg(
             *sums("rentals", "revenue", "returned_on_time", "late_returns"),
-            F.count("is_known").alias("customers"),
+            F.count("has_customer").alias("customers"),
             F.count_if(is_active()).alias("active_customers"),
         )
     )
@@ -89,21 +95,21 @@ def period_rollup(spark: SparkSession, source: Source) -> DataFrame:
     film_range = [F.min("low_film").alias("low_film"), F.max("high_film").alias("high_film")]
     customer_pieces = (
         rentals_with_payments(shop)
-        .join(copy_films(shop), "inventory_id", "left")
-        .withColumns({"rentals": F.lit(1), "low_film": F.col("film_id"), "high_film": F.col("film_id")})
+        .transform(with_film, shop, "left")
+        .selectExpr("*", "1 rentals", "film_id low_film", "film_id high_film")
         .groupBy(piece, "customer_id")
         .agg(*_takings(), *film_range)
-        .join(shop.renter.withColumn("is_known", F.lit(True)), "customer_id", "left")
+        .join(accounts(shop), "customer_id", "left")
     )
-    several_films = F.col("is_known") & (F.col("low_film") < F.col("high_film"))
+    several_films = F.col("has_customer") & (F.col("low_film") < F.col("high_film"))
     periods = (
         in_periods(customer_pieces, "piece", _GRAINS)
-        .groupBy(*_PERIOD, "customer_id", "is_known")
+        .groupBy(*_PERIOD, "customer_id", "has_customer")
         .agg(*_takings(), *film_range)
         .groupBy(*_PERIOD)
         .agg(
             *_takings(),
-            F.count("is_known").alias("customers"),
+            F.count("has_customer").alias("customers"),
             F.count_if(several_films).alias("multi_film_customers"),
         )
     )

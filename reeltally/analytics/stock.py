@@ -2,19 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltally.functions.numbers import or_zero
 from reeltally.functions.times import day_of, whole_days, whole_seconds
-from reeltally.operators.calendar import count_events, fill_gaps, timeline
+from reeltally.operators.calendar import across_all, count_events, fill_gaps, timeline
 from reeltally.operators.frames import attach, count_rows, overall
 from reeltally.operators.ordered import OrderedGroups, max_before, sum_before
 from reeltally.operators.ranking import winner
-from reeltally.plans.lookups import copy_films, customer_cities, film_rentals
+from reeltally.plans.lookups import film_rentals, with_city, with_film
 from reeltally.sources.shop import Source, open_shop
 
-# More days than the years 1 to 9999 have: a loan this long is never due, and its date still fits.
+# More days than the years 1 to 9999 have: a loan this long, or of unknown length, is never due.
 _ENDLESS_DAYS = 4_000_000
 
 
@@ -29,12 +29,13 @@ def daily_open_rentals(spark: SparkSession, source: Source) -> DataFrame:
 
     # Only a rental made at midnight has a whole day behind it when its own day closes.
     first_close = (F.col("rental_date") > out_day.cast("timestamp_ntz")).cast("bigint")
-    wait = F.greatest(F.least(F.col("rental_duration") + first_close, F.lit(_ENDLESS_DAYS)), F.lit(0))
+    allowed = F.least(F.col("rental_duration") + first_close, F.lit(_ENDLESS_DAYS))
+    wait = F.greatest(allowed, F.lit(0))
     overdue_day = out_day + wait.cast("int")
     gets_overdue = (wait < _ENDLESS_DAYS) & (F.isnull("return_date") | (overdue_day < back_day))
 
     events = count_events(
-        shop.rental.join(copy_films(shop), "inventory_id", "left"),
+        with_film(shop.rental, shop, "left"),
         "calendar_day",
         entered=out_day,
         went_out=F.when(is_sound, out_day),
@@ -42,7 +43,7 @@ def daily_open_rentals(spark: SparkSession, source: Source) -> DataFrame:
         fell_due=F.when(gets_overdue, overdue_day),
         settled=F.when(gets_overdue, back_day),
     )
-    last_day = F.max(F.when(F.col("entered") > 0, F.col("calendar_day"))).over(Window.partitionBy())
+    last_day = across_all(F.max(F.when(F.col("entered") > 0, F.col("calendar_day"))))
     by_day = timeline("calendar_day")
     return fill_gaps(events, "calendar_day", through=last_day).select(
         "calendar_day",
@@ -59,12 +60,13 @@ def overdue_rentals(spark: SparkSession, source: Source) -> DataFrame:
     ``lent_again`` marks a copy that has gone out since, which points to a missed return scan.
     """
     shop = open_shop(spark, source)
+    now = overall(shop.rental, F.max("rental_date"))
     overdue = (
         film_rentals(shop)
         .where(F.isnull("return_date"))
-        .withColumn("days_out", whole_days("rental_date", overall(shop.rental, F.max("rental_date"))))
+        .withColumn("days_out", whole_days("rental_date", now))
         .where("days_out > rental_duration")
-        .join(customer_cities(shop), "customer_id", "left")
+        .transform(with_city, shop, "left")
     )
     copies = shop.rental.groupBy("inventory_id").agg(F.max("rental_date").alias("last_rented"))
     return attach(overdue, copies, ["inventory_id"], "inner").select(
@@ -121,9 +123,11 @@ def copy_utilization(spark: SparkSession, source: Source) -> DataFrame:
     """
     shop = open_shop(spark, source)
     last = F.max("rental_date")
-    span = overall(shop.rental, F.struct(last.alias("end"), whole_seconds(F.min("rental_date"), last).alias("seconds")))
+    seconds = whole_seconds(F.min("rental_date"), last)
+    span = overall(shop.rental, F.struct(last.alias("end"), seconds.alias("seconds")))
+    until = F.least("return_date", span["end"]).alias("until")
     loans = shop.rental.where(F.isnotnull("inventory_id")).select(
-        "inventory_id", "rental_date", "rental_id", F.least("return_date", span["end"]).alias("until")
+        "inventory_id", "rental_date", "rental_id", until
     )
     since = F.greatest("rental_date", "covered_until")
     copies = (

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reeltally.functions.labels import plain_label
 from reeltally.functions.numbers import or_zero
 from reeltally.operators.frames import count_rows, union_all
-from reeltally.operators.ranking import winner
+from reeltally.operators.ranking import both_ends
 from reeltally.plans.lookups import staff_names
 from reeltally.plans.rankings import RANKINGS, label_counts
 from reeltally.plans.summaries import AWARDS
@@ -21,15 +21,12 @@ def daily_winner_ties(spark: SparkSession, source: Source) -> DataFrame:
     extremes = (
         count_rows(counts, ["rental_day", "ranking", "rentals"], "tied_labels")
         .groupBy("rental_day", "ranking")
-        .agg(
-            winner("tied_labels", "rentals").alias("most"),
-            winner("tied_labels", "rentals", fewest=True).alias("fewest"),
-        )
+        .agg(*both_ends("tied_labels", "rentals"))
     )
     awards = [
         F.when(
             F.col("ranking") == award.ranking,
-            F.struct(F.lit(name).alias("award"), F.col("fewest" if award.fewest else "most").alias("won")),
+            F.struct(F.lit(name).alias("award"), F.col(award.end).alias("won")),
         )
         for name, award in AWARDS.items()
     ]
@@ -45,7 +42,7 @@ def daily_winner_ties(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def shared_label_audit(spark: SparkSession, source: Source) -> DataFrame:
-    """Titles and names that several ids share, apart from case and outer spaces, and their rentals."""
+    """Labels that several ids share, apart from case and outer spaces, with their rentals."""
     shop = open_shop(spark, source)
     films = _labels(shop.film, "film", "film_id", "title")
     categories = _labels(shop.category, "category", "category_id", "name")
@@ -58,9 +55,10 @@ def shared_label_audit(spark: SparkSession, source: Source) -> DataFrame:
 
     # A film linked to two spellings of one category gives that label its rentals only once.
     linked = shop.film_category.join(categories, "category_id").select("film_id", *keys).distinct()
+    homes = shop.address.join(cities, "city_id")
     rentals = [
         rentals_by("inventory_id", shop.inventory.join(union_all([films, linked]), "film_id")),
-        rentals_by("customer_id", shop.renter.join(shop.address.join(cities, "city_id"), "address_id")),
+        rentals_by("customer_id", shop.renter.join(homes, "address_id")),
         rentals_by("staff_id", staff),
     ]
     return (

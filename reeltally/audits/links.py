@@ -67,7 +67,7 @@ def _link_end(number: int, column: str, children: int, parents: int) -> Column:
 
 
 def daily_count_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
-    """Why a day's counts in the report disagree, and from which summary on its columns are blank."""
+    """Why a day's counts in the report disagree, and from which summary on it is blank."""
     shop = open_shop(spark, source)
     days = (
         with_details(rentals_with_payments(shop), shop)

@@ -46,7 +46,7 @@ def daily_cash_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def duplicate_payments(spark: SparkSession, source: Source, within_seconds: int = 60) -> DataFrame:
-    """Likely double charges: the same positive amount for the same rental shortly after the last."""
+    """Likely double charges: the same positive amount for the same rental again shortly after."""
     charges = (
         open_shop(spark, source)
         .payment.where("rental_id is not null and payment_date is not null and amount > 0")

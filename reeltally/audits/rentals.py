@@ -24,11 +24,11 @@ def faulty_rentals(shop: Shop) -> DataFrame:
         .where("scans > 1")
     )
     faults = {
-        "no_film": ~F.col("has_film"),
-        "no_category": ~F.col("has_category"),
-        "no_customer": ~F.col("has_customer"),
-        "no_city": ~F.col("has_city"),
-        "no_staff": ~F.col("has_staff"),
+        "no_film": F.isnull("has_film"),
+        "no_category": F.isnull("has_category"),
+        "no_customer": F.isnull("has_customer"),
+        "no_city": F.isnull("has_city"),
+        "no_staff": F.isnull("has_staff"),
         "returned_before_rented": F.col("return_date") < F.col("rental_date"),
         "double_scan": F.col("rental_id") > F.col("first_scan_id"),
     }

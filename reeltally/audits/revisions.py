@@ -38,7 +38,8 @@ def report_revisions(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _cells(report: DataFrame, name: str) -> DataFrame:
-    texts = report.select("rental_day", *(F.col(each).cast("string") for each in report.columns[1:]))
+    figures = [F.col(figure).cast("string") for figure in report.drop("rental_day").columns]
+    texts = report.select("rental_day", *figures)
     return texts.unpivot("rental_day", None, "figure", name)
 
 

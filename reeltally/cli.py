@@ -36,10 +36,11 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for name, job in find_jobs().items():
         about = inspect.getdoc(job)
-        command = commands.add_parser(name, help=about.split("\n")[0].replace("%", "%%"), description=about)
+        summary = about.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=about)
         command.set_defaults(job=job)
         command.add_argument("source", help="folder that holds the tables as NAME.parquet")
-        command.add_argument("--output", help="new folder for the returned rows (default: show some)")
+        command.add_argument("--output", help="new folder for the rows; without it, some are shown")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             _add_option(command, parameter.name, parameter.default)
     return parser
@@ -54,7 +55,7 @@ def _add_option(command: argparse.ArgumentParser, name: str, default: object) ->
     else:
         parse = {date: date.fromisoformat, int: int, float: float}.get(type(default), str)
         flag = f"--{name.replace('_', '-')}"
-        command.add_argument(flag, type=parse, default=default, help=f"default: {default or 'none'}")
+        command.add_argument(flag, type=parse, default=default, help=f"default: {default}")
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

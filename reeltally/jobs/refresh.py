@@ -56,7 +56,8 @@ def refresh_daily_report(
 
     uploaded = sound_payments(parse_lines(shop.payment_upload))
     new_payments = newer_than(uploaded, payments.read(), "payment_id", "line_id")
-    new_changes = newer_than(valid_changes(shop.rental_feed), changes.read(), "rental_id", "change_id")
+    delivered = valid_changes(shop.rental_feed)
+    new_changes = newer_than(delivered, changes.read(), "rental_id", "change_id")
     days = affected_days(current_shop(), new_changes, new_payments)
     if stale.exists() and not report.has(label()):
         days = days.union(stale.read()).distinct()

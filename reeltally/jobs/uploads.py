@@ -34,7 +34,8 @@ def parse_lines(upload: DataFrame) -> DataFrame:
         column.name: F.nullif(F.trim(F.get("fields", index)), F.lit(""))
         for index, column in enumerate(columns)
     }
-    is_real_time = F.isnotnull(F.col("payment_date").try_cast("timestamp_ntz"))
+    time = F.col("payment_date")
+    is_no_real_time = F.isnotnull(time) & F.isnull(time.try_cast("timestamp_ntz"))
     reason = (
         F.when(F.isnull("raw_line") | (F.trim("raw_line") == ""), "blank")
         .when(F.size("fields") != len(columns), "bad_shape")
@@ -42,9 +43,12 @@ def parse_lines(upload: DataFrame) -> DataFrame:
         .when(F.isnull("payment_id") | _breaks("payment_id", _ID), "bad_id")
         .when(_breaks("rental_id", _ID) | _breaks("customer_id", _ID), "bad_id")
         .when(_breaks("amount", _AMOUNT), "bad_amount")
-        .when(_breaks("payment_date", _TIME) | F.isnotnull("payment_date") & ~is_real_time, "bad_date")
+        .when(_breaks("payment_date", _TIME) | is_no_real_time, "bad_date")
     )
-    typed = [F.when(F.isnull("reason"), F.col(c.name).try_cast(c.dataType)).alias(c.name) for c in columns]
+    typed = [
+        F.when(F.isnull("reason"), F.col(column.name).try_cast(column.dataType)).alias(column.name)
+        for column in columns
+    ]
     return (
         upload.withColumn("fields", F.split("raw_line", ",", len(columns) + 1))
         .withColumns(texts)
@@ -81,18 +85,20 @@ def load_payment_upload(spark: SparkSession, source: Source, target: Target = No
     loaded = uploaded_table(namespace / "payment_lines")
 
     parsed = parse_lines(open_shop(spark, source).payment_upload)
-    lines = materialize(parsed.withColumn("raw_line", F.when(F.isnotnull("reason"), F.col("raw_line"))))
+    is_bad = F.isnotnull("reason")
+    lines = materialize(parsed.withColumn("raw_line", F.when(is_bad, F.col("raw_line"))))
 
     def accept() -> None:
         latest = latest_per_key(sound_payments(lines), "payment_id", "line_id")
         with loaded.merging(newer_than(latest, loaded.read(), "payment_id", "line_id")) as new:
             accepted.merge(new)
 
-    run_together(spark, accept, lambda: quarantine.insert_new(lines.where(F.isnotnull("reason"))))
+    run_together(spark, accept, lambda: quarantine.insert_new(lines.where(is_bad)))
 
     last_lines = loaded.read().select("payment_id", F.col("line_id").alias("last_line_id"))
     standing = F.when(F.col("line_id") == F.col("last_line_id"), "accepted").otherwise("superseded")
-    judged = attach(lines, last_lines, ["payment_id"]).withColumn("status", F.coalesce("reason", standing))
+    status = F.coalesce("reason", standing)
+    judged = attach(lines, last_lines, ["payment_id"]).withColumn("status", status)
     return conform(judged, f"line_id bigint, status string, {SCHEMAS['payment']}")
 
 

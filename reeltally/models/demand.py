@@ -35,13 +35,16 @@ def category_demand_forecast(
     start = day_literal(cut_off)
     in_view = day_of("rental_date").between(start - HISTORY_DAYS, start + horizon_days)
     days = spark.range(-HISTORY_DAYS, horizon_days, 1, 1).select(start + F.col("id").cast("int"))
-    grid = category_rentals(shop.with_tables(rental=shop.rental.where(in_view)), days.toDF("rental_day"))
+    recent = shop.with_tables(rental=shop.rental.where(in_view))
+    grid = category_rentals(recent, days.toDF("rental_day"))
 
     age, rentals = F.datediff(start, "rental_day"), F.col("rentals")
     is_lesson = (age > 0) & (F.col("volume") > 0)
     weight = F.when(is_lesson, F.pow(0.5, age / HALF_LIFE_DAYS))
-    weekday, category = Window.partitionBy(F.weekday("rental_day")), Window.partitionBy("category_id")
-    level = F.try_divide(F.sum(weight * rentals).over(category), F.sum(weight * F.col("usual")).over(category))
+    weekday = Window.partitionBy(F.weekday("rental_day"))
+    category = Window.partitionBy("category_id")
+    seen, expected = (F.sum(weight * F.col(name)).over(category) for name in ("rentals", "usual"))
+    level = F.try_divide(seen, expected)
     forecast = (
         grid.withColumn("volume", F.sum(rentals).over(Window.partitionBy("rental_day")))
         .withColumn("usual", F.median(F.when(is_lesson, F.col("volume"))).over(weekday))

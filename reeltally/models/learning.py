@@ -32,7 +32,8 @@ def fit_probability(examples: DataFrame, features: Sequence[Column], outcome: st
     label = F.col(outcome).cast("double").alias("label")
     learner = LogisticRegression(weightCol="weight", regParam=1e-3, tol=1e-5)
     model = learner.fit(cells.select(array_to_vector("point").alias("features"), label, "weight"))
-    terms = (feature.cast("double") * w for feature, w in zip(features, model.coefficients.toArray().tolist()))
+    weights = model.coefficients.toArray().tolist()
+    terms = (feature.cast("double") * weight for feature, weight in zip(features, weights))
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
 
 
@@ -41,7 +42,8 @@ def with_cluster(rows: DataFrame, point: Column, clusters: int, name: str) -> Da
     if rows.isEmpty():
         return rows.withColumn(name, F.lit(0))
     located = rows.withColumn("_point", array_to_vector(point))
-    learner = KMeans(featuresCol="_point", predictionCol=name, k=clusters, tol=0.01, maxIter=100, seed=1)
+    learner = KMeans(k=clusters, tol=0.01, maxIter=100, seed=1)
+    learner.setFeaturesCol("_point").setPredictionCol(name)
     return learner.fit(located).transform(located).drop("_point")
 
 

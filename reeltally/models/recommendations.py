@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reeltally.functions.numbers import or_zero
@@ -26,6 +26,7 @@ from reeltally.sources.shop import Source, open_shop
 # Every customer is credited with this many films of average taste.
 _AVERAGE_TASTE_FILMS = 3
 _FAVOURITE_COMMUNITIES = 3
+_FIRST_PAGE_FILMS = 16
 
 
 def film_recommendations(
@@ -47,12 +48,13 @@ def film_recommendations(
     pair = ["customer_id", "film_id"]
     later = film_rentals(shop).where(~is_history).select(*pair, F.lit(1).alias("hit")).distinct()
     outcome = listed.join(later, pair, "left")
-    quality_table(folder).replace(outcome.agg(F.count("*").alias("listed"), F.count("hit").alias("hits")))
+    quality = outcome.agg(F.count("*").alias("listed"), F.count("hit").alias("hits"))
+    quality_table(folder).replace(quality)
     return listed
 
 
 def recommend(history: DataFrame, places: int) -> DataFrame:
-    """The best ``places`` unseen films for each customer in ``history``, or all if fewer are left."""
+    """The best ``places`` unseen films for each customer in ``history``, or all that are left."""
     films = film_communities(history, COMMUNITIES)
     sortable = films.withColumn("shortfall", -F.col("customers"))
     lists = OrderedGroups(sortable, ["community"], ["shortfall", "film_id"])
@@ -62,8 +64,9 @@ def recommend(history: DataFrame, places: int) -> DataFrame:
     depth = F.least(F.col("seen") + places, "films")
     candidates = (
         _communities_to_search(history, films, places)
-        .withColumn("position", F.explode(F.sequence(F.lit(0), depth - 1)))
-        .join(ranked, ["community", "position"])
+        .withColumn("page", F.explode(F.sequence(F.lit(0), _page(depth - 1))))
+        .join(ranked.withColumn("page", _page(F.col("position"))), ["community", "page"])
+        .where(F.col("position") < depth)
         .withColumn("score", F.col("affinity") * F.col("customers") / F.col("volume"))
         .join(history, ["customer_id", "film_id"], "anti")
     )
@@ -71,6 +74,11 @@ def recommend(history: DataFrame, places: int) -> DataFrame:
     return best.select("customer_id", "place", "film_id", "score")
 
 
+def _page(position: Column) -> Column:
+    """Pages double in length, so even a customer who has seen most films asks for only a few."""
+    return F.floor(F.log2(position / _FIRST_PAGE_FILMS + 1))
+
+
 def _communities_to_search(history: DataFrame, films: DataFrame, places: int) -> DataFrame:
     """Each customer's favourite communities, and as many more as it takes to fill the places."""
     keys = ["customer_id", "community"]

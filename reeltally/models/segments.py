@@ -31,9 +31,8 @@ def customer_segments(spark: SparkSession, source: Source, segments: int = 5) ->
         )
     )
     idle_days = F.datediff(today, "last_day").cast("bigint").alias("idle_days")
-    customers = materialize(
-        known_customers(totals, shop).select("customer_id", "rentals", "rental_days", idle_days, "late_returns")
-    )
+    columns = ["customer_id", "rentals", "rental_days", idle_days, "late_returns"]
+    customers = materialize(known_customers(totals, shop).select(*columns))
     traits = [
         F.log1p("idle_days"),
         F.log1p("rentals"),
@@ -46,6 +45,8 @@ def customer_segments(spark: SparkSession, source: Source, segments: int = 5) ->
 def _standardised(rows: DataFrame, traits: list[Column]) -> Column:
     """The traits as an array, each scaled to mean 0 and variance 1; a constant one is 0."""
     scales = rows.agg(*(F.array(F.avg(trait), F.stddev_pop(trait)) for trait in traits)).first()
-    return F.array(
-        *((trait - mean) / spread if spread else F.lit(0.0) for trait, (mean, spread) in zip(traits, scales))
-    )
+    scaled = [
+        (trait - mean) / spread if spread else F.lit(0.0)
+        for trait, (mean, spread) in zip(traits, scales, strict=True)
+    ]
+    return F.array(*scaled)

@@ -15,7 +15,7 @@ from reeltally.functions.numbers import money, or_zero, sum_where, sums
 from reeltally.models.learning import quality_table, result_table, with_cluster
 from reeltally.operators.frames import attach, count_rows
 from reeltally.operators.ranking import winner
-from reeltally.plans.lookups import copy_films, film_rentals, known_customers, rentals_with_payments
+from reeltally.plans.lookups import film_rentals, known_customers, rentals_with_payments, with_film
 from reeltally.plans.returns import is_late
 from reeltally.sources.scratch import Target, materialize, target_folder
 from reeltally.sources.shop import Shop, Source, open_shop
@@ -35,36 +35,46 @@ def who_rented_what(shop: Shop) -> DataFrame:
 
 def film_communities(links: DataFrame, communities: int) -> DataFrame:
     """Each linked film with its number of ``customers`` and its ``community``."""
-    signs = {name: F.signum(F.xxhash64(F.lit(name), "film_id")) for name in _SIGNALS}
-    films = count_rows(links, ["film_id"], "customers").withColumns(
-        {"strength": F.lit(1.0), **{name: sign / F.sqrt("customers") for name, sign in signs.items()}}
-    )
-    carried = ["strength", *_SIGNALS]
-    damped = [F.expr(f"sum({name}) / (count(*) + {_ECHO_DAMPING}) {name}") for name in carried]
-    averaged = [F.count("*").alias("customers"), *(F.avg(name).alias(name) for name in carried)]
-    for _ in range(_PASSES):
-        customers = attach(links, films, ["film_id"], "inner").groupBy("customer_id").agg(*damped)
-        films = attach(links, customers, ["customer_id"], "inner").groupBy("film_id").agg(*averaged)
-    films = materialize(films)
+    films = materialize(_spread_signals(links))
 
     # What all films have in common says nothing about taste; only the direction of the rest does.
     levels = [F.col(name) / F.col("strength") for name in _SIGNALS]
     common = films.agg(*(or_zero(F.avg(level)) for level in levels)).first()
-    rest = F.array(*(level - mean for level, mean in zip(levels, common)))
+    rest = F.array(*(level - mean for level, mean in zip(levels, common, strict=True)))
     length = F.sqrt(F.aggregate("rest", F.lit(1e-30), lambda total, value: total + value * value))
-    measured = films.select("film_id", "customers", rest.alias("rest")).withColumn("length", length)
+    measured = films.withColumn("rest", rest).withColumn("length", length)
     direction = F.transform("rest", lambda value: value / F.col("length"))
-    return materialize(with_cluster(measured, direction, communities, "community").drop("rest", "length"))
+    clustered = with_cluster(measured, direction, communities, "community")
+    return materialize(clustered.select("film_id", "customers", "community"))
+
+
+def _spread_signals(links: DataFrame) -> DataFrame:
+    """``strength`` starts at 1 and travels along, to show how much a film's signals were damped."""
+    noise = {
+        name: F.signum(F.xxhash64(F.lit(name), "film_id")) / F.sqrt("customers")
+        for name in _SIGNALS
+    }
+    films = count_rows(links, ["film_id"], "customers")
+    films = films.withColumns({"strength": F.lit(1.0), **noise})
+    carried = ["strength", *_SIGNALS]
+    damped = [(F.sum(name) / (F.count("*") + _ECHO_DAMPING)).alias(name) for name in carried]
+    averaged = [F.count("*").alias("customers"), *(F.avg(name).alias(name) for name in carried)]
+    for _ in range(_PASSES):
+        customers = attach(links, films, ["film_id"], "inner").groupBy("customer_id").agg(*damped)
+        films = attach(links, customers, ["customer_id"], "inner").groupBy("film_id").agg(*averaged)
+    return films
 
 
 def community_sizes(films: DataFrame) -> DataFrame:
     """One row per community: its ``films``, its ``volume`` of links and their ``market_share``."""
-    sizes = films.groupBy("community").agg(F.count("*").alias("films"), F.sum("customers").alias("volume"))
-    return sizes.withColumn("market_share", F.col("volume") / F.sum("volume").over(Window.partitionBy()))
+    volume = F.sum("customers").alias("volume")
+    sizes = films.groupBy("community").agg(F.count("*").alias("films"), volume)
+    market = F.sum("volume").over(Window.partitionBy())
+    return sizes.withColumn("market_share", F.col("volume") / market)
 
 
 def customer_communities(links: DataFrame, films: DataFrame) -> DataFrame:
-    """Each customer's ``community``: where their films exceed chance by most, for best modularity."""
+    """Each customer's ``community``: the one in which their films exceed chance by most."""
     expected = F.sum("links").over(Window.partitionBy("customer_id")) * F.col("market_share")
     return (
         count_rows(links.join(films, "film_id"), ["customer_id", "community"], "links")
@@ -117,23 +127,31 @@ def _modularity(members: DataFrame) -> DataFrame:
     total = F.sum("film_links")
     by_chance = F.sum(F.col("film_links") * F.col("customer_links")) / total
     return communities.agg(
-        F.count("*").alias("communities"), ((F.sum("inside") - by_chance) / total).alias("modularity")
+        F.count("*").alias("communities"),
+        ((F.sum("inside") - by_chance) / total).alias("modularity"),
     )
 
 
-def daily_audience_report(spark: SparkSession, source: Source, communities: int = COMMUNITIES) -> DataFrame:
+def daily_audience_report(
+    spark: SparkSession, source: Source, communities: int = COMMUNITIES
+) -> DataFrame:
     """Each day's rentals, revenue, customers and late returns by the customers' taste community.
 
     Rentals of customers in no community have a null ``community``, so a day's rows add up.
     """
     shop = open_shop(spark, source)
     links = who_rented_what(shop)
+    audiences = customer_communities(links, film_communities(links, communities))
     return (
         rentals_with_payments(shop)
-        .join(copy_films(shop), "inventory_id", "left")
+        .transform(with_film, shop, "left")
         .groupBy("rental_day", "customer_id")
-        .agg(F.count("*").alias("rentals"), *sums("revenue"), F.count_if(is_late()).alias("late_returns"))
-        .join(customer_communities(links, film_communities(links, communities)), "customer_id", "left")
+        .agg(
+            F.count("*").alias("rentals"),
+            F.sum("revenue").alias("revenue"),
+            F.count_if(is_late()).alias("late_returns"),
+        )
+        .join(audiences, "customer_id", "left")
         .groupBy("rental_day", "community")
         .agg(
             *sums("rentals"),

@@ -21,6 +21,11 @@ def timeline(position: Column | str, groups: Sequence[Column | str] = ()) -> Win
     return Window.partitionBy(*groups).orderBy(position)
 
 
+def across_all(aggregate: Column) -> Column:
+    """An aggregate over the whole calendar, repeated in each of its rows."""
+    return aggregate.over(Window.partitionBy())
+
+
 def change_from_previous(value: str, over: WindowSpec) -> Column:
     """``value`` minus that of the previous listed row, across gaps; 0 in the first row."""
     return or_zero(F.col(value) - F.lag(value).over(over))

@@ -44,4 +44,4 @@ def for_each(rows: DataFrame, values: DataFrame) -> DataFrame:
     """
     (name,) = values.columns
     listed = rows.withColumn(name, overall(values, F.collect_set(name)))
-    return listed.withColumn(name, F.explode(name))
+    return listed.withColumn(name, F.explode_outer(name)).where(F.isnotnull(name))

@@ -21,11 +21,16 @@ from reeltally.operators.frames import attach
 MIN_SLICE_ROWS_SETTING = "spark.reeltally.minSliceRows"
 _MIN_SLICE_ROWS = 50_000
 _DRAWS_PER_SLICE = 16
-_MIN_SLICES, _MAX_SLICES = 256, 65_536
+_MIN_CUTS, _MAX_CUTS = 256, 65_536
+_IN_MICROSECONDS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
 class Fold(NamedTuple):
-    """Something that a row takes from the other rows of its group."""
+    """Something that a row takes from the other rows of its group.
+
+    ``over`` computes it in a window, from rows or from slice summaries alike. ``summarise`` reduces
+    a slice's values and positions to its summary. ``combine`` joins the two results.
+    """
 
     value: Column
     over: Callable[[Column, WindowSpec], Column]
@@ -59,12 +64,22 @@ def max_before(value: Column) -> Fold:
 
 def row_before(*names: str) -> Fold:
     """The named columns of the group's previous row, as a struct; null in the first row."""
-    return Fold(F.struct(*names), lambda row, window: F.lag(row).over(window), F.max_by, F.coalesce)
+    return Fold(
+        F.struct(*names),
+        over=lambda row, window: F.lag(row).over(window),
+        summarise=F.max_by,
+        combine=F.coalesce,
+    )
 
 
 def row_after(*names: str) -> Fold:
     """The named columns of the group's next row, as a struct; null in the last row."""
-    return Fold(F.struct(*names), lambda row, window: F.lead(row).over(window), F.min_by, F.coalesce)
+    return Fold(
+        F.struct(*names),
+        over=lambda row, window: F.lead(row).over(window),
+        summarise=F.min_by,
+        combine=F.coalesce,
+    )
 
 
 class OrderedGroups:
@@ -85,47 +100,56 @@ class OrderedGroups:
     def fold(self, rows: DataFrame, **folds: Fold) -> DataFrame:
         """``rows`` with one more column for each named fold."""
         if not self._cuts:
-            group = Window.partitionBy(*self.keys).orderBy(*self.order)
-            return rows.withColumns({name: f.over(f.value, group) for name, f in folds.items()})
+            return self._fold_within(rows, self.keys, folds)
 
         is_cut = self._group_hash.isin(sorted({cut.group_hash for cut in self._cuts}))
         sliced = rows.withColumn("_slice", F.when(is_cut, self._slice_number()).otherwise(0))
         slice_keys = [*self.keys, "_slice"]
-
-        position = F.struct(*self.order)
-        slices = Window.partitionBy(*self.keys).orderBy("_slice")
-        inherited = (
-            sliced.where(is_cut)
-            .groupBy(*slice_keys)
-            .agg(*(f.summarise(f.value, position).alias(name) for name, f in folds.items()))
-            .withColumns({f"_from_{name}": f.over(F.col(name), slices) for name, f in folds.items()})
-            .drop(*folds)
-        )
-
-        inside = Window.partitionBy(*slice_keys).orderBy(*self.order)
-        folded = sliced.withColumns({name: f.over(f.value, inside) for name, f in folds.items()})
-        combined = {name: f.combine(F.col(name), F.col(f"_from_{name}")) for name, f in folds.items()}
-        # At most two slices per cut, so at most 2 * _MAX_SLICES rows are broadcast.
-        whole = attach(folded, F.broadcast(inherited), slice_keys).withColumns(combined)
-        return whole.select(*rows.columns, *folds)
+        # There are at most two slices per cut, so at most 2 * _MAX_CUTS rows are broadcast.
+        inherited = F.broadcast(self._fold_slices(sliced.where(is_cut), folds))
+        both = attach(self._fold_within(sliced, slice_keys, folds), inherited, slice_keys)
+        whole = [
+            fold.combine(F.col(name), F.col(f"_inherited_{name}")).alias(name)
+            for name, fold in folds.items()
+        ]
+        return both.select(*rows.columns, *whole)
+
+    def _fold_within(self, rows: DataFrame, keys: list[str], folds: dict[str, Fold]) -> DataFrame:
+        part = Window.partitionBy(*keys).orderBy(*self.order)
+        return rows.withColumns({name: fold.over(fold.value, part) for name, fold in folds.items()})
+
+    def _fold_slices(self, sliced: DataFrame, folds: dict[str, Fold]) -> DataFrame:
+        """One row per slice, with what it inherits from the group's other slices."""
+        position, group = F.struct(*self.order), Window.partitionBy(*self.keys).orderBy("_slice")
+        summaries, inherited = [], []
+        for name, fold in folds.items():
+            summaries.append(fold.summarise(fold.value, position).alias(name))
+            inherited.append(fold.over(F.col(name), group).alias(f"_inherited_{name}"))
+        slices = sliced.groupBy(*self.keys, "_slice").agg(*summaries)
+        return slices.select(*self.keys, "_slice", *inherited)
 
     def _draw_cuts(self, rows: DataFrame) -> list[Row]:
-        """Sorted cut points, at most ``_MAX_SLICES``, about half a shuffle partition apart."""
+        """Sorted cut points, at most ``_MAX_CUTS``: every 16th drawn row of each group.
+
+        Slices grow with the number of shuffle partitions, so that all drawn rows together stay
+        below a sixteenth of one average partition.
+        """
         settings = rows.sparkSession.conf
-        slice_rows = int(settings.get(MIN_SLICE_ROWS_SETTING, str(_MIN_SLICE_ROWS)))
         partitions = int(settings.get("spark.sql.shuffle.partitions"))
-        slices = min(max(2 * partitions, _MIN_SLICES), _MAX_SLICES)
+        default_rows = max(_MIN_SLICE_ROWS, 16 * _DRAWS_PER_SLICE * partitions)
+        slice_rows = int(settings.get(MIN_SLICE_ROWS_SETTING, str(default_rows)))
+        most_cuts = min(max(2 * partitions, _MIN_CUTS), _MAX_CUTS)
 
         columns = [*self.keys, *self.order]
         ticket = F.xxhash64(self.order[-1])
         is_drawn = F.pmod(ticket, F.lit(max(slice_rows // _DRAWS_PER_SLICE, 1))) == 0
         draw_number = F.row_number().over(Window.partitionBy(*self.keys).orderBy(*self.order))
-        point = F.to_json(F.struct(*columns), {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"})
+        point = F.to_json(F.struct(*columns), _IN_MICROSECONDS)
         return (
             rows.select(*columns)
             .where(F.isnotnull(self.order[-1]) & is_drawn)
             .orderBy(ticket)
-            .limit(slices * _DRAWS_PER_SLICE)
+            .limit(most_cuts * _DRAWS_PER_SLICE)
             .withColumn("_draw", draw_number)
             .where(F.col("_draw") % _DRAWS_PER_SLICE == 0)
             .orderBy(*columns)

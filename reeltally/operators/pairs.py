@@ -53,13 +53,14 @@ def _pairs_in_large(members: DataFrame) -> DataFrame:
 
 def _count_with_large(members: DataFrame, large: DataFrame) -> DataFrame:
     in_large = members.join(large, "basket")
-    largest = materialize(in_large.groupBy("item").agg(F.max(F.struct("size", "basket")).alias("top")))
+    top = F.max(F.struct("size", "basket")).alias("top")
+    largest = materialize(in_large.groupBy("item").agg(top))
     playing = in_large.join(largest, "item").where("basket != top.basket")
     pairs = _pairs_in_small(members.join(large, "basket", "anti")).union(_pairs_in_large(playing))
 
     # Of the two baskets that a pair's items sat out, only the smaller one can hold both.
     smaller_top = F.when(F.isnotnull("top_a") & F.isnotnull("top_b"), F.least("top_a", "top_b"))
-    other_item = F.when(F.col("top_a") <= F.col("top_b"), F.col("item_b")).otherwise(F.col("item_a"))
+    other_item = F.expr("if(top_a <= top_b, item_b, item_a)")
     return (
         count_rows(pairs, ["item_a", "item_b"], "seen")
         .join(largest.toDF("item_a", "top_a"), "item_a", "left")

@@ -30,4 +30,5 @@ def with_quantile_scores(rows: DataFrame, levels: int, **values: Column) -> Data
         reached = [F.when(value >= f.value, f.score) for f in floors if f.measure == measure]
         return F.greatest(F.lit(0), F.lit(1), *reached)
 
-    return rows.withColumns({name: score(n, value) for n, (name, value) in enumerate(values.items())})
+    scores = {name: score(measure, value) for measure, (name, value) in enumerate(values.items())}
+    return rows.withColumns(scores)

@@ -21,6 +21,11 @@ def winner(label: str, count: str, *, fewest: bool = False, among: Column | None
     return F.min(entry if among is None else F.when(among, entry))
 
 
+def both_ends(label: str, count: str) -> list[Column]:
+    """Aggregates: the :func:`winner` by highest count as ``most``, by lowest as ``fewest``."""
+    return [winner(label, count).alias("most"), winner(label, count, fewest=True).alias("fewest")]
+
+
 def top_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], places: int
 ) -> DataFrame:

@@ -1,9 +1,7 @@
 """The paths from a rental to its film, categories, customer, city, clerk and payments.
 
-Each path is first flattened into one table keyed by a column of ``rental``, so that the largest
-table is joined once per path. These tables grow with the business and carry no broadcast hint:
-Spark broadcasts one when it measures it to be small, and otherwise splits the partitions of hot
-copies, customers and clerks.
+The lookup tables grow with the business, so none is broadcast unless its size allows it. Beyond
+that size the joins are shaped so that Spark can split the partitions of hot copies and customers.
 """
 
 from __future__ import annotations
@@ -13,6 +11,7 @@ from pyspark.sql import functions as F
 
 from reeltally.functions.labels import staff_name
 from reeltally.functions.times import day_of, whole_days
+from reeltally.operators.paths import Hop, follow
 from reeltally.sources.shop import Shop
 
 
@@ -25,9 +24,51 @@ def dated(rentals: DataFrame) -> DataFrame:
     return rentals.withColumns({"rental_day": day_of("rental_date"), "days_held": held})
 
 
-def copy_films(shop: Shop) -> DataFrame:
-    """Each copy that has a film row, with the film's columns."""
-    return shop.inventory.join(shop.film, "film_id")
+def through_copies(rows: DataFrame, shop: Shop, films: DataFrame, how: str = "inner") -> DataFrame:
+    """Join rows that name a copy to ``films``, any table with a ``film_id``."""
+    return follow(rows, Hop(shop.inventory, "inventory_id", how), Hop(films, "film_id", how))
+
+
+def with_film(rows: DataFrame, shop: Shop, how: str = "inner") -> DataFrame:
+    """Add the film's columns. With 'left', rows that reach no film stay, with null ``film_id``."""
+    joined = through_copies(rows, shop, _flagged(shop.film, "has_film"), how)
+    return _only_if_found(joined, "film_id", "has_film")
+
+
+def with_city(rows: DataFrame, shop: Shop, how: str = "inner") -> DataFrame:
+    """Add the account's columns and its ``city``.
+
+    With 'left' all rows stay: ``has_customer`` and ``has_city`` are true or null, and ``city_id``
+    is null without a city row.
+    """
+    joined = follow(
+        rows,
+        Hop(accounts(shop), "customer_id", how),
+        Hop(shop.address, "address_id", how),
+        Hop(_flagged(shop.city, "has_city"), "city_id", how),
+    )
+    return _only_if_found(joined, "city_id", "has_city")
+
+
+def with_details(rentals: DataFrame, shop: Shop) -> DataFrame:
+    """``rentals`` with the result of every lookup; no row is dropped or repeated.
+
+    ``has_film``, ``has_category``, ``has_customer``, ``has_city`` and ``has_staff`` are true or
+    null. They tell a broken path from a row whose label is null.
+    """
+    links = film_categories(shop).groupBy("film_id")
+    linked = links.agg(
+        F.lit(True).alias("has_category"),
+        F.count("*").alias("category_links"),
+        F.sort_array(F.collect_set("name")).alias("category_names"),
+    )
+    films = _flagged(shop.film, "has_film").join(linked, "film_id", "full")
+    # Titles can be long, so they join last and pass through no further shuffle.
+    return (
+        rentals.join(_flagged(staff_names(shop), "has_staff"), "staff_id", "left")
+        .transform(with_city, shop, "left")
+        .transform(through_copies, shop, films, "left")
+    )
 
 
 def film_categories(shop: Shop) -> DataFrame:
@@ -35,15 +76,9 @@ def film_categories(shop: Shop) -> DataFrame:
     return shop.film_category.join(shop.category, "category_id")
 
 
-def copy_categories(shop: Shop) -> DataFrame:
-    """Each copy once per category that its film is linked to. No film row is needed."""
-    links = film_categories(shop).select("film_id", "category_id").distinct()
-    return shop.inventory.join(links, "film_id")
-
-
-def customer_cities(shop: Shop, how: str = "inner") -> DataFrame:
-    """Customers with their ``city``. With 'left', those without one stay, with null ``city_id``."""
-    return shop.renter.join(shop.address.join(shop.city, "city_id"), "address_id", how)
+def accounts(shop: Shop) -> DataFrame:
+    """The customer accounts, with ``has_customer`` to show in a left join that one was found."""
+    return _flagged(shop.renter, "has_customer")
 
 
 def is_active() -> Column:
@@ -51,6 +86,11 @@ def is_active() -> Column:
     return F.col("active") == 1
 
 
+def known_customers(rows: DataFrame, shop: Shop) -> DataFrame:
+    """The rows whose ``customer_id`` has an account."""
+    return rows.join(shop.renter, "customer_id", "semi")
+
+
 def staff_names(shop: Shop) -> DataFrame:
     """Each clerk with their ``staff_name``."""
     return shop.staff.select("staff_id", staff_name().alias("staff_name"))
@@ -58,17 +98,13 @@ def staff_names(shop: Shop) -> DataFrame:
 
 def film_rentals(shop: Shop) -> DataFrame:
     """The rentals that lead to a film row, with the film's columns."""
-    return dated(shop.rental).join(copy_films(shop), "inventory_id")
+    return with_film(dated(shop.rental), shop)
 
 
-def known_customers(rows: DataFrame, shop: Shop) -> DataFrame:
-    """The rows whose ``customer_id`` has an account."""
-    return rows.join(shop.renter, "customer_id", "semi")
-
-
-def known_film_rentals(shop: Shop) -> DataFrame:
-    """The rentals that have both an account and a film row, with the film's columns."""
-    return known_customers(dated(shop.rental), shop).join(copy_films(shop), "inventory_id")
+def rentals_by_category(shop: Shop) -> DataFrame:
+    """Each rental once per distinct ``category_id`` of its film. No film row is needed."""
+    links = film_categories(shop).select("film_id", "category_id").distinct()
+    return through_copies(dated(shop.rental), shop, links)
 
 
 def customer_days(shop: Shop) -> DataFrame:
@@ -91,30 +127,9 @@ def rentals_with_payments(shop: Shop) -> DataFrame:
     return dated(shop.rental).join(paid, "rental_id", "left")
 
 
-def with_details(rentals: DataFrame, shop: Shop) -> DataFrame:
-    """``rentals`` with the result of every lookup; no row is dropped or repeated.
+def _flagged(table: DataFrame, flag: str) -> DataFrame:
+    return table.withColumn(flag, F.lit(True))
 
-    ``has_film``, ``has_category``, ``has_customer``, ``has_city`` and ``has_staff`` tell a broken
-    path from a row whose label is null.
-    """
-    linked = film_categories(shop).groupBy("film_id").agg(
-        F.count("*").alias("category_links"),
-        F.sort_array(F.collect_set("name")).alias("category_names"),
-    )
-    films = shop.film.withColumn("has_film", F.lit(True)).join(linked, "film_id", "full")
-    customers = customer_cities(shop, "left").withColumn("has_customer", F.lit(True))
-    # Titles can be long, so they join last and pass through no further shuffle.
-    return (
-        rentals.join(staff_names(shop), "staff_id", "left")
-        .join(customers, "customer_id", "left")
-        .join(shop.inventory.join(films, "film_id", "left"), "inventory_id", "left")
-        .withColumns(
-            {
-                "has_film": F.isnotnull("has_film"),
-                "has_category": F.isnotnull("category_links"),
-                "has_customer": F.isnotnull("has_customer"),
-                "has_city": F.isnotnull("city_id"),
-                "has_staff": F.isnotnull("staff_name"),
-            }
-        )
-    )
+
+def _only_if_found(rows: DataFrame, key: str, flag: str) -> DataFrame:
+    return rows.withColumn(key, F.when(F.col(flag), F.col(key)))

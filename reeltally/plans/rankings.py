@@ -5,51 +5,51 @@ Rankings group by the label exactly as stored, not by id: namesakes merge and nu
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Callable, Sequence
-from typing import NamedTuple
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.operators.frames import union_all
-from reeltally.plans.lookups import customer_cities, dated, film_categories, staff_names
+from reeltally.plans.lookups import dated, film_categories, staff_names, through_copies, with_city
 from reeltally.sources.shop import Shop
 
-
-class Ranking(NamedTuple):
-    """Where a ranking finds its labels: a table, its id column and its label column."""
-
-    table: Callable[[Shop], DataFrame]
-    key: str
-    label: str
-
-
+# Each ranking and the column that holds its label.
 RANKINGS = {
-    "category": Ranking(film_categories, "film_id", "name"),
-    "film": Ranking(lambda shop: shop.film, "film_id", "title"),
-    "rating": Ranking(lambda shop: shop.film, "film_id", "rating"),
-    "city": Ranking(customer_cities, "customer_id", "city"),
-    "staff": Ranking(staff_names, "staff_id", "staff_name"),
+    "category": "name",
+    "film": "title",
+    "rating": "rating",
+    "city": "city",
+    "staff": "staff_name",
 }
+_FILM_RANKINGS = ("category", "film", "rating")
 
 
 def label_counts(shop: Shop, rankings: Sequence[str], measures: Sequence[Column] = ()) -> DataFrame:
     """``rentals`` and any further ``measures`` per ``rental_day``, ``ranking`` and ``label``.
 
-    A rental counts once per row that it reaches in a ranking's table. Rankings that are reached
-    through the same id share one scan and one join of the rentals.
+    A rental counts once per label row that it reaches, and drops out of a ranking only if that
+    path is broken. The rankings of the catalogue share one scan and one join of the rentals.
     """
-    tables = defaultdict(list)
-    for name in rankings:
-        table, key, label = RANKINGS[name]
-        tables[key].append(table(shop).withColumns({"ranking": F.lit(name), "label": F.col(label)}))
-    labelled = union_all(_follow(shop, key, union_all(rows)) for key, rows in tables.items())
+    labelled = union_all(_labelled_rentals(shop, rankings))
     by_label = labelled.groupBy("rental_day", "ranking", "label")
     return by_label.agg(F.count("*").alias("rentals"), *measures)
 
 
-def _follow(shop: Shop, key: str, labels: DataFrame) -> DataFrame:
-    if key == "film_id":
-        return dated(shop.rental).join(shop.inventory.join(labels, key), "inventory_id")
-    return dated(shop.rental).join(labels, key)
+def _labelled_rentals(shop: Shop, rankings: Sequence[str]) -> Iterator[DataFrame]:
+    rentals = dated(shop.rental)
+    film_labels = [
+        _labelled(film_categories(shop) if ranking == "category" else shop.film, ranking)
+        for ranking in rankings
+        if ranking in _FILM_RANKINGS
+    ]
+    if film_labels:
+        yield through_copies(rentals, shop, union_all(film_labels))
+    if "city" in rankings:
+        yield _labelled(with_city(rentals, shop), "city")
+    if "staff" in rankings:
+        yield _labelled(rentals.join(staff_names(shop), "staff_id"), "staff")
+
+
+def _labelled(rows: DataFrame, ranking: str) -> DataFrame:
+    return rows.withColumns({"ranking": F.lit(ranking), "label": F.col(RANKINGS[ranking])})

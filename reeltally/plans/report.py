@@ -1,6 +1,6 @@
 """The 24-column daily report.
 
-Summaries that follow the same path share their work, so the ten of them take four passes over the
+Summaries that follow the same path share their work, so the ten of them take five passes over the
 rentals. A pass gives one row per day with a struct for each of its summaries, null on the days
 that the summary does not cover.
 """
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from reeltally.functions.numbers import or_zero, sum_where, sums, whole_percentage
 from reeltally.operators.ranking import winner
-from reeltally.plans.lookups import copy_films, customer_cities, dated, is_active
+from reeltally.plans.lookups import dated, is_active, with_city, with_film
 from reeltally.plans.rankings import label_counts
 from reeltally.plans.returns import RETURN_TOTALS, duration_columns, return_totals
 from reeltally.plans.summaries import (
@@ -25,6 +25,7 @@ from reeltally.plans.summaries import (
     activity_columns,
     daily_revenue,
     daily_top_staff,
+    daily_winner,
     several_films,
     with_rental_change,
 )
@@ -77,6 +78,13 @@ def _as_struct(summary: DataFrame, name: str) -> DataFrame:
     return summary.select("rental_day", F.struct(*figures).alias(name))
 
 
+def _awarded(name: str, among: Column) -> Column:
+    """Aggregate: the award's columns as a struct, null if no label competes for it."""
+    award = AWARDS[name]
+    won = winner("label", "rentals", fewest=award.fewest, among=among)
+    return F.when(F.isnotnull(won), F.struct(*award.columns(won))).alias(name)
+
+
 def _payment_pass(spark: SparkSession, shop: Shop) -> DataFrame:
     return _as_struct(with_rental_change(daily_revenue(spark, shop)), "revenue")
 
@@ -85,40 +93,37 @@ def _staff_pass(spark: SparkSession, shop: Shop) -> DataFrame:
     return _as_struct(daily_top_staff(spark, shop), "top_staff")
 
 
-_FILM_AWARDS = ("top_category", "bottom_category", "top_film", "top_rating")
+def _title_pass(spark: SparkSession, shop: Shop) -> DataFrame:
+    """Titles have nearly as many groups as rentals, and would slow any pass that they shared."""
+    return _as_struct(daily_winner(shop, AWARDS["top_film"]), "top_film")
 
 
-def _film_pass(spark: SparkSession, shop: Shop) -> DataFrame:
-    standings = (
-        label_counts(shop, ["category", "film", "rating"], return_totals())
-        .groupBy("rental_day", "ranking")
+def _catalogue_pass(spark: SparkSession, shop: Shop) -> DataFrame:
+    is_category, is_rating = (F.col("ranking") == name for name in ("category", "rating"))
+    # Each rental of a known film has exactly one rating, so that ranking's totals are the day's.
+    totals = [sum_where(is_rating, name).alias(name) for name in ("rentals", *RETURN_TOTALS)]
+    by_day = (
+        label_counts(shop, ["category", "rating"], return_totals())
+        .groupBy("rental_day")
         .agg(
-            winner("label", "rentals").alias("most"),
-            winner("label", "rentals", fewest=True).alias("fewest"),
-            *sums("rentals", *RETURN_TOTALS),
+            _awarded("top_category", is_category),
+            _awarded("bottom_category", is_category),
+            _awarded("top_rating", is_rating),
+            *totals,
         )
     )
-
-    def from_ranking(ranking: str, columns: list[Column]) -> Column:
-        return F.any_value(F.when(F.col("ranking") == ranking, F.struct(*columns)), True)
-
-    # Each rental of a known film has exactly one rating, so that ranking's totals are the day's.
-    summaries = [from_ranking("rating", duration_columns()).alias("duration")]
-    for name in _FILM_AWARDS:
-        award = AWARDS[name]
-        won = F.col("fewest" if award.fewest else "most")
-        summaries.append(from_ranking(award.ranking, award.columns(won)).alias(name))
-    return standings.groupBy("rental_day").agg(*summaries)
+    duration = F.when(F.col("rentals") > 0, F.struct(*duration_columns())).alias("duration")
+    return by_day.select("rental_day", duration, "top_category", "bottom_category", "top_rating")
 
 
 def _customer_pass(spark: SparkSession, shop: Shop) -> DataFrame:
     by_city = (
-        dated(shop.rental)
-        .join(copy_films(shop), "inventory_id", "left")
+        with_film(dated(shop.rental), shop, "left")
         .groupBy("rental_day", "customer_id")
         .agg(F.count("*").alias("rentals"), several_films())
-        .join(customer_cities(shop, "left"), "customer_id")
-        .groupBy("rental_day", F.isnotnull("city_id").alias("has_city"), F.col("city").alias("label"))
+        .transform(with_city, shop, "left")
+        .where("has_customer")
+        .groupBy("rental_day", "has_city", F.col("city").alias("label"))
         .agg(
             F.sum("rentals").alias("rentals"),
             sum_where(is_active(), "rentals").alias("active_rentals"),
@@ -126,13 +131,12 @@ def _customer_pass(spark: SparkSession, shop: Shop) -> DataFrame:
         )
     )
     by_day = by_city.groupBy("rental_day").agg(
-        winner("label", "rentals", among=F.col("has_city")).alias("city"),
+        _awarded("top_city", F.col("has_city")),
         *sums("rentals", "active_rentals", MULTI_FILM_CUSTOMERS),
     )
-    top_city = F.struct(*AWARDS["top_city"].columns(F.col("city")))
     return by_day.select(
         "rental_day",
-        F.when(F.isnotnull("city"), top_city).alias("top_city"),
+        "top_city",
         F.struct(*activity_columns()).alias("customers"),
         F.when(F.col(MULTI_FILM_CUSTOMERS) > 0, F.struct(MULTI_FILM_CUSTOMERS)).alias("multi_film"),
     )
@@ -147,7 +151,8 @@ class Pass(NamedTuple):
 
 PASSES = (
     Pass(_payment_pass, ("revenue",)),
-    Pass(_film_pass, ("duration", *_FILM_AWARDS)),
+    Pass(_catalogue_pass, ("duration", "top_category", "bottom_category", "top_rating")),
+    Pass(_title_pass, ("top_film",)),
     Pass(_customer_pass, ("top_city", "customers", "multi_film")),
     Pass(_staff_pass, ("top_staff",)),
 )

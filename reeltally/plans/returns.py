@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from reeltally.functions.numbers import or_zero, rounded_ratio
 
-RETURN_TOTALS = ("returned", "total_days_held", "returned_early", "returned_on_time", "late_returns")
+RETURN_TOTALS = (
+    "returned",
+    "total_days_held",
+    "returned_early",
+    "returned_on_time",
+    "late_returns",
+)
 
 
 def is_late() -> Column:

@@ -34,6 +34,11 @@ class Award(NamedTuple):
     count_column: str
     fewest: bool = False
 
+    @property
+    def end(self) -> str:
+        """Which of :func:`both_ends` holds this award's winner."""
+        return "fewest" if self.fewest else "most"
+
     def columns(self, won: Column) -> list[Column]:
         """The published columns, from a struct with the winning ``label`` and ``rentals``."""
         return [won["label"].alias(self.label_column), won["rentals"].alias(self.count_column)]
@@ -67,7 +72,7 @@ def activity_columns() -> list[Column]:
 
 
 def with_rental_change(days: DataFrame) -> DataFrame:
-    """Set ``previous_day`` (a count) and ``rental_difference`` from each day's ``total_rentals``."""
+    """Set ``previous_day`` (a count) and ``rental_difference`` from ``total_rentals``."""
     by_day = timeline("rental_day")
     return days.withColumns(
         {
@@ -118,28 +123,28 @@ def daily_late_percentage(spark: SparkSession, source: Source) -> DataFrame:
 
 def daily_top_category(spark: SparkSession, source: Source) -> DataFrame:
     """Each day's most rented category. A rental counts once per link of its film."""
-    return _daily_winner(open_shop(spark, source), AWARDS["top_category"])
+    return daily_winner(open_shop(spark, source), AWARDS["top_category"])
 
 
 def daily_bottom_category(spark: SparkSession, source: Source) -> DataFrame:
     """Each day's least rented category, among those that were rented at all."""
-    return _daily_winner(open_shop(spark, source), AWARDS["bottom_category"])
+    return daily_winner(open_shop(spark, source), AWARDS["bottom_category"])
 
 
 def daily_top_film(spark: SparkSession, source: Source) -> DataFrame:
     """Each day's most rented title."""
     award = AWARDS["top_film"]
-    return _daily_winner(open_shop(spark, source), award).drop(award.count_column)
+    return daily_winner(open_shop(spark, source), award).drop(award.count_column)
 
 
 def daily_top_rating(spark: SparkSession, source: Source) -> DataFrame:
     """Each day's most rented age rating. Unrated films form a group that can win."""
-    return _daily_winner(open_shop(spark, source), AWARDS["top_rating"])
+    return daily_winner(open_shop(spark, source), AWARDS["top_rating"])
 
 
 def daily_top_city(spark: SparkSession, source: Source) -> DataFrame:
     """The city whose customers made the most rentals; ``total_customers`` counts those rentals."""
-    return _daily_winner(open_shop(spark, source), AWARDS["top_city"])
+    return daily_winner(open_shop(spark, source), AWARDS["top_city"])
 
 
 def daily_top_staff(spark: SparkSession, source: Source) -> DataFrame:
@@ -154,7 +159,7 @@ def daily_top_staff(spark: SparkSession, source: Source) -> DataFrame:
         .agg(F.min("staff_name").alias(award.label_column), F.lit(0).alias(award.count_column))
         .where(F.isnotnull(award.label_column))
     )
-    return union_all([_daily_winner(shop, award), idle])
+    return union_all([daily_winner(shop, award), idle])
 
 
 def daily_customer_activity(spark: SparkSession, source: Source) -> DataFrame:
@@ -177,7 +182,8 @@ def daily_multi_film_customers(spark: SparkSession, source: Source) -> DataFrame
     return count_rows(qualifying, ["rental_day"], MULTI_FILM_CUSTOMERS)
 
 
-def _daily_winner(shop: Shop, award: Award) -> DataFrame:
+def daily_winner(shop: Shop, award: Award) -> DataFrame:
+    """The label that takes ``award`` on each day, with its count."""
     return (
         label_counts(shop, [award.ranking])
         .groupBy("rental_day")

@@ -46,7 +46,11 @@ class Shop:
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str | os.PathLike) -> Shop:
         """Tables stored as ``folder/NAME.parquet``, each a file or a folder of files."""
-        return cls(lambda name: spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet"))
+
+        def read(name: str) -> DataFrame:
+            return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
+
+        return cls(read)
 
     @classmethod
     def from_catalog(

@@ -8,13 +8,14 @@ lays the changes over the last full write. A table has one writer at a time.
 
 from __future__ import annotations
 
+import os
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import AbstractContextManager, contextmanager
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -58,15 +59,10 @@ class StoredTable:
         self._declared = self._schema = StructType.fromDDL(schema) if schema else None
         self._spark = folder.spark
 
-    @classmethod
-    def open(cls, folder: Folder) -> StoredTable:
-        """The table that some job has stored in ``folder``, with the key that it was given."""
-        commits = cls(folder).commits()
-        return cls(folder, commits[-1].key.split(",") if commits and commits[-1].key else ())
-
     def commits(self) -> list[Commit]:
         """The finished writes, oldest first."""
-        markers = [name.split("+") for name in (self.folder / _MARKERS).names() if name[0].isdigit()]
+        names = (self.folder / _MARKERS).names()
+        markers = [name.split("+") for name in names if name[0].isdigit()]
         return [Commit(*map(unquote, parts)) for parts in markers]
 
     def exists(self) -> bool:
@@ -88,7 +84,10 @@ class StoredTable:
             raise FileNotFoundError(f"no table has been stored at {self.folder.path}")
         if not commits:
             return base
-        changes = union_all(self._scan(c).withColumn("_age", F.lit(-n)) for n, c in enumerate(commits))
+        changes = union_all(
+            self._scan(commit).withColumn("_age", F.lit(age))
+            for age, commit in enumerate(reversed(commits))
+        )
         if len(commits) > 1:
             changes = top_per_group(changes, self.key, ["_age"], 1)
         unchanged = attach(base, changes.select(*self.key), self.key, "anti")
@@ -99,7 +98,7 @@ class StoredTable:
         return self._writing(self._typed(rows), _FULL, label)
 
     def merging(self, changes: DataFrame, label: str = "") -> AbstractContextManager[DataFrame]:
-        """Like :meth:`replacing` for changed rows only. Those marked ``DELETED`` remove their key."""
+        """Like :meth:`replacing` for changed rows only. A row marked ``DELETED`` is removed."""
         deleted = F.col(DELETED).eqNullSafe(True) if DELETED in changes.columns else F.lit(False)
         layers = len(self._live_commits())
         if not layers:
@@ -159,7 +158,9 @@ class StoredTable:
         reader = self._spark.read
         if self._schema is not None:
             schema = StructType(list(self._schema))
-            reader = reader.schema(schema.add(DELETED, "boolean") if commit.kind == _CHANGES else schema)
+            if commit.kind == _CHANGES:
+                schema.add(DELETED, "boolean")
+            reader = reader.schema(schema)
         return reader.parquet((self.folder / commit.folder).path)
 
     @contextmanager
@@ -172,3 +173,10 @@ class StoredTable:
         rows.write.partitionBy(*self.partition_by).parquet((self.folder / commit.folder).path)
         yield self._scan(commit)
         (self.folder / _MARKERS).add_marker("+".join(quote(part, safe=",") for part in commit))
+
+
+def read_table(spark: SparkSession, path: str | os.PathLike) -> DataFrame:
+    """The current rows of the table that some job has stored at ``path``."""
+    folder = Folder(spark, path)
+    commits = StoredTable(folder).commits()
+    return StoredTable(folder, commits[-1].key.split(",") if commits else ()).read()

@@ -18,7 +18,7 @@ from reeltally.jobs.feed import (
 )
 from reeltally.operators.frames import union_all
 from reeltally.operators.ranking import latest_per_key, newer_than
-from reeltally.plans.lookups import copy_films, dated
+from reeltally.plans.lookups import dated, with_film
 from reeltally.plans.returns import RETURN_TOTALS, duration_columns, mean_days_held, return_totals
 from reeltally.sources.scratch import Target, target_folder
 from reeltally.sources.shop import Shop, open_shop
@@ -68,7 +68,7 @@ def _weighted(rentals: DataFrame, weight: int) -> DataFrame:
 
 
 def _day_totals(shop: Shop, rentals: DataFrame) -> DataFrame:
-    by_day = dated(rentals).join(copy_films(shop), "inventory_id").groupBy("rental_day")
+    by_day = with_film(dated(rentals), shop).groupBy("rental_day")
     return by_day.agg(F.sum("weight").alias("rentals"), *return_totals(F.col("weight")))
 
 

@@ -50,7 +50,8 @@ def stream_unpaid_rentals(
     Rentals that are settled leave no state, nor do the payments that settled them.
     """
     folder = target_folder(spark, target) / "live_unpaid"
-    rentals = read_stream(spark, source, "rental", pace).select("rental_id", "rental_date", "customer_id")
+    listed = ["rental_id", "rental_date", "customer_id"]
+    rentals = read_stream(spark, source, "rental", pace).select(*listed)
     payments = (
         read_stream(spark, source, "payment", pace)
         .where("rental_id is not null and payment_date is not null and amount > 0")
@@ -66,7 +67,8 @@ def stream_unpaid_rentals(
             return stored.withColumn("is_new", F.lit(False)).union(new)
 
         def store(table: StoredTable, rows: DataFrame, is_done: Column) -> None:
-            table.merge(rows.withColumn(DELETED, is_done).where(F.col("is_new") != F.col(DELETED)), label)
+            """Add the new rows that are not done, and remove the stored ones that are."""
+            table.merge(rows.withColumn(DELETED, is_done).where(F.col("is_new") != is_done), label)
 
         owing = open_rows(unpaid, F.isnull("payment_id"))
         offered = open_rows(waiting, F.isnotnull("payment_id"))

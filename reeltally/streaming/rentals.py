@@ -66,8 +66,10 @@ def stream_multi_film_customers(
 
     def report(batch: DataFrame, label: str) -> None:
         shop = open_shop(spark, source).with_tables(rental=batch)
-        visits = film_rentals(shop).groupBy(*key).agg(several_films(), F.min("film_id").alias("new"))
-        with cached(known_customers(visits, shop).join(_days_of(batch, firsts), key, "left")) as seen:
+        new_film = F.min("film_id").alias("new")
+        visits = film_rentals(shop).groupBy(*key).agg(several_films(), new_film)
+        visits = known_customers(visits, shop)
+        with cached(visits.join(_days_of(batch, firsts), key, "left")) as seen:
             qualified = seen.where("several_films or new != film_id")
             reported.merge(qualified.join(_days_of(batch, reported), key, "anti"), label)
             firsts.merge(seen.where(F.isnull("film_id")).withColumn("film_id", F.col("new")), label)
@@ -95,7 +97,8 @@ def stream_customer_visits(
     def extend(batch: DataFrame, label: str) -> None:
         earliest = (F.min("visit_start") - F.lit(VISIT_GAP)).alias("earliest")
         latest = (F.max("visit_end") + F.lit(VISIT_GAP)).alias("latest")
-        recent = visits.read(before=label).where(F.col("last_day") >= day_of(overall(batch, earliest)))
+        first_day = day_of(overall(batch, earliest))
+        recent = visits.read(before=label).where(F.col("last_day") >= first_day)
         nearby = (
             attach(recent, batch.groupBy("customer_id").agg(earliest, latest), ["customer_id"])
             .where("visit_end >= earliest and visit_start <= latest")

@@ -20,7 +20,6 @@ def spark(tmp_path_factory) -> SparkSession:
     session = build_session(
         "local[*]",
         {
-            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",

@@ -73,7 +73,7 @@ TINY: Tables = {
 }
 
 # The last two sort differently in UTF-8 and UTF-16; the two before differ in Unicode form only.
-_LABELS = [None, "", " ", "a", "A", "a ", "b,\t\"\n", "é", "é", "Ａ", "\U0001d504"]
+_LABELS = [None, "", " ", "a", "A", "a ", 'b,\t"\n', "\u00e9", "e\u0301", "\uff21", "\U0001d504"]
 _AMOUNTS = [None, *map(Decimal, ["0", "-1.50", "0.99", "2.99", "2.99", "9999999999.99"])]
 _TICK = timedelta(microseconds=1)
 
@@ -106,13 +106,15 @@ def awkward_tables(seed: int) -> Tables:
     def line(rentals: list[tuple]) -> str | None:
         *fields, paid = dice.randint(650, 750), *payment(rentals)
         fields.append(paid and f"{paid:%Y-%m-%d %H:%M:%S}")
-        text = dice.choice([",", " , "]).join("" if field is None else str(field) for field in fields)
-        return dice.choices([text, text[:-3], f"{text},", text.replace(".", "x"), None], [9, 1, 1, 1, 1])[0]
+        texts = ["" if field is None else str(field) for field in fields]
+        text = dice.choice([",", " , "]).join(texts)
+        return dice.choice([text] * 9 + [text[:-3], f"{text},", text.replace(".", "x"), None])
 
     loans = [loan() for _ in range(450)]
     loans += [loans[0]] * 30 + dice.sample(loans, 20)
     for customer in (1, 2, 3):
-        loans += [(at("03-10 02:30"), None, copy, customer, 1) for copy in dice.sample(range(100), 70)]
+        copies = dice.sample(range(100), 70)
+        loans += [(at("03-10 02:30"), None, copy, customer, 1) for copy in copies]
     dice.shuffle(loans)
 
     feed = []
@@ -124,13 +126,14 @@ def awkward_tables(seed: int) -> Tables:
     def numbered(rows: int, make) -> list[tuple]:
         return [(number, *make()) for number in range(1, rows + 1)]
 
+    film_links = [(dice.choice([None, *range(1, 75)]), link(9)) for _ in range(110)]
     durations = [None, -1, 0, 1, 3, 3, 5, 2**31 - 1]
     return {
         "rental": [(number, *row) for number, row in enumerate(loans, 1)],
         "payment": numbered(700, lambda: payment(loans)),
         "inventory": [(copy, link(70) if copy % 3 == 0 else copy % 75) for copy in range(1, 105)],
-        "film": numbered(70, lambda: (dice.choice(_LABELS), dice.choice(durations), dice.choice(_LABELS))),
-        "film_category": [(dice.choice([None, *range(1, 75)]), link(9)) for _ in range(110)] + [(1, 2)] * 2,
+        "film": numbered(70, lambda: map(dice.choice, [_LABELS, durations, _LABELS])),
+        "film_category": [*film_links, (1, 2), (1, 2)],
         "category": numbered(10, lambda: [dice.choice(_LABELS)]),
         "renter": numbered(33, lambda: (link(20), dice.choice([1, 1, 0, 2, None]))),
         "address": numbered(20, lambda: [link(8)]),

@@ -17,7 +17,8 @@ def test_every_job_is_listed_with_its_purpose():
 def test_options_take_the_types_of_the_job():
     words = "backfill_daily_report in --target out --first-day 2024-02-01 --run-id monday"
     options = build_parser().parse_args(words.split())
-    assert (options.first_day, options.last_day, options.run_id) == (date(2024, 2, 1), date.max, "monday")
+    assert (options.first_day, options.last_day) == (date(2024, 2, 1), date.max)
+    assert options.run_id == "monday"
 
 
 def test_a_job_that_stores_tables_needs_a_target():

@@ -13,7 +13,7 @@ from reeltally.jobs.feed import merge_rental_feed, rental_version_history
 from reeltally.jobs.uploads import load_payment_upload
 from reeltally.operators.checks import DataCheckError
 from reeltally.sources.folders import Folder
-from reeltally.sources.tables import StoredTable
+from reeltally.sources.tables import StoredTable, read_table
 from tests.compare import assert_matches_definition, rows_of
 from tests.shops import TINY, at, awkward_tables, write_shop
 
@@ -48,10 +48,6 @@ LINES = {
 }
 
 
-def stored(spark, folder):
-    return StoredTable.open(Folder(spark, folder)).read()
-
-
 def test_every_line_gets_the_first_status_that_applies(spark, tmp_path):
     shop = write_shop(tmp_path, payment_upload=[(n, "till", line) for n, line in enumerate(LINES)])
     rows = load_payment_upload(spark, shop).orderBy("line_id").toArrow().to_pydict()
@@ -67,22 +63,24 @@ def test_repeated_and_older_lines_add_nothing(spark, tmp_path):
     shop = write_shop(tmp_path / "b", payment_upload=more)
 
     assert_matches_definition(load_payment_upload(spark, shop, target), "load_payment_upload", shop)
-    accepted = stored(spark, target / "payment_accepted")
+    accepted = read_table(spark, target / "payment_accepted")
     assert accepted.dtypes == Shop.from_folder(spark, shop).payment.dtypes
     assert rows_of(accepted.select("payment_id", "amount")) == [(1, 2), (2, 3)]
-    assert rows_of(stored(spark, target / "payment_quarantine")) == [(*lines[1], "bad_shape")]
+    assert rows_of(read_table(spark, target / "payment_quarantine")) == [(*lines[1], "bad_shape")]
 
 
 def test_the_feed_may_come_in_any_batches_and_stop_midway(spark, awkward, tmp_path, power_cut):
     tables, target = awkward_tables(seed=1), tmp_path / "target"
     feed = random.Random(0).sample(tables["rental_feed"], len(tables["rental_feed"]))
-    first, *others = (write_shop(tmp_path / str(n), tables, rental_feed=feed[n::3]) for n in range(3))
+    first, *others = (
+        write_shop(tmp_path / str(part), tables, rental_feed=feed[part::3]) for part in range(3)
+    )
 
     before = rows_of(merge_rental_feed(spark, first, target))
-    versions = rows_of(stored(spark, target / "rental_merged"))
+    versions = rows_of(read_table(spark, target / "rental_merged"))
     with power_cut("/rental_merged/"):
         merge_rental_feed(spark, others[0], target)
-    assert rows_of(stored(spark, target / "rental_merged")) == versions
+    assert rows_of(read_table(spark, target / "rental_merged")) == versions
 
     for batch in [*others, first]:
         merged = merge_rental_feed(spark, batch, target)
@@ -91,20 +89,20 @@ def test_the_feed_may_come_in_any_batches_and_stop_midway(spark, awkward, tmp_pa
 
     faults = {(row[0], "unknown_op") for row in feed if row[1] not in "IUD"}
     faults |= {(row[0], "no_rental_date") for row in feed if row[1] in "IU" and row[4] is None}
-    quarantine = stored(spark, target / "rental_feed_quarantine")
+    quarantine = read_table(spark, target / "rental_feed_quarantine")
     assert rows_of(quarantine.select("change_id", "reason")) == sorted(faults)
 
 
 def test_a_second_history_run_adds_no_versions(spark, awkward, tmp_path):
     first = rows_of(rental_version_history(spark, awkward, tmp_path))
     rental_version_history(spark, awkward, tmp_path)
-    assert rows_of(stored(spark, tmp_path / "rental_history")) == first
+    assert rows_of(read_table(spark, tmp_path / "rental_history")) == first
 
 
 def test_clean_and_quarantined_rentals_make_up_the_input(spark, awkward, tmp_path):
     faults = rows_of(quarantine_rentals(spark, awkward, tmp_path))
-    held = rows_of(stored(spark, tmp_path / "rental_quarantine").drop("reasons"))
-    clean = rows_of(stored(spark, tmp_path / "rental_clean"))
+    held = rows_of(read_table(spark, tmp_path / "rental_quarantine").drop("reasons"))
+    clean = rows_of(read_table(spark, tmp_path / "rental_clean"))
     assert [row[0] for row in held] == sorted({row[0] for row in faults})
     assert sorted(clean + held) == awkward_tables(seed=1)["rental"]
 

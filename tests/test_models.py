@@ -20,7 +20,8 @@ from tests.compare import query, rows_of
 from tests.shops import at, write_shop
 
 KNOWN_RENTALS = """
-    rental JOIN renter USING (customer_id) JOIN inventory USING (inventory_id) JOIN film USING (film_id)
+    rental JOIN renter USING (customer_id)
+           JOIN inventory USING (inventory_id) JOIN film USING (film_id)
 """
 MODELS = [
     late_return_model,
@@ -62,7 +63,8 @@ def test_late_returns_are_foreseen_without_seeing_them(spark, shop, tmp_path):
            WHERE late IS NOT NULL AND rental_date >= '2024-10-01' ORDER BY 1""",
     )
     assert area_under_roc(rows) >= 0.65
-    assert recorded_quality(spark, tmp_path).area_under_roc == pytest.approx(area_under_roc(rows), abs=1e-3)
+    recorded = recorded_quality(spark, tmp_path).area_under_roc
+    assert recorded == pytest.approx(area_under_roc(rows), abs=1e-3)
 
     whole = Shop.from_folder(spark, shop)
     delay = "if(return_date >= timestamp_ntz'2024-10-01', interval 9 days, interval 0 days)"
@@ -113,8 +115,12 @@ def test_the_forecast_beats_the_recent_mean_without_seeing_the_future(spark, sho
     assert [row[3] for row in again] == pytest.approx([row[3] for row in rows], abs=1e-9)
 
 
-def unseen_by_popularity(shop, cut_off):
-    history = set(query(shop, f"SELECT customer_id, film_id FROM {KNOWN_RENTALS} WHERE rental_date < '{cut_off}'"))
+def rented_pairs(shop, period):
+    return set(query(shop, f"SELECT customer_id, film_id FROM {KNOWN_RENTALS} WHERE {period}"))
+
+
+def unseen_by_popularity(shop):
+    history = rented_pairs(shop, "rental_date < '2024-10-01'")
     audience = Counter(film for _, film in history)
     films = sorted(audience, key=lambda film: (-audience[film], film))
     customers = {customer for customer, _ in history}
@@ -133,16 +139,17 @@ def assert_full_lists(rows, unseen, places):
 
 
 def test_recommendations_beat_the_most_popular_films(spark, shop, tmp_path):
-    rows, unseen = rows_of(film_recommendations(spark, shop, tmp_path)), unseen_by_popularity(shop, "2024-10-01")
+    rows = rows_of(film_recommendations(spark, shop, tmp_path))
+    unseen = unseen_by_popularity(shop)
     assert_full_lists(rows, unseen, places=10)
-    later = set(query(shop, f"SELECT customer_id, film_id FROM {KNOWN_RENTALS} WHERE rental_date >= '2024-10-01'"))
+    later = rented_pairs(shop, "rental_date >= '2024-10-01'")
     hits = sum((customer, film) in later for customer, _, film, _ in rows)
     assert hits > sum((who, film) in later for who, films in unseen.items() for film in films[:10])
     assert recorded_quality(spark, tmp_path).hits == hits
 
 
 def test_a_customer_who_has_seen_most_films_gets_all_the_rest(spark, awkward):
-    unseen = unseen_by_popularity(awkward, "2024-10-01")
+    unseen = unseen_by_popularity(awkward)
     assert min(map(len, unseen.values())) < 30 < max(map(len, unseen.values()))
     assert_full_lists(rows_of(film_recommendations(spark, awkward, places=30)), unseen, places=30)
 

@@ -59,7 +59,7 @@ def test_folds_do_not_depend_on_the_slicing(spark, configure, keys, slice_rows):
     configure({MIN_SLICE_ROWS_SETTING: slice_rows})
     dice = random.Random(slice_rows)
     rows = [
-        (dice.choice([1, None, dice.randrange(50)]), dice.choice([None, 5, dice.randrange(99)]), n, value)
+        (dice.choice([1, None, n % 50]), dice.choice([None, 5, n % 99]), n, value)
         for n, value in enumerate(dice.choices([None] * 40 + list(range(-5, 9)), k=900))
     ]
     frame = spark.createDataFrame(rows, "key int, time int, id int, value int")
@@ -78,7 +78,8 @@ def test_folds_do_not_depend_on_the_slicing(spark, configure, keys, slice_rows):
         ids = [None, *(row[2] for row in group), None]
         for index, row in enumerate(group):
             values = [earlier[3] for earlier in group[:index] if earlier[3] is not None]
-            expected.append((row[2], sum(values), max(values, default=None), ids[index], ids[index + 2]))
+            neighbours = ids[index], ids[index + 2]
+            expected.append((row[2], sum(values), max(values, default=None), *neighbours))
     assert rows_of(folded.select("id", "total", "top", "before.id", "after.id")) == sorted(expected)
 
 

@@ -63,7 +63,8 @@ def test_backfill_removes_emptied_days_and_touches_no_others(spark, tiny, empty,
 
 def test_backfill_resumes_with_the_unfinished_year(spark, tmp_path, power_cut):
     earlier = (7, at("12-31 10:00").replace(year=2023), None, 10, 1, 1)
-    shop, target = write_shop(tmp_path, TINY, rental=[*TINY["rental"], earlier]), tmp_path / "target"
+    shop = write_shop(tmp_path, TINY, rental=[*TINY["rental"], earlier])
+    target = tmp_path / "target"
     with power_cut("2023-01-01"):
         backfill_daily_report(spark, shop, target, run_id="monday")
     resumed = backfill_daily_report(spark, shop, target, run_id="monday")
@@ -102,7 +103,8 @@ def test_refresh_writes_only_affected_days_and_remembers_earlier_batches(spark,
 @pytest.mark.parametrize("stop", [["/changes/"], ["/daily_report/", "+refresh_"]])
 def test_refresh_ends_the_same_after_a_stop(spark, tmp_path, power_cut, stop):
     uploads = [(1, "till", "3,4,5,,")]
-    shop = write_shop(tmp_path, TINY, rental_feed=[moved(1, 6, "01-09 10:00")], payment_upload=uploads)
+    feed = [moved(1, 6, "01-09 10:00")]
+    shop = write_shop(tmp_path, TINY, rental_feed=feed, payment_upload=uploads)
     with power_cut(*stop):
         refresh_daily_report(spark, shop, tmp_path / "target")
     add_rows(shop, rental_feed=[moved(2, 6, "01-12 10:00")])

@@ -35,7 +35,7 @@ def test_the_report_needs_no_broadcast_and_few_scans(spark, tiny, configure, pla
     configure({"spark.sql.autoBroadcastJoinThreshold": -1})
     plan = plan_of(daily_report(spark, tiny))
     assert "Broadcast" not in plan
-    assert plan.count("/rental.parquet]") == 4
+    assert plan.count("/rental.parquet]") == 5
     assert plan.count("/payment.parquet]") == 1
 
 
@@ -48,11 +48,12 @@ def test_a_summary_reads_only_its_own_columns(spark, tiny, plan_of):
 
 
 def test_top_rows_are_cut_before_the_shuffle(skewed, plan_of):
-    assert re.search(r"row_number\(\), 3, Partial", plan_of(top_per_group(skewed, ["key"], ["id"], 3)))
+    assert "row_number(), 3, Partial" in plan_of(top_per_group(skewed, ["key"], ["id"], 3))
 
 
 def test_a_hot_group_is_folded_by_many_tasks(skewed, configure):
-    configure({MIN_SLICE_ROWS_SETTING: 1000, "spark.sql.adaptive.coalescePartitions.enabled": False})
+    configure({MIN_SLICE_ROWS_SETTING: 1000})
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
     folded = OrderedGroups(skewed, ["key"], ["time", "id"]).fold(skewed, n=sum_before(F.lit(1)))
     hot = F.when(F.col("key") == 0, F.col("n"))
     tasks = folded.groupBy(F.spark_partition_id()).agg(F.count(hot), F.max(hot)).collect()

@@ -61,7 +61,8 @@ def test_a_batch_that_was_stored_but_not_confirmed_counts_once(spark, awkward, t
 
 
 def test_a_late_rental_joins_two_visits(spark, tmp_path):
-    early, middle, late = ((n, at(f"01-01 {t}"), None, 1, 1, 1) for n, t in enumerate(["10:00", "10:30", "11:00"]))
+    times = [at("01-01 10:00"), at("01-01 10:30"), at("01-01 11:00")]
+    early, middle, late = ((number, moment, None, 1, 1, 1) for number, moment in enumerate(times))
     shop, target = write_shop(tmp_path, rental=[early, late]), tmp_path / "target"
     assert stream_customer_visits(spark, shop, target).count() == 2
     add_rows(shop, rental=[middle])

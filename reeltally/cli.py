@@ -18,18 +18,23 @@ _JOB_PACKAGES = ("plans", "jobs", "audits", "analytics", "streaming", "models")
 
 
 def find_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The jobs by name: every public function that starts with ``(spark, source)``."""
+    """The jobs by name: the public functions of the job packages that take ``(spark, source)``."""
     jobs = {}
     for package in (importlib.import_module(f"reeltally.{name}") for name in _JOB_PACKAGES):
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            module = importlib.import_module(found.name)
-            for name, function in inspect.getmembers(module, inspect.isfunction):
-                starts_with = list(inspect.signature(function).parameters)[:2]
-                if starts_with == ["spark", "source"] and not name.startswith("_"):
-                    jobs[name] = function
+            members = inspect.getmembers(importlib.import_module(found.name), _is_job)
+            jobs |= {name: job for name, job in members if job.__module__ == found.name}
     return jobs
 
 
+def _is_job(member: object) -> bool:
+    return (
+        inspect.isfunction(member)
+        and not member.__name__.startswith("_")
+        and list(inspect.signature(member).parameters)[:2] == ["spark", "source"]
+    )
+
+
 def build_parser() -> argparse.ArgumentParser:
     """One command per job, with an option for each of the job's further parameters."""
     parser = argparse.ArgumentParser(prog="reeltally", description="Reports on a rental chain.")

@@ -34,6 +34,12 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return _ordered(frame.collect())
 
 
+def plan_of(frame: DataFrame) -> str:
+    """What ``frame.explain("formatted")`` would print."""
+    utilities = frame.sparkSession._jvm.PythonSQLUtils
+    return utilities.explainString(frame._jdf.queryExecution(), "formatted")
+
+
 def assert_matches_definition(frame: DataFrame, name: str, folder: str | Path) -> None:
     """Column names, their order, their types and all rows equal those of the query's SQL."""
     expected = connect(folder).sql(sql_definition(name))

@@ -24,10 +24,13 @@ def spark(tmp_path_factory) -> SparkSession:
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
             "spark.ui.showConsoleProgress": "false",
+            # A join without a key, in any step of any job, fails the test that runs it.
+            "spark.sql.crossJoin.enabled": "false",
             # Results must not depend on the zone, so the tests use one with summer time.
             "spark.sql.session.timeZone": "America/New_York",
-            # Tasks on small tables would spend their time on clearing large memory pages.
+            # On small tables, large memory pages and the optimising compiler only cost time.
             "spark.buffer.pageSize": "1m",
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
         },
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -35,9 +38,9 @@ def spark(tmp_path_factory) -> SparkSession:
 
 
 @pytest.fixture(scope="session")
-def sample() -> Path:
-    """The folder that holds the sample tables at each scale."""
-    return Path(os.environ["TEST_DATA_DIR"])
+def sample() -> str:
+    """The folder of the sample tables."""
+    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
 @pytest.fixture(scope="session")

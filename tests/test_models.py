@@ -33,11 +33,6 @@ MODELS = [
 ]
 
 
-@pytest.fixture
-def shop(sample):
-    return str(sample / "sf0.01")
-
-
 def recorded_quality(spark, target):
     (model,) = target.iterdir()
     return quality_table(Folder(spark, model)).read().first()
@@ -54,10 +49,10 @@ def only_before(spark, folder, day):
     return whole.with_tables(rental=whole.rental.where(f"rental_date < timestamp_ntz'{day}'"))
 
 
-def test_late_returns_are_foreseen_without_seeing_them(spark, shop, tmp_path):
-    rows = rows_of(late_return_model(spark, shop, tmp_path))
+def test_late_returns_are_foreseen_without_seeing_them(spark, sample, tmp_path):
+    rows = rows_of(late_return_model(spark, sample, tmp_path))
     assert [row[:2] for row in rows] == query(
-        shop,
+        sample,
         """SELECT rental_id, date_sub('day', rental_date, return_date) > rental_duration AS late
            FROM rental JOIN inventory USING (inventory_id) JOIN film USING (film_id)
            WHERE late IS NOT NULL AND rental_date >= '2024-10-01' ORDER BY 1""",
@@ -66,7 +61,7 @@ def test_late_returns_are_foreseen_without_seeing_them(spark, shop, tmp_path):
     recorded = recorded_quality(spark, tmp_path).area_under_roc
     assert recorded == pytest.approx(area_under_roc(rows), abs=1e-3)
 
-    whole = Shop.from_folder(spark, shop)
+    whole = Shop.from_folder(spark, sample)
     delay = "if(return_date >= timestamp_ntz'2024-10-01', interval 9 days, interval 0 days)"
     kept = [name for name in whole.rental.columns if name != "return_date"]
     delayed = whole.rental.selectExpr(*kept, f"return_date + {delay} as return_date")
@@ -74,10 +69,10 @@ def test_late_returns_are_foreseen_without_seeing_them(spark, shop, tmp_path):
     assert [row[2] for row in again] == pytest.approx([row[2] for row in rows], abs=1e-9)
 
 
-def test_churn_is_foreseen_without_seeing_it(spark, shop, tmp_path):
-    rows = rows_of(customer_churn_model(spark, shop, tmp_path))
+def test_churn_is_foreseen_without_seeing_it(spark, sample, tmp_path):
+    rows = rows_of(customer_churn_model(spark, sample, tmp_path))
     assert [row[:2] for row in rows] == query(
-        shop,
+        sample,
         """SELECT customer_id, NOT bool_or(day BETWEEN 0 AND 89)
            FROM (SELECT *, rental_date::DATE - DATE '2024-10-01' AS day FROM rental)
            JOIN renter USING (customer_id)
@@ -86,14 +81,14 @@ def test_churn_is_foreseen_without_seeing_it(spark, shop, tmp_path):
     assert area_under_roc(rows) >= 0.70
     assert recorded_quality(spark, tmp_path).held_out == len(rows)
 
-    again = rows_of(customer_churn_model(spark, only_before(spark, shop, "2024-10-01")))
+    again = rows_of(customer_churn_model(spark, only_before(spark, sample, "2024-10-01")))
     assert [row[2] for row in again] == pytest.approx([row[2] for row in rows], abs=1e-9)
 
 
-def test_the_forecast_beats_the_recent_mean_without_seeing_the_future(spark, shop, tmp_path):
+def test_the_forecast_beats_the_recent_mean_without_seeing_the_future(spark, sample, tmp_path):
     counts = Counter(
         query(
-            shop,
+            sample,
             """SELECT category_id, rental_date::DATE
                FROM rental JOIN inventory USING (inventory_id)
                JOIN (SELECT DISTINCT * FROM film_category) USING (film_id)""",
@@ -103,15 +98,15 @@ def test_the_forecast_beats_the_recent_mean_without_seeing_the_future(spark, sho
     for (category, day), rentals in counts.items():
         recent_mean[category] += rentals / 28 * (1 <= (date(2024, 12, 4) - day).days <= 28)
 
-    rows = rows_of(category_demand_forecast(spark, shop, tmp_path))
-    assert len(rows) == 28 * len(query(shop, "FROM category"))
+    rows = rows_of(category_demand_forecast(spark, sample, tmp_path))
+    assert len(rows) == 28 * len(query(sample, "FROM category"))
     assert all(actual == counts[category, day] for category, day, actual, _ in rows)
     error = sum(abs(actual - forecast) for _, _, actual, forecast in rows)
     rival = sum(abs(actual - recent_mean[category]) for category, _, actual, _ in rows)
     assert error < rival
     assert recorded_quality(spark, tmp_path)[1:] == pytest.approx((error, rival))
 
-    again = rows_of(category_demand_forecast(spark, only_before(spark, shop, "2024-12-04")))
+    again = rows_of(category_demand_forecast(spark, only_before(spark, sample, "2024-12-04")))
     assert [row[3] for row in again] == pytest.approx([row[3] for row in rows], abs=1e-9)
 
 
@@ -138,11 +133,11 @@ def assert_full_lists(rows, unseen, places):
         assert entries == sorted(entries, key=lambda entry: -entry[2])
 
 
-def test_recommendations_beat_the_most_popular_films(spark, shop, tmp_path):
-    rows = rows_of(film_recommendations(spark, shop, tmp_path))
-    unseen = unseen_by_popularity(shop)
+def test_recommendations_beat_the_most_popular_films(spark, sample, tmp_path):
+    rows = rows_of(film_recommendations(spark, sample, tmp_path))
+    unseen = unseen_by_popularity(sample)
     assert_full_lists(rows, unseen, places=10)
-    later = rented_pairs(shop, "rental_date >= '2024-10-01'")
+    later = rented_pairs(sample, "rental_date >= '2024-10-01'")
     hits = sum((customer, film) in later for customer, _, film, _ in rows)
     assert hits > sum((who, film) in later for who, films in unseen.items() for film in films[:10])
     assert recorded_quality(spark, tmp_path).hits == hits
@@ -154,10 +149,10 @@ def test_a_customer_who_has_seen_most_films_gets_all_the_rest(spark, awkward):
     assert_full_lists(rows_of(film_recommendations(spark, awkward, places=30)), unseen, places=30)
 
 
-def test_segments_are_tight_and_settled(spark, shop):
-    rows = rows_of(customer_segments(spark, shop))
+def test_segments_are_tight_and_settled(spark, sample):
+    rows = rows_of(customer_segments(spark, sample))
     assert [row[:5] for row in rows] == query(
-        shop,
+        sample,
         f"""SELECT customer_id, count(*), count(DISTINCT rental_date::DATE),
                    (SELECT max(rental_date) FROM rental)::DATE - max(rental_date)::DATE,
                    count(*) FILTER (date_sub('day', rental_date, return_date) > rental_duration)

@@ -10,6 +10,7 @@ from reeltally.operators.ordered import MIN_SLICE_ROWS_SETTING, OrderedGroups, s
 from reeltally.operators.ranking import top_per_group
 from reeltally.plans.report import daily_report
 from reeltally.plans.summaries import daily_top_rating
+from tests.compare import plan_of
 
 ROWS = 300_000
 
@@ -22,16 +23,7 @@ def skewed(spark):
     return spark.range(ROWS).withColumns(columns).withColumn("noise", F.xxhash64("id"))
 
 
-@pytest.fixture
-def plan_of(capsys):
-    def explain(frame):
-        frame.explain("formatted")
-        return capsys.readouterr().out
-
-    return explain
-
-
-def test_the_report_needs_no_broadcast_and_few_scans(spark, tiny, configure, plan_of):
+def test_the_report_needs_no_broadcast_and_few_scans(spark, tiny, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": -1})
     plan = plan_of(daily_report(spark, tiny))
     assert "Broadcast" not in plan
@@ -39,7 +31,7 @@ def test_the_report_needs_no_broadcast_and_few_scans(spark, tiny, configure, pla
     assert plan.count("/payment.parquet]") == 1
 
 
-def test_a_summary_reads_only_its_own_columns(spark, tiny, plan_of):
+def test_a_summary_reads_only_its_own_columns(spark, tiny):
     assert set(re.findall("ReadSchema: struct<(.*)>", plan_of(daily_top_rating(spark, tiny)))) == {
         "rental_date:timestamp_ntz,inventory_id:bigint",
         "inventory_id:bigint,film_id:bigint",
@@ -47,7 +39,7 @@ def test_a_summary_reads_only_its_own_columns(spark, tiny, plan_of):
     }
 
 
-def test_top_rows_are_cut_before_the_shuffle(skewed, plan_of):
+def test_top_rows_are_cut_before_the_shuffle(skewed):
     assert "row_number(), 3, Partial" in plan_of(top_per_group(skewed, ["key"], ["id"], 3))
 
 
@@ -61,7 +53,7 @@ def test_a_hot_group_is_folded_by_many_tasks(skewed, configure):
     assert max(task[2] or 0 for task in tasks) == ROWS / 3 - 1
 
 
-def test_a_hot_key_is_split_when_totals_are_joined_back(skewed, configure, plan_of):
+def test_a_hot_key_is_split_when_totals_are_joined_back(skewed, configure):
     configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": -1,

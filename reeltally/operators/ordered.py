@@ -8,12 +8,13 @@ work: any cuts give the same, exact result.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, MapType, StringType
 
 from reeltally.functions.numbers import or_zero
 from reeltally.operators.frames import attach
@@ -93,8 +94,8 @@ class OrderedGroups:
 
     def __init__(self, like: DataFrame, keys: Sequence[str], order: Sequence[str]):
         self.keys, self.order = list(keys), list(order)
-        self._cut_type = ArrayType(like.select(*keys, *order).schema)
-        self._group_hash = F.xxhash64(*keys, F.lit(0))
+        self._group = F.xxhash64(*keys, F.lit(0))
+        self._cuts_type = MapType(StringType(), ArrayType(like.select(*order).schema))
         self._cuts = self._draw_cuts(like)
 
     def fold(self, rows: DataFrame, **folds: Fold) -> DataFrame:
@@ -102,17 +103,16 @@ class OrderedGroups:
         if not self._cuts:
             return self._fold_within(rows, self.keys, folds)
 
-        is_cut = self._group_hash.isin(sorted({cut.group_hash for cut in self._cuts}))
-        sliced = rows.withColumn("_slice", F.when(is_cut, self._slice_number()).otherwise(0))
         slice_keys = [*self.keys, "_slice"]
+        own = self._fold_within(self._sliced(rows), slice_keys, folds)
+        large = self._sliced(rows.where(self._group.isin(list(self._cuts))))
         # There are at most two slices per cut, so at most 2 * _MAX_CUTS rows are broadcast.
-        inherited = F.broadcast(self._fold_slices(sliced.where(is_cut), folds))
-        both = attach(self._fold_within(sliced, slice_keys, folds), inherited, slice_keys)
+        inherited = F.broadcast(self._fold_slices(large, folds))
         whole = [
             fold.combine(F.col(name), F.col(f"_inherited_{name}")).alias(name)
             for name, fold in folds.items()
         ]
-        return both.select(*rows.columns, *whole)
+        return attach(own, inherited, slice_keys).select(*rows.columns, *whole)
 
     def _fold_within(self, rows: DataFrame, keys: list[str], folds: dict[str, Fold]) -> DataFrame:
         part = Window.partitionBy(*keys).orderBy(*self.order)
@@ -128,8 +128,8 @@ class OrderedGroups:
         slices = sliced.groupBy(*self.keys, "_slice").agg(*summaries)
         return slices.select(*self.keys, "_slice", *inherited)
 
-    def _draw_cuts(self, rows: DataFrame) -> list[Row]:
-        """Sorted cut points, at most ``_MAX_CUTS``: every 16th drawn row of each group.
+    def _draw_cuts(self, rows: DataFrame) -> dict[int, list[str]]:
+        """Every 16th drawn row of each group, as JSON in order; at most ``_MAX_CUTS`` in all.
 
         Slices grow with the number of shuffle partitions, so that all drawn rows together stay
         below a sixteenth of one average partition.
@@ -140,31 +140,39 @@ class OrderedGroups:
         slice_rows = int(settings.get(MIN_SLICE_ROWS_SETTING, str(default_rows)))
         most_cuts = min(max(2 * partitions, _MIN_CUTS), _MAX_CUTS)
 
-        columns = [*self.keys, *self.order]
         ticket = F.xxhash64(self.order[-1])
         is_drawn = F.pmod(ticket, F.lit(max(slice_rows // _DRAWS_PER_SLICE, 1))) == 0
         draw_number = F.row_number().over(Window.partitionBy(*self.keys).orderBy(*self.order))
-        point = F.to_json(F.struct(*columns), _IN_MICROSECONDS)
-        return (
-            rows.select(*columns)
+        points = (
+            rows.select(*self.keys, *self.order)
             .where(F.isnotnull(self.order[-1]) & is_drawn)
             .orderBy(ticket)
             .limit(most_cuts * _DRAWS_PER_SLICE)
             .withColumn("_draw", draw_number)
             .where(F.col("_draw") % _DRAWS_PER_SLICE == 0)
-            .orderBy(*columns)
-            .select(self._group_hash.alias("group_hash"), point.alias("point"))
-            .collect()
+            .select(self._group, "_draw", F.to_json(F.struct(*self.order), _IN_MICROSECONDS))
         )
-
-    def _slice_number(self) -> Column:
-        """How many cuts lie at or before the row, found by binary search."""
-        cuts = F.from_json(F.lit(f"[{','.join(cut.point for cut in self._cuts)}]"), self._cut_type)
-        row = F.struct(*self.keys, *self.order)
-        strides = [1 << bit for bit in reversed(range(len(self._cuts).bit_length()))]
-
-        def advance(passed: Column, stride: Column) -> Column:
-            ahead = passed + stride
-            return F.when(F.get(cuts, ahead - 1) <= row, ahead).otherwise(passed)
-
-        return F.aggregate(F.lit(strides), F.lit(0), advance)
+        cuts = defaultdict(list)
+        for group, _, point in sorted(points.collect()):
+            cuts[group].append(point)
+        return cuts
+
+    def _sliced(self, rows: DataFrame) -> DataFrame:
+        """Add ``_slice``: how many of its group's cuts lie at or before a row, by binary search."""
+        searching = self._with_cuts(rows).withColumn("_slice", F.lit(0))
+        for bit in reversed(range(max(map(len, self._cuts.values())).bit_length())):
+            ahead = F.col("_slice") + (1 << bit)
+            is_past = F.get("_cuts", ahead - 1) <= F.struct(*self.order)
+            searching = searching.withColumn("_slice", F.coalesce(F.when(is_past, ahead), "_slice"))
+        return searching.drop("_cuts")
+
+    def _with_cuts(self, rows: DataFrame) -> DataFrame:
+        """Add ``_cuts``, the array of the group's cuts; null for a group that is not cut."""
+        listed = ",".join(f'"{group}":[{",".join(cuts)}]' for group, cuts in self._cuts.items())
+        by_group = F.from_json(F.lit(f"{{{listed}}}"), self._cuts_type)
+        if not self.keys:
+            return rows.withColumn("_cuts", F.map_values(by_group)[0])
+        entries = F.explode(by_group).alias("_group", "_cuts")
+        groups = F.broadcast(rows.sparkSession.range(0, 1, 1, 1).select(entries))
+        is_own = self._group == F.col("_group").cast("bigint")
+        return rows.join(groups, is_own, "left").drop("_group")

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reeltally.functions.numbers import sum_where
 from reeltally.operators.frames import attach, count_rows, overall
 from reeltally.operators.graphs import connected_components, page_rank
 from reeltally.operators.ordered import OrderedGroups, row_before
@@ -66,8 +65,5 @@ def film_next_rental_rank(spark: SparkSession, source: Source) -> DataFrame:
     came_from = F.nullif(F.col("previous.film_id"), F.col("film_id")).alias("source")
     went_to = F.col("film_id").alias("target")
     steps = materialize(count_rows(sequences, [came_from, went_to], "weight"))
-    is_edge = F.isnotnull("source")
-    in_weight = sum_where(is_edge, "weight").alias("in_weight")
-    films = steps.groupBy(F.col("target").alias("node")).agg(in_weight)
-    ranked = films.join(page_rank(films, steps.where(is_edge)), "node")
+    ranked = page_rank(steps.selectExpr("target node"), steps.where(F.isnotnull("source")))
     return ranked.withColumnRenamed("node", "film_id")

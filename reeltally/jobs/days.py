@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltally.operators.checks import require_key
+from reeltally.plans.lookups import dated
 from reeltally.plans.report import daily_report
 from reeltally.sources.shop import Shop
 from reeltally.sources.tables import StoredTable
@@ -14,16 +15,30 @@ from reeltally.sources.tables import StoredTable
 def report_for_days(spark: SparkSession, shop: Shop, chosen: Column) -> DataFrame:
     """The report on the rentals that meet ``chosen``, a condition that picks whole days.
 
-    Rentals without a date are included, so that they fail the key check as in a full run. Ids rise
-    with time, so bounding them lets the scans skip most files of rentals and payments alike.
+    Rentals without a date are included, so that they fail the key check as in a full run.
     """
     rentals = shop.rental.where(chosen | F.isnull("rental_date"))
-    lowest, highest = rentals.agg(F.min("rental_id"), F.max("rental_id")).first()
-    in_reach = F.col("rental_id").between(lowest, highest)
+    in_reach = _id_ranges(rentals)
     part = shop.with_tables(rental=rentals.where(in_reach), payment=shop.payment.where(in_reach))
     return daily_report(spark, part)
 
 
+def _id_ranges(rentals: DataFrame) -> Column:
+    """A filter on ``rental_id`` that keeps all of ``rentals``, with at most one range per day.
+
+    Ids rise with time, so it lets the scans skip most row groups of rentals and payments alike.
+    """
+    by_day = dated(rentals).groupBy("rental_day").agg(F.min("rental_id"), F.max("rental_id"))
+    ranges: list[list[int]] = []
+    for low, high in sorted(by_day.drop("rental_day").collect()):
+        if ranges and low <= ranges[-1][1] + 1:
+            ranges[-1][1] = max(ranges[-1][1], high)
+        else:
+            ranges.append([low, high])
+    tests = [f"rental_id >= {low} and rental_id <= {high}" for low, high in ranges]
+    return F.expr(" or ".join(tests) or "false")
+
+
 def store_days(report: StoredTable, changes: DataFrame, label: str) -> None:
     """Apply inserted, updated and deleted days in one step, unless a day is null or repeated."""
     with report.merging(changes, label) as written:

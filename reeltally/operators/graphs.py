@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reeltally.functions.numbers import sum_where
-from reeltally.operators.frames import attach
+from reeltally.functions.numbers import or_zero, sum_where
+from reeltally.operators.frames import attach, union_all
 from reeltally.sources.scratch import materialize, materialize_all
 
-_STEPS_PER_TABLE = 7
+_STEPS_PER_TABLE = 8
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -50,46 +50,57 @@ def _contract(edges: DataFrame, merges: DataFrame) -> DataFrame:
 
 
 def page_rank(
-    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9
+    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10
 ) -> DataFrame:
-    """``node`` and its weighted PageRank ``score``; the scores add up to 1.
+    """Each ``node`` with its ``in_weight`` and weighted PageRank ``score``; scores add up to 1.
 
-    ``edges`` has one row per ``source`` and ``target``, with a positive ``weight``. A walker at a
-    node without outgoing edges jumps anywhere. Power iteration goes on until the summed error
-    of all scores, judged by how fast the changes shrink, is below ``tolerance``.
+    ``edges`` has a ``source``, a ``target`` and a positive ``weight``. A walker at a node without
+    outgoing edges jumps anywhere. Power iteration goes on until the summed error of all scores,
+    judged by how fast the changes shrink, is below ``tolerance``.
     """
     if not 0 <= damping < 1 or tolerance < 1e-14:
         raise ValueError("damping must lie in [0, 1) and tolerance must be at least 1e-14")
-    leaving = edges.groupBy("source").agg(F.sum("weight").alias("leaving"))
-    share = (F.col("weight") / F.col("leaving") * damping).alias("share")
-    moves, nodes = materialize_all(
-        attach(edges, leaving, ["source"]).select(F.col("source").alias("node"), "target", share),
-        nodes.select("node").join(leaving.toDF("node", "leaving"), "node", "left"),
-    )
-
-    # Scores are kept at a mean of 1, so that they stay well above rounding on any graph size.
-    count, stuck = nodes.agg(F.count("*"), F.count_if(F.isnull("leaving"))).first()
-    scores, total, last_change = nodes.withColumn("score", F.lit(1.0)), count, None
+    degrees = _degrees(nodes, edges)
+    moves, degrees = materialize_all(_moves(edges, degrees, damping), degrees)
+
+    # Scores start near the incoming weights and are scaled to a sum of 1 only at the end.
+    scores = degrees.withColumn("score", F.col("in_weight") + 1.0)
+    masses = [F.sum("score"), sum_where(F.col("out_weight") == 0, "score")]
+    count, total, stuck = scores.agg(F.count("*"), *masses).first()
+    last_change = None
     while count:
-        arriving = F.lit(((1 - damping) * total + damping * stuck) / count)
-        walked = _walk(scores, moves, nodes.select("node", arriving.alias("score")))
-        before = scores.select("node", "leaving", F.col("score").alias("was"))
-        scores = materialize(walked.join(before, "node"))
-        total, stuck, change = scores.agg(
-            F.sum("score"),
-            sum_where(F.isnull("leaving"), "score"),
-            F.sum(F.abs(F.col("score") - F.col("was"))) / count,
-        ).first()
+        jumps = ((1 - damping) * total + damping * stuck) / count
+        before = scores.select(*degrees.columns, F.col("score").alias("was"))
+        scores = materialize(_walk(scores, moves, jumps).join(before, "node"))
+        change, total, stuck = scores.agg(F.expr("sum(abs(score - was))"), *masses).first()
         shrink = min(damping**_STEPS_PER_TABLE, change / last_change if last_change else 1)
-        if change * shrink / (1 - shrink) <= tolerance:
+        if change * shrink / (1 - shrink) <= tolerance * total:
             break
         last_change = change
-    return scores.select("node", F.try_divide("score", F.lit(total)).alias("score"))
+    return scores.select("node", "in_weight", F.try_divide("score", F.lit(total)).alias("score"))
+
+
+def _degrees(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    ends = [
+        nodes.select("node"),
+        edges.selectExpr("target node", "weight in_weight"),
+        edges.selectExpr("source node", "weight out_weight"),
+    ]
+    weights = [or_zero(F.sum(name)).alias(name) for name in ("in_weight", "out_weight")]
+    return union_all(ends).groupBy("node").agg(*weights)
+
+
+def _moves(edges: DataFrame, degrees: DataFrame, damping: float) -> DataFrame:
+    """The ``share`` of its score that a node passes to a target. An empty loop keeps each node."""
+    share = F.col("weight") / F.col("out_weight") * damping
+    leaving = attach(edges.withColumnRenamed("source", "node"), degrees, ["node"])
+    loops = degrees.select("node", "node", F.lit(0.0))
+    return leaving.select("node", "target", share.alias("share")).union(loops)
 
 
-def _walk(scores: DataFrame, moves: DataFrame, jumps: DataFrame) -> DataFrame:
-    """Several steps in one plan, which lets them share one exchange of the edges."""
+def _walk(scores: DataFrame, moves: DataFrame, jumps: float) -> DataFrame:
+    """Several steps in one plan, which lets them share one exchange of the moves."""
+    arrived = (F.sum(F.col("score") * F.col("share")) + jumps).alias("score")
     for _ in range(_STEPS_PER_TABLE):
-        passed_on = moves.join(scores, "node").select("target", F.col("score") * F.col("share"))
-        scores = jumps.union(passed_on).groupBy("node").agg(F.sum("score").alias("score"))
+        scores = moves.join(scores, "node").groupBy(F.col("target").alias("node")).agg(arrived)
     return scores

@@ -31,6 +31,7 @@ from reeltally.plans.summaries import (
 )
 from reeltally.sources.shop import Shop, Source, conform, open_shop
 
+# The published columns in order, under the names that readers of the report rely on.
 REPORT_SCHEMA = f"""
     rental_day date,
     total_rentals bigint,

@@ -25,7 +25,7 @@ RUNTIME_DEFAULTS = {
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a session. ``settings`` and the cluster's own settings win over the defaults."""
+    """Start a session. ``settings`` and the cluster's own win over ``RUNTIME_DEFAULTS``."""
     builder = (
         SparkSession.builder.appName("reeltally")
         .config("spark.ui.enabled", "false")

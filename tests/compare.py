@@ -7,6 +7,7 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+import pytest
 from pyspark.sql import DataFrame
 
 from reeltally.definitions import sql_definition
@@ -62,11 +63,14 @@ def _same(one, other) -> bool:
 
 
 def solved_page_rank(nodes, edges):
-    """The scores from the linear system itself, without iterating."""
+    """Each node, its incoming weight, and its score from the linear system itself."""
     index = {node: number for number, node in enumerate(nodes)}
     moves = np.zeros((len(index), len(index)))
     for source, target, weight in edges:
         moves[index[target], index[source]] = weight
     moves /= np.maximum(moves.sum(axis=0), 1)
     scores = np.linalg.solve(np.eye(len(index)) - 0.85 * moves, np.ones(len(index)))
-    return dict(zip(index, scores / scores.sum()))
+    return [
+        (node, sum(edge[2] for edge in edges if edge[1] == node), pytest.approx(score, abs=1e-9))
+        for node, score in zip(index, scores / scores.sum())
+    ]

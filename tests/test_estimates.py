@@ -115,8 +115,5 @@ def test_next_rental_rank_solves_the_walk(spark, shop):
            ) GROUP BY ALL""",
     )
     edges = [step for step in steps if step[0] not in (None, step[1])]
-    scores = solved_page_rank(sorted({step[1] for step in steps}), edges)
-    assert rows_of(film_next_rental_rank(spark, shop)) == [
-        (film, sum(edge[2] for edge in edges if edge[1] == film), pytest.approx(score, abs=1e-9))
-        for film, score in scores.items()
-    ]
+    films = sorted({step[1] for step in steps})
+    assert rows_of(film_next_rental_rank(spark, shop)) == solved_page_rank(films, edges)

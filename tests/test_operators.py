@@ -119,4 +119,4 @@ def test_page_rank_converges_with_traps_dead_ends_and_lone_nodes(spark):
     edges = [(*edge, weight) for edge, weight in weights.items()]
     nodes = spark.range(30).toDF("node")
     found = page_rank(nodes, spark.createDataFrame(edges, "source long, target long, weight long"))
-    assert dict(rows_of(found)) == pytest.approx(solved_page_rank(range(30), edges), abs=1e-9)
+    assert rows_of(found) == solved_page_rank(range(30), edges)

@@ -10,10 +10,21 @@ from reeltally.operators.ordered import MIN_SLICE_ROWS_SETTING, OrderedGroups, s
 from reeltally.operators.ranking import top_per_group
 from reeltally.plans.report import daily_report
 from reeltally.plans.summaries import daily_top_rating
+from reeltally.sources.shop import Shop
 from tests.compare import plan_of
 
 ROWS = 300_000
 
+# Spark's default handling of skewed joins, with its limits scaled down to these tables.
+SMALL_SKEW_LIMITS = {
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.shuffle.partitions": 32,
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": False,
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 2,
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
+}
+
 
 @pytest.fixture
 def skewed(spark):
@@ -54,15 +65,20 @@ def test_a_hot_group_is_folded_by_many_tasks(skewed, configure):
 
 
 def test_a_hot_key_is_split_when_totals_are_joined_back(skewed, configure):
-    configure(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": -1,
-            "spark.sql.adaptive.forceOptimizeSkewedJoin": False,
-            "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 2,
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
-        }
-    )
+    configure(SMALL_SKEW_LIMITS)
     joined = attach(skewed, count_rows(skewed, ["key"], "total"), ["key"])
     assert joined.toArrow().num_rows == ROWS
     assert "skew=true" in plan_of(joined)
+
+
+def test_the_report_splits_the_joins_of_a_hot_copy_and_clerk(spark, tiny, skewed, configure):
+    configure(SMALL_SKEW_LIMITS)
+    rentals = skewed.selectExpr(
+        "id rental_id",
+        "timestamp_ntz'2024-01-01' + make_dt_interval(int(noise % 999)) rental_date",
+        "timestamp_ntz'2024-01-01' return_date",
+        *(f"key {name}" for name in ("inventory_id", "customer_id", "staff_id")),
+    )
+    report = daily_report(spark, Shop.from_folder(spark, tiny).with_tables(rental=rentals))
+    report.collect()
+    assert len(re.findall(r"Join\(skew=true\).* \(\d+\)", plan_of(report))) == 4

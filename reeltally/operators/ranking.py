@@ -27,13 +27,17 @@ def both_ends(label: str, count: str) -> list[Column]:
 
 
 def top_per_group(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], places: int
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    places: int,
+    name: str = "place",
 ) -> DataFrame:
-    """The first ``places`` rows of each group in ``order``, numbered from 1 as ``place``."""
+    """The first ``places`` rows of each group in ``order``, numbered from 1 as ``name``."""
     if places > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
         raise ValueError(f"{places} places would sort whole groups; rank with OrderedGroups")
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("place", place).where(F.col("place") <= places)
+    return rows.withColumn(name, place).where(F.col(name) <= places)
 
 
 def latest_per_key(rows: DataFrame, key: str, version: str) -> DataFrame:

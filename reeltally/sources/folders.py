@@ -22,7 +22,15 @@ class Folder:
         files, path = self._resolve()
         if not files.exists(path):
             return []
-        return sorted(status.getPath().getName() for status in files.listStatus(path))
+        # Joined inside the JVM, a long listing takes one call instead of several per entry.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(files.listStatus(path))
+        listing = self._java("scala.collection.mutable.ArraySeq").make(paths).mkString("\n")
+        return sorted(entry.rpartition("/")[2] for entry in listing.splitlines())
+
+    def size(self) -> int:
+        """The bytes in all files under the folder."""
+        files, path = self._resolve()
+        return files.getContentSummary(path).getLength()
 
     def add_marker(self, name: str) -> None:
         """Create an empty file, which appears in one step on every file system."""
@@ -38,5 +46,8 @@ class Folder:
         return made
 
     def _resolve(self):
-        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        path = self._java("org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+    def _java(self, class_name: str):
+        return getattr(self.spark._jvm, class_name)

@@ -24,15 +24,18 @@ from reeltally.operators.ranking import top_per_group
 from reeltally.sources.folders import Folder
 
 DELETED = "_deleted"
-_FULL, _CHANGES = "full", "changes"
 _MARKERS = "_commits"
 
 
 class Commit(NamedTuple):
-    """A finished write. Its ``label`` tells a restarted job which of its steps are done."""
+    """A finished write.
+
+    It holds the changes since the write in the folder ``base``, or all rows if that is empty. Its
+    ``label`` tells a restarted job which of its steps are done.
+    """
 
     folder: str
-    kind: str
+    base: str
     key: str
     label: str
 
@@ -41,8 +44,8 @@ class StoredTable:
     """A Parquet table with one row per ``key``.
 
     Without a ``schema``, the table takes that of the rows written to it. Filters on the columns of
-    ``partition_by`` and ``sort_by`` skip most of its files and row groups. Changes are folded into
-    a full write once ``compact_after`` of them have piled up.
+    ``partition_by`` and ``sort_by`` skip most of its files and row groups. Reading never has to
+    combine more than ``max_layers`` writes.
     """
 
     def __init__(
@@ -52,18 +55,17 @@ class StoredTable:
         schema: str | None = None,
         partition_by: Sequence[str] = (),
         sort_by: Sequence[str] = (),
-        compact_after: int = 16,
+        max_layers: int = 12,
     ):
         self.folder, self.key = folder, list(key)
-        self.partition_by, self.sort_by, self.compact_after = partition_by, sort_by, compact_after
+        self.partition_by, self.sort_by, self.max_layers = partition_by, sort_by, max_layers
         self._declared = self._schema = StructType.fromDDL(schema) if schema else None
         self._spark = folder.spark
 
     def commits(self) -> list[Commit]:
         """The finished writes, oldest first."""
-        names = (self.folder / _MARKERS).names()
-        markers = [name.split("+") for name in names if name[0].isdigit()]
-        return [Commit(*map(unquote, parts)) for parts in markers]
+        markers = [name for name in (self.folder / _MARKERS).names() if name[0].isdigit()]
+        return [Commit(*map(unquote, marker.split("+"))) for marker in markers]
 
     def exists(self) -> bool:
         """Whether any write has finished."""
@@ -75,37 +77,32 @@ class StoredTable:
 
     def read(self, before: str | None = None) -> DataFrame:
         """The current rows, or those just ``before`` the write with that label if there is one."""
-        commits = self._live_commits(before)
-        if commits and commits[0].kind == _FULL:
-            base = self._scan(commits.pop(0))
-        elif self._schema is not None:
-            base = self._spark.createDataFrame([], self._schema).limit(0)
-        else:
+        layers = self._layers(before)
+        if not layers and self._schema is None:
             raise FileNotFoundError(f"no table has been stored at {self.folder.path}")
-        if not commits:
-            return base
-        changes = union_all(
-            self._scan(commit).withColumn("_age", F.lit(age))
-            for age, commit in enumerate(reversed(commits))
-        )
-        if len(commits) > 1:
-            changes = top_per_group(changes, self.key, ["_age"], 1)
-        unchanged = attach(base, changes.select(*self.key), self.key, "anti")
-        return unchanged.union(changes.where(~F.col(DELETED)).select(*base.columns))
+        if not layers:
+            return self._spark.createDataFrame([], self._schema).limit(0)
+        rows = self._scan(layers[0])
+        if len(layers) == 1:
+            return rows
+        changes = self._newest(layers[1:])
+        unchanged = attach(rows, changes.select(*self.key), self.key, "anti")
+        return unchanged.union(changes.where(~F.col(DELETED)).select(*rows.columns))
 
     def replacing(self, rows: DataFrame, label: str = "") -> AbstractContextManager[DataFrame]:
         """Write all rows and hand them back for checks; they count if the block does not raise."""
-        return self._writing(self._typed(rows), _FULL, label)
+        return self._writing(rows, base="", label=label)
 
     def merging(self, changes: DataFrame, label: str = "") -> AbstractContextManager[DataFrame]:
         """Like :meth:`replacing` for changed rows only. A row marked ``DELETED`` is removed."""
         deleted = F.col(DELETED).eqNullSafe(True) if DELETED in changes.columns else F.lit(False)
-        layers = len(self._live_commits())
+        layers = self._layers()
         if not layers:
-            return self.replacing(changes.where(~deleted).drop(DELETED), label)
-        if layers > self.compact_after:
-            self.compact()
-        return self._writing(self._typed(changes.withColumn(DELETED, deleted)), _CHANGES, label)
+            return self.replacing(changes.where(~deleted), label)
+        if len(layers) >= self.max_layers:
+            self._combine(layers, self._first_small_layer(layers))
+            layers = self._layers()
+        return self._writing(changes.withColumn(DELETED, deleted), layers[-1].folder, label)
 
     def replace(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Store ``rows`` in place of the present ones, and return them as read back."""
@@ -122,55 +119,73 @@ class StoredTable:
         """Add the rows whose key is not stored yet."""
         self.merge(attach(rows, self.read().select(*self.key), self.key, "anti"))
 
-    def compact(self) -> None:
-        """Fold stored changes into one full write, which any Parquet reader can use."""
-        commits = self.commits()
-        if not commits or commits[-1].kind == _CHANGES:
-            self.replace(self.read(), commits[-1].label if commits else "")
-
     def register(self, database: str, name: str) -> None:
-        """Show the current rows as ``database.name`` in the catalog, creating the database."""
-        self.compact()
-        files = (self.folder / self.commits()[-1].folder).path.replace("`", "``")
+        """Show the current rows as ``database.name`` in the catalog, creating the database.
+
+        The view needs one plain Parquet folder, so stored changes are combined into one first.
+        """
+        layers = self._layers()
+        if len(layers) != 1:
+            self.replace(self.read(), layers[-1].label if layers else "")
+        files = (self.folder / self.commits()[-1].folder).path
+        view = ".".join(_quoted(part) for part in [*database.split("."), name])
         self._spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": database})
-        view = ".".join(f"`{part}`" for part in [*database.split("."), name])
-        self._spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.`{files}`")
+        self._spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.{_quoted(files)}")
 
     def unused_folders(self) -> list[str]:
-        """Superseded and unfinished writes, for the owner's retention job. None is deleted here."""
-        used = {_MARKERS, *(commit.folder for commit in self._live_commits())}
+        """Superseded and unfinished writes, which the owner may delete while no job is running."""
+        used = {_MARKERS, *(layer.folder for layer in self._layers())}
         return [(self.folder / name).path for name in self.folder.names() if name not in used]
 
-    def _live_commits(self, before: str | None = None) -> list[Commit]:
-        live: list[Commit] = []
+    def _layers(self, before: str | None = None) -> list[Commit]:
+        """The last full write and the changes that lie on top of it."""
+        layers: list[Commit] = []
         for commit in self.commits():
             if commit.label == before:
                 break
-            live = [commit] if commit.kind == _FULL else [*live, commit]
-        return live
-
-    def _typed(self, rows: DataFrame) -> DataFrame:
-        self._schema = self._declared or rows.drop(DELETED).schema
-        columns = [F.col(field.name).cast(field.dataType) for field in self._schema]
-        return rows.select(*columns, *({DELETED} & set(rows.columns)))
+            layers = [*(layer for layer in layers if layer.folder <= commit.base), commit]
+        return layers
+
+    def _first_small_layer(self, layers: list[Commit]) -> int:
+        """The oldest layer that those on top outweigh. A large table is thus rarely rewritten."""
+        sizes = [(self.folder / layer.folder).size() for layer in layers]
+        outweighed = (index for index, size in enumerate(sizes) if size <= sum(sizes[index + 1 :]))
+        return next(outweighed, len(layers) - 2)
+
+    def _combine(self, layers: list[Commit], first: int) -> None:
+        rows = self._newest(layers[first:]) if first else self.read()
+        with self._writing(rows, layers[first].base, layers[-1].label):
+            pass
+
+    def _newest(self, layers: list[Commit]) -> DataFrame:
+        """The last change to each key in ``layers``."""
+        changes = union_all(
+            self._scan(layer).withColumn("_age", F.lit(age))
+            for age, layer in enumerate(reversed(layers))
+        )
+        if len(layers) > 1:
+            changes = top_per_group(changes, self.key, ["_age"], 1, name="_age")
+        return changes.drop("_age")
 
     def _scan(self, commit: Commit) -> DataFrame:
         reader = self._spark.read
         if self._schema is not None:
-            schema = StructType(list(self._schema))
-            if commit.kind == _CHANGES:
-                schema.add(DELETED, "boolean")
-            reader = reader.schema(schema)
+            reader = reader.schema(self._schema_of(commit))
         return reader.parquet((self.folder / commit.folder).path)
 
+    def _schema_of(self, commit: Commit) -> StructType:
+        schema = StructType(list(self._schema))
+        return schema.add(DELETED, "boolean") if commit.base else schema
+
     @contextmanager
-    def _writing(self, rows: DataFrame, kind: str, label: str) -> Iterator[DataFrame]:
-        commits = self.commits()
-        number = int(commits[-1].folder.partition("-")[0]) + 1 if commits else 1
-        commit = Commit(f"{number:010d}-{uuid.uuid4().hex[:12]}", kind, ",".join(self.key), label)
+    def _writing(self, rows: DataFrame, base: str, label: str) -> Iterator[DataFrame]:
+        folder = f"{len(self.commits()) + 1:010d}-{uuid.uuid4().hex[:12]}"
+        commit = Commit(folder, base, ",".join(self.key), label)
+        self._schema = self._declared or rows.drop(DELETED).schema
+        rows = rows.select(*(F.col(f.name).cast(f.dataType) for f in self._schema_of(commit)))
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
-        rows.write.partitionBy(*self.partition_by).parquet((self.folder / commit.folder).path)
+        rows.write.partitionBy(*self.partition_by).parquet((self.folder / folder).path)
         yield self._scan(commit)
         (self.folder / _MARKERS).add_marker("+".join(quote(part, safe=",") for part in commit))
 
@@ -180,3 +195,7 @@ def read_table(spark: SparkSession, path: str | os.PathLike) -> DataFrame:
     folder = Folder(spark, path)
     commits = StoredTable(folder).commits()
     return StoredTable(folder, commits[-1].key.split(",") if commits else ()).read()
+
+
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"

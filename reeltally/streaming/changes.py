@@ -32,7 +32,8 @@ def stream_daily_duration_stats(
     """Keep each day's duration and late-return figures current from the change feed.
 
     The snapshot is totalled once. A change then takes its rental's former version out of the
-    totals and puts the new one in. Invalid changes go to a quarantine.
+    totals and puts the new one in, so a new snapshot needs a new target. Invalid changes go to a
+    quarantine.
     """
     shop, folder = open_shop(spark, source), target_folder(spark, target) / "live_durations"
     changes, days = change_table(folder / "changes"), StoredTable(folder / "days", ["rental_day"])

@@ -15,7 +15,7 @@ SCHEMA = "id int, name string"
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return StoredTable(Folder(spark, tmp_path), ["id"], SCHEMA, compact_after=3)
+    return StoredTable(Folder(spark, tmp_path), ["id"], SCHEMA, max_layers=3)
 
 
 def changes(spark, *rows):
@@ -29,7 +29,7 @@ def test_a_table_without_writes_is_empty_or_missing(spark, table):
         read_table(spark, table.folder.path)
 
 
-def test_changes_add_up_across_compactions(spark, table):
+def test_changes_add_up_while_layers_are_combined(spark, table):
     expected = {}
     for step in range(6):
         rows = [(step, "new", False), (step - 2, None, True), (None, str(step), None)]
@@ -37,7 +37,16 @@ def test_changes_add_up_across_compactions(spark, table):
         expected |= {step: "new", None: str(step)}
         expected.pop(step - 2, None)
         assert dict(rows_of(read_table(spark, table.folder.path))) == expected
-    assert len(table.unused_folders()) == 4
+        assert len(table.commits()) - len(table.unused_folders()) <= 3
+
+
+def test_small_changes_never_rewrite_a_large_table(spark, table):
+    table.replace(spark.range(20_000).selectExpr("id", "md5(string(id)) name"))
+    for step in range(6):
+        table.merge(changes(spark, (step, None, True), (-1, str(step), False)))
+    assert [bool(commit.base) for commit in table.commits()].count(False) == 1
+    assert rows_of(table.read().where("id < 6")) == [(-1, "5")]
+    assert table.read().count() == 20_000 - 6 + 1
 
 
 def test_a_labelled_write_happens_once_and_can_be_read_past(spark, table):

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from reeltally.functions.times import day_literal, day_of
 from reeltally.jobs.days import report_for_days, store_days
-from reeltally.jobs.publish import REPORT_NAME, report_table
+from reeltally.jobs.publish import report_table
 from reeltally.jobs.runs import resumable_run
 from reeltally.operators.calendar import distinct_days
 from reeltally.operators.checks import DataCheckError
@@ -35,7 +35,7 @@ def backfill_daily_report(
     first_day: date = date.min,
     last_day: date = date.max,
     run_id: str | None = None,
-    database: str | None = None,
+    view: str | None = None,
 ) -> DataFrame:
     """Replace the stored days from ``first_day`` through ``last_day``, by default all of them.
 
@@ -52,8 +52,8 @@ def backfill_daily_report(
             label = f"backfill_{run}_{days.first}_{days.last}"
             if not report.has(label):
                 store_days(report, _range_changes(spark, shop, report.read(), days), label)
-    if database:
-        report.register(database, REPORT_NAME)
+    if view:
+        report.register(view)
     return report.read()
 
 

@@ -11,26 +11,25 @@ from reeltally.sources.scratch import Target, target_folder
 from reeltally.sources.shop import Source
 from reeltally.sources.tables import StoredTable
 
-REPORT_NAME = "daily_report"
-
 
 def report_table(namespace: Folder) -> StoredTable:
     """The stored report in a target folder."""
-    return StoredTable(namespace / REPORT_NAME, ["rental_day"], REPORT_SCHEMA)
+    return StoredTable(namespace / "daily_report", ["rental_day"], REPORT_SCHEMA)
 
 
 def publish_daily_report(
-    spark: SparkSession, source: Source, target: Target = None, database: str | None = None
+    spark: SparkSession, source: Source, target: Target = None, view: str | None = None
 ) -> DataFrame:
     """Replace the stored daily report and return it as read back.
 
-    ``target`` is the reporting namespace, a folder that is created if absent. With ``database``
-    the report also appears in the catalog, in a database that is created if absent. A null or
-    repeated day raises ``DataCheckError`` and leaves the earlier report in place.
+    ``target`` is the reporting namespace, a folder that is created if absent. With ``view``,
+    such as "reporting.daily_report", the report also appears in the catalog, in a database that is
+    created if absent. A null or repeated day raises ``DataCheckError`` and leaves the earlier
+    report in place.
     """
     table = report_table(target_folder(spark, target))
     with table.replacing(daily_report(spark, source)) as written:
         require_key(written, "rental_day")
-    if database:
-        table.register(database, REPORT_NAME)
+    if view:
+        table.register(view)
     return table.read()

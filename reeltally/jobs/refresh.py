@@ -16,7 +16,7 @@ from reeltally.concurrency import run_together
 from reeltally.functions.times import day_of
 from reeltally.jobs.days import report_for_days, store_days
 from reeltally.jobs.feed import apply_changes, change_table, live_rentals, valid_changes
-from reeltally.jobs.publish import REPORT_NAME, publish_daily_report, report_table
+from reeltally.jobs.publish import publish_daily_report, report_table
 from reeltally.jobs.uploads import apply_payments, parse_lines, sound_payments, uploaded_table
 from reeltally.operators.calendar import change_from_previous, distinct_days, on_days, timeline
 from reeltally.operators.frames import union_all
@@ -30,7 +30,7 @@ _LABEL = "refresh_"
 
 
 def refresh_daily_report(
-    spark: SparkSession, source: Source, target: Target = None, database: str | None = None
+    spark: SparkSession, source: Source, target: Target = None, view: str | None = None
 ) -> DataFrame:
     """Rewrite the days that the feed and the uploads affect, and return the stored report.
 
@@ -73,8 +73,8 @@ def refresh_daily_report(
         fresh = report_for_days(spark, current_shop(), on_days(day_of("rental_date"), stale_days))
         stored = report.read().withColumn(DELETED, on_days(F.col("rental_day"), stale_days))
         store_days(report, _report_changes(stored, fresh), label())
-    if database:
-        report.register(database, REPORT_NAME)
+    if view:
+        report.register(view)
     return report.read()
 
 

@@ -56,18 +56,18 @@ def film_recommendations(
 def recommend(history: DataFrame, places: int) -> DataFrame:
     """The best ``places`` unseen films for each customer in ``history``, or all that are left."""
     films = film_communities(history, COMMUNITIES)
-    sortable = films.withColumn("shortfall", -F.col("customers"))
+    sortable = films.withColumn("shortfall", -F.col("links"))
     lists = OrderedGroups(sortable, ["community"], ["shortfall", "film_id"])
     ranked = lists.fold(sortable, position=sum_before(F.lit(1)))
 
     # Reading as far down a list as the customer has films in it, plus `places`, always suffices.
-    depth = F.least(F.col("seen") + places, "films")
+    depth = F.least(F.col("seen") + places, "members")
     candidates = (
         _communities_to_search(history, films, places)
         .withColumn("page", F.explode(F.sequence(F.lit(0), _page(depth - 1))))
         .join(ranked.withColumn("page", _page(F.col("position"))), ["community", "page"])
         .where(F.col("position") < depth)
-        .withColumn("score", F.col("affinity") * F.col("customers") / F.col("volume"))
+        .withColumn("score", F.col("affinity") * F.col("links") / F.col("volume"))
         .join(history, ["customer_id", "film_id"], "anti")
     )
     best = top_per_group(candidates, ["customer_id"], [F.desc("score"), "film_id"], places)
@@ -85,7 +85,7 @@ def _communities_to_search(history: DataFrame, films: DataFrame, places: int) ->
     customer = Window.partitionBy("customer_id")
     best_first = customer.orderBy(F.desc("affinity"), "community")
     credit = F.col("seen") + _AVERAGE_TASTE_FILMS * F.col("market_share")
-    unseen = F.col("films") - F.col("seen")
+    unseen = F.col("members") - F.col("seen")
     is_favourite = F.row_number().over(best_first) <= _FAVOURITE_COMMUNITIES
     is_needed = F.sum(unseen).over(best_first) - unseen < places
     return (

@@ -34,7 +34,7 @@ def who_rented_what(shop: Shop) -> DataFrame:
 
 
 def film_communities(links: DataFrame, communities: int) -> DataFrame:
-    """Each linked film with its number of ``customers`` and its ``community``."""
+    """Each linked film with its number of ``links`` and its ``community``."""
     films = materialize(_spread_signals(links))
 
     # What all films have in common says nothing about taste; only the direction of the rest does.
@@ -45,42 +45,45 @@ def film_communities(links: DataFrame, communities: int) -> DataFrame:
     measured = films.withColumn("rest", rest).withColumn("length", length)
     direction = F.transform("rest", lambda value: value / F.col("length"))
     clustered = with_cluster(measured, direction, communities, "community")
-    return materialize(clustered.select("film_id", "customers", "community"))
+    return materialize(clustered.select("film_id", "links", "community"))
 
 
 def _spread_signals(links: DataFrame) -> DataFrame:
     """``strength`` starts at 1 and travels along, to show how much a film's signals were damped."""
     noise = {
-        name: F.signum(F.xxhash64(F.lit(name), "film_id")) / F.sqrt("customers")
-        for name in _SIGNALS
+        name: F.signum(F.xxhash64(F.lit(name), "film_id")) / F.sqrt("links") for name in _SIGNALS
     }
-    films = count_rows(links, ["film_id"], "customers")
-    films = films.withColumns({"strength": F.lit(1.0), **noise})
+    films = count_rows(links, ["film_id"], "links").withColumns({"strength": F.lit(1.0), **noise})
     carried = ["strength", *_SIGNALS]
     damped = [(F.sum(name) / (F.count("*") + _ECHO_DAMPING)).alias(name) for name in carried]
-    averaged = [F.count("*").alias("customers"), *(F.avg(name).alias(name) for name in carried)]
+    averaged = [F.count("*").alias("links"), *(F.avg(name).alias(name) for name in carried)]
     for _ in range(_PASSES):
         customers = attach(links, films, ["film_id"], "inner").groupBy("customer_id").agg(*damped)
         films = attach(links, customers, ["customer_id"], "inner").groupBy("film_id").agg(*averaged)
     return films
 
 
-def community_sizes(films: DataFrame) -> DataFrame:
-    """One row per community: its ``films``, its ``volume`` of links and their ``market_share``."""
-    volume = F.sum("customers").alias("volume")
-    sizes = films.groupBy("community").agg(F.count("*").alias("films"), volume)
+def community_sizes(members: DataFrame) -> DataFrame:
+    """One row per community: ``members``, their ``volume`` of links and its ``market_share``."""
+    volume = F.sum("links").alias("volume")
+    sizes = members.groupBy("community").agg(F.count("*").alias("members"), volume)
     market = F.sum("volume").over(Window.partitionBy())
     return sizes.withColumn("market_share", F.col("volume") / market)
 
 
-def customer_communities(links: DataFrame, films: DataFrame) -> DataFrame:
-    """Each customer's ``community``: the one in which their films exceed chance by most."""
-    expected = F.sum("links").over(Window.partitionBy("customer_id")) * F.col("market_share")
+def best_communities(links: DataFrame, side: str, others: DataFrame) -> DataFrame:
+    """Put each member of one ``side`` of the links where its counterparts exceed chance by most.
+
+    ``others`` gives the communities of the other side. No other choice has a higher modularity.
+    """
+    (other_side,) = set(links.columns) - {side}
+    shares = F.broadcast(community_sizes(others))
     return (
-        count_rows(links.join(films, "film_id"), ["customer_id", "community"], "links")
-        .join(F.broadcast(community_sizes(films)), "community")
-        .withColumn("excess", F.col("links") - expected)
-        .groupBy("customer_id")
+        count_rows(links.join(others, other_side), [side, "community"], "shared")
+        .join(shares, "community")
+        .withColumn("links", F.sum("shared").over(Window.partitionBy(side)))
+        .withColumn("excess", F.col("shared") - F.col("links") * F.col("market_share"))
+        .groupBy(side, "links")
         .agg(winner("community", "excess")["community"].alias("community"))
     )
 
@@ -95,8 +98,9 @@ def customer_taste_communities(
     """
     folder = target_folder(spark, target) / "taste_communities"
     links = who_rented_what(open_shop(spark, source))
-    films = film_communities(links, communities)
-    customers = customer_communities(links, films).toDF("customer_id", "customer_community")
+    clustered = film_communities(links, communities)
+    customers = materialize(best_communities(links, "customer_id", clustered))
+    films = best_communities(links, "film_id", customers)
     ends = [
         F.struct(
             F.lit(kind).alias("member_type"),
@@ -106,8 +110,8 @@ def customer_taste_communities(
         for kind in ("customer", "film")
     ]
     members = result_table(folder).replace(
-        attach(links, customers, ["customer_id"])
-        .join(films.withColumnRenamed("community", "film_community"), "film_id")
+        attach(links, films.selectExpr("film_id", "community film_community"), ["film_id"])
+        .join(customers.selectExpr("customer_id", "community customer_community"), "customer_id")
         .select(F.expr("customer_community = film_community is_inside"), F.inline(F.array(*ends)))
         .groupBy("member_type", "member_id", "community")
         .agg(F.count("*").alias("links"), F.count_if("is_inside").alias("links_inside"))
@@ -141,7 +145,7 @@ def daily_audience_report(
     """
     shop = open_shop(spark, source)
     links = who_rented_what(shop)
-    audiences = customer_communities(links, film_communities(links, communities))
+    audiences = best_communities(links, "customer_id", film_communities(links, communities))
     return (
         rentals_with_payments(shop)
         .transform(with_film, shop, "left")

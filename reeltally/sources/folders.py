@@ -27,6 +27,11 @@ class Folder:
         listing = self._java("scala.collection.mutable.ArraySeq").make(paths).mkString("\n")
         return sorted(entry.rpartition("/")[2] for entry in listing.splitlines())
 
+    def uri(self) -> str:
+        """The absolute location, which means the same in every session."""
+        files, path = self._resolve()
+        return files.makeQualified(path).toString()
+
     def size(self) -> int:
         """The bytes in all files under the folder."""
         files, path = self._resolve()

@@ -119,18 +119,20 @@ class StoredTable:
         """Add the rows whose key is not stored yet."""
         self.merge(attach(rows, self.read().select(*self.key), self.key, "anti"))
 
-    def register(self, database: str, name: str) -> None:
-        """Show the current rows as ``database.name`` in the catalog, creating the database.
+    def register(self, view: str) -> None:
+        """Show the current rows in the catalog as ``view``, creating its database if absent.
 
         The view needs one plain Parquet folder, so stored changes are combined into one first.
         """
         layers = self._layers()
         if len(layers) != 1:
             self.replace(self.read(), layers[-1].label if layers else "")
-        files = (self.folder / self.commits()[-1].folder).path
-        view = ".".join(_quoted(part) for part in [*database.split("."), name])
-        self._spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": database})
-        self._spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.{_quoted(files)}")
+        files = (self.folder / self.commits()[-1].folder).uri()
+        parts = [_quoted(part) for part in view.split(".")]
+        if database := ".".join(parts[:-1]):
+            self._spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+        name = ".".join(parts)
+        self._spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.{_quoted(files)}")
 
     def unused_folders(self) -> list[str]:
         """Superseded and unfinished writes, which the owner may delete while no job is running."""

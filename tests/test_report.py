@@ -86,10 +86,10 @@ def test_films_that_share_a_title_are_counted_together(spark, tmp_path):
 
 
 def test_publishing_creates_the_namespace_and_replaces_the_table(spark, tiny, empty, tmp_path):
-    target = tmp_path / "not" / "there"
+    target, view = tmp_path / "not" / "there", "reporting.daily_report"
     for source, expected in [(tiny, TINY_ROWS), (tiny, TINY_ROWS), (empty, [])]:
-        assert rows_of(publish_daily_report(spark, source, target, "reporting")) == expected
-        assert rows_of(spark.table("reporting.daily_report")) == expected
+        assert rows_of(publish_daily_report(spark, source, target, view)) == expected
+        assert rows_of(spark.table(view)) == expected
 
 
 def test_a_rental_without_a_date_fails_and_leaves_the_earlier_report(spark, tiny, tmp_path):

@@ -116,5 +116,5 @@ def test_refresh_applies_the_feed_again_after_a_new_publication(spark, tmp_path)
     shop, target = write_shop(tmp_path, TINY, rental_feed=[deleted(1, 6)]), tmp_path / "target"
     refresh_daily_report(spark, shop, target)
     publish_daily_report(spark, shop, target)
-    refresh_daily_report(spark, shop, target, database="refreshed")
+    refresh_daily_report(spark, shop, target, view="refreshed.daily_report")
     assert_matches_definition(spark.table("refreshed.daily_report"), "refresh_daily_report", shop)

@@ -8,31 +8,35 @@ from pyspark.sql import functions as F
 from reeltally.functions.numbers import money
 from reeltally.functions.times import day_of, month_start
 from reeltally.jobs.feed import valid_changes
-from reeltally.jobs.refresh import updated_shop
+from reeltally.jobs.refresh import affected_days, revised_days, updated_shop
 from reeltally.jobs.uploads import parse_lines, sound_payments
-from reeltally.operators.calendar import timeline
+from reeltally.operators.calendar import distinct_days, timeline
 from reeltally.operators.ordered import OrderedGroups, max_before
 from reeltally.operators.ranking import latest_per_key
 from reeltally.plans.lookups import dated
 from reeltally.plans.report import daily_report
-from reeltally.sources.scratch import materialize_all
+from reeltally.sources.scratch import materialize, materialize_all
 from reeltally.sources.shop import Source, open_shop
+from reeltally.sources.tables import DELETED
 
 
 def report_revisions(spark: SparkSession, source: Source) -> DataFrame:
     """Each figure of the snapshot's report that the feed and the uploads change, as text.
 
-    It shows what a refresh would restate, without storing anything. A day that is added or removed
-    has null on one side.
+    It shows what a refresh would restate, without touching the stored report. A day that is added
+    or removed has null on one side.
     """
     shop = open_shop(spark, source)
     uploaded = sound_payments(parse_lines(shop.payment_upload))
-    changes, payments = materialize_all(
+    report, changes, payments = materialize_all(
+        daily_report(spark, shop),
         latest_per_key(valid_changes(shop.rental_feed), "rental_id", "change_id"),
         latest_per_key(uploaded, "payment_id", "line_id"),
     )
-    published = _cells(daily_report(spark, shop), "published")
-    revised = _cells(daily_report(spark, updated_shop(shop, changes, payments)), "revised")
+    stale = distinct_days(affected_days(shop, changes, payments), "rental_day")
+    days = materialize(revised_days(spark, updated_shop(shop, changes, payments), report, stale))
+    published = _cells(report.join(days, "rental_day", "semi"), "published")
+    revised = _cells(days.where(~F.col(DELETED)).drop(DELETED), "revised")
     both = published.join(revised, ["rental_day", "figure"], "full")
     return both.where("published is distinct from revised")
 

@@ -9,6 +9,8 @@ A refresh takes three steps, and a stop between any two is harmless:
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -70,9 +72,8 @@ def refresh_daily_report(
     )
 
     if stale_days:
-        fresh = report_for_days(spark, current_shop(), on_days(day_of("rental_date"), stale_days))
-        stored = report.read().withColumn(DELETED, on_days(F.col("rental_day"), stale_days))
-        store_days(report, _report_changes(stored, fresh), label())
+        revised = revised_days(spark, current_shop(), report.read(), stale_days)
+        store_days(report, revised, label())
     if view:
         report.register(view)
     return report.read()
@@ -97,12 +98,24 @@ def affected_days(shop: Shop, changes: DataFrame, payments: DataFrame) -> DataFr
     return dated(rentals.unionByName(live_rentals(changes))).select("rental_day").distinct()
 
 
-def _report_changes(stored: DataFrame, fresh: DataFrame) -> DataFrame:
-    """The fresh days, the stale ones that vanished, and those whose predecessor's count moved."""
-    old = stored.withColumn("stored_difference", F.col("rental_difference"))
-    is_fresh = F.isnull("stored_difference")
+def revised_days(
+    spark: SparkSession, shop: Shop, report: DataFrame, stale: list[date]
+) -> DataFrame:
+    """The rows that bring ``report`` in line with ``shop``, which differs on the ``stale`` days.
+
+    They are the rebuilt days, those that vanished, marked ``DELETED``, and those whose difference
+    moves because the day before them did.
+    """
+    fresh = report_for_days(spark, shop, on_days(day_of("rental_date"), stale))
+    old = report.withColumns(
+        {"old_difference": F.col("rental_difference"), DELETED: on_days(F.col("rental_day"), stale)}
+    )
+    is_fresh = F.isnull("old_difference")
     both = union_all([fresh.withColumn(DELETED, F.lit(False)), old])
-    days = top_per_group(both, ["rental_day"], [is_fresh.desc()], 1)
     difference = change_from_previous("total_rentals", timeline("rental_day", [DELETED]))
-    moved = F.col("rental_difference") != F.col("stored_difference")
-    return days.withColumn("rental_difference", difference).where(is_fresh | F.col(DELETED) | moved)
+    return (
+        top_per_group(both, ["rental_day"], [is_fresh.desc()], 1)
+        .withColumn("rental_difference", difference)
+        .where(is_fresh | F.col(DELETED) | F.expr("rental_difference != old_difference"))
+        .select(*report.columns, DELETED)
+    )

@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reeltally.functions.numbers import or_zero
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that a frame lacks is null in its rows."""
@@ -45,3 +47,11 @@ def for_each(rows: DataFrame, values: DataFrame) -> DataFrame:
     (name,) = values.columns
     listed = rows.withColumn(name, overall(values, F.collect_set(name)))
     return listed.withColumn(name, F.explode_outer(name)).where(F.isnotnull(name))
+
+
+def add_totals(stored: DataFrame, added: DataFrame, key: str) -> DataFrame:
+    """The rows of ``added`` with the values of their ``stored`` row, if any, added on."""
+    totals = [name for name in added.columns if name != key]
+    both = added.join(stored.select(key, F.struct(*totals).alias("_stored")), key, "left")
+    raised = [(F.col(name) + or_zero(f"_stored.{name}")).alias(name) for name in totals]
+    return both.select(key, *raised)

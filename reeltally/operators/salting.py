@@ -1,0 +1,27 @@
+"""Spreading hot join keys by hand, where adaptive execution cannot."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+_SAMPLED_SHARE = 0.01
+_HOT_SHARE = 0.01
+
+
+def hot_keys(rows: DataFrame, key: str) -> list:
+    """At most 100 values of ``key``, among them all that hold over 1% of a sample of ``rows``."""
+    sample = rows.select(key).dropna().sample(_SAMPLED_SHARE, seed=0)
+    return sample.freqItems([key], _HOT_SHARE).first()[0]
+
+
+def salted_join(rows: DataFrame, table: DataFrame, key: str, hot: list, by: str) -> DataFrame:
+    """An inner join in which the rows of each ``hot`` key are spread by the hash of column ``by``.
+
+    Only the rows of ``table`` with a hot key are repeated. The result does not depend on ``hot``.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = F.when(F.col(key).isin(hot), partitions).otherwise(1)
+    spread = rows.withColumn("_salt", F.pmod(F.hash(by), salts))
+    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return spread.join(repeated, [key, "_salt"]).drop("_salt")

@@ -1,7 +1,7 @@
 """Structured Streaming jobs that keep stored tables current as files arrive.
 
 Rows reach the shop's database weeks late and still have to count, so no job drops rows behind a
-watermark. Totals per day or hour live in Spark's state store. State that grows with the rentals or
-that a late row can take back lives in stored tables instead: a micro-batch reads the part that it
-touches and changes each table once, and its joins still get their hot keys split.
+watermark, and Spark's state store could never let go of anything. It therefore holds only totals
+per day. State that grows with the data or that a late row can take back lives in stored tables: a
+micro-batch reads the part that it touches and changes each table once.
 """

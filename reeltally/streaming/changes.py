@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltally.concurrency import run_together
-from reeltally.functions.numbers import sums
 from reeltally.functions.times import day_of, hour_start
 from reeltally.jobs.feed import (
     apply_changes,
@@ -16,14 +15,14 @@ from reeltally.jobs.feed import (
     quarantine_changes,
     valid_changes,
 )
-from reeltally.operators.frames import union_all
+from reeltally.operators.frames import add_totals
 from reeltally.operators.ranking import latest_per_key, newer_than
 from reeltally.plans.lookups import dated, with_film
-from reeltally.plans.returns import RETURN_TOTALS, duration_columns, mean_days_held, return_totals
+from reeltally.plans.returns import duration_columns, mean_days_held, return_totals
 from reeltally.sources.scratch import Target, target_folder
 from reeltally.sources.shop import Shop, open_shop
 from reeltally.sources.tables import DELETED, StoredTable
-from reeltally.streaming.runner import CATCH_UP, Pace, read_stream, run_stream
+from reeltally.streaming.runner import CATCH_UP, Pace, read_stream, run_stream, stored_on_days_of
 
 
 def stream_daily_duration_stats(
@@ -46,12 +45,8 @@ def stream_daily_duration_stats(
         new = newer_than(latest, applied, "rental_id", "change_id")
         former = apply_changes(shop.rental, applied).join(new, "rental_id", "semi")
         moves = _day_totals(shop, _weighted(former, -1).union(_weighted(live_rentals(new), 1)))
-        totals = (
-            union_all([days.read(before=label), moves.withColumn("moved", F.lit(True))])
-            .groupBy("rental_day")
-            .agg(*sums("rentals", *RETURN_TOTALS), F.max("moved").alias("moved"))
-            .where("moved")
-            .select(*moves.columns, mean_days_held(), (F.col("rentals") == 0).alias(DELETED))
+        totals = add_totals(days.read(before=label), moves, "rental_day").select(
+            "*", mean_days_held(), (F.col("rentals") == 0).alias(DELETED)
         )
         run_together(
             spark,
@@ -76,23 +71,32 @@ def _day_totals(shop: Shop, rentals: DataFrame) -> DataFrame:
 def stream_feed_activity(
     spark: SparkSession, source: str, target: Target = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep hourly counts of the feed's distinct changes, and of those that touch earlier days."""
-    folder = target_folder(spark, target) / "live_feed_activity"
+    """Keep hourly counts of the feed's distinct changes, and of those that touch earlier days.
+
+    A change that is delivered again has the same time, so only the ids of its day are looked up.
+    """
     op, is_valid = F.col("op"), F.isnull(change_fault())
-    is_backdated = (op != "D") & (day_of("rental_date") < day_of("changed_at"))
-    hours = (
-        read_stream(spark, source, "rental_feed", pace)
-        .select("change_id", "op", "changed_at", "rental_date")
-        .dropDuplicates(["change_id"])
-        .groupBy(hour_start("changed_at").alias("hour_start"))
-        .agg(
-            F.count_if(is_valid & (op == "I")).alias("inserts"),
-            F.count_if(is_valid & (op == "U")).alias("updates"),
-            F.count_if(op == "D").alias("deletes"),
-            F.count_if(~is_valid).alias("invalid"),
-            F.count_if(is_valid & is_backdated).alias("backdated"),
-        )
+    kinds = {
+        "inserts": is_valid & (op == "I"),
+        "updates": is_valid & (op == "U"),
+        "deletes": op == "D",
+        "invalid": ~is_valid,
+        "backdated": is_valid & (op != "D") & (day_of("rental_date") < F.col("day")),
+    }
+    folder = target_folder(spark, target) / "live_feed_activity"
+    schema = ", ".join(["hour_start timestamp_ntz", *(f"{kind} bigint" for kind in kinds)])
+    hours = StoredTable(folder / "hours", ["hour_start"], schema)
+    seen = StoredTable(folder / "seen", ["change_id"], "change_id long, day date", sort_by=["day"])
+
+    def count(batch: DataFrame, label: str) -> None:
+        new = batch.distinct().join(stored_on_days_of(batch, seen, "day"), "change_id", "anti")
+        counts = [F.count_if(applies).alias(kind) for kind, applies in kinds.items()]
+        added = new.groupBy(hour_start("changed_at").alias("hour_start")).agg(*counts)
+        hours.merge(add_totals(hours.read(), added, "hour_start"), label)
+        seen.merge(new, label)
+
+    changes = read_stream(spark, source, "rental_feed", pace).select(
+        "change_id", "op", "changed_at", "rental_date", day_of("changed_at").alias("day")
     )
-    table = StoredTable(folder / "hours", ["hour_start"], hours.schema.toDDL())
-    run_stream(hours, folder, lambda changed, label: table.merge(changed), pace)
-    return table.read()
+    run_stream(changes, folder, count, pace)
+    return hours.read()

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from reeltally.concurrency import run_together
 from reeltally.functions.numbers import money, or_zero
 from reeltally.operators.frames import union_all
+from reeltally.operators.salting import hot_keys, salted_join
 from reeltally.plans.lookups import dated
 from reeltally.sources.scratch import Target, target_folder
 from reeltally.sources.shop import open_shop
@@ -22,12 +23,17 @@ PAYMENT_TERM = timedelta(hours=24)
 def stream_daily_revenue(
     spark: SparkSession, source: str, target: Target = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep each rental day's payments and revenue current, however late the payments come."""
-    folder = target_folder(spark, target) / "live_revenue"
-    rentals = dated(open_shop(spark, source).rental).select("rental_id", "rental_day")
+    """Keep each rental day's payments and revenue current, however late the payments come.
+
+    Spark does not split skewed joins in a stream that has state, so the rentals that hold many of
+    the payments so far are salted.
+    """
+    shop, folder = open_shop(spark, source), target_folder(spark, target) / "live_revenue"
+    rentals = dated(shop.rental).select("rental_id", "rental_day")
+    hot = hot_keys(shop.payment, "rental_id")
     days = (
         read_stream(spark, source, "payment", pace)
-        .join(rentals, "rental_id")
+        .transform(salted_join, rentals, "rental_id", hot, by="payment_id")
         .groupBy("rental_day")
         .agg(
             F.count("*").alias("payments"),

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from reeltally.functions.numbers import or_zero
 from reeltally.functions.times import day_of
-from reeltally.operators.calendar import distinct_days, on_days
 from reeltally.operators.frames import attach, overall, union_all
 from reeltally.operators.intervals import merge_intervals
 from reeltally.operators.ranking import winner
@@ -19,7 +18,7 @@ from reeltally.plans.summaries import several_films
 from reeltally.sources.scratch import Target, cached, target_folder
 from reeltally.sources.shop import open_shop
 from reeltally.sources.tables import DELETED, StoredTable
-from reeltally.streaming.runner import CATCH_UP, Pace, read_stream, run_stream
+from reeltally.streaming.runner import CATCH_UP, Pace, read_stream, run_stream, stored_on_days_of
 
 VISIT_GAP = timedelta(minutes=30)
 
@@ -40,7 +39,8 @@ def stream_daily_leaders(
         if counts.has(label):
             return
         added = label_counts(open_shop(spark, source).with_tables(rental=batch), list(RANKINGS))
-        earlier = _days_of(batch, counts).withColumnRenamed("rentals", "earlier")
+        stored = stored_on_days_of(dated(batch), counts, "rental_day")
+        earlier = stored.withColumnRenamed("rentals", "earlier")
         total = F.col("rentals") + or_zero("earlier")
         raised = attach(added, earlier, counts.key).withColumn("rentals", total)
         with counts.merging(raised, label) as changed:
@@ -68,10 +68,11 @@ def stream_multi_film_customers(
         shop = open_shop(spark, source).with_tables(rental=batch)
         new_film = F.min("film_id").alias("new")
         visits = film_rentals(shop).groupBy(*key).agg(several_films(), new_film)
-        visits = known_customers(visits, shop)
-        with cached(visits.join(_days_of(batch, firsts), key, "left")) as seen:
+        earlier = stored_on_days_of(dated(batch), firsts, "rental_day")
+        listed = stored_on_days_of(dated(batch), reported, "rental_day")
+        with cached(known_customers(visits, shop).join(earlier, key, "left")) as seen:
             qualified = seen.where("several_films or new != film_id")
-            reported.merge(qualified.join(_days_of(batch, reported), key, "anti"), label)
+            reported.merge(qualified.join(listed, key, "anti"), label)
             firsts.merge(seen.where(F.isnull("film_id")).withColumn("film_id", F.col("new")), label)
 
     run_stream(read_stream(spark, source, "rental", pace), folder, report, pace)
@@ -114,9 +115,3 @@ def stream_customer_visits(
 
     run_stream(moments, folder, extend, pace)
     return visits.read().drop("last_day")
-
-
-def _days_of(rentals: DataFrame, table: StoredTable) -> DataFrame:
-    """The table's rows on the days of ``rentals``, so that a batch does not read all history."""
-    days = distinct_days(dated(rentals), "rental_day") if table.exists() else []
-    return table.read().where(on_days(F.col("rental_day"), days))

@@ -7,9 +7,12 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from reeltally.operators.calendar import distinct_days, on_days
 from reeltally.sources.folders import Folder
 from reeltally.sources.schemas import SCHEMAS
+from reeltally.sources.tables import StoredTable
 
 
 @dataclass(frozen=True)
@@ -56,3 +59,9 @@ def run_stream(
         query.awaitTermination()
     finally:
         query.stop()
+
+
+def stored_on_days_of(batch: DataFrame, table: StoredTable, day: str) -> DataFrame:
+    """The table's rows on the days that occur in ``batch``, which need not read all history."""
+    days = distinct_days(batch, day) if table.exists() else []
+    return table.read().where(on_days(F.col(day), days))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reeltally.operators.frames import attach, count_rows
 from reeltally.operators.ordered import MIN_SLICE_ROWS_SETTING, OrderedGroups, sum_before
 from reeltally.operators.ranking import top_per_group
+from reeltally.operators.salting import hot_keys, salted_join
 from reeltally.plans.report import daily_report
 from reeltally.plans.summaries import daily_top_rating
 from reeltally.sources.shop import Shop
@@ -82,3 +83,12 @@ def test_the_report_splits_the_joins_of_a_hot_copy_and_clerk(spark, tiny, skewed
     report = daily_report(spark, Shop.from_folder(spark, tiny).with_tables(rental=rentals))
     report.collect()
     assert len(re.findall(r"Join\(skew=true\).* \(\d+\)", plan_of(report))) == 4
+
+
+def test_salting_spreads_a_hot_key_and_keeps_every_row_once(spark, skewed, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False})
+    table = spark.range(ROWS).toDF("key")
+    joined = salted_join(skewed, table, "key", hot_keys(skewed, "key"), by="id")
+    tasks = [task["count"] for task in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(tasks) == ROWS
+    assert max(tasks) < ROWS / 4

@@ -31,6 +31,7 @@ STREAMS = [
     (stream_unpaid_rentals, ["rental", "payment"], "/rentals/"),
     (stream_unpaid_rentals, ["rental", "payment"], "/waiting_payments/"),
     (stream_feed_activity, ["rental_feed"], "/hours/"),
+    (stream_feed_activity, ["rental_feed"], "/seen/"),
 ]
 
 

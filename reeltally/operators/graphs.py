@@ -102,5 +102,6 @@ def _walk(scores: DataFrame, moves: DataFrame, jumps: float) -> DataFrame:
     """Several steps in one plan, which lets them share one exchange of the moves."""
     arrived = (F.sum(F.col("score") * F.col("share")) + jumps).alias("score")
     for _ in range(_STEPS_PER_TABLE):
-        scores = moves.join(scores, "node").groupBy(F.col("target").alias("node")).agg(arrived)
+        passed_on = attach(moves, scores, ["node"], "inner")
+        scores = passed_on.groupBy(F.col("target").alias("node")).agg(arrived)
     return scores

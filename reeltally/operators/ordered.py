@@ -104,7 +104,9 @@ class OrderedGroups:
             return self._fold_within(rows, self.keys, folds)
 
         slice_keys = [*self.keys, "_slice"]
-        own = self._fold_within(self._sliced(rows), slice_keys, folds)
+        # Rows that are already partitioned by group would satisfy the window and stay together.
+        spread = self._sliced(rows).repartition(*slice_keys)
+        own = self._fold_within(spread, slice_keys, folds)
         large = self._sliced(rows.where(self._group.isin(list(self._cuts))))
         # There are at most two slices per cut, so at most 2 * _MAX_CUTS rows are broadcast.
         inherited = F.broadcast(self._fold_slices(large, folds))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reeltally.concurrency import run_together
 from reeltally.functions.numbers import money, or_zero
-from reeltally.operators.frames import union_all
+from reeltally.operators.frames import attach, union_all
 from reeltally.operators.salting import hot_keys, salted_join
 from reeltally.plans.lookups import dated
 from reeltally.sources.scratch import Target, target_folder
@@ -78,7 +78,7 @@ def stream_unpaid_rentals(
 
         owing = open_rows(unpaid, F.isnull("payment_id"))
         offered = open_rows(waiting, F.isnotnull("payment_id"))
-        matched = offered.join(owing.select("rental_id", "rental_date"), "rental_id", "left")
+        matched = attach(offered, owing.select("rental_id", "rental_date"), ["rental_id"])
         in_term = F.abs(F.col("payment_date") - F.col("rental_date")) <= F.lit(PAYMENT_TERM)
         settled = matched.where(in_term).select("rental_id", F.lit(True).alias("paid")).distinct()
         run_together(

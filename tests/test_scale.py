@@ -58,7 +58,8 @@ def test_top_rows_are_cut_before_the_shuffle(skewed):
 def test_a_hot_group_is_folded_by_many_tasks(skewed, configure):
     configure({MIN_SLICE_ROWS_SETTING: 1000})
     configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
-    folded = OrderedGroups(skewed, ["key"], ["time", "id"]).fold(skewed, n=sum_before(F.lit(1)))
+    groups = OrderedGroups(skewed, ["key"], ["time", "id"])
+    folded = groups.fold(skewed.repartition("key"), n=sum_before(F.lit(1)))
     hot = F.when(F.col("key") == 0, F.col("n"))
     tasks = folded.groupBy(F.spark_partition_id()).agg(F.count(hot), F.max(hot)).collect()
     assert max(task[1] for task in tasks) < ROWS / 3 / 4

@@ -8,6 +8,8 @@ nearly the same signals and k-means can separate them (power iteration clusterin
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,7 +24,9 @@ from reeltally.sources.shop import Shop, Source, open_shop
 
 COMMUNITIES = 16
 _SIGNALS = [f"signal_{number}" for number in range(16)]
-_PASSES = 3
+# Noise has a head start that grows with the graph; one more pass undoes this much growth.
+_GROWTH_PER_PASS = 25
+_MIN_PASSES = _PASSES_PER_TABLE = 3
 # A customer with few films mostly echoes them; this many imagined silent films turn that down.
 _ECHO_DAMPING = 5
 
@@ -57,7 +61,10 @@ def _spread_signals(links: DataFrame) -> DataFrame:
     carried = ["strength", *_SIGNALS]
     damped = [(F.sum(name) / (F.count("*") + _ECHO_DAMPING)).alias(name) for name in carried]
     averaged = [F.count("*").alias("links"), *(F.avg(name).alias(name) for name in carried)]
-    for _ in range(_PASSES):
+    passes = max(_MIN_PASSES, int(math.log(links.count() + 1, _GROWTH_PER_PASS)))
+    for done in range(passes):
+        if done and done % _PASSES_PER_TABLE == 0:
+            films = materialize(films)
         customers = attach(links, films, ["film_id"], "inner").groupBy("customer_id").agg(*damped)
         films = attach(links, customers, ["customer_id"], "inner").groupBy("film_id").agg(*averaged)
     return films

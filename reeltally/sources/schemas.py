@@ -37,3 +37,8 @@ KEYS = {
     "city": "city_id",
     "staff": "staff_id",
 }
+
+
+def column_names(table: str) -> list[str]:
+    """The declared columns of a table, in order."""
+    return [column.split()[0] for column in SCHEMAS[table].split(", ")]

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reeltally.sources.schemas import SCHEMAS
+from reeltally.sources.schemas import SCHEMAS, column_names
 
 
 def conform(rows: DataFrame, schema: str) -> DataFrame:
@@ -45,10 +45,11 @@ class Shop:
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str | os.PathLike) -> Shop:
-        """Tables stored as ``folder/NAME.parquet``, each a file or a folder of files."""
+        """Tables stored as ``folder/NAME.parquet``, each a file or a folder, partitioned or not."""
 
         def read(name: str) -> DataFrame:
-            return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
+            files = spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
+            return files.select(*column_names(name))
 
         return cls(read)
 

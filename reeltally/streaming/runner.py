@@ -32,11 +32,15 @@ CATCH_UP = Pace()
 
 def read_stream(spark: SparkSession, folder: str, table: str, pace: Pace) -> DataFrame:
     """The rows of ``folder/TABLE.parquet`` as a stream, with the table's declared schema."""
-    # Spark streams a plain path only if it is a folder; as a pattern it may be a single file too.
-    pattern = f"{os.fspath(folder)}/{{{table}.parquet}}"
-    # By default Spark would skip a file that arrives with a modification time a week in the past.
-    options = {"maxFilesPerTrigger": pace.files_per_batch, "maxFileAge": "36500d"}
-    return spark.readStream.schema(SCHEMAS[table]).options(**options).parquet(pattern)
+    return (
+        spark.readStream.schema(SCHEMAS[table])
+        .option("maxFilesPerTrigger", pace.files_per_batch)
+        .option("recursiveFileLookup", True)
+        # By default Spark skips a file that arrives with a modification time a week in the past.
+        .option("maxFileAge", "36500d")
+        # Spark streams a plain path only if it is a folder; as a pattern it may be a file too.
+        .parquet(f"{os.fspath(folder)}/{{{table}.parquet}}")
+    )
 
 
 def run_stream(

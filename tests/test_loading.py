@@ -7,13 +7,16 @@ from decimal import Decimal
 import pytest
 
 from reeltally import Shop
+from reeltally.audits.links import source_key_audit
 from reeltally.audits.rentals import quarantine_rentals
 from reeltally.jobs.fact import build_rental_fact
 from reeltally.jobs.feed import merge_rental_feed, rental_version_history
 from reeltally.jobs.uploads import load_payment_upload
 from reeltally.operators.checks import DataCheckError
 from reeltally.sources.folders import Folder
+from reeltally.sources.schemas import column_names
 from reeltally.sources.tables import StoredTable, read_table
+from reeltally.streaming.changes import stream_daily_duration_stats
 from tests.compare import assert_matches_definition, rows_of
 from tests.shops import TINY, at, awkward_tables, write_shop
 
@@ -119,3 +122,17 @@ def test_a_lookup_that_repeats_rentals_stops_the_fact_table(spark, tmp_path):
     with pytest.raises(DataCheckError, match="lost or repeated"):
         build_rental_fact(spark, shop, tmp_path / "target")
     assert not StoredTable(Folder(spark, tmp_path / "target" / "rental_fact")).exists()
+
+
+@pytest.mark.parametrize("job", [merge_rental_feed, stream_daily_duration_stats])
+def test_source_tables_may_be_partitioned(spark, awkward, tmp_path, job):
+    plain = Shop.from_folder(spark, awkward)
+    for name in ("rental", "rental_feed", "inventory", "film"):
+        rows = plain.table(name).selectExpr("*", f"{column_names(name)[0]} % 2 part")
+        rows.write.partitionBy("part").parquet(str(tmp_path / f"{name}.parquet"))
+    assert_matches_definition(job(spark, tmp_path), job.__name__, awkward)
+
+
+def test_the_key_audit_finds_null_and_repeated_keys(spark, tmp_path):
+    shop = write_shop(tmp_path, city=[(1, "a"), (1, "b"), (1, "c"), (2, "d"), (None, "e")])
+    assert rows_of(source_key_audit(spark, shop)) == [("city", 5, 2, 1, 1)]

@@ -8,8 +8,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reeltally.functions.times import day_literal, day_of
-from reeltally.jobs.days import report_for_days, store_days
+from reeltally.functions.times import day_literal
+from reeltally.jobs.days import rentals_on, report_on, store_days
 from reeltally.jobs.publish import report_table
 from reeltally.jobs.runs import resumable_run
 from reeltally.operators.calendar import distinct_days
@@ -74,6 +74,6 @@ def _yearly_ranges(shop: Shop, stored: DataFrame, first_day: date, last_day: dat
 def _range_changes(spark: SparkSession, shop: Shop, stored: DataFrame, days: _Range) -> DataFrame:
     first, last, lead_in = map(day_literal, days)
     in_range = F.col("rental_day").between(first, last)
-    fresh = report_for_days(spark, shop, day_of("rental_date").between(lead_in, last))
+    fresh = report_on(spark, shop, rentals_on(shop, F.col("rental_day").between(lead_in, last)))
     both = fresh.join(stored.select("rental_day"), "rental_day", "full")
     return both.where(in_range).withColumn(DELETED, F.isnull("total_rentals"))

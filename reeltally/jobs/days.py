@@ -12,12 +12,16 @@ from reeltally.sources.shop import Shop
 from reeltally.sources.tables import StoredTable
 
 
-def report_for_days(spark: SparkSession, shop: Shop, chosen: Column) -> DataFrame:
-    """The report on the rentals that meet ``chosen``, a condition that picks whole days.
+def rentals_on(shop: Shop, days: Column) -> DataFrame:
+    """The rentals that meet ``days``, a condition on ``rental_day``.
 
     Rentals without a date are included, so that they fail the key check as in a full run.
     """
-    rentals = shop.rental.where(chosen | F.isnull("rental_date"))
+    return dated(shop.rental).where(days | F.isnull("rental_day")).select(*shop.rental.columns)
+
+
+def report_on(spark: SparkSession, shop: Shop, rentals: DataFrame) -> DataFrame:
+    """The report on ``rentals``, which are all rentals of some days."""
     in_reach = _id_ranges(rentals)
     part = shop.with_tables(rental=rentals.where(in_reach), payment=shop.payment.where(in_reach))
     return daily_report(spark, part)

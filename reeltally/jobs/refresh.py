@@ -15,8 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltally.concurrency import run_together
-from reeltally.functions.times import day_of
-from reeltally.jobs.days import report_for_days, store_days
+from reeltally.jobs.days import rentals_on, report_on, store_days
 from reeltally.jobs.feed import apply_changes, change_table, live_rentals, valid_changes
 from reeltally.jobs.publish import publish_daily_report, report_table
 from reeltally.jobs.uploads import apply_payments, parse_lines, sound_payments, uploaded_table
@@ -24,7 +23,7 @@ from reeltally.operators.calendar import change_from_previous, distinct_days, on
 from reeltally.operators.frames import union_all
 from reeltally.operators.ranking import latest_per_key, newer_than, top_per_group
 from reeltally.plans.lookups import dated
-from reeltally.sources.scratch import Target, target_folder
+from reeltally.sources.scratch import Target, materialize, target_folder
 from reeltally.sources.shop import Shop, Source, open_shop
 from reeltally.sources.tables import DELETED, StoredTable
 
@@ -106,10 +105,10 @@ def revised_days(
     They are the rebuilt days, those that vanished, marked ``DELETED``, and those whose difference
     moves because the day before them did.
     """
-    fresh = report_for_days(spark, shop, on_days(day_of("rental_date"), stale))
-    old = report.withColumns(
-        {"old_difference": F.col("rental_difference"), DELETED: on_days(F.col("rental_day"), stale)}
-    )
+    is_stale = on_days(F.col("rental_day"), stale)
+    # Stored first, so that the changes are applied once and not in each pass of the report.
+    fresh = report_on(spark, shop, materialize(rentals_on(shop, is_stale)))
+    old = report.withColumns({"old_difference": F.col("rental_difference"), DELETED: is_stale})
     is_fresh = F.isnull("old_difference")
     both = union_all([fresh.withColumn(DELETED, F.lit(False)), old])
     difference = change_from_previous("total_rentals", timeline("rental_day", [DELETED]))

@@ -27,7 +27,9 @@ _TIME = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5]
 def parse_lines(upload: DataFrame) -> DataFrame:
     """Each line with the five payment columns, or with the ``reason`` why it has none.
 
-    A line is the payment table's columns in order, separated by commas and without quoting.
+    A line is the payment table's columns in order, separated by commas and without quoting. Only
+    bad lines keep their text. The result is stored, because Spark would push a later filter below
+    the parsing and split every line again for each rule.
     """
     columns = StructType.fromDDL(SCHEMAS["payment"])
     texts = {
@@ -49,10 +51,11 @@ def parse_lines(upload: DataFrame) -> DataFrame:
         F.when(F.isnull("reason"), F.col(column.name).try_cast(column.dataType)).alias(column.name)
         for column in columns
     ]
-    return (
+    return materialize(
         upload.withColumn("fields", F.split("raw_line", ",", len(columns) + 1))
         .withColumns(texts)
         .withColumn("reason", reason)
+        .withColumn("raw_line", F.when(F.isnotnull("reason"), F.col("raw_line")))
         .select(*upload.columns, "reason", *typed)
     )
 
@@ -83,17 +86,14 @@ def load_payment_upload(spark: SparkSession, source: Source, target: Target = No
     accepted = StoredTable(namespace / "payment_accepted", ["payment_id"], SCHEMAS["payment"])
     quarantine = StoredTable(namespace / "payment_quarantine", ["line_id"], _QUARANTINE_SCHEMA)
     loaded = uploaded_table(namespace / "payment_lines")
-
-    parsed = parse_lines(open_shop(spark, source).payment_upload)
-    is_bad = F.isnotnull("reason")
-    lines = materialize(parsed.withColumn("raw_line", F.when(is_bad, F.col("raw_line"))))
+    lines = parse_lines(open_shop(spark, source).payment_upload)
 
     def accept() -> None:
         latest = latest_per_key(sound_payments(lines), "payment_id", "line_id")
         with loaded.merging(newer_than(latest, loaded.read(), "payment_id", "line_id")) as new:
             accepted.merge(new)
 
-    run_together(spark, accept, lambda: quarantine.insert_new(lines.where(is_bad)))
+    run_together(spark, accept, lambda: quarantine.insert_new(lines.where(F.isnotnull("reason"))))
 
     last_lines = loaded.read().select("payment_id", F.col("line_id").alias("last_line_id"))
     standing = F.when(F.col("line_id") == F.col("last_line_id"), "accepted").otherwise("superseded")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -41,9 +42,14 @@ def approx_distinct_customers(
         )
     )
     table = StoredTable(target_folder(spark, target) / "customer_sketches", ["rental_day"])
+    return customers_by_period(table.replace(days), ["day", "week", "month", "all"])
+
+
+def customers_by_period(sketches: DataFrame, grains: Sequence[str]) -> DataFrame:
+    """Estimates for any selection of the stored daily ``sketches``, without reading a rental."""
     customers = F.hll_sketch_estimate(F.hll_union_agg("customers"))
     return (
-        in_periods(table.replace(days), "rental_day", ["day", "week", "month", "all"])
+        in_periods(sketches, "rental_day", grains)
         .groupBy("grain", "period_start")
         .agg(*sums("rentals"), customers.alias("approx_customers"))
     )

@@ -27,8 +27,8 @@ def with_quantile_scores(rows: DataFrame, levels: int, **values: Column) -> Data
     )
 
     def score(measure: int, value: Column) -> Column:
-        reached = [F.when(value >= f.value, f.score) for f in floors if f.measure == measure]
-        return F.greatest(F.lit(0), F.lit(1), *reached)
+        own = sorted((floor for floor in floors if floor.measure == measure), reverse=True)
+        return F.coalesce(*(F.when(value >= floor.value, floor.score) for floor in own), F.lit(1))
 
     scores = {name: score(measure, value) for measure, (name, value) in enumerate(values.items())}
     return rows.withColumns(scores)

@@ -48,6 +48,8 @@ class StoredTable:
     combine more than ``max_layers`` writes.
     """
 
+    max_layers = 12
+
     def __init__(
         self,
         folder: Folder,
@@ -55,10 +57,9 @@ class StoredTable:
         schema: str | None = None,
         partition_by: Sequence[str] = (),
         sort_by: Sequence[str] = (),
-        max_layers: int = 12,
     ):
         self.folder, self.key = folder, list(key)
-        self.partition_by, self.sort_by, self.max_layers = partition_by, sort_by, max_layers
+        self.partition_by, self.sort_by = partition_by, sort_by
         self._declared = self._schema = StructType.fromDDL(schema) if schema else None
         self._spark = folder.spark
 

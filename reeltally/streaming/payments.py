@@ -53,7 +53,7 @@ def stream_unpaid_rentals(
     """Keep the list of rentals without a positive payment within a day of them, before or after.
 
     A late payment takes its rental off the list. A payment waits for a rental that has not arrived.
-    Rentals that are settled leave no state, nor do the payments that settled them.
+    A settled rental is forgotten, so any further payment for it just goes on waiting.
     """
     folder = target_folder(spark, target) / "live_unpaid"
     listed = ["rental_id", "rental_date", "customer_id"]

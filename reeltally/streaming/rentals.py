@@ -105,13 +105,19 @@ def stream_customer_visits(
             .where("visit_end >= earliest and visit_start <= latest")
             .select(*batch.columns)
         )
-        merged = merge_intervals(batch.union(nearby), *key, "visit_end", "rentals", VISIT_GAP)
-        changed = (
-            merged.join(nearby.select(*key, F.col("rentals").alias("was")), key, "full")
-            .where("rentals is distinct from was")
-            .withColumns({"last_day": day_of("visit_end"), DELETED: F.isnull("rentals")})
-        )
-        visits.merge(changed, label)
+        with cached(nearby) as stored:
+            visits.merge(_changed_visits(stored, batch), label)
 
     run_stream(moments, folder, extend, pace)
     return visits.read().drop("last_day")
+
+
+def _changed_visits(stored: DataFrame, moments: DataFrame) -> DataFrame:
+    """The visits that ``moments`` start or extend, and as deleted those that another absorbs."""
+    key = ["customer_id", "visit_start"]
+    return (
+        merge_intervals(moments.union(stored), *key, "visit_end", "rentals", VISIT_GAP)
+        .join(stored.select(*key, F.col("rentals").alias("was")), key, "full")
+        .where("rentals is distinct from was")
+        .withColumns({"last_day": day_of("visit_end"), DELETED: F.isnull("rentals")})
+    )

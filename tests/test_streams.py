@@ -93,10 +93,11 @@ def test_a_running_stream_picks_up_new_files(spark, tmp_path):
 
 
 @pytest.mark.parametrize("stream", [stream_customer_visits, stream_unpaid_rentals])
-def test_more_batches_than_a_table_has_layers(spark, tmp_path, stream):
+def test_more_batches_than_a_table_has_layers(spark, tmp_path, monkeypatch, stream):
+    monkeypatch.setattr(StoredTable, "max_layers", 3)
     tables = awkward_tables(seed=3)
     shop = write_shop(tmp_path, tables, rental=[], payment=[])
-    for part in range(13):
-        add_rows(shop, **{name: tables[name][part::13] for name in ("rental", "payment")})
+    for part in range(5):
+        add_rows(shop, **{name: tables[name][part::5] for name in ("rental", "payment")})
     result = stream(spark, shop, pace=Pace(files_per_batch=1))
     assert_matches_definition(result, stream.__name__, shop)

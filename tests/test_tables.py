@@ -14,8 +14,9 @@ SCHEMA = "id int, name string"
 
 
 @pytest.fixture
-def table(spark, tmp_path):
-    return StoredTable(Folder(spark, tmp_path), ["id"], SCHEMA, max_layers=3)
+def table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(StoredTable, "max_layers", 3)
+    return StoredTable(Folder(spark, tmp_path), ["id"], SCHEMA)
 
 
 def changes(spark, *rows):

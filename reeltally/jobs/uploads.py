@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reeltally.concurrency import run_together
-from reeltally.operators.frames import attach
+from reeltally.operators.frames import attach, conform
 from reeltally.operators.ranking import latest_per_key, newer_than
 from reeltally.sources.folders import Folder
 from reeltally.sources.schemas import SCHEMAS
 from reeltally.sources.scratch import Target, materialize, target_folder
-from reeltally.sources.shop import Source, conform, open_shop
+from reeltally.sources.shop import Source, open_shop
 from reeltally.sources.tables import StoredTable
 
 _UPLOADED_SCHEMA = f"{SCHEMAS['payment']}, line_id bigint"

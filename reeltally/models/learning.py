@@ -16,6 +16,8 @@ from reeltally.sources.folders import Folder
 from reeltally.sources.scratch import materialize
 from reeltally.sources.tables import StoredTable
 
+_POINTS_PER_TASK = 250_000
+
 
 def fit_probability(examples: DataFrame, features: Sequence[Column], outcome: str) -> Column:
     """Fit a logistic regression and return the probability of ``outcome`` as an expression.
@@ -37,14 +39,20 @@ def fit_probability(examples: DataFrame, features: Sequence[Column], outcome: st
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
 
 
-def with_cluster(rows: DataFrame, point: Column, clusters: int, name: str) -> DataFrame:
-    """Add the k-means cluster, numbered from 0, of each row's ``point``, an array of numbers."""
-    if rows.isEmpty():
+def with_cluster(rows: DataFrame, key: str, point: Column, clusters: int, name: str) -> DataFrame:
+    """Add the k-means cluster, numbered from 0, of each row's ``point``, an array of numbers.
+
+    The random start depends on how the rows lie, so they are laid out by ``key`` and their number
+    alone. The same rows then give the same clusters in any session.
+    """
+    if not (count := rows.count()):
         return rows.withColumn(name, F.lit(0))
     located = rows.withColumn("_point", array_to_vector(point))
-    learner = KMeans(k=clusters, tol=0.01, maxIter=100, seed=1)
+    laid_out = located.repartition(count // _POINTS_PER_TASK + 1, key).sortWithinPartitions(key)
+    # The default solver fails when there are fewer distinct points than clusters.
+    learner = KMeans(k=clusters, solver="row", tol=0.01, maxIter=100, seed=1)
     learner.setFeaturesCol("_point").setPredictionCol(name)
-    return learner.fit(located).transform(located).drop("_point")
+    return learner.fit(laid_out).transform(located).drop("_point")
 
 
 def ranking_quality(scored: DataFrame, outcome: str, probability: str) -> DataFrame:

@@ -39,7 +39,8 @@ def customer_segments(spark: SparkSession, source: Source, segments: int = 5) ->
         F.log1p(F.col("rentals") / F.col("rental_days")),
         F.col("late_returns") / F.col("rentals"),
     ]
-    return with_cluster(customers, _standardised(customers, traits), segments, "segment")
+    point = _standardised(customers, traits)
+    return with_cluster(customers, "customer_id", point, segments, "segment")
 
 
 def _standardised(rows: DataFrame, traits: list[Column]) -> Column:

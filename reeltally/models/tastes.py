@@ -48,7 +48,7 @@ def film_communities(links: DataFrame, communities: int) -> DataFrame:
     length = F.sqrt(F.aggregate("rest", F.lit(1e-30), lambda total, value: total + value * value))
     measured = films.withColumn("rest", rest).withColumn("length", length)
     direction = F.transform("rest", lambda value: value / F.col("length"))
-    clustered = with_cluster(measured, direction, communities, "community")
+    clustered = with_cluster(measured, "film_id", direction, communities, "community")
     return materialize(clustered.select("film_id", "links", "community"))
 
 

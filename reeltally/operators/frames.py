@@ -1,4 +1,4 @@
-"""Small ways of combining DataFrames."""
+"""Small ways of shaping and combining DataFrames."""
 
 from __future__ import annotations
 
@@ -7,10 +7,18 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reeltally.functions.numbers import or_zero
 
 
+def conform(rows: DataFrame, schema: StructType | str) -> DataFrame:
+    """The columns of ``schema``, in its order and cast to its types. None may be missing."""
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    types = {f"`{field.name}`": field.dataType.simpleString() for field in fields}
+    return rows.selectExpr(*(f"cast({name} as {kind}) as {name}" for name, kind in types.items()))
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that a frame lacks is null in its rows."""
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), frames)

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltally.functions.numbers import or_zero, sum_where, sums, whole_percentage
+from reeltally.operators.frames import conform
 from reeltally.operators.ranking import winner
 from reeltally.plans.lookups import dated, is_active, with_city, with_film
 from reeltally.plans.rankings import label_counts
@@ -29,7 +30,7 @@ from reeltally.plans.summaries import (
     several_films,
     with_rental_change,
 )
-from reeltally.sources.shop import Shop, Source, conform, open_shop
+from reeltally.sources.shop import Shop, Source, open_shop
 
 # The published columns in order, under the names that readers of the report rely on.
 REPORT_SCHEMA = f"""

@@ -7,18 +7,11 @@ from collections.abc import Callable, Mapping
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from reeltally.operators.frames import conform
 from reeltally.sources.schemas import SCHEMAS, column_names
 
 
-def conform(rows: DataFrame, schema: str) -> DataFrame:
-    """The columns of ``schema``, in its order and cast to its types."""
-    fields = StructType.fromDDL(schema)
-    return rows.select(*(F.col(f.name).cast(f.dataType.simpleString()) for f in fields))
-
-
 class Shop:
     """The source tables as attributes. Each is opened on first use, with its declared schema."""
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reeltally.operators.frames import attach, union_all
+from reeltally.operators.frames import attach, conform, union_all
 from reeltally.operators.ranking import top_per_group
 from reeltally.sources.folders import Folder
 
@@ -185,7 +185,7 @@ class StoredTable:
         folder = f"{len(self.commits()) + 1:010d}-{uuid.uuid4().hex[:12]}"
         commit = Commit(folder, base, ",".join(self.key), label)
         self._schema = self._declared or rows.drop(DELETED).schema
-        rows = rows.select(*(F.col(f.name).cast(f.dataType) for f in self._schema_of(commit)))
+        rows = conform(rows, self._schema_of(commit))
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
         rows.write.partitionBy(*self.partition_by).parquet((self.folder / folder).path)

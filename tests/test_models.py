@@ -17,7 +17,7 @@ from reeltally.models.segments import customer_segments
 from reeltally.models.tastes import customer_taste_communities, daily_audience_report
 from reeltally.sources.folders import Folder
 from tests.compare import query, rows_of
-from tests.shops import at, write_shop
+from tests.shops import TINY, at, write_shop
 
 KNOWN_RENTALS = """
     rental JOIN renter USING (customer_id)
@@ -133,7 +133,7 @@ def assert_full_lists(rows, unseen, places):
         assert entries == sorted(entries, key=lambda entry: -entry[2])
 
 
-def test_recommendations_beat_the_most_popular_films(spark, sample, tmp_path):
+def test_recommendations_beat_the_most_popular_films(spark, sample, tmp_path, configure):
     rows = rows_of(film_recommendations(spark, sample, tmp_path))
     unseen = unseen_by_popularity(sample)
     assert_full_lists(rows, unseen, places=10)
@@ -142,6 +142,10 @@ def test_recommendations_beat_the_most_popular_films(spark, sample, tmp_path):
     assert hits > sum((who, film) in later for who, films in unseen.items() for film in films[:10])
     assert recorded_quality(spark, tmp_path).hits == hits
 
+    configure({"spark.sql.shuffle.partitions": 3})
+    again = rows_of(film_recommendations(spark, only_before(spark, sample, "2024-10-01")))
+    assert [row[:3] for row in again] == [row[:3] for row in rows]
+
 
 def test_a_customer_who_has_seen_most_films_gets_all_the_rest(spark, awkward):
     unseen = unseen_by_popularity(awkward)
@@ -206,3 +210,9 @@ def test_predictions_on_awkward_rows_are_finite(spark, awkward, model):
 @pytest.mark.parametrize("model", MODELS)
 def test_models_run_without_any_business(spark, empty, model):
     assert all(row[-1] == 0 for row in rows_of(model(spark, empty)))
+
+
+@pytest.mark.parametrize(("rentals", "customers"), [(1, 1), (6, 2)])
+def test_fewer_customers_than_segments(spark, tmp_path, rentals, customers):
+    shop = write_shop(tmp_path, TINY, rental=TINY["rental"][:rentals])
+    assert {row[-1] for row in rows_of(customer_segments(spark, shop))} == set(range(customers))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reeltally.functions.numbers import or_zero, sum_where
 from reeltally.operators.frames import attach, union_all
-from reeltally.sources.scratch import materialize, materialize_all
+from reeltally.sources.scratch import Workspace, materialize
 
 _STEPS_PER_TABLE = 8
 
@@ -18,20 +18,23 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into the neighbour
     with the lowest hash. The graph shrinks by a constant factor each time, long chains included.
     """
-    edges = materialize(edges.select("a", "b"))
-    labels = _merge_targets(edges, seed=0)
-    merges, seed = labels, 0
-    while not (edges := materialize(_contract(edges, merges))).isEmpty():
-        seed += 1
-        merges = _merge_targets(edges, seed)
-        labels = attach(labels, merges.toDF("target", "onward"), ["target"])
-        labels = labels.select("node", F.coalesce("onward", "target").alias("target"))
-
-    labels = materialize(labels)
-    components = labels.groupBy("target").agg(
-        F.min("node").alias("component"), F.count("*").alias("size")
-    )
-    return attach(labels, components, ["target"]).drop("target")
+    with Workspace() as work:
+        edges, merges = work.store(edges.select("a", "b")), []
+        while not (merges and edges.isEmpty()):
+            merges.append(work.store(_merge_targets(edges, seed=len(merges))))
+            edges = work.replace(edges, _contract(edges, merges[-1]))
+
+        # Going back from the smallest graph, only the last join is as large as the input.
+        labels = merges.pop()
+        for earlier in reversed(merges):
+            followed = attach(earlier, labels.toDF("target", "onward"), ["target"])
+            final = F.coalesce("onward", "target").alias("target")
+            labels = work.replace(labels, followed.select("node", final))
+
+        components = labels.groupBy("target").agg(
+            F.min("node").alias("component"), F.count("*").alias("size")
+        )
+        return materialize(attach(labels, components, ["target"]).drop("target"))
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
@@ -60,24 +63,26 @@ def page_rank(
     """
     if not 0 <= damping < 1 or tolerance < 1e-14:
         raise ValueError("damping must lie in [0, 1) and tolerance must be at least 1e-14")
-    degrees = _degrees(nodes, edges)
-    moves, degrees = materialize_all(_moves(edges, degrees, damping), degrees)
-
-    # Scores start near the incoming weights and are scaled to a sum of 1 only at the end.
-    scores = degrees.withColumn("score", F.col("in_weight") + 1.0)
-    masses = [F.sum("score"), sum_where(F.col("out_weight") == 0, "score")]
-    count, total, stuck = scores.agg(F.count("*"), *masses).first()
-    last_change = None
-    while count:
-        jumps = ((1 - damping) * total + damping * stuck) / count
-        before = scores.select(*degrees.columns, F.col("score").alias("was"))
-        scores = materialize(_walk(scores, moves, jumps).join(before, "node"))
-        change, total, stuck = scores.agg(F.expr("sum(abs(score - was))"), *masses).first()
-        shrink = min(damping**_STEPS_PER_TABLE, change / last_change if last_change else 1)
-        if change * shrink / (1 - shrink) <= tolerance * total:
-            break
-        last_change = change
-    return scores.select("node", "in_weight", F.try_divide("score", F.lit(total)).alias("score"))
+    with Workspace() as work:
+        degrees = work.store(_degrees(nodes, edges))
+        moves = work.store(_moves(edges, degrees, damping))
+
+        # Scores start near the incoming weights and are scaled to a sum of 1 only at the end.
+        scores = degrees.withColumn("score", F.col("in_weight") + 1.0)
+        masses = [F.sum("score"), sum_where(F.col("out_weight") == 0, "score")]
+        count, total, stuck = scores.agg(F.count("*"), *masses).first()
+        last_change = None
+        while count:
+            jumps = ((1 - damping) * total + damping * stuck) / count
+            before = scores.select(*degrees.columns, F.col("score").alias("was"))
+            scores = work.replace(scores, _walk(scores, moves, jumps).join(before, "node"))
+            change, total, stuck = scores.agg(F.expr("sum(abs(score - was))"), *masses).first()
+            shrink = min(damping**_STEPS_PER_TABLE, change / last_change if last_change else 1)
+            if change * shrink / (1 - shrink) <= tolerance * total:
+                break
+            last_change = change
+        share = F.try_divide("score", F.lit(total)).alias("score")
+        return materialize(scores.select("node", "in_weight", share))
 
 
 def _degrees(nodes: DataFrame, edges: DataFrame) -> DataFrame:

@@ -38,6 +38,11 @@ def fits_broadcast(table: DataFrame) -> bool:
     This runs no job. It suits tables that have no more rows than their inputs together.
     """
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return input_bytes(table) <= limit
+
+
+def input_bytes(table: DataFrame) -> int:
+    """The size of all that ``table`` reads, as Spark knows it without running a job."""
     inputs = table._jdf.queryExecution().optimizedPlan().collectLeaves()
-    sizes = (int(str(inputs.apply(index).stats().sizeInBytes())) for index in range(inputs.size()))
-    return sum(sizes) <= limit
+    sizes = (inputs.apply(index).stats().sizeInBytes() for index in range(inputs.size()))
+    return sum(int(str(size)) for size in sizes)

@@ -42,17 +42,25 @@ class Folder:
         files, path = (self / name)._resolve()
         files.create(path, False).close()
 
-    def new_temporary(self, prefix: str) -> Folder:
-        """Make a uniquely named subfolder that is removed when the application ends."""
-        made = self / f"{prefix}-{os.urandom(12).hex()}"
-        files, path = made._resolve()
-        files.mkdirs(path)
-        files.deleteOnExit(path)
-        return made
-
     def _resolve(self):
         path = self._java("org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
     def _java(self, class_name: str):
         return getattr(self.spark._jvm, class_name)
+
+
+class TemporaryFolder(Folder):
+    """A new, uniquely named subfolder that is removed when the application ends, at the latest."""
+
+    def __init__(self, parent: Folder, prefix: str):
+        super().__init__(parent.spark, f"{parent.path}/{prefix}-{os.urandom(12).hex()}")
+        files, path = self._resolve()
+        files.mkdirs(path)
+        files.deleteOnExit(path)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        files, path = self._resolve()
+        files.delete(path, True)
+        files.cancelDeleteOnExit(path)

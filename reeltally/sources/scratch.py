@@ -11,14 +11,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from reeltally.concurrency import run_together
-from reeltally.sources.folders import Folder
+from reeltally.sources.folders import Folder, TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 Target = str | os.PathLike | None
 
 
-def scratch_folder(spark: SparkSession) -> Folder:
+def scratch_folder(spark: SparkSession) -> TemporaryFolder:
     """A new folder under ``spark.checkpoint.dir`` that lasts as long as the application."""
     context = spark.sparkContext
     shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
@@ -26,7 +26,7 @@ def scratch_folder(spark: SparkSession) -> Folder:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         shared = tempfile.gettempdir()
-    return Folder(spark, shared).new_temporary("reeltally")
+    return TemporaryFolder(Folder(spark, shared), "reeltally")
 
 
 def target_folder(spark: SparkSession, target: Target) -> Folder:
@@ -36,10 +36,13 @@ def target_folder(spark: SparkSession, target: Target) -> Folder:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and read them back: lineage is cut and Spark knows their true size."""
-    spark = rows.sparkSession
-    path = (scratch_folder(spark) / "rows").path
+    return _store(rows, scratch_folder(rows.sparkSession))
+
+
+def _store(rows: DataFrame, folder: Folder) -> DataFrame:
+    path = (folder / "rows").path
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def materialize_all(*frames: DataFrame) -> list[DataFrame]:
@@ -47,6 +50,41 @@ def materialize_all(*frames: DataFrame) -> list[DataFrame]:
     return run_together(frames[0].sparkSession, *(partial(materialize, rows) for rows in frames))
 
 
+class Workspace:
+    """Materializes the steps of one computation, and removes them when its block ends.
+
+    A result that is to outlive the block must go through :func:`materialize` inside it.
+    """
+
+    def __init__(self) -> None:
+        self._folders: dict[DataFrame, TemporaryFolder] = {}
+
+    def __enter__(self) -> Workspace:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.release(*self._folders)
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Like :func:`materialize`, until the block ends."""
+        folder = scratch_folder(rows.sparkSession)
+        stored = _store(rows, folder)
+        self._folders[stored] = folder
+        return stored
+
+    def replace(self, earlier: DataFrame, rows: DataFrame) -> DataFrame:
+        """Store the next step of an iteration, then remove the step that it was made from."""
+        stored = self.store(rows)
+        self.release(earlier)
+        return stored
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove those of ``tables`` that this workspace stored."""
+        for table in tables:
+            if folder := self._folders.pop(table, None):
+                folder.remove()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors within a block. They keep their lineage and leave no files."""

@@ -7,8 +7,12 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reeltally.operators.paths import input_bytes
+
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 MAX_BROADCAST_IDS = 500_000
+_LEAST_TASK_BYTES = 2 << 20
+_MOST_TASKS = 1 << 24
 
 
 def text_or_empty(name: str = "text") -> Column:
@@ -56,3 +60,16 @@ def id_lookup(stored: DataFrame) -> DataFrame:
     More are hashed partition by partition, so that the wide rows are at least not sorted.
     """
     return stored.hint("broadcast" if stored.count() <= MAX_BROADCAST_IDS else "shuffle_hash")
+
+
+def merge_small_partitions(rows: DataFrame, task_bytes: int = 128 << 20) -> DataFrame:
+    """Give tasks with a high fixed cost about ``task_bytes`` each, unless cores would be idle."""
+    size, cores = input_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(size // task_bytes, min(size // _LEAST_TASK_BYTES, cores), 1)
+    return rows.coalesce(min(tasks, _MOST_TASKS))
+
+
+def bounded_sample(rows: DataFrame, key: str, limit: int) -> DataFrame:
+    """At most ``limit`` rows, drawn by the hash of ``key``, so that reruns draw the same."""
+    ticket = F.pmod(F.xxhash64(key, F.lit("sample")), F.lit(max(rows.count(), 1)))
+    return rows.where(ticket < 2 * limit).orderBy(ticket, key).limit(limit)

@@ -21,14 +21,12 @@ from reeltally.llm.arrays import (
     slices_within,
     text_blocks,
 )
-from reeltally.llm.columns import unstow
+from reeltally.llm.columns import merge_small_partitions, unstow
 from reeltally.llm.tokens import BlockTokenizer, read_tokenizer
-from reeltally.operators.paths import input_bytes
 
 _NUMBERS = ("start", "length", "doc_tokens", "sequence_id", "offset", "sequence_tokens")
 _TEXT_BYTES_AT_ONCE = 4 << 20
 _TOKENS_PER_BATCH = 1 << 19
-_LEAST_TASK_BYTES, _USUAL_TASK_BYTES = 2 << 20, 128 << 20
 _SEQUENCE_BITS = 36
 
 
@@ -62,7 +60,8 @@ def pack_documents(
     for name in _NUMBERS:
         schema.add(name, "long")
     pack = partial(_pack_task, read_tokenizer(tokenizer_path), window, end_id, pool_tokens)
-    pieces = _in_sizeable_tasks(texts).mapInArrow(pack, schema.add("ids", "binary"))
+    # Each task leaves a sequence unfilled and has to learn its words anew.
+    pieces = merge_small_partitions(texts).mapInArrow(pack, schema.add("ids", "binary"))
     task = F.shiftleft(F.spark_partition_id().cast("long"), _SEQUENCE_BITS)
     results = {name: F.col(name) for name in (*_NUMBERS, "ids")}
     return unstow(pieces, **results | {"sequence_id": task + F.col("sequence_id")})
@@ -129,13 +128,6 @@ def best_fit_decreasing(lengths: np.ndarray, window: int) -> tuple[np.ndarray, n
     return numbers, offsets
 
 
-def _in_sizeable_tasks(texts: DataFrame) -> DataFrame:
-    """Merge small partitions: each task leaves a sequence unfilled and has to learn its words."""
-    size, cores = input_bytes(texts), texts.sparkSession.sparkContext.defaultParallelism
-    tasks = max(size // _USUAL_TASK_BYTES, min(size // _LEAST_TASK_BYTES, cores), 1)
-    return texts.coalesce(min(tasks, 1 << 63 - _SEQUENCE_BITS))
-
-
 def _pack_task(
     tokenizer: str, window: int, end_id: int, pool_tokens: int, batches: Batches
 ) -> Iterator[pa.RecordBatch]:

@@ -5,13 +5,36 @@ These return compact, comparable figures per row. The operators return the texts
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reeltally.llm.columns import text_or_empty
+from reeltally.llm.columns import fold_of, text_or_empty, word_count
+from reeltally.llm.credentials import RANDOM, find_secrets
+from reeltally.llm.hamming_search import nearest_codes, sign_code
+from reeltally.llm.language_model import score_texts, train_class_model
 from reeltally.llm.lines import drop_repeated_lines
+from reeltally.llm.markov import samples_from_corpus, train_randomness_model
+from reeltally.llm.mixing import cycle_schedules, plan_curriculum
 from reeltally.llm.near_copies import group_near_copies
 from reeltally.llm.packing import pack_documents
+from reeltally.llm.quality import QualityModel, score_quality, train_quality_model
+from reeltally.llm.url_filter import ALLOW, BLOCK, judge_pages, rule_table
+from reeltally.llm.vector_copies import group_similar_vectors
+from reeltally.sources.scratch import materialize
+
+MIN_QUALITY = 0.3
+
+# Weights at the start, the middle and the end of training, with means of 5, 2 and 1: the heavy
+# sources fade, and the light ones are saved for the end.
+CURRICULUM = ((6.0, 5.25, 3.5), (2.0, 2.0, 2.0), (0.0, 0.75, 2.5))
+
+URL_RULES = {
+    "org/": ALLOW,
+    "example.org/es/": BLOCK,
+    "example.org/en/1": BLOCK,
+    "com/fr/": ALLOW,
+    "com/de/": BLOCK,
+}
 
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -42,3 +65,95 @@ def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group of near copies: five-word shingles, three quarters shared."""
     return group_near_copies(read_corpus_table(spark, folder, "documents"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each text's probability under a class bigram model that six sevenths of them trained."""
+    docs, held_out = read_corpus_table(spark, folder, "documents"), _is_held_out(fold=2, folds=7)
+    model = train_class_model(docs.where(~held_out))
+    return score_texts(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.n_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        "perplexity",
+    )
+
+
+def similar_vector_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's links and group: the same label, and a cosine of at least 0.93."""
+    return group_similar_vectors(read_corpus_table(spark, folder, "embeddings"))
+
+
+def nearest_sign_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """For every hundredth embedding, the ten others whose signs differ in the fewest dimensions."""
+    vectors = read_corpus_table(spark, folder, "embeddings")
+    codes = vectors.select("vec_id", sign_code(F.col("embedding")).alias("code"))
+    return nearest_codes(codes.where(F.col("vec_id") % 100 == 0), codes)
+
+
+def fit_quality_model(spark: SparkSession, docs: DataFrame, folder: str) -> QualityModel:
+    """The quality model for ``docs``. A fifth of the labels is held out, to measure it by."""
+    labels = read_corpus_table(spark, folder, "labels")
+    return train_quality_model(docs, labels.where(~_is_held_out(fold=0, folds=5)))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's probability of being good, and whether that is enough to keep it."""
+    docs = read_corpus_table(spark, folder, "documents")
+    return score_quality(docs, fit_quality_model(spark, docs, folder)).select(
+        "doc_id",
+        _is_held_out(fold=0, folds=5).alias("held_out"),
+        "score",
+        (F.col("score") >= MIN_QUALITY).cast("int").alias("predicted"),
+    )
+
+
+def curriculum_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words the curriculum takes from each document, in the order of its first use."""
+    docs = read_corpus_table(spark, folder, "documents")
+    sized = materialize(docs.select("doc_id", "source", word_count().alias("size")))
+    plan = plan_curriculum(sized, cycle_schedules(sized, CURRICULUM), size=F.col("size"))
+    return plan.select(
+        "doc_id",
+        "size",
+        "source_size",
+        "target",
+        (F.col("size") * F.size("positions")).alias("taken"),
+        F.array_min("positions").alias("first_position"),
+    ).orderBy(F.asc_nulls_last("first_position"), "doc_id")
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's secrets of known forms, counted and digested, and all its spans listed."""
+    docs = read_corpus_table(spark, folder, "documents")
+    model = train_randomness_model(samples_from_corpus(docs))
+
+    def count(kind: str) -> Column:
+        spans = F.filter("spans", lambda span: span["kind"] == kind)
+        return F.size(spans).cast("long").alias(f"n_{kind}")
+
+    def listed(spans: Column) -> Column:
+        written = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(written, ",")
+
+    known = F.filter("spans", lambda span: span["kind"] != RANDOM)
+    return find_secrets(docs, model).select(
+        "doc_id",
+        *map(count, ("assign", "access", "hex")),
+        F.sha2(listed(known), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page is allowed or blocked, by a rule of its own or through an alias."""
+    return judge_pages(read_corpus_table(spark, folder, "pages"), rule_table(spark, URL_RULES))
+
+
+def _is_held_out(fold: int, folds: int) -> Column:
+    """Whether a document is in one fold of the ids. One without an id is never learned from."""
+    return F.coalesce(fold_of("doc_id", folds) == fold, F.lit(True))

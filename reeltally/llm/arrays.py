@@ -41,9 +41,14 @@ def places_in_runs(keys: np.ndarray) -> np.ndarray:
     return np.arange(len(keys)) - np.searchsorted(keys, keys)
 
 
+def sizes_of(texts: pa.Array) -> np.ndarray:
+    """The number of bytes in each text; 0 for null."""
+    return pc.binary_length(texts).fill_null(0).to_numpy()
+
+
 def text_slices(texts: pa.Array, limit: int = 1 << 20) -> Iterator[slice]:
     """Slices of about ``limit`` bytes of whole texts, which bounds the arrays made from them."""
-    return slices_within(pc.binary_length(texts).fill_null(0).to_numpy(), limit)
+    return slices_within(sizes_of(texts), limit)
 
 
 def text_blocks(batches: Batches, limit: int = 1 << 20) -> Iterator[pa.RecordBatch]:

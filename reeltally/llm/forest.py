@@ -28,6 +28,7 @@ from reeltally.llm.arrays import (
     rows_as_binaries,
     text_blocks,
 )
+from reeltally.llm.overlaps import similarity_bounds
 from reeltally.llm.tiles import BLOCK_ROWS, deal_to_tiles, map_tiles, pairs_in_tiles
 from reeltally.llm.words import Words, scramble
 from reeltally.operators.frames import attach
@@ -105,14 +106,9 @@ class Forest:
             .distinct()
         )
 
-    def unsettled_members(self, leaves: DataFrame, components: DataFrame) -> DataFrame:
-        """The leaves of regions that hold several components. Those outside the largest probe."""
-        members = leaves.join(components, "node", "left").select(
-            "tree",
-            F.col("root").alias("bucket"),
-            "node",
-            F.coalesce("component", "node").alias("component"),
-        )
+    def unsettled_members(self, leaves: DataFrame) -> DataFrame:
+        """The leaves of regions with more than one ``component``. All outside the largest probe."""
+        members = leaves.select("tree", F.col("root").alias("bucket"), "node", "component")
         parts = members.groupBy("bucket", "component").count()
         regions = parts.groupBy("bucket").agg(
             F.sum("count").alias("n_members"),
@@ -124,10 +120,10 @@ class Forest:
         return unsettled.withColumn("is_probe", is_probe).drop("largest")
 
     def likely_pairs(self, members: DataFrame, threshold: float, most: int) -> DataFrame:
-        """Pairs ``(a, b)`` across components whose sizes and signatures allow ``threshold``.
+        """Pairs ``(a, b)`` across components whose overlap bound and signatures allow ``threshold``.
 
         A probe names its ``most`` likely partners in each tile, and ``has_more`` if it held back
-        others. ``members`` are unsettled members with their ``n_shingles`` and ``signature``.
+        others. ``members`` are unsettled ones with ``n_shingles``, ``bins`` and ``signature``.
         """
         screen = partial(_screen, self.trees, threshold, most)
         dealt = deal_to_tiles(members, self.block_rows)
@@ -172,9 +168,7 @@ def _shared_leaves(min_depth: int, batches: Batches) -> Iterator[pa.RecordBatch]
 
 
 def _screen(trees: int, threshold: float, most: int, tiles: pa.RecordBatch) -> Batches:
-    tree, node, component, is_probe, size = numbers_of(
-        tiles, "tree", "node", "component", "is_probe", "n_shingles"
-    )
+    tree, node, component, is_probe = numbers_of(tiles, "tree", "node", "component", "is_probe")
     signatures = binaries_as_rows(tiles["signature"], np.uint16)
     n_hashes = signatures.shape[1]
     spread = math.sqrt(n_hashes * threshold * (1 - threshold))
@@ -182,8 +176,7 @@ def _screen(trees: int, threshold: float, most: int, tiles: pa.RecordBatch) -> B
         is_open = (component[left] != component[right]) & (
             (node[left] < node[right]) | ~is_probe[right]
         )
-        smaller, larger = np.minimum(size[left], size[right]), np.maximum(size[left], size[right])
-        is_open &= smaller / larger >= threshold
+        is_open[is_open] = similarity_bounds(tiles, left[is_open], right[is_open]) >= threshold
         left, right = left[is_open], right[is_open]
         equal = signatures[left] == signatures[right]
         agreement = np.count_nonzero(equal, axis=1)

@@ -7,19 +7,19 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reeltally.llm.arrays import Batches, slices_within
+from reeltally.llm.arrays import Batches, sizes_of, slices_within
 from reeltally.llm.columns import id_lookup, stow, unstow
 from reeltally.llm.components import lowest_reachable
 from reeltally.llm.forest import Forest
+from reeltally.llm.overlaps import count_shared_shingles
 from reeltally.llm.words import Words
 from reeltally.operators.frames import attach
 from reeltally.sources.scratch import Workspace, materialize
 
-_WIDENING = 16
+_FIRST_PARTNERS, _WIDENING = 3, 128
 
 
 def group_near_copies(
@@ -46,11 +46,10 @@ def group_near_copies(
         nodes = work.store(
             sets.groupBy("digest", "n_shingles", "signature").agg(F.min("doc_id").alias("node"))
         )
-        confirm = partial(_confirm, threshold, shingle_words)
-        components = _link(work, forest, nodes, docs, confirm, threshold)
+        search = _Search(work, forest, nodes, docs, threshold, shingle_words)
+        search.settle_regions()
 
-        named = nodes.join(components, "node", "left")
-        named = named.select("digest", F.coalesce("component", "node").alias("component"))
+        named = search.with_component(nodes).select("digest", "component")
         component = F.coalesce("component", "doc_id")
         return materialize(
             attach(signed, named, ["digest"]).select(
@@ -78,44 +77,70 @@ def drop_near_copies(docs: DataFrame, **options) -> DataFrame:
     return unstow(staying)
 
 
-def _link(
-    work: Workspace, forest: Forest, nodes: DataFrame, docs: DataFrame, confirm, threshold: float
-) -> DataFrame:
-    """The ``component`` of each linked ``node``.
-
-    The deepest neighbours join most groups. Regions that still hold several components are then
-    searched up to their root, likeliest pairs first, until no pair that could join two is untried.
-    """
-    leaves = work.store(forest.shared_leaves(nodes))
-    sharing = id_lookup(work.store(leaves.select("node").distinct()))
-    texts = work.store(docs.toDF("node", "text").join(sharing, "node", "left_semi"))
-    signatures = nodes.drop("digest").join(sharing, "node", "left_semi")
-
-    def confirmed(pairs: DataFrame) -> DataFrame:
-        named = id_lookup(pairs.select(F.explode(F.array("a", "b")).alias("node")))
-        needed = texts.join(named, "node", "left_semi")
-        both = pairs.join(needed.toDF("a", "text_a"), "a").join(needed.toDF("b", "text_b"), "b")
-        return work.store(both.mapInArrow(confirm, "a long, b long"))
-
-    tried = work.store(forest.deepest_neighbours(leaves))
-    links, most, has_more = confirmed(tried), _WIDENING, True
-    components = work.store(lowest_reachable(links))
-    while has_more:
-        members = forest.unsettled_members(leaves, components).join(signatures, "node")
-        likely = work.store(forest.likely_pairs(members, threshold, most))
-        pairs = work.store(likely.select("a", "b").join(tried, ["a", "b"], "left_anti"))
-        if not (found := confirmed(pairs)).isEmpty():
-            links = links.union(found)
-            components = work.replace(components, lowest_reachable(links))
-        tried, most = tried.union(pairs), most * _WIDENING
-        has_more = not likely.where("has_more").isEmpty()
-    return components
+class _Search:
+    """The links between nodes, starting with those to their deepest neighbours in the forest."""
+
+    def __init__(
+        self,
+        work: Workspace,
+        forest: Forest,
+        nodes: DataFrame,
+        docs: DataFrame,
+        threshold: float,
+        shingle_words: int,
+    ):
+        self._work, self._forest, self._nodes = work, forest, nodes
+        self._threshold, self._shingle_words = threshold, shingle_words
+        self._leaves = work.store(forest.shared_leaves(nodes))
+        self._texts = work.store(self._among(docs.toDF("node", "text"), self._leaves))
+        self._tried = work.store(forest.deepest_neighbours(self._leaves))
+        self._links = self._confirmed(self._tried, self._texts)
+        self._components = work.store(lowest_reachable(self._links))
+
+    def with_component(self, rows: DataFrame) -> DataFrame:
+        """Add the ``component`` that each row's ``node`` is known to be in."""
+        joined = rows.join(self._components, "node", "left")
+        return joined.withColumn("component", F.coalesce("component", "node"))
+
+    def settle_regions(self) -> None:
+        """Search the regions that still hold several components, up to their roots.
+
+        The likeliest pairs go first, since each link spares all other pairs of its two components.
+        The search ends when no pair that could join two components is untried.
+        """
+        work, forest = self._work, self._forest
+        unsettled = forest.unsettled_members(self.with_component(self._leaves))
+        texts = work.store(self.with_component(self._among(self._texts, unsettled)))
+        counted = count_shared_shingles(texts, self._shingle_words).join(self._nodes, "node")
+        can_link = F.col("n_shared") / F.col("n_shingles") >= self._threshold
+        hopeful = work.store(counted.where(can_link).drop("digest", "n_shared"))
+        leaves = self._leaves.join(id_lookup(hopeful.select("node")), "node", "left_semi")
+
+        most, has_more = _FIRST_PARTNERS, not hopeful.isEmpty()
+        while has_more:
+            members = forest.unsettled_members(self.with_component(leaves)).join(hopeful, "node")
+            likely = work.store(forest.likely_pairs(members, self._threshold, most))
+            pairs = likely.select("a", "b")
+            if not pairs.isEmpty():
+                found = self._confirmed(pairs.join(self._tried, ["a", "b"], "left_anti"), texts)
+                self._tried, self._links = self._tried.union(pairs), self._links.union(found)
+                self._components = work.replace(self._components, lowest_reachable(self._links))
+            most, has_more = most * _WIDENING, not likely.where("has_more").isEmpty()
+
+    def _among(self, rows: DataFrame, others: DataFrame) -> DataFrame:
+        wanted = self._work.store(others.select("node").distinct())
+        return rows.join(id_lookup(wanted), "node", "left_semi")
+
+    def _confirmed(self, pairs: DataFrame, texts: DataFrame) -> DataFrame:
+        for side in "ab":
+            pairs = pairs.join(texts.select("node", "text").toDF(side, f"text_{side}"), side)
+        confirm = partial(_confirm, self._threshold, self._shingle_words)
+        return self._work.store(pairs.mapInArrow(confirm, "a long, b long"))
 
 
 def _confirm(threshold: float, shingle_words: int, batches: Batches) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sizes = sum(pc.binary_length(batch[side]).fill_null(0).to_numpy() for side in ("text_a", "text_b"))
-        for part in slices_within(sizes, 1 << 21):
+        for part in slices_within(sizes_of(batch["text_a"]) + sizes_of(batch["text_b"]), 1 << 21):
             pairs = batch[part]
             texts = pa.concat_arrays([pairs["text_a"], pairs["text_b"]]).fill_null("")
             texts = texts.dictionary_encode()

@@ -48,9 +48,11 @@ def stow(rows: DataFrame, *working: Column | str) -> DataFrame:
 
 def unstow(stowed: DataFrame, **results: Column) -> DataFrame:
     """The stowed columns followed by ``results``, which replace any columns of the same name."""
+    # Results are computed first: in one projection, a restored name could shadow a working one.
+    both = stowed.select("row", *(value.alias(f"_{name}") for name, value in results.items()))
     names = [name for name in stowed.schema["row"].dataType.names if name.lower() not in results]
-    restored = {name: F.col("row")[name] for name in names}
-    return stowed.select(*(value.alias(name) for name, value in (restored | results).items()))
+    restored = [F.col("row")[name].alias(name) for name in names]
+    return both.select(*restored, *(F.col(f"_{name}").alias(name) for name in results))
 
 
 def id_lookup(stored: DataFrame) -> DataFrame:

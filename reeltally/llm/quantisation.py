@@ -12,6 +12,8 @@ _BITS_PER_ROTATION = 64
 _SCREEN_BITS = 128
 _ITERATIONS = 20
 _TRIAL_PAIRS = 2000
+# Planes through the very middle of a tight cluster would tear its near copies apart.
+_LONGEST_CENTRE = 0.9
 _TABLE_COUNTS = (4, 8, 12, 16, 20, 24, 32, 48, 64, 96, 128, 192, 256)
 
 
@@ -42,14 +44,15 @@ def learn_quantiser(
 ) -> Quantiser:
     """Fit codes to a ``sample`` of unit vectors, with as few tables as reach ``recall``.
 
-    Recall is measured on the hardest pairs: sample vectors, and copies of them turned until their
-    cosine is exactly ``threshold``. Rotations from different starts supply as many bits as needed.
-    If no number of tables is enough, the segments are shortened.
+    Rotations from different starts, fitted to half of the sample, supply as many bits as needed.
+    Recall is measured on the hardest pairs: vectors of the other half, and copies of them turned
+    until their cosine is just ``threshold``. If no number of tables is enough, segments are shortened.
     """
     random, centre = np.random.default_rng(0), sample.mean(axis=0)
-    centred = sample - centre
+    centre /= max(np.linalg.norm(centre) / _LONGEST_CENTRE, 1)
+    centred, unseen = sample[: len(sample) // 2] - centre, sample[len(sample) // 2 :]
     axes = np.linalg.eigh(centred.T @ centred).eigenvectors[:, -_BITS_PER_ROTATION:]
-    pairs, planes = _pairs_at(threshold, sample, random), np.zeros((len(centre), 0))
+    pairs, planes = _pairs_at(threshold, unseen, random), np.zeros((len(centre), 0))
     for bits, n_tables in _layouts(segment_bits):
         while planes.shape[1] < max(bits * n_tables, _SCREEN_BITS):
             planes = np.hstack([planes, axes @ learn_rotation(centred @ axes, random)])

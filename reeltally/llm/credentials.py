@@ -12,6 +12,7 @@ from reeltally.llm.columns import stow, text_or_empty, unstow
 from reeltally.llm.markov import TOKEN_CHARACTER, RandomnessModel
 
 RANDOM = "random"
+_END_BITS = 32
 
 
 class Pattern(NamedTuple):
@@ -47,47 +48,55 @@ def find_secrets(
 
     Each of the ``patterns`` gives its leftmost matches that do not overlap. Beyond them, a token of
     ``min_length`` or more is a span of the kind ``random`` if the ``model`` finds it likelier to be
-    random by ``min_log_ratio`` nats, unless a pattern's span already covers all of it. Positions
+    random by ``min_log_ratio`` nats, unless a pattern has found the very same span. Positions
     count code points from 0, without the end. Spans are in order of start, then of the patterns.
 
     A null or empty text has no spans. Every row is scanned on its own, whatever its id, and keeps
     its columns, except an earlier ``spans``. An empty table gives no rows.
     """
     text = F.col("text")
+    token = Pattern(RANDOM, f"(?<!{TOKEN_CHARACTER}){TOKEN_CHARACTER}{{{min_length},}}")
+    random = F.filter(_matches(text, token), lambda match: model.log_ratio(match["value"]) >= min_log_ratio)
+    known = F.array(*(_matches(text, pattern)["place"] for pattern in patterns))
+    places = _let(known, lambda known: F.array_append(known, F.array_except(random["place"], F.flatten(known))))
+    spans = _in_order(places, [pattern.kind for pattern in (*patterns, token)])
+    return unstow(stow(docs, text_or_empty().alias("text")), spans=spans)
 
-    def with_random(known: Column) -> Column:
-        def is_secret(span: Column) -> Column:
-            covers = lambda other: (other["start"] <= span["start"]) & (other["end"] >= span["end"])
-            return (model.log_ratio(span["value"]) >= min_log_ratio) & ~F.exists(known, covers)
 
-        tokens = Pattern(RANDOM, f"(?<!{TOKEN_CHARACTER}){TOKEN_CHARACTER}{{{min_length},}}")
-        return F.concat(known, F.filter(_spans(text, tokens, len(patterns)), is_secret))
+def _in_order(places: Column, kinds: list[str]) -> Column:
+    """The spans for one array of places per kind."""
 
-    known = F.concat(*(_spans(text, pattern, rank) for rank, pattern in enumerate(patterns)))
-    spans = F.transform(
-        F.sort_array(_let(known, with_random)),
-        lambda span: F.struct(*(span[name].alias(name) for name in ("kind", "start", "end"))),
-    )
-    return unstow(stow(docs, text_or_empty().alias("text")), spans=spans)
+    def sortable(place: Column, rank: Column) -> Column:
+        start, end = F.shiftright(place, _END_BITS), place % (1 << _END_BITS)
+        return F.struct(start.alias("start"), rank.alias("rank"), end.alias("end"))
+
+    def named(span: Column) -> Column:
+        kind = F.lit(kinds)[span["rank"]]
+        return F.struct(kind.alias("kind"), span["start"].alias("start"), span["end"].alias("end"))
 
+    spans = F.transform(places, lambda own, rank: F.transform(own, lambda at: sortable(at, rank)))
+    return F.transform(F.sort_array(F.flatten(spans)), named)
 
-def _spans(text: Column, pattern: Pattern, rank: int) -> Column:
-    """The spans of one pattern. The lengths of the matches and of the gaps give their positions."""
 
-    def span(match: Column, end: Column) -> Column:
+def _matches(text: Column, pattern: Pattern) -> Column:
+    """The ``value`` of each secret of one form, and its start and end as one number, its ``place``.
+
+    Spark does not tell where matches lie; the lengths of the matches and of the gaps do.
+    """
+
+    def placed(match: Column, end: Column) -> Column:
         value = F.regexp_extract(match, pattern.regex, pattern.group) if pattern.group else match
-        parts = end - F.length(value), F.lit(rank), end, F.lit(pattern.kind), value
-        names = "start", "rank", "end", "kind", "value"
-        return F.struct(*(part.alias(name) for part, name in zip(parts, names)))
+        place = F.shiftleft(end - F.length(value), _END_BITS) + end
+        return F.struct(value.alias("value"), place.alias("place"))
 
     def located(matches: Column) -> Column:
         gaps = F.slice(F.split(text, pattern.regex), 1, F.size(matches))
         steps = F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match))
         ends = F.when(F.size(matches) > 0, _let(steps, _running_totals)).otherwise(F.array())
-        return F.zip_with(matches, ends, span)
+        return F.zip_with(matches, ends, placed)
 
-    spans = _let(F.regexp_extract_all(text, F.lit(pattern.regex), 0), located)
-    return F.filter(spans, lambda span: span["end"] - span["start"] >= pattern.min_length)
+    matches = _let(F.regexp_extract_all(text, F.lit(pattern.regex), 0), located)
+    return F.filter(matches, lambda match: F.length(match["value"]) >= pattern.min_length)
 
 
 def _running_totals(steps: Column) -> Column:

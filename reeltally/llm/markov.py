@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 import math
 import operator
 import string
@@ -10,6 +9,7 @@ from collections import Counter
 from itertools import product
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,8 +30,7 @@ class RandomnessModel(NamedTuple):
     def log_ratio(self, token: Column) -> Column:
         """The log-likelihood ratio, in nats, of a string of ``TOKEN_CHARACTER``."""
         pairs = (chr(one) + chr(other) for one, other in product(_CODES, _CODES))
-        listed = json.dumps([round(self.log_ratios.get(pair, 0), 2) for pair in pairs])
-        table = F.from_json(F.lit(listed), "array<double>")
+        table = F.lit(np.round([self.log_ratios.get(pair, 0.0) for pair in pairs], 2))
         codes = F.transform(F.split(token, ""), lambda character: F.ascii(character) - _CODES[0])
 
         def step(state: Column, code: Column) -> Column:

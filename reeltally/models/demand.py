@@ -4,18 +4,20 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from reeltally.analytics.catalogue import category_rentals
 from reeltally.functions.numbers import or_zero
 from reeltally.functions.times import day_literal, day_of
 from reeltally.models.learning import quality_table, result_table
+from reeltally.plans.lookups import dated
 from reeltally.sources.scratch import Target, target_folder
 from reeltally.sources.shop import Source, open_shop
 
-HISTORY_DAYS = 364
-HALF_LIFE_DAYS = 35
+LEVEL_HALF_LIFE_DAYS = 35
+WEEKDAY_HALF_LIFE_DAYS = 364
+_RIVAL_DAYS = 28
 
 
 def category_demand_forecast(
@@ -28,32 +30,41 @@ def category_demand_forecast(
     """Forecast and actual rentals of each category on the days from ``cut_off`` on.
 
     The forecast is the chain's median volume on that weekday, which promotion days barely move,
-    times the category's recent rentals relative to that volume. Days on which the chain rented
-    nothing are not learned from. The stored quality compares it with a plain 28-day mean.
+    times the category's rentals relative to that volume. Both are learned from all earlier days on
+    which the chain rented anything, with weights that halve with age. The stored quality compares
+    the forecast with a plain 28-day mean.
     """
     shop, folder = open_shop(spark, source), target_folder(spark, target) / "demand_forecast"
     start = day_literal(cut_off)
-    in_view = day_of("rental_date").between(start - HISTORY_DAYS, start + horizon_days)
-    days = spark.range(-HISTORY_DAYS, horizon_days, 1, 1).select(start + F.col("id").cast("int"))
-    recent = shop.with_tables(rental=shop.rental.where(in_view))
-    grid = category_rentals(recent, days.toDF("rental_day"))
+    shop = shop.with_tables(rental=shop.rental.where(day_of("rental_date") < start + horizon_days))
+    shown = spark.range(-_RIVAL_DAYS, horizon_days, 1, 1).select(start + F.col("id").cast("int"))
+    grid = category_rentals(shop, dated(shop.rental).select("rental_day").union(shown))
 
     age, rentals = F.datediff(start, "rental_day"), F.col("rentals")
-    is_lesson = (age > 0) & (F.col("volume") > 0)
-    weight = F.when(is_lesson, F.pow(0.5, age / HALF_LIFE_DAYS))
+    lesson_age = F.when((age > 0) & (F.col("volume") > 0), age)
     weekday = Window.partitionBy(F.weekday("rental_day"))
     category = Window.partitionBy("category_id")
-    seen, expected = (F.sum(weight * F.col(name)).over(category) for name in ("rentals", "usual"))
-    level = F.try_divide(seen, expected)
+
+    def weight(half_life: int, among: WindowSpec) -> Column:
+        """Counted from the latest lesson, so that a long pause cannot make all weights vanish."""
+        return F.pow(0.5, (lesson_age - F.min(lesson_age).over(among)) / half_life)
+
+    up_to_here = F.sum("weight").over(weekday.orderBy("volume"))
+    upper_half = F.when(2 * up_to_here >= F.sum("weight").over(weekday), F.col("volume"))
+    seen, expected = (F.sum(F.col("weight") * F.col(name)) for name in ("rentals", "usual"))
+    level = F.try_divide(seen.over(category), expected.over(category))
     forecast = (
         grid.withColumn("volume", F.sum(rentals).over(Window.partitionBy("rental_day")))
-        .withColumn("usual", F.median(F.when(is_lesson, F.col("volume"))).over(weekday))
+        .withColumn("weight", weight(WEEKDAY_HALF_LIFE_DAYS, weekday))
+        .withColumn("usual", upper_half)
+        .withColumn("usual", F.min("usual").over(weekday))
+        .withColumn("weight", weight(LEVEL_HALF_LIFE_DAYS, category))
         .select(
             "category_id",
             F.col("rental_day").alias("calendar_day"),
             rentals.alias("actual_rentals"),
             or_zero(level * F.col("usual")).alias("forecast_rentals"),
-            F.avg(F.when(age.between(1, 28), rentals)).over(category).alias("recent_mean"),
+            F.avg(F.when(age.between(1, _RIVAL_DAYS), rentals)).over(category).alias("recent_mean"),
         )
     )
     stored = result_table(folder).replace(forecast.where(F.col("calendar_day") >= start))

@@ -7,11 +7,12 @@ from collections.abc import Sequence
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.functions.numbers import or_zero, sum_where
 from reeltally.operators.frames import count_rows
+from reeltally.operators.ordered import OrderedGroups, sum_before
 from reeltally.sources.folders import Folder
 from reeltally.sources.scratch import materialize
 from reeltally.sources.tables import StoredTable
@@ -22,10 +23,10 @@ _POINTS_PER_TASK = 250_000
 def fit_probability(examples: DataFrame, features: Sequence[Column], outcome: str) -> Column:
     """Fit a logistic regression and return the probability of ``outcome`` as an expression.
 
-    Features should be of order 1. They are rounded to one decimal for fitting and equal examples
-    merged, so the input is read once and the optimiser iterates over far fewer, weighted rows.
+    Exactly equal examples are merged into weighted rows, which leaves the fit as it is and has the
+    input read only once.
     """
-    point = F.array(*(F.round(feature.cast("double"), 1) for feature in features)).alias("point")
+    point = F.array(*(feature.cast("double") for feature in features)).alias("point")
     cells = materialize(count_rows(examples, [point, outcome], "weight"))
     hits, total = cells.agg(sum_where(F.col(outcome), "weight"), or_zero(F.sum("weight"))).first()
     if hits in (0, total):
@@ -58,14 +59,15 @@ def with_cluster(rows: DataFrame, key: str, point: Column, clusters: int, name:
 def ranking_quality(scored: DataFrame, outcome: str, probability: str) -> DataFrame:
     """One row with the count of rows, of positive ones, and the area under the ROC curve.
 
-    Probabilities are put into 10,001 bins first, so no rows are sorted.
+    The area is exact: the share of positive and negative pairs in the right order, ties as half.
     """
-    bins = scored.groupBy(F.floor(F.col(probability) * 10_000).alias("bin")).agg(
+    levels = scored.groupBy(probability).agg(
         F.count_if(outcome).alias("hits"), F.count_if(~F.col(outcome)).alias("misses")
     )
-    beaten = F.sum("misses").over(Window.orderBy("bin")) - F.col("misses") / 2
+    rising = OrderedGroups(levels, [], [probability])
+    ranked = rising.fold(levels, below=sum_before(F.col("misses")))
     pairs = F.sum("hits").cast("double") * F.sum("misses")
-    return bins.withColumn("beaten", beaten).agg(
+    return ranked.withColumn("beaten", F.col("below") + F.col("misses") / 2).agg(
         or_zero(F.sum(F.col("hits") + F.col("misses"))).alias("held_out"),
         or_zero(F.sum("hits")).alias("positives"),
         F.try_divide(F.sum(F.col("hits") * F.col("beaten")), pairs).alias("area_under_roc"),

@@ -1,8 +1,8 @@
 """Film recommendations from taste communities.
 
 A film's score for a customer is the customer's affinity to the film's community times the film's
-share of that community. Within a community all customers therefore rank films alike, and only the
-head of a few lists has to be scored for each of them, never the catalogue.
+share of that community. Within a community all customers therefore rank films alike, and the exact
+best films are found by scoring only the heads of those lists, never the catalogue.
 """
 
 from __future__ import annotations
@@ -20,13 +20,13 @@ from reeltally.operators.frames import count_rows, for_each
 from reeltally.operators.ordered import OrderedGroups, sum_before
 from reeltally.operators.ranking import top_per_group
 from reeltally.plans.lookups import film_rentals
-from reeltally.sources.scratch import Target, target_folder
+from reeltally.sources.scratch import Target, materialize, target_folder
 from reeltally.sources.shop import Source, open_shop
 
 # Every customer is credited with this many films of average taste.
 _AVERAGE_TASTE_FILMS = 3
-_FAVOURITE_COMMUNITIES = 3
 _FIRST_PAGE_FILMS = 16
+_BROADCAST_PAGES = 6
 
 
 def film_recommendations(
@@ -43,7 +43,8 @@ def film_recommendations(
     shop, folder = open_shop(spark, source), target_folder(spark, target) / "recommendations"
     is_history = F.col("rental_date") < midnight(cut_off)
     history = who_rented_what(shop.with_tables(rental=shop.rental.where(is_history)))
-    listed = result_table(folder).replace(recommend(history, places))
+    films = film_communities(history, COMMUNITIES)
+    listed = result_table(folder).replace(recommend(history, films, places))
 
     pair = ["customer_id", "film_id"]
     later = film_rentals(shop).where(~is_history).select(*pair, F.lit(1).alias("hit")).distinct()
@@ -53,47 +54,65 @@ def film_recommendations(
     return listed
 
 
-def recommend(history: DataFrame, places: int) -> DataFrame:
-    """The best ``places`` unseen films for each customer in ``history``, or all that are left."""
-    films = film_communities(history, COMMUNITIES)
+def recommend(history: DataFrame, films: DataFrame, places: int) -> DataFrame:
+    """The best ``places`` unseen ``films`` of each customer in ``history``, or all if fewer."""
     sortable = films.withColumn("shortfall", -F.col("links"))
     lists = OrderedGroups(sortable, ["community"], ["shortfall", "film_id"])
     ranked = lists.fold(sortable, position=sum_before(F.lit(1)))
+    ranked = materialize(ranked.withColumn("page", _page(F.col("position"))))
+    wanted = materialize(_pages_to_read(_affinities(history, films), ranked, places))
 
-    # Reading as far down a list as the customer has films in it, plus `places`, always suffices.
-    depth = F.least(F.col("seen") + places, "members")
+    # Nearly everyone reads only first pages. They hold about 1,000 films for each community.
+    is_first, keys = F.col("page") < _BROADCAST_PAGES, ["community", "page"]
     candidates = (
-        _communities_to_search(history, films, places)
-        .withColumn("page", F.explode(F.sequence(F.lit(0), _page(depth - 1))))
-        .join(ranked.withColumn("page", _page(F.col("position"))), ["community", "page"])
-        .where(F.col("position") < depth)
-        .withColumn("score", F.col("affinity") * F.col("links") / F.col("volume"))
+        wanted.join(F.broadcast(ranked.where(is_first)), keys)
+        .union(wanted.join(ranked.where(~is_first), keys))
+        .withColumn("score", _score("links"))
+        .where("position < depth and score >= assured")
         .join(history, ["customer_id", "film_id"], "anti")
     )
     best = top_per_group(candidates, ["customer_id"], [F.desc("score"), "film_id"], places)
     return best.select("customer_id", "place", "film_id", "score")
 
 
+def _score(links: str) -> Column:
+    return F.col("affinity") * F.col(links) / F.col("volume")
+
+
 def _page(position: Column) -> Column:
     """Pages double in length, so even a customer who has seen most films asks for only a few."""
     return F.floor(F.log2(position / _FIRST_PAGE_FILMS + 1))
 
 
-def _communities_to_search(history: DataFrame, films: DataFrame, places: int) -> DataFrame:
-    """Each customer's favourite communities, and as many more as it takes to fill the places."""
+def _affinities(history: DataFrame, films: DataFrame) -> DataFrame:
+    """Each customer's ``affinity`` to each community, and the films ``seen`` in it."""
     keys = ["customer_id", "community"]
-    customer = Window.partitionBy("customer_id")
-    best_first = customer.orderBy(F.desc("affinity"), "community")
     credit = F.col("seen") + _AVERAGE_TASTE_FILMS * F.col("market_share")
-    unseen = F.col("members") - F.col("seen")
-    is_favourite = F.row_number().over(best_first) <= _FAVOURITE_COMMUNITIES
-    is_needed = F.sum(unseen).over(best_first) - unseen < places
     return (
-        for_each(history.select("customer_id").distinct(), films.select("community"))
+        for_each(count_rows(history, ["customer_id"], "films"), films.select("community"))
         .join(count_rows(history.join(films, "film_id"), keys, "seen"), keys, "left")
         .join(F.broadcast(community_sizes(films)), "community")
         .withColumn("seen", or_zero("seen"))
-        .withColumn("affinity", credit / F.sum(credit).over(customer))
-        .withColumn("searched", is_favourite | is_needed)
-        .where("searched")
+        .withColumn("affinity", credit / (F.col("films") + _AVERAGE_TASTE_FILMS))
+    )
+
+
+def _pages_to_read(affinities: DataFrame, ranked: DataFrame, places: int) -> DataFrame:
+    """Each customer's pages, of any community, that can hold one of their best films.
+
+    Down to the ``depth`` of the films seen plus ``places``, a list has enough unseen films. Their
+    lowest score is thus ``assured``, and a page whose best film scores less need not be read.
+    """
+    bounds = F.max("links").alias("most"), F.min("links").alias("fewest")
+    pages = F.broadcast(ranked.groupBy("community", "page").agg(*bounds))
+    last_page = _page(F.col("depth") - 1)
+    suffices = (F.col("page") == last_page) & (F.col("depth") <= F.col("members"))
+    assured = F.max(F.when(suffices, _score("fewest"))).over(Window.partitionBy("customer_id"))
+    return (
+        affinities.withColumn("depth", F.col("seen") + places)
+        .join(pages, "community")
+        .where(F.col("page") <= last_page)
+        .withColumn("assured", or_zero(assured))
+        .where(_score("most") >= F.col("assured"))
+        .select("customer_id", "community", "page", "depth", "affinity", "volume", "assured")
     )

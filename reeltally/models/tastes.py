@@ -8,8 +8,6 @@ nearly the same signals and k-means can separate them (power iteration clusterin
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,14 +17,13 @@ from reeltally.operators.frames import attach, count_rows
 from reeltally.operators.ranking import winner
 from reeltally.plans.lookups import film_rentals, known_customers, rentals_with_payments, with_film
 from reeltally.plans.returns import is_late
-from reeltally.sources.scratch import Target, materialize, target_folder
+from reeltally.sources.scratch import Target, Workspace, materialize, target_folder
 from reeltally.sources.shop import Shop, Source, open_shop
 
 COMMUNITIES = 16
 _SIGNALS = [f"signal_{number}" for number in range(16)]
-# Noise has a head start that grows with the graph; one more pass undoes this much growth.
-_GROWTH_PER_PASS = 25
-_MIN_PASSES = _PASSES_PER_TABLE = 3
+# Passes stop once the share of the signals that survives one differs this little from the last.
+_TOLERANCE = 0.05
 # A customer with few films mostly echoes them; this many imagined silent films turn that down.
 _ECHO_DAMPING = 5
 
@@ -39,7 +36,7 @@ def who_rented_what(shop: Shop) -> DataFrame:
 
 def film_communities(links: DataFrame, communities: int) -> DataFrame:
     """Each linked film with its number of ``links`` and its ``community``."""
-    films = materialize(_spread_signals(links))
+    films, _ = spread_signals(links)
 
     # What all films have in common says nothing about taste; only the direction of the rest does.
     levels = [F.col(name) / F.col("strength") for name in _SIGNALS]
@@ -52,8 +49,13 @@ def film_communities(links: DataFrame, communities: int) -> DataFrame:
     return materialize(clustered.select("film_id", "links", "community"))
 
 
-def _spread_signals(links: DataFrame) -> DataFrame:
-    """``strength`` starts at 1 and travels along, to show how much a film's signals were damped."""
+def spread_signals(links: DataFrame) -> tuple[DataFrame, int]:
+    """Each film's signals once they have settled, and the number of passes that this took.
+
+    Noise fades fast and the differences between communities slowly, so the share of the spread that
+    survives a pass rises until the noise is gone, and then stays. ``strength`` starts at 1 and
+    travels along, to show how much a film's signals were damped.
+    """
     noise = {
         name: F.signum(F.xxhash64(F.lit(name), "film_id")) / F.sqrt("links") for name in _SIGNALS
     }
@@ -61,13 +63,22 @@ def _spread_signals(links: DataFrame) -> DataFrame:
     carried = ["strength", *_SIGNALS]
     damped = [(F.sum(name) / (F.count("*") + _ECHO_DAMPING)).alias(name) for name in carried]
     averaged = [F.count("*").alias("links"), *(F.avg(name).alias(name) for name in carried)]
-    passes = max(_MIN_PASSES, int(math.log(links.count() + 1, _GROWTH_PER_PASS)))
-    for done in range(passes):
-        if done and done % _PASSES_PER_TABLE == 0:
-            films = materialize(films)
-        customers = attach(links, films, ["film_id"], "inner").groupBy("customer_id").agg(*damped)
-        films = attach(links, customers, ["customer_id"], "inner").groupBy("film_id").agg(*averaged)
-    return films
+    spread = F.sqrt(sum(F.var_pop(F.col(name) / F.col("strength")) for name in _SIGNALS))
+    spreads: list[float] = []
+    with Workspace() as work:
+        while not _has_settled(spreads):
+            customers = attach(links, films, ["film_id"], "inner").groupBy("customer_id")
+            passed_back = attach(links, customers.agg(*damped), ["customer_id"], "inner")
+            films = work.replace(films, passed_back.groupBy("film_id").agg(*averaged))
+            spreads.append(films.agg(or_zero(spread)).first()[0])
+        return materialize(films), len(spreads)
+
+
+def _has_settled(spreads: list[float]) -> bool:
+    """Whether the last two passes kept about the same share of the spread, or none is left."""
+    if spreads and spreads[-1] <= 1e-9 * spreads[0]:
+        return True
+    return len(spreads) > 2 and abs(spreads[-1] * spreads[-3] / spreads[-2] ** 2 - 1) < _TOLERANCE
 
 
 def community_sizes(members: DataFrame) -> DataFrame:

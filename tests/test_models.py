@@ -2,20 +2,28 @@
 
 import random
 from collections import Counter
-from datetime import date
+from datetime import date, timedelta
+from decimal import Decimal
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from reeltally import Shop
 from reeltally.models.churn import customer_churn_model
 from reeltally.models.demand import category_demand_forecast
 from reeltally.models.lateness import late_return_model
-from reeltally.models.learning import quality_table
-from reeltally.models.recommendations import film_recommendations
+from reeltally.models.learning import fit_probability, quality_table
+from reeltally.models.recommendations import film_recommendations, recommend
 from reeltally.models.segments import customer_segments
-from reeltally.models.tastes import customer_taste_communities, daily_audience_report
+from reeltally.models.tastes import (
+    customer_taste_communities,
+    daily_audience_report,
+    film_communities,
+    spread_signals,
+)
 from reeltally.sources.folders import Folder
+from reeltally.sources.scratch import materialize
 from tests.compare import query, rows_of
 from tests.shops import TINY, at, write_shop
 
@@ -59,7 +67,7 @@ def test_late_returns_are_foreseen_without_seeing_them(spark, sample, tmp_path):
     )
     assert area_under_roc(rows) >= 0.65
     recorded = recorded_quality(spark, tmp_path).area_under_roc
-    assert recorded == pytest.approx(area_under_roc(rows), abs=1e-3)
+    assert recorded == pytest.approx(area_under_roc(rows), abs=1e-12)
 
     whole = Shop.from_folder(spark, sample)
     delay = "if(return_date >= timestamp_ntz'2024-10-01', interval 9 days, interval 0 days)"
@@ -110,6 +118,26 @@ def test_the_forecast_beats_the_recent_mean_without_seeing_the_future(spark, sam
     assert [row[3] for row in again] == pytest.approx([row[3] for row in rows], abs=1e-9)
 
 
+def test_rentals_of_years_ago_still_shape_the_forecast(spark, tmp_path):
+    def forecast(rentals):
+        shop = write_shop(tmp_path / str(len(rentals)), TINY, rental=rentals)
+        return rows_of(
+            category_demand_forecast(spark, shop, cut_off=date(2026, 1, 5), horizon_days=1)
+        )
+
+    # Both days are Mondays, like the first of 2024, with two action films and one comedy.
+    assert [row[3] for row in forecast(TINY["rental"][:3])] == pytest.approx([2, 1, 0])
+    recent = (9, at("12-29 10:00").replace(year=2025), None, 10, 1, 1)
+    action, comedy, _ = (row[3] for row in forecast([*TINY["rental"][:3], recent]))
+    assert 0 < comedy < 0.01 and action == pytest.approx(1, abs=0.01)
+
+
+def test_small_differences_between_features_are_learned(spark):
+    examples = spark.range(40).selectExpr("id / 1000 feature", "id >= 20 outcome")
+    probability = fit_probability(examples, [F.col("feature")], "outcome")
+    assert examples.where((probability > 0.5) != F.col("outcome")).isEmpty()
+
+
 def rented_pairs(shop, period):
     return set(query(shop, f"SELECT customer_id, film_id FROM {KNOWN_RENTALS} WHERE {period}"))
 
@@ -153,6 +181,39 @@ def test_a_customer_who_has_seen_most_films_gets_all_the_rest(spark, awkward):
     assert_full_lists(rows_of(film_recommendations(spark, awkward, places=30)), unseen, places=30)
 
 
+def test_recommendations_are_the_best_of_scoring_every_film(spark):
+    random = np.random.default_rng(0)
+    community = np.minimum(random.integers(40, size=2000), 15)
+    popularity = 1 / random.permutation(np.arange(2, 2002)) ** 0.7
+    seen = random.random((80, 2000)) < popularity * random.uniform(0.1, 3, (80, 1))
+    seen[0], seen[1] = True, np.argsort(np.argsort(-popularity)) < 1900
+    links, members = seen.sum(axis=0), np.eye(16)[community]
+    volume = links @ members
+    affinity = (seen @ members + 3 * volume / volume.sum()) / (seen.sum(axis=1, keepdims=True) + 3)
+    scores = np.where(seen, 0, affinity[:, community] * links / volume[community])
+
+    history = spark.createDataFrame(np.argwhere(seen).tolist(), "customer_id long, film_id long")
+    films = np.c_[np.arange(2000), links, community].tolist()
+    films = spark.createDataFrame(films, "film_id long, links long, community int")
+    found = rows_of(recommend(materialize(history), materialize(films), places=10))
+    best = -np.sort(-scores)[:, :10]
+    assert [row[3] for row in found] == pytest.approx(best[best > 0].tolist())
+    assert all(scores[customer, film] == pytest.approx(score) for customer, _, film, score in found)
+
+
+def test_faint_communities_get_as_many_passes_as_they_need(spark):
+    dice = random.Random(0)
+    pairs = {
+        (customer, 2 * dice.randrange(1500) + (customer + (dice.random() < 0.04)) % 2)
+        for customer in range(12_000)
+        for _ in range(3)
+    }
+    links = materialize(spark.createDataFrame(sorted(pairs), "customer_id long, film_id long"))
+    assert spread_signals(links)[1] > 3
+    sides = [(film + community) % 2 for film, _, community in film_communities(links, 2).collect()]
+    assert abs(np.mean(sides) - 0.5) > 0.45
+
+
 def test_segments_are_tight_and_settled(spark, sample):
     rows = rows_of(customer_segments(spark, sample))
     assert [row[:5] for row in rows] == query(
@@ -201,6 +262,28 @@ def test_audiences_add_up_to_each_day(spark, awkward):
     )
 
 
+def test_each_audience_gets_its_own_rentals_and_late_returns(spark, tmp_path):
+    # Customers 0 to 3 keep films 0 to 3 for a week; 4 to 6 bring 4 to 7 back just in time.
+    loans = [(who, film, timedelta(7)) for who in range(4) for film in range(4)]
+    loans += [(who, film, timedelta(4, -1)) for who in range(4, 7) for film in range(4, 8)]
+    loans.append((None, 0, timedelta(4)))
+    noon = at("01-01 12:00")
+    shop = write_shop(
+        tmp_path,
+        rental=[(n, noon, noon + held, film, who, 1) for n, (who, film, held) in enumerate(loans)],
+        payment=[
+            (1, 0, Decimal(2), 0, noon), (2, 0, Decimal(1), 0, noon), (3, 16, Decimal(5), 4, noon)
+        ],
+        renter=[(customer, None, 1) for customer in range(7)],
+        inventory=[(film, film) for film in range(8)],
+        film=[(film, None, 3, None) for film in range(8)],
+    )
+    *known, unknown = rows_of(daily_audience_report(spark, shop, communities=2))
+    assert [row[1] for row in known] == [0, 1]
+    assert sorted(row[2:] for row in known) == [(12, 5, 3, 0), (16, 3, 4, 16)]
+    assert unknown[1:] == (None, 1, 0, 0, 1)
+
+
 @pytest.mark.parametrize("model", MODELS[:3])
 def test_predictions_on_awkward_rows_are_finite(spark, awkward, model):
     rows = rows_of(model(spark, awkward, cut_off=date(2024, 3, 1)))

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from reeltally.operators.frames import attach, count_rows, overall
 from reeltally.operators.graphs import connected_components, page_rank
 from reeltally.operators.ordered import OrderedGroups, row_before
-from reeltally.operators.pairs import repeated_pairs
+from reeltally.operators.pairs import close_links, repeated_pairs
 from reeltally.plans.lookups import film_rentals, known_customers, with_film
 from reeltally.sources.scratch import materialize
-from reeltally.sources.shop import Source, open_shop
+from reeltally.sources.shop import Shop, Source, open_shop
 
 
 def films_rented_together(spark: SparkSession, source: Source) -> DataFrame:
@@ -19,13 +19,7 @@ def films_rented_together(spark: SparkSession, source: Source) -> DataFrame:
 
     A checkout is the rentals of one customer with one clerk at one moment.
     """
-    checkout = F.struct("customer_id", "staff_id", "rental_date")
-    members = materialize(
-        film_rentals(open_shop(spark, source))
-        .where("customer_id is not null and staff_id is not null")
-        .select(checkout.alias("basket"), F.col("film_id").alias("item"))
-        .distinct()
-    )
+    members = _checkouts(open_shop(spark, source))
     films = count_rows(members, ["item"], "checkouts")
     pairs = repeated_pairs(members).toDF("film_a", "film_b", "together")
     for side in "ab":
@@ -42,11 +36,7 @@ def film_bundles(spark: SparkSession, source: Source, one_in: int = 20) -> DataF
     ``bundle_id`` is the lowest film id; a film without links is a bundle of one.
     """
     shop = open_shop(spark, source)
-    links = (
-        films_rented_together(spark, shop)
-        .where(F.col("together") * one_in >= F.greatest("checkouts_a", "checkouts_b"))
-        .select(F.col("film_a").alias("a"), F.col("film_b").alias("b"))
-    )
+    links = close_links(_checkouts(shop), one_in)
     bundles = connected_components(links).withColumnRenamed("node", "film_id")
     return shop.film.join(bundles, "film_id", "left").select(
         "film_id",
@@ -55,6 +45,17 @@ def film_bundles(spark: SparkSession, source: Source, one_in: int = 20) -> DataF
     )
 
 
+def _checkouts(shop: Shop) -> DataFrame:
+    """Each checkout as a ``basket`` with each of its distinct films as an ``item``, stored."""
+    checkout = F.struct("customer_id", "staff_id", "rental_date")
+    return materialize(
+        film_rentals(shop)
+        .where("customer_id is not null and staff_id is not null")
+        .select(checkout.alias("basket"), F.col("film_id").alias("item"))
+        .distinct()
+    )
+
+
 def film_next_rental_rank(spark: SparkSession, source: Source) -> DataFrame:
     """PageRank of films on the graph of what customers rent next."""
     shop = open_shop(spark, source)

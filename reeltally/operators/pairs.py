@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reeltally.operators.frames import count_rows
+from reeltally.operators.frames import attach, count_rows
 from reeltally.sources.scratch import materialize
 
 SMALL_BASKET = 32
@@ -24,8 +24,7 @@ def repeated_pairs(members: DataFrame, small_basket: int = SMALL_BASKET) -> Data
 
     ``members`` has one row per distinct ``basket`` and ``item``. It is read several times.
     """
-    sizes = count_rows(members, ["basket"], "size")
-    large = materialize(sizes.where(F.col("size") > small_basket))
+    large = _large_baskets(members, small_basket)
     if large.isEmpty():
         counts = count_rows(_pairs_in_small(members), ["item_a", "item_b"], "together")
     else:
@@ -33,6 +32,65 @@ def repeated_pairs(members: DataFrame, small_basket: int = SMALL_BASKET) -> Data
     return counts.where("together >= 2")
 
 
+def close_links(members: DataFrame, one_in: int, small_basket: int = SMALL_BASKET) -> DataFrame:
+    """Links ``(a, b)`` that connect the same items as all close pairs do, without listing those.
+
+    Two items are close if they share two or more baskets, and at least ``one_in`` so many baskets
+    of each. Items whose large baskets are the same, and enough for them, are all close to each
+    other. They are linked to the least demanding one, which alone is paired in those baskets.
+    """
+    needs = F.greatest(F.ceil(F.col("baskets") / one_in), F.lit(2)).alias("needs")
+    items = count_rows(members, ["item"], "baskets").where("baskets >= 2")
+    items, large = materialize(items.select("item", needs)), _large_baskets(members, small_basket)
+    in_small = members.join(large, "basket", "anti")
+    pairs = count_rows(_pairs_in_small(in_small), ["item_a", "item_b"], "together")
+    if large.isEmpty():
+        return _close(pairs, items)
+
+    in_large = materialize(members.join(large, "basket", "semi"))
+    digest = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "basket")) for half in range(2)))
+    profiles = in_large.groupBy("item").agg(F.count("*").alias("large"), digest.alias("digest"))
+    profiles = materialize(profiles.join(items, "item"))
+    content = profiles.where("large >= needs")
+    least_demanding = F.min(F.struct("needs", "item"))["item"]
+    leaders = content.groupBy("digest").agg(least_demanding.alias("leader"))
+    led = attach(content, leaders, ["digest"]).selectExpr("leader a", "item b")
+    leading = in_large.join(leaders.selectExpr("leader item"), "item", "semi")
+    among_leaders = repeated_pairs(materialize(leading), small_basket)
+    return led.union(_close(_add_large(pairs, in_large, profiles).union(among_leaders), items))
+
+
+def _large_baskets(members: DataFrame, small_basket: int) -> DataFrame:
+    return materialize(count_rows(members, ["basket"], "size").where(F.col("size") > small_basket))
+
+
+def _of_both(pairs: DataFrame, items: DataFrame, name: str) -> DataFrame:
+    """Add the column ``name`` of each pair's two items, as ``name_a`` and ``name_b``."""
+    for side in "ab":
+        own = items.selectExpr(f"item item_{side}", f"{name} {name}_{side}")
+        pairs = attach(pairs, own, [f"item_{side}"])
+    return pairs
+
+
+def _close(pairs: DataFrame, items: DataFrame) -> DataFrame:
+    close = _of_both(pairs.where("together >= 2"), items, "needs")
+    return close.where("together >= greatest(needs_a, needs_b)").selectExpr("item_a a", "item_b b")
+
+
+def _add_large(pairs: DataFrame, in_large: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Count the large baskets of pairs that met in small ones, going by the item that has fewer."""
+    shared = (
+        _of_both(pairs, profiles, "large")
+        .dropna()
+        .withColumn("item", F.expr("if(large_a <= large_b, item_a, item_b)"))
+        .join(in_large, "item")
+        .withColumn("item", F.expr("if(item = item_a, item_b, item_a)"))
+        .join(in_large, ["basket", "item"], "semi")
+    )
+    meetings = pairs.union(shared.select("item_a", "item_b", F.lit(1)))
+    return meetings.groupBy("item_a", "item_b").agg(F.sum("together").alias("together"))
+
+
 def _pairs_in_small(members: DataFrame) -> DataFrame:
     baskets = members.groupBy("basket").agg(F.sort_array(F.collect_list("item")).alias("items"))
     firsts = baskets.select("items", F.posexplode("items").alias("index", "item_a"))

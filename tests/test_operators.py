@@ -19,7 +19,8 @@ from reeltally.operators.ordered import (
     row_before,
     sum_before,
 )
-from reeltally.operators.pairs import repeated_pairs
+from reeltally.operators.pairs import close_links, repeated_pairs
+from reeltally.sources.scratch import materialize
 from tests.compare import rows_of, solved_page_rank
 from tests.shops import at
 
@@ -100,6 +101,32 @@ def test_one_outsized_basket_is_not_paired(spark):
     assert rows_of(repeated_pairs(members)) == [(7, 9, 2)]
 
 
+@pytest.mark.parametrize(("small_basket", "one_in"), [(0, 3), (4, 2), (4, 20), (1000, 3)])
+def test_close_links_connect_what_all_close_pairs_connect(spark, small_basket, one_in):
+    dice = random.Random(small_basket + one_in)
+    baskets = [
+        dice.sample(range(start, start + 9), dice.randint(1, 6))
+        for start in dice.choices(range(300), k=330)
+    ]
+    members = [(number, item) for number, basket in enumerate(baskets) for item in basket]
+    held = Counter(item for _, item in members)
+    counts = Counter(pair for basket in baskets for pair in combinations(sorted(basket), 2))
+    close = [
+        (a, b) for (a, b), n in counts.items() if n > 1 and n * one_in >= max(held[a], held[b])
+    ]
+
+    def groups(links):
+        found = {item: frozenset([item]) for item in held}
+        for a, b in links:
+            found |= dict.fromkeys(found[a] | found[b], found[a] | found[b])
+        return set(found.values())
+
+    links = close_links(
+        materialize(spark.createDataFrame(members, "basket int, item int")), one_in, small_basket
+    )
+    assert groups(links.collect()) == groups(close)
+
+
 def test_components_of_a_long_chain_a_star_and_a_loop(spark):
     chain = [(node, node + 1) for node in range(-100, 100)]
     star = [(2**62, node) for node in range(500, 550)]

@@ -2,60 +2,73 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reeltally.functions.numbers import money
 from reeltally.functions.times import day_of, month_start
-from reeltally.jobs.feed import valid_changes
-from reeltally.jobs.refresh import affected_days, revised_days, updated_shop
-from reeltally.jobs.uploads import parse_lines, sound_payments
-from reeltally.operators.calendar import distinct_days, timeline
-from reeltally.operators.ordered import OrderedGroups, max_before
-from reeltally.operators.ranking import latest_per_key
+from reeltally.jobs.applied import AppliedChanges, updated_shop
+from reeltally.jobs.days import rentals_on, report_on
+from reeltally.jobs.publish import report_table
+from reeltally.jobs.refresh import affected_days, revised_days
+from reeltally.operators.calendar import distinct_days, on_days, timeline
+from reeltally.operators.ordered import OrderedGroups, sum_before
 from reeltally.plans.lookups import dated
-from reeltally.plans.report import daily_report
-from reeltally.sources.scratch import materialize, materialize_all
-from reeltally.sources.shop import Source, open_shop
+from reeltally.sources.scratch import Target, materialize, target_folder
+from reeltally.sources.shop import Shop, Source, open_shop
 from reeltally.sources.tables import DELETED
 
 
-def report_revisions(spark: SparkSession, source: Source) -> DataFrame:
-    """Each figure of the snapshot's report that the feed and the uploads change, as text.
+def report_revisions(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
+    """Each figure of the report stored in ``target`` that the next refresh would restate, as text.
 
-    It shows what a refresh would restate, without touching the stored report. A day that is added
-    or removed has null on one side.
+    Nothing is written there. If no report is stored yet, the snapshot's figures stand in for it. A
+    day that is added or removed has null on one side.
     """
-    shop = open_shop(spark, source)
-    uploaded = sound_payments(parse_lines(shop.payment_upload))
-    report, changes, payments = materialize_all(
-        daily_report(spark, shop),
-        latest_per_key(valid_changes(shop.rental_feed), "rental_id", "change_id"),
-        latest_per_key(uploaded, "payment_id", "line_id"),
-    )
-    stale = distinct_days(affected_days(shop, changes, payments), "rental_day")
-    days = materialize(revised_days(spark, updated_shop(shop, changes, payments), report, stale))
+    snapshot, namespace = open_shop(spark, source), target_folder(spark, target)
+    stored, applied = report_table(namespace), AppliedChanges(namespace)
+    shop, pending = applied.over(snapshot), applied.pending(snapshot)
+    stale = distinct_days(affected_days(shop, *pending).union(applied.stale_days()), "rental_day")
+    report = stored.read() if stored.exists() else _report_around(spark, shop, stale)
+    days = materialize(revised_days(spark, updated_shop(shop, *pending), report, stale))
     published = _cells(report.join(days, "rental_day", "semi"), "published")
     revised = _cells(days.where(~F.col(DELETED)).drop(DELETED), "revised")
     both = published.join(revised, ["rental_day", "figure"], "full")
     return both.where("published is distinct from revised")
 
 
+def _report_around(spark: SparkSession, shop: Shop, days: list[date]) -> DataFrame:
+    """The report on ``days`` and their neighbours, which is all that a change to them can move."""
+    listed, near = sorted(filter(None, distinct_days(dated(shop.rental), "rental_day"))), set()
+    for day in days:
+        near.update(listed[max(bisect_left(listed, day) - 1, 0) : bisect_right(listed, day) + 1])
+    rentals = rentals_on(shop, on_days(F.col("rental_day"), sorted(near)))
+    return materialize(report_on(spark, shop, rentals))
+
+
 def _cells(report: DataFrame, name: str) -> DataFrame:
     figures = [F.col(figure).cast("string") for figure in report.drop("rental_day").columns]
     texts = report.select("rental_day", *figures)
     return texts.unpivot("rental_day", None, "figure", name)
 
 
-def late_rental_entries(spark: SparkSession, source: Source) -> DataFrame:
+def late_rental_entries(spark: SparkSession, source: Source, neighbours: int = 15) -> DataFrame:
     """Rentals that were entered when a later day had already begun, and how many days late.
 
-    Ids rise in order of entry, so the latest day among lower ids had begun by then.
+    Ids rise in order of entry. Taken in blocks of ``neighbours``, the median day of one block had
+    begun when the next was entered. Unlike the latest day, no single wrong date can move it far.
     """
     rentals = dated(open_shop(spark, source).rental).select("rental_id", "rental_day")
+    ranked = OrderedGroups(rentals, [], ["rental_id"]).fold(rentals, rank=sum_before(F.lit(1)))
+    entries = ranked.withColumn("block", F.call_function("div", F.col("rank"), F.lit(neighbours)))
+    median = F.get(F.sort_array(F.collect_list("rental_day")), (neighbours - 1) // 2)
+    clock = entries.groupBy((F.col("block") + 1).alias("block")).agg(median.alias("entered_from"))
     return (
-        OrderedGroups(rentals, [], ["rental_id"])
-        .fold(rentals, entered_from=max_before(F.col("rental_day")))
+        entries.join(clock, "block")
+        .select("rental_id", "rental_day", "entered_from")
         .withColumn("days_late", F.datediff("entered_from", "rental_day").cast("bigint"))
         .where("days_late > 0")
     )

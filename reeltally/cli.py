@@ -15,10 +15,11 @@ from reeltally.session import build_session
 from reeltally.streaming.runner import Pace
 
 _JOB_PACKAGES = ("plans", "jobs", "audits", "analytics", "streaming", "models")
+_JOB_PARAMETERS = (["spark", "source"], ["spark", "target"])
 
 
 def find_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The jobs by name: the public functions of the job packages that take ``(spark, source)``."""
+    """The jobs by name: the packages' public functions of a session and a source or target."""
     jobs = {}
     for package in (importlib.import_module(f"reeltally.{name}") for name in _JOB_PACKAGES):
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
@@ -31,7 +32,7 @@ def _is_job(member: object) -> bool:
     return (
         inspect.isfunction(member)
         and not member.__name__.startswith("_")
-        and list(inspect.signature(member).parameters)[:2] == ["spark", "source"]
+        and list(inspect.signature(member).parameters)[:2] in _JOB_PARAMETERS
     )
 
 
@@ -44,15 +45,16 @@ def build_parser() -> argparse.ArgumentParser:
         summary = about.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=about)
         command.set_defaults(job=job)
-        command.add_argument("source", help="folder that holds the tables as NAME.parquet")
         command.add_argument("--output", help="new folder for the rows; without it, some are shown")
-        for parameter in list(inspect.signature(job).parameters.values())[2:]:
+        for parameter in list(inspect.signature(job).parameters.values())[1:]:
             _add_option(command, parameter.name, parameter.default)
     return parser
 
 
 def _add_option(command: argparse.ArgumentParser, name: str, default: object) -> None:
-    if name == "target":
+    if name == "source":
+        command.add_argument("source", help="a folder of NAME.parquet, or catalog:DATABASE")
+    elif name == "target":
         command.add_argument("--target", required=True, help="folder for the stored tables")
     elif isinstance(default, Pace):
         command.add_argument("--every", help='keep running at this interval, such as "5 minutes"')

@@ -5,17 +5,18 @@ from __future__ import annotations
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltally.functions.times import day_literal
+from reeltally.jobs.applied import AppliedChanges
 from reeltally.jobs.days import rentals_on, report_on, store_days
 from reeltally.jobs.publish import report_table
 from reeltally.jobs.runs import resumable_run
 from reeltally.operators.calendar import distinct_days
 from reeltally.operators.checks import DataCheckError
 from reeltally.plans.lookups import dated
-from reeltally.sources.scratch import Target, target_folder
+from reeltally.sources.scratch import Target, Workspace, target_folder
 from reeltally.sources.shop import Shop, Source, open_shop
 from reeltally.sources.tables import DELETED
 
@@ -41,19 +42,25 @@ def backfill_daily_report(
 
     The range is worked off by calendar year, newest first. Each year is recorded in the same step
     that stores it; calling again after a stop, or with the same ``run_id``, skips those years.
-    Days outside the range are not touched. Returns the whole stored report.
+    Days outside the range are not touched, and changes that refreshes have applied stay applied.
+    Returns the whole stored report.
     """
     if first_day > last_day:
         raise ValueError(f"first_day {first_day} is after last_day {last_day}")
-    shop, namespace = open_shop(spark, source), target_folder(spark, target)
-    report = report_table(namespace)
+    namespace = target_folder(spark, target)
+    report, applied = report_table(namespace), AppliedChanges(namespace)
+    shop = applied.over(open_shop(spark, source))
     with resumable_run(namespace / "daily_report_backfills", run_id) as run:
         for days in _yearly_ranges(shop, report.read(), first_day, last_day):
             label = f"backfill_{run}_{days.first}_{days.last}"
             if not report.has(label):
-                store_days(report, _range_changes(spark, shop, report.read(), days), label)
-    if view:
-        report.register(view)
+                with Workspace() as work:
+                    rentals = rentals_on(shop, _between(days.lead_in, days.last))
+                    # Changes are laid over the rentals once, not in each pass of the report.
+                    rentals = work.store(rentals) if applied.touch_rentals() else rentals
+                    fresh = report_on(spark, shop, rentals)
+                    store_days(report, _range_changes(fresh, report.read(), days), label)
+    report.serve(view)
     return report.read()
 
 
@@ -71,9 +78,11 @@ def _yearly_ranges(shop: Shop, stored: DataFrame, first_day: date, last_day: dat
     return ranges
 
 
-def _range_changes(spark: SparkSession, shop: Shop, stored: DataFrame, days: _Range) -> DataFrame:
-    first, last, lead_in = map(day_literal, days)
-    in_range = F.col("rental_day").between(first, last)
-    fresh = report_on(spark, shop, rentals_on(shop, F.col("rental_day").between(lead_in, last)))
+def _range_changes(fresh: DataFrame, stored: DataFrame, days: _Range) -> DataFrame:
     both = fresh.join(stored.select("rental_day"), "rental_day", "full")
-    return both.where(in_range).withColumn(DELETED, F.isnull("total_rentals"))
+    in_range = both.where(_between(days.first, days.last))
+    return in_range.withColumn(DELETED, F.isnull("total_rentals"))
+
+
+def _between(first: date, last: date) -> Column:
+    return F.col("rental_day").between(day_literal(first), day_literal(last))

@@ -21,26 +21,13 @@ def rentals_on(shop: Shop, days: Column) -> DataFrame:
 
 
 def report_on(spark: SparkSession, shop: Shop, rentals: DataFrame) -> DataFrame:
-    """The report on ``rentals``, which are all rentals of some days."""
-    in_reach = _id_ranges(rentals)
-    part = shop.with_tables(rental=rentals.where(in_reach), payment=shop.payment.where(in_reach))
-    return daily_report(spark, part)
+    """The report on ``rentals``, which are all rentals of some days.
 
-
-def _id_ranges(rentals: DataFrame) -> Column:
-    """A filter on ``rental_id`` that keeps all of ``rentals``, with at most one range per day.
-
-    Ids rise with time, so it lets the scans skip most row groups of rentals and payments alike.
+    Ids rise with time, so the one range that holds theirs lets the scan skip most other payments.
     """
-    by_day = dated(rentals).groupBy("rental_day").agg(F.min("rental_id"), F.max("rental_id"))
-    ranges: list[list[int]] = []
-    for low, high in sorted(by_day.drop("rental_day").collect()):
-        if ranges and low <= ranges[-1][1] + 1:
-            ranges[-1][1] = max(ranges[-1][1], high)
-        else:
-            ranges.append([low, high])
-    tests = [f"rental_id >= {low} and rental_id <= {high}" for low, high in ranges]
-    return F.expr(" or ".join(tests) or "false")
+    lowest, highest = rentals.agg(F.min("rental_id"), F.max("rental_id")).first()
+    payments = shop.payment.where(F.col("rental_id").between(lowest, highest))
+    return daily_report(spark, shop.with_tables(rental=rentals, payment=payments))
 
 
 def store_days(report: StoredTable, changes: DataFrame, label: str) -> None:

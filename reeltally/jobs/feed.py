@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from reeltally.concurrency import run_together
 from reeltally.operators.frames import union_all
+from reeltally.operators.narrowing import to_keys_of
 from reeltally.operators.ordered import OrderedGroups, row_after, sum_before
 from reeltally.operators.ranking import latest_per_key, newer_than
 from reeltally.sources.folders import Folder
@@ -53,7 +54,7 @@ def quarantine_changes(feed: DataFrame, namespace: Folder) -> None:
     schema = f"{SCHEMAS['rental_feed']}, reason string"
     quarantine = StoredTable(namespace / "rental_feed_quarantine", ["change_id"], schema)
     invalid = feed.withColumn("reason", change_fault()).where(F.isnotnull("reason"))
-    quarantine.insert_new(invalid.distinct())
+    quarantine.insert_new(invalid.distinct(), only=to_keys_of(invalid, "change_id"))
 
 
 def merge_rental_feed(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:

@@ -24,12 +24,16 @@ def publish_daily_report(
 
     ``target`` is the reporting namespace, a folder that is created if absent. With ``view``,
     such as "reporting.daily_report", the report also appears in the catalog, in a database that is
-    created if absent. A null or repeated day raises ``DataCheckError`` and leaves the earlier
-    report in place.
+    created if absent; that name follows every later write to the same target. A null or repeated
+    day raises ``DataCheckError`` and leaves the earlier report in place.
     """
-    table = report_table(target_folder(spark, target))
-    with table.replacing(daily_report(spark, source)) as written:
+    return store_report(target_folder(spark, target), daily_report(spark, source), view)
+
+
+def store_report(namespace: Folder, report: DataFrame, view: str | None) -> DataFrame:
+    """Replace the stored report unless a day is null or repeated, and return it as read back."""
+    table = report_table(namespace)
+    with table.replacing(report) as written:
         require_key(written, "rental_day")
-    if view:
-        table.register(view)
-    return table.read()
+    table.serve(view)
+    return written

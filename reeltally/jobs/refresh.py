@@ -3,7 +3,7 @@
 A refresh takes three steps, and a stop between any two is harmless:
 
 1. note the days that new changes and payments make stale, along with any still noted;
-2. add those changes and payments to the ones applied since the report was last rebuilt;
+2. add those changes and payments to the ones applied since the report was last published;
 3. rebuild the noted days, which strikes out the note in the same step.
 """
 
@@ -14,77 +14,52 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reeltally.concurrency import run_together
+from reeltally.jobs.applied import AppliedChanges
 from reeltally.jobs.days import rentals_on, report_on, store_days
-from reeltally.jobs.feed import apply_changes, change_table, live_rentals, valid_changes
+from reeltally.jobs.feed import live_rentals
 from reeltally.jobs.publish import publish_daily_report, report_table
-from reeltally.jobs.uploads import apply_payments, parse_lines, sound_payments, uploaded_table
 from reeltally.operators.calendar import change_from_previous, distinct_days, on_days, timeline
 from reeltally.operators.frames import union_all
-from reeltally.operators.ranking import latest_per_key, newer_than, top_per_group
+from reeltally.operators.ranking import top_per_group
 from reeltally.plans.lookups import dated
+from reeltally.sources.schemas import ARRIVING_TABLES, SCHEMAS
 from reeltally.sources.scratch import Target, materialize, target_folder
 from reeltally.sources.shop import Shop, Source, open_shop
-from reeltally.sources.tables import DELETED, StoredTable
-
-_LABEL = "refresh_"
+from reeltally.sources.tables import DELETED
 
 
 def refresh_daily_report(
-    spark: SparkSession, source: Source, target: Target = None, view: str | None = None
+    spark: SparkSession,
+    source: Source,
+    target: Target = None,
+    view: str | None = None,
+    only: str | None = None,
 ) -> DataFrame:
     """Rewrite the days that the feed and the uploads affect, and return the stored report.
 
     Publishes the snapshot's report first if none is stored. The feed and the uploads may hold all
-    rows since the snapshot or only the new ones. Publishing or backfilling makes the snapshot the
-    starting point again.
+    rows since the snapshot or only the new ones; ``only`` "rental_feed" or "payment_upload" leaves
+    the other unread. Publishing makes the snapshot the starting point again.
     """
-    shop, namespace = open_shop(spark, source), target_folder(spark, target)
+    if only not in (None, *ARRIVING_TABLES):
+        raise ValueError(f"only must be one of {ARRIVING_TABLES}")
+    unread = [name for name in ARRIVING_TABLES if only not in (None, name)]
+    nothing = {name: spark.createDataFrame([], SCHEMAS[name]).limit(0) for name in unread}
+    shop, namespace = open_shop(spark, source).with_tables(**nothing), target_folder(spark, target)
     report = report_table(namespace)
     if not report.exists():
         publish_daily_report(spark, shop, namespace.path)
 
-    rebuilt = [commit for commit in report.commits() if not commit.label.startswith(_LABEL)][-1]
-    state = namespace / "daily_report_refresh" / rebuilt.folder
-    changes, payments = change_table(state / "changes"), uploaded_table(state / "payments")
-    stale = StoredTable(state / "stale_days", ["rental_day"], "rental_day date")
-
-    def current_shop() -> Shop:
-        return updated_shop(shop, changes.read(), payments.read())
-
-    def label() -> str:
-        return _LABEL + stale.commits()[-1].folder
-
-    uploaded = sound_payments(parse_lines(shop.payment_upload))
-    new_payments = newer_than(uploaded, payments.read(), "payment_id", "line_id")
-    delivered = valid_changes(shop.rental_feed)
-    new_changes = newer_than(delivered, changes.read(), "rental_id", "change_id")
-    days = affected_days(current_shop(), new_changes, new_payments)
-    if stale.exists() and not report.has(label()):
-        days = days.union(stale.read()).distinct()
-    stale_days = distinct_days(stale.replace(days), "rental_day")
-
-    run_together(
-        spark,
-        lambda: changes.merge(latest_per_key(new_changes, "rental_id", "change_id")),
-        lambda: payments.merge(latest_per_key(new_payments, "payment_id", "line_id")),
-    )
-
-    if stale_days:
-        revised = revised_days(spark, current_shop(), report.read(), stale_days)
-        store_days(report, revised, label())
-    if view:
-        report.register(view)
+    applied = AppliedChanges(namespace)
+    changes, payments = applied.pending(shop)
+    label = applied.note_stale(affected_days(applied.over(shop), changes, payments))
+    applied.add(changes, payments)
+    if stale := distinct_days(applied.stale_days(), "rental_day"):
+        store_days(report, revised_days(spark, applied.over(shop), report.read(), stale), label)
+    report.serve(view)
     return report.read()
 
 
-def updated_shop(shop: Shop, changes: DataFrame, payments: DataFrame) -> Shop:
-    """``shop`` after the latest change of each rental and the latest upload of each payment."""
-    return shop.with_tables(
-        rental=apply_changes(shop.rental, changes), payment=apply_payments(shop.payment, payments)
-    )
-
-
 def affected_days(shop: Shop, changes: DataFrame, payments: DataFrame) -> DataFrame:
     """The days whose figures can differ once ``changes`` and ``payments`` are applied to ``shop``.
 

@@ -12,6 +12,7 @@ from reeltally.jobs.runs import resumable_run
 from reeltally.operators.frames import union_all
 from reeltally.plans.report import PASSES, SUMMARY_CHAIN, Pass
 from reeltally.plans.summaries import AWARDS, MULTI_FILM_CUSTOMERS
+from reeltally.sources.folders import Folder
 from reeltally.sources.scratch import Target, materialize, target_folder
 from reeltally.sources.shop import Source, open_shop
 from reeltally.sources.tables import StoredTable
@@ -25,6 +26,12 @@ _MAIN_FIGURES = {
 }
 
 
+def summary_tables(namespace: Folder) -> dict[str, StoredTable]:
+    """The ten stored summaries in a target folder, in the report's order."""
+    folder = namespace / "summaries"
+    return {name: StoredTable(folder / name, ["rental_day"]) for name in SUMMARY_CHAIN}
+
+
 def stage_daily_summaries(
     spark: SparkSession, source: Source, target: Target = None, run_id: str | None = None
 ) -> DataFrame:
@@ -33,8 +40,8 @@ def stage_daily_summaries(
     A fresh run replaces all ten. Calling again after a stop, or with the same ``run_id``, keeps
     the finished summaries and makes only the passes that the others need.
     """
-    shop, folder = open_shop(spark, source), target_folder(spark, target) / "summaries"
-    tables = {name: StoredTable(folder / name, ["rental_day"]) for name in SUMMARY_CHAIN}
+    shop, namespace = open_shop(spark, source), target_folder(spark, target)
+    tables = summary_tables(namespace)
 
     def store(days: DataFrame, name: str, run: str) -> None:
         tables[name].replace(days.where(F.isnotnull(name)).select("rental_day", f"{name}.*"), run)
@@ -45,7 +52,7 @@ def stage_daily_summaries(
             days = materialize(days) if len(missing) > 1 else days
             run_together(spark, *(partial(store, days, name, run) for name in missing))
 
-    with resumable_run(folder / "_runs", run_id) as run:
+    with resumable_run(namespace / "summaries" / "_runs", run_id) as run:
         run_together(spark, *(partial(finish, each, run) for each in PASSES))
     return union_all(_overview(name, table.read()) for name, table in tables.items())
 

@@ -7,7 +7,7 @@ that the summary does not cover.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from functools import reduce
 from typing import NamedTuple
 
@@ -75,7 +75,8 @@ SUMMARY_CHAIN = (
 )
 
 
-def _as_struct(summary: DataFrame, name: str) -> DataFrame:
+def summary_as_struct(summary: DataFrame, name: str) -> DataFrame:
+    """A summary's ``rental_day``, and its other columns as the struct ``name``."""
     figures = [column for column in summary.columns if column != "rental_day"]
     return summary.select("rental_day", F.struct(*figures).alias(name))
 
@@ -88,16 +89,16 @@ def _awarded(name: str, among: Column) -> Column:
 
 
 def _payment_pass(spark: SparkSession, shop: Shop) -> DataFrame:
-    return _as_struct(with_rental_change(daily_revenue(spark, shop)), "revenue")
+    return summary_as_struct(with_rental_change(daily_revenue(spark, shop)), "revenue")
 
 
 def _staff_pass(spark: SparkSession, shop: Shop) -> DataFrame:
-    return _as_struct(daily_top_staff(spark, shop), "top_staff")
+    return summary_as_struct(daily_top_staff(spark, shop), "top_staff")
 
 
 def _title_pass(spark: SparkSession, shop: Shop) -> DataFrame:
     """Titles have nearly as many groups as rentals, and would slow any pass that they shared."""
-    return _as_struct(daily_winner(shop, AWARDS["top_film"]), "top_film")
+    return summary_as_struct(daily_winner(shop, AWARDS["top_film"]), "top_film")
 
 
 def _catalogue_pass(spark: SparkSession, shop: Shop) -> DataFrame:
@@ -163,8 +164,12 @@ PASSES = (
 def daily_report(spark: SparkSession, source: Source) -> DataFrame:
     """One row per rental day on revenue, returns, catalogue, customers and staff; not stored."""
     shop = open_shop(spark, source)
-    passes = (each.build(spark, shop) for each in PASSES)
-    days = reduce(lambda days, more: days.join(more, "rental_day", "left"), passes)
+    return assemble_report(each.build(spark, shop) for each in PASSES)
+
+
+def assemble_report(parts: Iterable[DataFrame]) -> DataFrame:
+    """The report from frames that hold all ten summaries as structs, beginning with revenue."""
+    days = reduce(lambda days, more: days.join(more, "rental_day", "left"), parts)
 
     unbroken, shown = F.lit(True), {}
     for name in SUMMARY_CHAIN:

@@ -25,6 +25,9 @@ SCHEMAS = {
     "payment_upload": "line_id bigint, file_name string, raw_line string",
 }
 
+ARRIVING_TABLES = ("rental_feed", "payment_upload")
+SNAPSHOT_TABLES = tuple(name for name in SCHEMAS if name not in ARRIVING_TABLES)
+
 # The column that is filled and unique in each table that has one. The lookups rely on these.
 KEYS = {
     "rental": "rental_id",

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from reeltally.operators.frames import conform
 from reeltally.sources.schemas import SCHEMAS, column_names
 
+_CATALOG = "catalog:"
+
 
 class Shop:
     """The source tables as attributes. Each is opened on first use, with its declared schema."""
@@ -65,5 +67,13 @@ Source = str | os.PathLike | Shop
 
 
 def open_shop(spark: SparkSession, source: Source) -> Shop:
-    """The shop that a job's ``source`` argument stands for."""
-    return source if isinstance(source, Shop) else Shop.from_folder(spark, source)
+    """The shop that a job's ``source`` stands for: a ``Shop``, a folder or ``catalog:DATABASE``.
+
+    Tables that the database calls otherwise follow its name: ``catalog:public,renter=customer``.
+    """
+    if isinstance(source, Shop):
+        return source
+    if isinstance(source, str) and source.startswith(_CATALOG):
+        database, *names = source.removeprefix(_CATALOG).split(",")
+        return Shop.from_catalog(spark, database, dict(name.split("=") for name in names))
+    return Shop.from_folder(spark, source)

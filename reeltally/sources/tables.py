@@ -20,13 +20,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reeltally.operators.frames import attach, conform, union_all
+from reeltally.operators.narrowing import Narrowing
 from reeltally.operators.ranking import top_per_group
 from reeltally.sources.folders import Folder
+from reeltally.sources.views import VIEW_MARKERS, point_view, shown_versions
 
 DELETED = "_deleted"
 _MARKERS = "_commits"
 
 
+def _all_rows(rows: DataFrame) -> DataFrame:
+    return rows
+
+
 class Commit(NamedTuple):
     """A finished write.
 
@@ -76,17 +82,21 @@ class StoredTable:
         """Whether a write with this label has finished."""
         return any(commit.label == label for commit in self.commits())
 
-    def read(self, before: str | None = None) -> DataFrame:
-        """The current rows, or those just ``before`` the write with that label if there is one."""
+    def read(self, before: str | None = None, only: Narrowing = _all_rows) -> DataFrame:
+        """The current rows, or those just ``before`` the write with that label if there is one.
+
+        ``only`` narrows each write before they are combined. It must judge all versions of a row
+        alike, as a filter on the key does.
+        """
         layers = self._layers(before)
         if not layers and self._schema is None:
             raise FileNotFoundError(f"no table has been stored at {self.folder.path}")
         if not layers:
             return self._spark.createDataFrame([], self._schema).limit(0)
-        rows = self._scan(layers[0])
+        rows = only(self._scan(layers[0]))
         if len(layers) == 1:
             return rows
-        changes = self._newest(layers[1:])
+        changes = self._newest(layers[1:], only)
         unchanged = attach(rows, changes.select(*self.key), self.key, "anti")
         return unchanged.union(changes.where(~F.col(DELETED)).select(*rows.columns))
 
@@ -116,28 +126,31 @@ class StoredTable:
             with self.merging(changes, label):
                 pass
 
-    def insert_new(self, rows: DataFrame) -> None:
-        """Add the rows whose key is not stored yet."""
-        self.merge(attach(rows, self.read().select(*self.key), self.key, "anti"))
+    def insert_new(self, rows: DataFrame, only: Narrowing = _all_rows) -> None:
+        """Add the rows whose key is not stored yet. ``only`` may narrow the table to their keys."""
+        self.merge(attach(rows, self.read(only=only).select(*self.key), self.key, "anti"))
 
-    def register(self, view: str) -> None:
-        """Show the current rows in the catalog as ``view``, creating its database if absent.
+    def serve(self, view: str | None = None) -> None:
+        """Show the current rows in the catalog as ``view``, and under every name given before.
 
-        The view needs one plain Parquet folder, so stored changes are combined into one first.
+        Each later write does this by itself. A view needs one plain Parquet folder, so stored
+        changes are combined into one first; serve only tables that are cheap to rewrite.
         """
-        layers = self._layers()
-        if len(layers) != 1:
-            self.replace(self.read(), layers[-1].label if layers else "")
-        files = (self.folder / self.commits()[-1].folder).uri()
-        parts = [_quoted(part) for part in view.split(".")]
-        if database := ".".join(parts[:-1]):
-            self._spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-        name = ".".join(parts)
-        self._spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.{_quoted(files)}")
+        if views := {*shown_versions(self.folder), view} - {None}:
+            layers = self._layers()
+            if len(layers) != 1:
+                self.replace(self.read(), layers[-1].label if layers else "")
+            for name in views:
+                point_view(self.folder, name, self.commits()[-1].folder)
 
     def unused_folders(self) -> list[str]:
-        """Superseded and unfinished writes, which the owner may delete while no job is running."""
-        used = {_MARKERS, *(layer.folder for layer in self._layers())}
+        """Superseded and unfinished writes, which the owner may delete while no job is running.
+
+        After a stop a view may lag behind, so all writes since the last one noted for it are kept.
+        """
+        used = {_MARKERS, VIEW_MARKERS, *(layer.folder for layer in self._layers())}
+        if shown := shown_versions(self.folder).values():
+            used |= {commit.folder for commit in self.commits() if commit.folder >= min(shown)}
         return [(self.folder / name).path for name in self.folder.names() if name not in used]
 
     def _layers(self, before: str | None = None) -> list[Commit]:
@@ -160,10 +173,10 @@ class StoredTable:
         with self._writing(rows, layers[first].base, layers[-1].label):
             pass
 
-    def _newest(self, layers: list[Commit]) -> DataFrame:
+    def _newest(self, layers: list[Commit], only: Narrowing = _all_rows) -> DataFrame:
         """The last change to each key in ``layers``."""
         changes = union_all(
-            self._scan(layer).withColumn("_age", F.lit(age))
+            only(self._scan(layer)).withColumn("_age", F.lit(age))
             for age, layer in enumerate(reversed(layers))
         )
         if len(layers) > 1:
@@ -191,6 +204,7 @@ class StoredTable:
         rows.write.partitionBy(*self.partition_by).parquet((self.folder / folder).path)
         yield self._scan(commit)
         (self.folder / _MARKERS).add_marker("+".join(quote(part, safe=",") for part in commit))
+        self.serve()
 
 
 def read_table(spark: SparkSession, path: str | os.PathLike) -> DataFrame:
@@ -198,7 +212,3 @@ def read_table(spark: SparkSession, path: str | os.PathLike) -> DataFrame:
     folder = Folder(spark, path)
     commits = StoredTable(folder).commits()
     return StoredTable(folder, commits[-1].key.split(",") if commits else ()).read()
-
-
-def _quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import math
+import re
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from reeltally.definitions import sql_definition
 from reeltally.sources.schemas import SCHEMAS
@@ -41,6 +44,26 @@ def plan_of(frame: DataFrame) -> str:
     return utilities.explainString(frame._jdf.queryExecution(), "formatted")
 
 
+def shuffled_rows(frame: DataFrame) -> list[float]:
+    """Run ``frame`` and return the number of rows in each of its shuffles."""
+    frame.collect()
+    return list(map(float, re.findall(r"ShuffleQueryStage.*rowCount=([^)]+)", plan_of(frame))))
+
+
+@contextmanager
+def watching_writes(watch: Callable[[DataFrame], object]) -> Iterator[None]:
+    """Show ``watch`` every frame just before it is stored, intermediate tables included."""
+    write = DataFrameWriter.parquet
+
+    def watched(writer: DataFrameWriter, path: str) -> None:
+        watch(writer._df)
+        write(writer, path)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", watched)
+        yield
+
+
 def assert_matches_definition(frame: DataFrame, name: str, folder: str | Path) -> None:
     """Column names, their order, their types and all rows equal those of the query's SQL."""
     expected = connect(folder).sql(sql_definition(name))

@@ -6,6 +6,7 @@ from datetime import date
 import pytest
 
 from reeltally.cli import build_parser, find_jobs, main
+from reeltally.sources.schemas import SNAPSHOT_TABLES
 from tests.compare import assert_matches_definition
 
 
@@ -35,3 +36,19 @@ def test_returned_rows_can_be_written(spark, tiny, tmp_path):
 def test_a_stream_catches_up_and_shows_its_table(spark, tiny, tmp_path, capsys):
     main(["stream_daily_revenue", tiny, "--target", str(tmp_path), "--files-per-batch", "1"])
     assert "8.98" in capsys.readouterr().out
+
+
+def test_the_whole_job_runs_on_a_catalog_database(spark, tiny, tmp_path):
+    spark.sql("CREATE DATABASE chain")
+    for name in SNAPSHOT_TABLES:
+        spark.catalog.createTable(
+            f"chain.{name.replace('renter', 'customer')}", f"{tiny}/{name}.parquet"
+        )
+    target = ["--target", str(tmp_path)]
+    main(
+        ["assemble_catalog_report", "catalog:chain,renter=customer", *target, "--view", "out.first"]
+    )
+    spark.sql("DROP DATABASE chain CASCADE")
+    main(["publish_from_summaries", *target, "--view", "out.second"])
+    for view in ("out.first", "out.second"):
+        assert_matches_definition(spark.sql(f"SELECT * FROM {view}"), "daily_report", tiny)

@@ -1,9 +1,12 @@
 """Staging, backfilling and refreshing the report, with stops in between."""
 
 from datetime import date
+from decimal import Decimal
 
 import pytest
 
+from reeltally.audits.revisions import report_revisions
+from reeltally.jobs.assembly import publish_from_summaries
 from reeltally.jobs.backfill import backfill_daily_report
 from reeltally.jobs.publish import publish_daily_report, report_table
 from reeltally.jobs.refresh import refresh_daily_report
@@ -12,7 +15,7 @@ from reeltally.operators.checks import DataCheckError
 from reeltally.plans.report import SUMMARY_CHAIN
 from reeltally.sources.folders import Folder
 from reeltally.sources.tables import StoredTable
-from tests.compare import assert_matches_definition, rows_of
+from tests.compare import assert_matches_definition, rows_of, watching_writes
 from tests.shops import TINY, add_rows, at, write_shop
 
 NOW = at("02-01 00:00")
@@ -118,3 +121,65 @@ def test_refresh_applies_the_feed_again_after_a_new_publication(spark, tmp_path)
     publish_daily_report(spark, shop, target)
     refresh_daily_report(spark, shop, target, view="refreshed.daily_report")
     assert_matches_definition(spark.table("refreshed.daily_report"), "refresh_daily_report", shop)
+
+
+@pytest.mark.parametrize("backfilled", [date(2024, 1, 1), date(2024, 1, 4)])
+def test_a_deleted_rental_stays_deleted_through_a_backfill(spark, tiny, tmp_path, backfilled):
+    target, expected = tmp_path / "target", (date(2024, 1, 1), 3, 0, Decimal("3.99"))
+    refresh_daily_report(
+        spark, write_shop(tmp_path / "a", TINY, rental_feed=[deleted(1, 2)]), target
+    )
+    assert rows_of(
+        backfill_daily_report(spark, tiny, target, backfilled, backfilled)
+    )[0][:4] == expected
+    upload = write_shop(tmp_path / "b", TINY, payment_upload=[(1, "till", "9,3,1.00,,")])
+    assert rows_of(refresh_daily_report(spark, upload, target))[0][1:4] == (3, 0, Decimal("4.99"))
+
+
+def test_the_view_follows_writes_that_are_not_told_of_it(spark, tmp_path, power_cut):
+    shop, target = write_shop(tmp_path, TINY, rental_feed=[deleted(1, 6)]), tmp_path / "target"
+    view, table = "followed.daily_report", report_table(Folder(spark, target))
+    published = rows_of(publish_daily_report(spark, shop, target, view))
+
+    for stop in (["/daily_report/_commits/"], ["/daily_report/_commits/", "++"], ["/_views/"]):
+        with power_cut(*stop):
+            refresh_daily_report(spark, shop, target)
+        shown = spark.table(view)
+        assert rows_of(shown) == (published[:2] if stop == ["/_views/"] else published)
+        assert not any(
+            unused in file for unused in table.unused_folders() for file in shown.inputFiles()
+        )
+
+    add_rows(shop, rental=[(7, at("02-01 10:00"), None, 10, 1, 1)])
+    backfill_daily_report(spark, shop, target, date(2024, 2, 1))
+    assert_matches_definition(spark.table(view), "refresh_daily_report", shop)
+
+
+def test_the_report_is_assembled_only_from_one_finished_run(
+    spark, tiny, empty, tmp_path, power_cut
+):
+    view = "assembled.daily_report"
+    with pytest.raises(DataCheckError, match="not been stored"):
+        publish_from_summaries(spark, tmp_path, view)
+    stage_daily_summaries(spark, tiny, tmp_path)
+    read = []
+    with watching_writes(lambda rows: read.extend(rows.inputFiles())):
+        assert_matches_definition(
+            publish_from_summaries(spark, tmp_path, view), "daily_report", tiny
+        )
+    assert read and all("/summaries/" in file for file in read)
+
+    with power_cut("/top_film/"):
+        stage_daily_summaries(spark, empty, tmp_path)
+    with pytest.raises(DataCheckError, match="different runs"):
+        publish_from_summaries(spark, tmp_path, view)
+    assert_matches_definition(spark.table(view), "daily_report", tiny)
+
+
+def test_revisions_are_those_of_the_next_refresh_of_the_stored_report(spark, tmp_path):
+    shop, target = write_shop(tmp_path, TINY, rental_feed=[deleted(1, 2)]), tmp_path / "target"
+    refresh_daily_report(spark, shop, target)
+    assert rows_of(report_revisions(spark, shop, target)) == []
+    add_rows(shop, payment_upload=[(1, "till", "9,3,1.50,,")])
+    restated = rows_of(report_revisions(spark, shop, target))
+    assert restated == [(date(2024, 1, 1), "total_revenue", "3.99", "5.49")]

@@ -5,10 +5,11 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from reeltally.jobs.days import report_on
+from reeltally.operators import narrowing
 from reeltally.operators.frames import attach, count_rows
 from reeltally.operators.ordered import MIN_SLICE_ROWS_SETTING, OrderedGroups, sum_before
 from reeltally.operators.ranking import top_per_group
-from reeltally.operators.salting import hot_keys, salted_join
 from reeltally.plans.report import daily_report
 from reeltally.plans.summaries import daily_top_rating
 from reeltally.sources.shop import Shop
@@ -86,10 +87,22 @@ def test_the_report_splits_the_joins_of_a_hot_copy_and_clerk(spark, tiny, skewed
     assert len(re.findall(r"Join\(skew=true\).* \(\d+\)", plan_of(report))) == 4
 
 
-def test_salting_spreads_a_hot_key_and_keeps_every_row_once(spark, skewed, configure):
-    configure({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False})
-    table = spark.range(ROWS).toDF("key")
-    joined = salted_join(skewed, table, "key", hot_keys(skewed, "key"), by="id")
-    tasks = [task["count"] for task in joined.groupBy(F.spark_partition_id()).count().collect()]
-    assert sum(tasks) == ROWS
-    assert max(tasks) < ROWS / 4
+def test_the_filter_for_some_days_does_not_grow_with_their_number(spark, tiny):
+    shop = Shop.from_folder(spark, tiny)
+    daily = spark.range(3000).selectExpr(
+        "id * 100 rental_id", "timestamp_ntz'2000-01-01' + make_dt_interval(int(id)) rental_date"
+    )
+    rentals = daily.unionByName(shop.rental.limit(0), allowMissingColumns=True)
+    plan = plan_of(report_on(spark, shop, rentals))
+    assert re.findall(r"ThanOrEqual\(rental_id,(\d+)", plan) == ["0", "299900"]
+    assert len(re.findall(r"rental_id#\d+L [<>]=", plan)) <= 4
+
+
+@pytest.mark.parametrize("limit", [0, 10])
+def test_keys_are_broadcast_only_within_their_limit(spark, configure, monkeypatch, limit):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    monkeypatch.setattr(narrowing, "MAX_BROADCAST_KEYS", limit)
+    batch = spark.createDataFrame([(3,), (3,), (None,), (7,)], "id long")
+    narrowed = narrowing.to_keys_of(batch, "id")(spark.range(100))
+    assert ("Broadcast" in plan_of(narrowed)) == bool(limit)
+    assert sorted(narrowed.collect()) == [(3,), (7,)]

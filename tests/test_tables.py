@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 
 from reeltally.sources.folders import Folder
-from reeltally.sources.scratch import SHARED_FOLDER_SETTING, materialize, scratch_folder
+from reeltally.sources.scratch import SHARED_FOLDER_SETTING, Workspace, materialize, scratch_folder
 from reeltally.sources.tables import DELETED, StoredTable, read_table
 from tests.compare import rows_of
 
@@ -73,6 +73,18 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert files and all(shared in file for file in files)
 
 
+def test_a_workspace_removes_only_its_own_tables(spark):
+    def exists(rows):
+        return bool(Folder(spark, rows.inputFiles()[0]).names())
+
+    foreign = materialize(spark.range(3))
+    with Workspace() as work:
+        first = work.replace(foreign, foreign)
+        second = work.replace(first, first)
+        assert (exists(first), exists(second)) == (False, True)
+    assert (exists(foreign), exists(second)) == (True, False)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):

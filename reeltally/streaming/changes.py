@@ -16,10 +16,11 @@ from reeltally.jobs.feed import (
     valid_changes,
 )
 from reeltally.operators.frames import add_totals
+from reeltally.operators.narrowing import to_keys_of
 from reeltally.operators.ranking import latest_per_key, newer_than
 from reeltally.plans.lookups import dated, with_film
 from reeltally.plans.returns import duration_columns, mean_days_held, return_totals
-from reeltally.sources.scratch import Target, target_folder
+from reeltally.sources.scratch import Target, Workspace, target_folder
 from reeltally.sources.shop import Shop, open_shop
 from reeltally.sources.tables import DELETED, StoredTable
 from reeltally.streaming.runner import CATCH_UP, Pace, read_stream, run_stream, stored_on_days_of
@@ -40,20 +41,23 @@ def stream_daily_duration_stats(
         days.replace(_day_totals(shop, _weighted(shop.rental, 1)).select("*", mean_days_held()))
 
     def apply(batch: DataFrame, label: str) -> None:
-        applied = changes.read(before=label)
+        in_batch = to_keys_of(batch, "rental_id")
+        applied = changes.read(before=label, only=in_batch)
         latest = latest_per_key(valid_changes(batch), "rental_id", "change_id")
-        new = newer_than(latest, applied, "rental_id", "change_id")
-        former = apply_changes(shop.rental, applied).join(new, "rental_id", "semi")
-        moves = _day_totals(shop, _weighted(former, -1).union(_weighted(live_rentals(new), 1)))
-        totals = add_totals(days.read(before=label), moves, "rental_day").select(
-            "*", mean_days_held(), (F.col("rentals") == 0).alias(DELETED)
-        )
-        run_together(
-            spark,
-            lambda: days.merge(totals, label),
-            lambda: changes.merge(new, label),
-            lambda: quarantine_changes(batch, folder),
-        )
+        with Workspace() as work:
+            new = work.store(newer_than(latest, applied, "rental_id", "change_id"))
+            former = apply_changes(in_batch(shop.rental), applied).join(new, "rental_id", "semi")
+            versions = work.store(_weighted(former, -1).union(_weighted(live_rentals(new), 1)))
+            moves = _day_totals(_catalogue_of(versions, shop), versions)
+            totals = add_totals(days.read(before=label), moves, "rental_day").select(
+                "*", mean_days_held(), (F.col("rentals") == 0).alias(DELETED)
+            )
+            run_together(
+                spark,
+                lambda: days.merge(totals, label),
+                lambda: changes.merge(new, label),
+                lambda: quarantine_changes(batch, folder),
+            )
 
     run_stream(read_stream(spark, source, "rental_feed", pace), folder, apply, pace)
     return days.read().select("rental_day", *duration_columns())
@@ -63,6 +67,12 @@ def _weighted(rentals: DataFrame, weight: int) -> DataFrame:
     return rentals.withColumn("weight", F.lit(weight))
 
 
+def _catalogue_of(rentals: DataFrame, shop: Shop) -> Shop:
+    """``shop`` with only the copies and films that ``rentals`` lead to."""
+    copies = to_keys_of(rentals, "inventory_id")(shop.inventory)
+    return shop.with_tables(inventory=copies, film=to_keys_of(copies, "film_id")(shop.film))
+
+
 def _day_totals(shop: Shop, rentals: DataFrame) -> DataFrame:
     by_day = with_film(dated(rentals), shop).groupBy("rental_day")
     return by_day.agg(F.sum("weight").alias("rentals"), *return_totals(F.col("weight")))

@@ -10,14 +10,18 @@ from pyspark.sql import functions as F
 from reeltally.concurrency import run_together
 from reeltally.functions.numbers import money, or_zero
 from reeltally.operators.frames import attach, union_all
-from reeltally.operators.salting import hot_keys, salted_join
+from reeltally.operators.narrowing import to_keys_of
 from reeltally.plans.lookups import dated
-from reeltally.sources.scratch import Target, target_folder
+from reeltally.sources.scratch import Target, Workspace, target_folder
 from reeltally.sources.shop import open_shop
 from reeltally.sources.tables import DELETED, StoredTable
 from reeltally.streaming.runner import CATCH_UP, Pace, read_stream, run_stream
 
 PAYMENT_TERM = timedelta(hours=24)
+_DAY_SCHEMA = """
+    rental_day date, payments bigint, total_revenue decimal(22,2),
+    max_paid_amount decimal(12,2), min_paid_amount decimal(12,2), has_amount boolean
+"""
 
 
 def stream_daily_revenue(
@@ -25,26 +29,39 @@ def stream_daily_revenue(
 ) -> DataFrame:
     """Keep each rental day's payments and revenue current, however late the payments come.
 
-    Spark does not split skewed joins in a stream that has state, so the rentals that hold many of
-    the payments so far are salted.
+    A batch is added up by rental, only those rentals are looked up, and their days are updated.
     """
     shop, folder = open_shop(spark, source), target_folder(spark, target) / "live_revenue"
-    rentals = dated(shop.rental).select("rental_id", "rental_day")
-    hot = hot_keys(shop.payment, "rental_id")
-    days = (
-        read_stream(spark, source, "payment", pace)
-        .transform(salted_join, rentals, "rental_id", hot, by="payment_id")
-        .groupBy("rental_day")
-        .agg(
-            F.count("*").alias("payments"),
-            money(F.sum("amount")).alias("total_revenue"),
-            or_zero(F.max("amount")).alias("max_paid_amount"),
-            or_zero(F.min("amount")).alias("min_paid_amount"),
-        )
+    days = StoredTable(folder / "days", ["rental_day"], _DAY_SCHEMA)
+    amounts = ("total_revenue", "max_paid_amount", "min_paid_amount")
+    payments = read_stream(spark, source, "payment", pace).select(
+        "rental_id",
+        F.lit(1).alias("payments"),
+        *(F.col("amount").alias(name) for name in amounts),
+        F.isnotnull("amount").alias("has_amount"),
     )
-    table = StoredTable(folder / "days", ["rental_day"], days.schema.toDDL())
-    run_stream(days, folder, lambda changed, label: table.merge(changed), pace)
-    return table.read()
+
+    def book(batch: DataFrame, label: str) -> None:
+        rentals = dated(to_keys_of(batch, "rental_id")(shop.rental))
+        paid = batch.groupBy("rental_id").agg(*_payment_totals()).join(rentals, "rental_id")
+        both = union_all([paid, days.read(before=label)]).groupBy("rental_day")
+        totals = both.agg(*_payment_totals(), F.count("rental_id").alias("rentals_paid"))
+        days.merge(totals.where("rentals_paid > 0"), label)
+
+    run_stream(payments, folder, book, pace)
+    return days.read().drop("has_amount")
+
+
+def _payment_totals() -> list[Column]:
+    """Aggregates that combine single payments and earlier totals alike."""
+    has_amount = F.col("has_amount")
+    return [
+        F.sum("payments").alias("payments"),
+        money(F.sum("total_revenue")).alias("total_revenue"),
+        or_zero(F.max(F.when(has_amount, F.col("max_paid_amount")))).alias("max_paid_amount"),
+        or_zero(F.min(F.when(has_amount, F.col("min_paid_amount")))).alias("min_paid_amount"),
+        F.bool_or(has_amount).alias("has_amount"),
+    ]
 
 
 def stream_unpaid_rentals(
@@ -52,8 +69,8 @@ def stream_unpaid_rentals(
 ) -> DataFrame:
     """Keep the list of rentals without a positive payment within a day of them, before or after.
 
-    A late payment takes its rental off the list. A payment waits for a rental that has not arrived.
-    A settled rental is forgotten, so any further payment for it just goes on waiting.
+    A late payment takes its rental off the list. A payment waits only while its rental has not
+    arrived; the ids of settled rentals are kept to tell. A batch touches only its own rentals.
     """
     folder = target_folder(spark, target) / "live_unpaid"
     listed = ["rental_id", "rental_date", "customer_id"]
@@ -65,10 +82,13 @@ def stream_unpaid_rentals(
     )
     unpaid = StoredTable(folder / "rentals", ["rental_id"], rentals.schema.toDDL())
     waiting = StoredTable(folder / "waiting_payments", ["payment_id"], payments.schema.toDDL())
+    settled = StoredTable(folder / "settled", ["rental_id"], "rental_id bigint")
 
     def settle(batch: DataFrame, label: str) -> None:
+        in_batch = to_keys_of(batch, "rental_id")
+
         def open_rows(table: StoredTable, arrivals: Column) -> DataFrame:
-            stored = table.read(before=label)
+            stored = table.read(before=label, only=in_batch)
             new = batch.where(arrivals).select(*stored.columns, F.lit(True).alias("is_new"))
             return stored.withColumn("is_new", F.lit(False)).union(new)
 
@@ -77,15 +97,19 @@ def stream_unpaid_rentals(
             table.merge(rows.withColumn(DELETED, is_done).where(F.col("is_new") != is_done), label)
 
         owing = open_rows(unpaid, F.isnull("payment_id"))
+        arrived = union_all([owing, settled.read(before=label, only=in_batch)])
+        arrived = arrived.select("rental_id", "rental_date", F.lit(True).alias("has_rental"))
         offered = open_rows(waiting, F.isnotnull("payment_id"))
-        matched = attach(offered, owing.select("rental_id", "rental_date"), ["rental_id"])
         in_term = F.abs(F.col("payment_date") - F.col("rental_date")) <= F.lit(PAYMENT_TERM)
-        settled = matched.where(in_term).select("rental_id", F.lit(True).alias("paid")).distinct()
-        run_together(
-            spark,
-            lambda: store(unpaid, owing.join(settled, "rental_id", "left"), F.isnotnull("paid")),
-            lambda: store(waiting, matched, F.isnotnull("rental_date")),
-        )
+        with Workspace() as work:
+            matched = work.store(attach(offered, arrived, ["rental_id"]))
+            paid = matched.where(in_term).select("rental_id", F.lit(True).alias("paid")).distinct()
+            run_together(
+                spark,
+                lambda: store(unpaid, owing.join(paid, "rental_id", "left"), F.isnotnull("paid")),
+                lambda: store(waiting, matched, F.isnotnull("has_rental")),
+                lambda: settled.merge(paid, label),
+            )
 
     run_stream(union_all([rentals, payments]), folder, settle, pace)
     return unpaid.read()

@@ -3,11 +3,12 @@
 import random
 import time
 from concurrent.futures import ThreadPoolExecutor
+from decimal import Decimal
 
 import pytest
 
 from reeltally.sources.folders import Folder
-from reeltally.sources.tables import StoredTable
+from reeltally.sources.tables import StoredTable, read_table
 from reeltally.streaming.changes import stream_daily_duration_stats, stream_feed_activity
 from reeltally.streaming.payments import stream_daily_revenue, stream_unpaid_rentals
 from reeltally.streaming.rentals import (
@@ -16,7 +17,7 @@ from reeltally.streaming.rentals import (
     stream_multi_film_customers,
 )
 from reeltally.streaming.runner import Pace
-from tests.compare import assert_matches_definition, rows_of
+from tests.compare import assert_matches_definition, rows_of, shuffled_rows, watching_writes
 from tests.shops import TINY, add_rows, at, awkward_tables, write_shop
 
 # Each stream, the tables that it follows, and the stored table at which it is made to stop.
@@ -30,6 +31,7 @@ STREAMS = [
     (stream_customer_visits, ["rental"], "/visits/"),
     (stream_unpaid_rentals, ["rental", "payment"], "/rentals/"),
     (stream_unpaid_rentals, ["rental", "payment"], "/waiting_payments/"),
+    (stream_unpaid_rentals, ["rental", "payment"], "/settled/"),
     (stream_feed_activity, ["rental_feed"], "/hours/"),
     (stream_feed_activity, ["rental_feed"], "/seen/"),
 ]
@@ -101,3 +103,38 @@ def test_more_batches_than_a_table_has_layers(spark, tmp_path, monkeypatch, stre
         add_rows(shop, **{name: tables[name][part::5] for name in ("rental", "payment")})
     result = stream(spark, shop, pace=Pace(files_per_batch=1))
     assert_matches_definition(result, stream.__name__, shop)
+
+
+def test_a_late_fee_for_a_settled_rental_does_not_wait(spark, tmp_path):
+    fare, fee, *_ = TINY["payment"]
+    shop, target = write_shop(
+        tmp_path, rental=TINY["rental"][:1], payment=[fare]
+    ), tmp_path / "target"
+    stream_unpaid_rentals(spark, shop, target)
+    add_rows(shop, payment=[fee])
+    assert rows_of(stream_unpaid_rentals(spark, shop, target)) == []
+    assert rows_of(read_table(spark, target / "live_unpaid" / "waiting_payments")) == []
+
+
+@pytest.mark.parametrize(
+    "stream", [stream_daily_revenue, stream_daily_duration_stats, stream_unpaid_rentals]
+)
+def test_a_batch_of_one_row_shuffles_no_whole_table(spark, tmp_path, configure, stream):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    ids, noon = range(300), at("01-01 12:00")
+    shop = write_shop(
+        tmp_path,
+        rental=[(n, noon, None, n, n, n) for n in ids],
+        inventory=[(n, n) for n in ids],
+        film=[(n, "Title", 3, "G") for n in ids],
+        payment=[(n, 2 * n, Decimal(1), n, noon) for n in ids],
+        rental_feed=[(n, "U?"[n % 2], noon, n, noon, noon, n, n, n) for n in ids],
+    )
+    stream(spark, shop, tmp_path / "target")
+    change = 999, "U", noon, 8, noon, None, 250, 1, 1
+    add_rows(shop, payment=[(999, 7, Decimal(1), 7, noon)], rental_feed=[change])
+    shuffled = []
+    with watching_writes(lambda rows: shuffled.extend(shuffled_rows(rows))):
+        result = stream(spark, shop, tmp_path / "target")
+    assert 0 < max(shuffled) < 5
+    assert_matches_definition(result, stream.__name__, shop)

@@ -97,17 +97,19 @@ def source_key_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Rows, distinct keys, null keys and repeated keys of each table that has a key.
 
     Files do not enforce keys as a database does, and a repeated one multiplies rentals in a join.
+    An empty table, the sign of a failed load, is listed with zeros.
     """
     shop = open_shop(spark, source)
     keys = union_all(
         shop.table(name).select(F.lit(name).alias("table_name"), F.col(key).alias("key"))
         for name, key in KEYS.items()
     )
+    every_table = spark.range(0, 1, 1, 1).select(F.explode(F.lit(list(KEYS))).alias("table_name"))
     return (
-        count_rows(keys, ["table_name", "key"], "times")
+        union_all([count_rows(keys, ["table_name", "key"], "times"), every_table])
         .groupBy("table_name")
         .agg(
-            F.sum("times").alias("table_rows"),
+            or_zero(F.sum("times")).alias("table_rows"),
             F.count("key").alias("distinct_keys"),
             sum_where(F.isnull("key"), "times").alias("null_keys"),
             F.count_if(F.isnotnull("key") & (F.col("times") > 1)).alias("repeated_keys"),

@@ -7,11 +7,12 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reeltally.functions.numbers import money, sum_where
+from reeltally.functions.numbers import money, or_zero, sum_where
 from reeltally.functions.times import day_of
-from reeltally.operators.frames import count_rows, union_all
-from reeltally.operators.ordered import OrderedGroups, max_before, row_before, sum_before
-from reeltally.plans.lookups import dated
+from reeltally.operators.frames import overall, union_all
+from reeltally.operators.ordered import OrderedGroups, max_before, row_before
+from reeltally.operators.quantiles import lower_medians
+from reeltally.plans.lookups import dated, with_film
 from reeltally.sources.scratch import materialize
 from reeltally.sources.shop import Source, open_shop
 
@@ -102,25 +103,31 @@ def attribute_unmatched_payments(spark: SparkSession, source: Source) -> DataFra
 
 
 def outlying_payments(spark: SparkSession, source: Source, factor: int = 10) -> DataFrame:
-    """Charges of at least ``factor`` times the median charge of their rental's day.
+    """Charges of at least ``factor`` times their ``usual_amount``, which are likely mistyped.
 
-    They are likely mistyped, and each one lifts the day's revenue and largest payment. The median
-    is the lower middle amount, found exactly from the counts of the day's distinct amounts.
+    The usual amount is the median checkout charge of the rental's day. A charge on a late rental
+    that was not made nearer the checkout than the return may be a late fee. It is allowed the
+    median fee per day for each of its ``days_late``, or for all days held if the film is unknown.
     """
     shop = open_shop(spark, source)
-    charges = shop.payment.where("amount > 0").join(dated(shop.rental), "rental_id")
-    amounts = materialize(count_rows(charges, ["rental_day", "amount"], "charges"))
-    totals = amounts.groupBy("rental_day").agg(F.sum("charges").alias("total"))
-    # Both broadcasts hold one row per calendar day.
-    medians = (
-        OrderedGroups(amounts, ["rental_day"], ["amount"])
-        .fold(amounts, cheaper=sum_before(F.col("charges")))
-        .join(F.broadcast(totals), "rental_day")
-        .where("2 * cheaper < total and total <= 2 * (cheaper + charges)")
-        .select("rental_day", F.col("amount").alias("usual_amount"))
+    paid, days_over = F.col("payment_date"), F.col("days_held") - or_zero("rental_duration")
+    at_checkout = F.abs(paid - F.col("rental_date")) <= F.abs(paid - F.col("return_date"))
+    days_late = F.when((days_over > 0) & ~at_checkout.eqNullSafe(True), days_over).otherwise(0)
+    listed = ["payment_id", "rental_id", "rental_day", "amount", "days_late"]
+    charges = materialize(
+        shop.payment.where("amount > 0")
+        .join(with_film(dated(shop.rental), shop, "left"), "rental_id")
+        .withColumn("days_late", days_late)
+        .select(*listed, "rental_duration")
     )
+
+    fees = charges.where("days_late > 0 and rental_duration is not null")
+    rates = fees.selectExpr("(amount * 100 div days_late) * 0.01 as rate")
+    fee = overall(lower_medians(rates, [], "rate"), F.max("rate")) * F.nullifzero("days_late")
+    # One row per calendar day is broadcast.
+    prices = lower_medians(charges.where("days_late = 0"), ["rental_day"], "amount")
     return (
-        charges.join(F.broadcast(medians), "rental_day")
+        charges.join(F.broadcast(prices.toDF("rental_day", "price")), "rental_day", "left")
+        .select(*listed, F.greatest("price", fee).cast("decimal(22,2)").alias("usual_amount"))
         .where(F.col("amount") >= F.col("usual_amount") * factor)
-        .select("payment_id", "rental_id", "rental_day", "amount", "usual_amount")
     )

@@ -10,9 +10,12 @@ WITH ids(table_name, id) AS (
     UNION ALL SELECT 'staff', staff_id FROM staff
 )
 SELECT table_name,
-       count(*) AS table_rows,
+       count(times) AS table_rows,
        count(DISTINCT id) AS distinct_keys,
-       count(*) - count(id) AS null_keys,
+       count(times) - count(id) AS null_keys,
        count(DISTINCT id) FILTER (times > 1) AS repeated_keys
-FROM (SELECT *, count(*) OVER (PARTITION BY table_name, id) AS times FROM ids)
+FROM unnest(['rental', 'payment', 'inventory', 'film', 'category', 'renter', 'address', 'city',
+             'staff']) AS listed(table_name)
+LEFT JOIN (SELECT *, count(*) OVER (PARTITION BY table_name, id) AS times FROM ids)
+USING (table_name)
 GROUP BY 1

@@ -1,12 +1,25 @@
-"""Exact quantile scores without sorting all rows in one place."""
+"""Exact medians and quantile scores without sorting all rows in one place."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reeltally.operators.frames import count_rows
+from reeltally.operators.frames import attach, count_rows
 from reeltally.operators.ordered import OrderedGroups, sum_before
+from reeltally.sources.scratch import materialize
+
+
+def lower_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """The ``keys`` and the lower middle ``value`` of each group, from the counts of its values."""
+    groups = [*keys, "_all"]
+    counts = materialize(count_rows(rows.withColumn("_all", F.lit(0)), [*groups, value], "_rows"))
+    running = OrderedGroups(counts, groups, [value]).fold(counts, _below=sum_before(F.col("_rows")))
+    totals = counts.groupBy(*groups).agg(F.sum("_rows").alias("_total"))
+    is_middle = "2 * _below < _total and _total <= 2 * (_below + _rows)"
+    return attach(running, totals, groups).where(is_middle).select(*keys, value)
 
 
 def with_quantile_scores(rows: DataFrame, levels: int, **values: Column) -> DataFrame:

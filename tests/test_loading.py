@@ -14,7 +14,7 @@ from reeltally.jobs.feed import merge_rental_feed, rental_version_history
 from reeltally.jobs.uploads import load_payment_upload
 from reeltally.operators.checks import DataCheckError
 from reeltally.sources.folders import Folder
-from reeltally.sources.schemas import column_names
+from reeltally.sources.schemas import KEYS, column_names
 from reeltally.sources.tables import StoredTable, read_table
 from reeltally.streaming.changes import stream_daily_duration_stats
 from tests.compare import assert_matches_definition, rows_of
@@ -133,6 +133,8 @@ def test_source_tables_may_be_partitioned(spark, awkward, tmp_path, job):
     assert_matches_definition(job(spark, tmp_path), job.__name__, awkward)
 
 
-def test_the_key_audit_finds_null_and_repeated_keys(spark, tmp_path):
+def test_the_key_audit_finds_null_and_repeated_keys_and_lists_empty_tables(spark, tmp_path):
     shop = write_shop(tmp_path, city=[(1, "a"), (1, "b"), (1, "c"), (2, "d"), (None, "e")])
-    assert rows_of(source_key_audit(spark, shop)) == [("city", 5, 2, 1, 1)]
+    figures = {name: tuple(counts) for name, *counts in rows_of(source_key_audit(spark, shop))}
+    assert figures == dict.fromkeys(KEYS, (0, 0, 0, 0)) | {"city": (5, 2, 1, 1)}
+    assert len(figures) == 9

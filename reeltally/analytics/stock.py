@@ -145,3 +145,25 @@ def copy_utilization(spark: SparkSession, source: Source) -> DataFrame:
         .withColumns({name: or_zero(name) for name in ("rentals", "seconds_out")})
         .withColumn("utilization", F.try_divide("seconds_out", span["seconds"]))
     )
+
+
+def return_time_curve(spark: SparkSession, source: Source) -> DataFrame:
+    """The share of rentals still out after each number of days, by the film's allowed days.
+
+    This is the Kaplan-Meier estimate at the time of the latest rental: a copy that is still out
+    counts for as long as it has been out, where the report's mean leaves it out altogether.
+    """
+    shop = open_shop(spark, source)
+    is_back = (F.col("return_date") <= F.col("check_time")).eqNullSafe(True)
+    held = whole_days("rental_date", F.least("return_date", "check_time")).alias("days_held")
+    longest_first = timeline(F.desc("days_held"), ["rental_duration"])
+    staying = F.product(1 - F.col("returned") / F.col("at_risk"))
+    return (
+        with_film(shop.rental.where("return_date is null or return_date >= rental_date"), shop)
+        .withColumn("check_time", overall(shop.rental, F.max("rental_date")))
+        .groupBy("rental_duration", held)
+        .agg(F.count_if(is_back).alias("returned"), F.count_if(~is_back).alias("still_open"))
+        .withColumn("at_risk", F.sum(F.col("returned") + F.col("still_open")).over(longest_first))
+        .select("rental_duration", "days_held", "at_risk", "returned", "still_open")
+        .withColumn("share_out", staying.over(timeline("days_held", ["rental_duration"])))
+    )

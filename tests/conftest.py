@@ -39,7 +39,9 @@ def spark(tmp_path_factory) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def sample() -> str:
-    """The folder of the sample tables."""
+    """The folder of the sample tables. Tests that build their own rows run without it."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the sample tables")
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 

@@ -54,7 +54,10 @@ def text_slices(texts: pa.Array, limit: int = 1 << 20) -> Iterator[slice]:
 def text_blocks(batches: Batches, limit: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """The batches cut by :func:`text_slices` of their column ``text``."""
     for batch in batches:
-        yield from (batch[part] for part in text_slices(batch["text"], limit))
+        for part in text_slices(batch["text"], limit):
+            yield batch[part]
+        # Arrow would otherwise keep its peak memory for as long as the worker lives.
+        pa.default_memory_pool().release_unused()
 
 
 def bytes_of(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -13,6 +13,7 @@ WHITE_SPACE = " \t\n\x0b\x0c\r"
 MAX_BROADCAST_IDS = 500_000
 _LEAST_TASK_BYTES = 2 << 20
 _MOST_TASKS = 1 << 24
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def text_or_empty(name: str = "text") -> Column:
@@ -64,6 +65,17 @@ def id_lookup(stored: DataFrame) -> DataFrame:
     return stored.hint("broadcast" if stored.count() <= MAX_BROADCAST_IDS else "shuffle_hash")
 
 
+def in_small_batches(texts: DataFrame) -> DataFrame:
+    """Have the session send rows to Python 3 MB at a time, unless it has a limit of its own.
+
+    By default, one batch of texts takes up to 64 MB several times over, in the JVM and in Python.
+    """
+    settings = texts.sparkSession.conf
+    if settings.get(_BATCH_BYTES_SETTING, None) is None:
+        settings.set(_BATCH_BYTES_SETTING, "3m")
+    return texts
+
+
 def merge_small_partitions(rows: DataFrame, task_bytes: int = 128 << 20) -> DataFrame:
     """Give tasks with a high fixed cost about ``task_bytes`` each, unless cores would be idle."""
     size, cores = input_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from reeltally.functions.numbers import or_zero
 from reeltally.llm.arrays import Batches, batch_of, binaries_of, offsets_of, sum_runs, text_blocks
+from reeltally.llm.columns import in_small_batches
 from reeltally.llm.word_classes import END, exchange_classes, unit_type
 from reeltally.llm.words import Words
 from reeltally.sources.scratch import Workspace, materialize
@@ -92,7 +93,7 @@ def train_class_model(
     """
     if n_classes < 2 or max_passes < 1:
         raise ValueError("at least two classes and one pass are needed")
-    texts, context = docs.select("text"), docs.sparkSession.sparkContext
+    texts, context = in_small_batches(docs.select("text")), docs.sparkSession.sparkContext
     counted = texts.mapInArrow(_count_words, "word long, ending long, count long")
     vocabulary = materialize(counted.groupBy("word", "ending").agg(F.sum("count").alias("count")))
     common = _most_frequent(vocabulary, max(broadcast_words, clustered_words))
@@ -129,9 +130,10 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
     tables = model.common_words, np.log10(model.common_counts + 1), model.classes, steps
     score = partial(_score, docs.sparkSession.sparkContext.broadcast(tables))
     schema = "doc_id long, n_tokens long, steps double, log_counts double, rare array<long>"
-    texts = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(score, schema)
+    texts = in_small_batches(docs.select(F.col("doc_id").cast("long"), "text"))
     with Workspace() as work:
-        texts = work.store(texts.withColumn("row", F.monotonically_increasing_id()))
+        numbered = texts.mapInArrow(score, schema).withColumn("row", F.monotonically_increasing_id())
+        texts = work.store(numbered)
         looked_up = texts.select("row", F.explode("rare").alias("word")).join(model.vocabulary, "word")
         rare = looked_up.groupBy("row").agg(
             F.count("*").alias("rare_known"), F.sum(F.log10(F.col("count") + 1)).alias("rare_logs")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.llm.arrays import Batches, sizes_of, slices_within
-from reeltally.llm.columns import id_lookup, stow, unstow
+from reeltally.llm.columns import id_lookup, in_small_batches, stow, unstow
 from reeltally.llm.components import lowest_reachable
 from reeltally.llm.forest import Forest
 from reeltally.llm.overlaps import count_shared_shingles
@@ -39,7 +39,7 @@ def group_near_copies(
     """
     if not 0 < threshold <= 1 or shingle_words < 1:
         raise ValueError("threshold must lie in (0, 1] and shingle_words must be positive")
-    docs = docs.select(F.col("doc_id").cast("long"), "text")
+    docs = in_small_batches(docs.select(F.col("doc_id").cast("long"), "text"))
     with Workspace() as work:
         signed = work.store(forest.sign(docs, shingle_words))
         sets = signed.where("n_shingles > 0 and doc_id is not null")

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator, Sequence
+from collections.abc import Generator, Iterator, Sequence
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,12 +22,12 @@ from reeltally.llm.arrays import (
     slices_within,
     text_blocks,
 )
-from reeltally.llm.columns import merge_small_partitions, unstow
+from reeltally.llm.columns import in_small_batches, merge_small_partitions, unstow
 from reeltally.llm.tokens import BlockTokenizer, read_tokenizer
 
 _NUMBERS = ("start", "length", "doc_tokens", "sequence_id", "offset", "sequence_tokens")
 _TEXT_BYTES_AT_ONCE = 4 << 20
-_TOKENS_PER_BATCH = 1 << 19
+_TOKENS_PER_BATCH = 1 << 18
 _SEQUENCE_BITS = 36
 
 
@@ -61,7 +62,7 @@ def pack_documents(
         schema.add(name, "long")
     pack = partial(_pack_task, read_tokenizer(tokenizer_path), window, end_id, pool_tokens)
     # Each task leaves a sequence unfilled and has to learn its words anew.
-    pieces = merge_small_partitions(texts).mapInArrow(pack, schema.add("ids", "binary"))
+    pieces = merge_small_partitions(in_small_batches(texts)).mapInArrow(pack, schema.add("ids", "binary"))
     task = F.shiftleft(F.spark_partition_id().cast("long"), _SEQUENCE_BITS)
     results = {name: F.col(name) for name in (*_NUMBERS, "ids")}
     return unstow(pieces, **results | {"sequence_id": task + F.col("sequence_id")})
@@ -131,42 +132,49 @@ def best_fit_decreasing(lengths: np.ndarray, window: int) -> tuple[np.ndarray, n
 def _pack_task(
     tokenizer: str, window: int, end_id: int, pool_tokens: int, batches: Batches
 ) -> Iterator[pa.RecordBatch]:
-    sequences = 0
-    for rows, doc_tokens, ids in _pools(batches, BlockTokenizer(tokenizer), end_id, pool_tokens):
-        n_pieces = -(-doc_tokens // window)
-        owners = np.repeat(np.arange(len(rows)), n_pieces)
-        starts = window * ranges(np.zeros_like(n_pieces), n_pieces)
-        lengths = np.minimum(doc_tokens[owners] - starts, window)
-        numbers, offsets = best_fit_decreasing(lengths, window)
-        filled = np.bincount(numbers, lengths).astype(np.int64)
-        firsts, order = offsets_of(lengths), np.lexsort((offsets, numbers))
-        for part in slices_within(lengths[order], _TOKENS_PER_BATCH):
-            some = order[part]
-            yield batch_of(
-                row=rows.take(owners[some]),
-                start=starts[some],
-                length=lengths[some],
-                doc_tokens=doc_tokens[owners[some]],
-                sequence_id=sequences + numbers[some],
-                offset=offsets[some],
-                sequence_tokens=filled[numbers[some]],
-                ids=binaries_of(ids[ranges(firsts[some], lengths[some])], offsets_of(lengths[some])),
-            )
-        sequences += len(filled)
-
-
-def _pools(
-    batches: Batches, tokenizer: BlockTokenizer, end_id: int, pool_tokens: int
-) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
-    """Runs of whole documents: their carried columns, their token counts and all their ids."""
-    rows, sizes, ids = [], [], []
+    encoder, pool, sequences = BlockTokenizer(tokenizer), [], 0
     for block in text_blocks(batches, min(_TEXT_BYTES_AT_ONCE, pool_tokens)):
-        tokens, offsets = tokenizer.encode(block["text"])
-        rows.append(block["row"].take(np.arange(len(block))))
-        sizes.append(np.diff(offsets) + 1)
-        ids.append(np.insert(tokens, offsets[1:], end_id))
-        if sum(map(len, ids)) >= pool_tokens:
-            yield pa.concat_arrays(rows), np.concatenate(sizes), np.concatenate(ids)
-            rows, sizes, ids = [], [], []
-    if rows:
-        yield pa.concat_arrays(rows), np.concatenate(sizes), np.concatenate(ids)
+        tokens, offsets = encoder.encode(block["text"])
+        rows = block["row"].take(np.arange(len(block)))
+        pool.append(_Tokenized(rows, np.diff(offsets) + 1, np.insert(tokens, offsets[1:], end_id)))
+        if sum(len(part.ids) for part in pool) >= pool_tokens:
+            sequences += yield from _pack_pool(pool, window, sequences)
+            pool = []
+    if pool:
+        yield from _pack_pool(pool, window, sequences)
+
+
+class _Tokenized(NamedTuple):
+    """Whole documents: a copy of their carried columns, their token counts and all their ids."""
+
+    rows: pa.Array
+    doc_tokens: np.ndarray
+    ids: np.ndarray
+
+
+def _pack_pool(
+    pool: list[_Tokenized], window: int, first_sequence: int
+) -> Generator[pa.RecordBatch, None, int]:
+    """Yield a pool's pieces, sequence by sequence, and return the number of its sequences."""
+    rows, doc_tokens, ids = zip(*pool)
+    rows, doc_tokens, ids = pa.concat_arrays(rows), np.concatenate(doc_tokens), np.concatenate(ids)
+    n_pieces = -(-doc_tokens // window)
+    owners = np.repeat(np.arange(len(rows)), n_pieces)
+    starts = window * ranges(np.zeros_like(n_pieces), n_pieces)
+    lengths = np.minimum(doc_tokens[owners] - starts, window)
+    numbers, offsets = best_fit_decreasing(lengths, window)
+    filled = np.bincount(numbers, lengths).astype(np.int64)
+    firsts, order = offsets_of(lengths), np.lexsort((offsets, numbers))
+    for part in slices_within(lengths[order], _TOKENS_PER_BATCH):
+        some, sizes = order[part], lengths[order[part]]
+        yield batch_of(
+            row=rows.take(owners[some]),
+            start=starts[some],
+            length=sizes,
+            doc_tokens=doc_tokens[owners[some]],
+            sequence_id=first_sequence + numbers[some],
+            offset=offsets[some],
+            sequence_tokens=filled[numbers[some]],
+            ids=binaries_of(ids[ranges(firsts[some], sizes)], offsets_of(sizes)),
+        )
+    return len(filled)

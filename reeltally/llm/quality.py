@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.llm.arrays import Batches, batch_of, bytes_of, rows_as_binaries
-from reeltally.llm.columns import bounded_sample, id_lookup, stow, unstow
+from reeltally.llm.columns import bounded_sample, id_lookup, in_small_batches, stow, unstow
 from reeltally.llm.network import Network, train_network
 from reeltally.llm.word_vectors import learn_context_vectors, pool_texts
 from reeltally.sources.scratch import Workspace
@@ -76,7 +76,7 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
         return pa.array(network.probabilities(pool_texts(texts, contexts.value)))
 
     # Rounded, because the last bits of a matrix product depend on a row's place in its batch.
-    return unstow(stow(docs), score=F.round(probability("row.text"), 9))
+    return unstow(stow(in_small_batches(docs)), score=F.round(probability("row.text"), 9))
 
 
 def drop_poor_documents(docs: DataFrame, model: QualityModel, min_score: float) -> DataFrame:

@@ -14,8 +14,9 @@ from tokenizers import Tokenizer
 from reeltally.llm.arrays import binaries_of, bytes_of, offsets_of, ranges, text_slices
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
-_REMEMBERED_BYTES = 64 << 20
+_REMEMBERED_BYTES = 24 << 20
 _BYTES_PER_CALL = 4096
+_WORDS_PER_COPY = 1 << 16
 
 
 def read_tokenizer(path: str | os.PathLike | None = None) -> str:
@@ -39,7 +40,7 @@ class BlockTokenizer:
     """Gives the ids that the tokenizer gives for each whole text, several times faster.
 
     No token reaches from a visible character into the white space after it, so texts can be cut
-    there into words. The ids of the words seen first are remembered, up to 64 MB; any others are
+    there into words. The ids of the words seen first are remembered, up to 24 MB; any others are
     worked out again in each block that has them.
     """
 
@@ -52,30 +53,35 @@ class BlockTokenizer:
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
         for token, added in self._tokenizer.get_added_tokens_decoder().items():
             self._token_bytes[token] = len(added.content.encode())
-        self._words = pa.array([], pa.binary())
-        self._ids, self._bounds = np.zeros(0, "<u4"), np.zeros(1, np.int64)
+        self._words = pa.chunked_array([[]], pa.binary())
+        self._ids, self._bounds = np.zeros(0, "<u4"), np.zeros(1, np.int32)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets of the texts in them."""
         data, offsets = bytes_of(texts)
         cuts = _word_bounds(data, offsets)
         words = binaries_of(data, cuts).dictionary_encode()
-        places = pc.index_in(self._words, words.dictionary).fill_null(-1).to_numpy()
-        entries = np.full(len(words.dictionary), -1)
+        ids, starts, sizes = self._look_up(words.dictionary)
+        in_order = words.indices.to_numpy()
+        parts = np.array_split(in_order, len(in_order) // _WORDS_PER_COPY + 1)
+        tokens = np.concatenate([ids[ranges(starts[part], sizes[part])] for part in parts])
+        return tokens, offsets_of(sizes[in_order])[np.searchsorted(cuts, offsets)]
+
+    def _look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """An array of ids, and the start and size in it of each of the distinct ``words``."""
+        places = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        entries = np.full(len(words), -1)
         entries[places[places >= 0]] = np.flatnonzero(places >= 0)
 
-        new_words = words.dictionary.filter(entries < 0)
+        new_words = words.filter(entries < 0)
         entries[entries < 0] = len(self._words) + np.arange(len(new_words))
         new_ids, new_ends = self._tokenize(new_words)
         ids = np.concatenate([self._ids, new_ids])
-        bounds = np.concatenate([self._bounds, len(self._ids) + new_ends])
+        bounds = np.concatenate([self._bounds, len(self._ids) + new_ends], dtype=np.int32)
         if self._words.nbytes + new_words.nbytes + ids.nbytes + bounds.nbytes <= _REMEMBERED_BYTES:
-            self._words = pa.concat_arrays([self._words, new_words])
+            self._words = pa.chunked_array([*self._words.chunks, new_words])
             self._ids, self._bounds = ids, bounds
-
-        in_order = words.indices.to_numpy()
-        starts, sizes = bounds[entries][in_order], (bounds[entries + 1] - bounds[entries])[in_order]
-        return ids[ranges(starts, sizes)], offsets_of(sizes)[np.searchsorted(cuts, offsets)]
+        return ids, bounds[entries], bounds[entries + 1] - bounds[entries]
 
     def _tokenize(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all words end to end, and where each word's ids end."""

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from reeltally.llm.arrays import Batches, sum_runs, text_blocks, text_slices
+from reeltally.llm.columns import in_small_batches
 from reeltally.llm.tallies import add_up
 from reeltally.llm.words import Words
 
@@ -27,7 +28,8 @@ _NEUTRAL_WORDS = 10
 
 def learn_context_vectors(docs: DataFrame, dimensions: int = 32) -> np.ndarray:
     """The table of context vectors, each of length 1 or 0, from every word of ``docs``."""
-    sums = add_up(docs.select("text"), partial(_add_contexts, dimensions)).reshape(-1, dimensions)
+    texts = in_small_batches(docs.select("text"))
+    sums = add_up(texts, partial(_add_contexts, dimensions)).reshape(-1, dimensions)
     return (sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1)).astype(np.float32)
 
 

@@ -64,7 +64,7 @@ class AppliedChanges:
         return self._label()
 
     def _label(self) -> str:
-        return f"refresh_{self._stale.commits()[-1].folder}"
+        return f"refresh_{self._stale.last_commit().folder}"
 
 
 def updated_shop(shop: Shop, changes: DataFrame, payments: DataFrame) -> Shop:

@@ -42,7 +42,7 @@ def publish_from_summaries(
     tables = summary_tables(namespace)
     if missing := [name for name, table in tables.items() if not table.exists()]:
         raise DataCheckError(f"the summaries {missing} have not been stored")
-    runs = {name: table.commits()[-1].label for name, table in tables.items()}
+    runs = {name: table.last_commit().label for name, table in tables.items()}
     if len(set(runs.values())) > 1:
         raise DataCheckError(f"the summaries come from different runs: {runs}")
     summaries = (summary_as_struct(table.read(), name) for name, table in tables.items())

@@ -12,6 +12,8 @@ import os
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import AbstractContextManager, contextmanager
+from functools import cache
+from itertools import islice
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
@@ -27,6 +29,8 @@ from reeltally.sources.views import VIEW_MARKERS, point_view, shown_versions
 
 DELETED = "_deleted"
 _MARKERS = "_commits"
+# Markers lie in one subfolder per thousand writes, so that a long stream never lists them all.
+_PAGE_DIGITS = 7
 
 
 def _all_rows(rows: DataFrame) -> DataFrame:
@@ -71,19 +75,22 @@ class StoredTable:
 
     def commits(self) -> list[Commit]:
         """The finished writes, oldest first."""
-        markers = [name for name in (self.folder / _MARKERS).names() if name[0].isdigit()]
-        return [Commit(*map(unquote, marker.split("+"))) for marker in markers]
+        return list(self._newest_first())[::-1]
+
+    def last_commit(self) -> Commit | None:
+        """The latest finished write."""
+        return next(self._newest_first(), None)
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return bool(self.commits())
+        return self.last_commit() is not None
 
     def has(self, label: str) -> bool:
         """Whether a write with this label has finished."""
-        return any(commit.label == label for commit in self.commits())
+        return any(commit.label == label for commit in self._newest_first())
 
     def read(self, before: str | None = None, only: Narrowing = _all_rows) -> DataFrame:
-        """The current rows, or those just ``before`` the write with that label if there is one.
+        """The current rows, or those ``before`` the latest write if that has this label.
 
         ``only`` narrows each write before they are combined. It must judge all versions of a row
         alike, as a filter on the key does.
@@ -121,8 +128,9 @@ class StoredTable:
             return written
 
     def merge(self, changes: DataFrame, label: str = "") -> None:
-        """Insert, update and delete rows by key. Does nothing if ``label`` is already stored."""
-        if not (label and self.has(label)):
+        """Insert, update and delete rows by key, unless the latest write already has ``label``."""
+        last = self.last_commit()
+        if not (label and last and last.label == label):
             with self.merging(changes, label):
                 pass
 
@@ -141,7 +149,7 @@ class StoredTable:
             if len(layers) != 1:
                 self.replace(self.read(), layers[-1].label if layers else "")
             for name in views:
-                point_view(self.folder, name, self.commits()[-1].folder)
+                point_view(self.folder, name, self.last_commit().folder)
 
     def unused_folders(self) -> list[str]:
         """Superseded and unfinished writes, which the owner may delete while no job is running.
@@ -153,13 +161,22 @@ class StoredTable:
             used |= {commit.folder for commit in self.commits() if commit.folder >= min(shown)}
         return [(self.folder / name).path for name in self.folder.names() if name not in used]
 
+    def _page(self, name: str) -> list[Commit]:
+        markers = (self.folder / _MARKERS / name).names()
+        return [Commit(*map(unquote, each.split("+"))) for each in markers if each[0].isdigit()]
+
+    def _newest_first(self) -> Iterator[Commit]:
+        for page in reversed((self.folder / _MARKERS).names()):
+            yield from reversed(self._page(page))
+
     def _layers(self, before: str | None = None) -> list[Commit]:
         """The last full write and the changes that lie on top of it."""
-        layers: list[Commit] = []
-        for commit in self.commits():
-            if commit.label == before:
-                break
-            layers = [*(layer for layer in layers if layer.folder <= commit.base), commit]
+        layers = list(islice((each for each in self._newest_first() if each.label != before), 1))
+        page = cache(self._page)
+        while layers and (base := layers[0].base):
+            layers.insert(
+                0, next(each for each in page(base[:_PAGE_DIGITS]) if each.folder == base)
+            )
         return layers
 
     def _first_small_layer(self, layers: list[Commit]) -> int:
@@ -195,7 +212,9 @@ class StoredTable:
 
     @contextmanager
     def _writing(self, rows: DataFrame, base: str, label: str) -> Iterator[DataFrame]:
-        folder = f"{len(self.commits()) + 1:010d}-{uuid.uuid4().hex[:12]}"
+        last = self.last_commit()
+        number = int(last.folder.partition("-")[0]) + 1 if last else 1
+        folder = f"{number:010d}-{uuid.uuid4().hex[:12]}"
         commit = Commit(folder, base, ",".join(self.key), label)
         self._schema = self._declared or rows.drop(DELETED).schema
         rows = conform(rows, self._schema_of(commit))
@@ -203,7 +222,8 @@ class StoredTable:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
         rows.write.partitionBy(*self.partition_by).parquet((self.folder / folder).path)
         yield self._scan(commit)
-        (self.folder / _MARKERS).add_marker("+".join(quote(part, safe=",") for part in commit))
+        marker = "+".join(quote(part, safe=",") for part in commit)
+        (self.folder / _MARKERS / folder[:_PAGE_DIGITS]).add_marker(marker)
         self.serve()
 
 

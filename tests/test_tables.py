@@ -5,6 +5,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from reeltally.sources import tables
 from reeltally.sources.folders import Folder
 from reeltally.sources.scratch import SHARED_FOLDER_SETTING, Workspace, materialize, scratch_folder
 from reeltally.sources.tables import DELETED, StoredTable, read_table
@@ -50,6 +51,17 @@ def test_small_changes_never_rewrite_a_large_table(spark, table):
     assert table.read().count() == 20_000 - 6 + 1
 
 
+def test_a_write_lists_only_the_markers_of_the_layers_in_use(spark, table, monkeypatch):
+    monkeypatch.setattr(tables, "_PAGE_DIGITS", 10)
+    for step in range(4):
+        table.replace(changes(spark, (step, "old", False)))
+    listed, page = set(), table._page
+    monkeypatch.setattr(table, "_page", lambda name: listed.add(int(name)) or page(name))
+    table.merge(changes(spark, (9, "new", False)), "batch")
+    assert rows_of(table.read()) == [(3, "old"), (9, "new")]
+    assert listed == {4, 5}
+
+
 def test_a_labelled_write_happens_once_and_can_be_read_past(spark, table):
     table.merge(changes(spark, (1, "a", False)), "first")
     table.merge(changes(spark, (1, "b", False)), "run/2+2: x")

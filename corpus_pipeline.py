@@ -43,7 +43,8 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document as often as the curriculum takes it, up to three times, in training order."""
     schedules = cycle_schedules(docs, CURRICULUM)
-    return unstow(training_order(plan_curriculum(stow(docs, "doc_id", "source", "text"), schedules)))
+    plan = plan_curriculum(stow(docs, "doc_id", "source", "text"), schedules)
+    return unstow(training_order(plan))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ _WORD_ROWS, _ENDING_ROWS = 1 << 15, 1 << 13
 _SHARDS = 64
 _POOLED_BYTES = 1 << 18
 # Means are taken as if a text had this many neutral words more, which calms very short texts.
-_NEUTRAL_WORDS = 10
+_NEUTRAL_WORDS = 3
 
 
 def learn_context_vectors(docs: DataFrame, dimensions: int = 32) -> np.ndarray:

@@ -56,9 +56,15 @@ def find_secrets(
     """
     text = F.col("text")
     token = Pattern(RANDOM, f"(?<!{TOKEN_CHARACTER}){TOKEN_CHARACTER}{{{min_length},}}")
-    random = F.filter(_matches(text, token), lambda match: model.log_ratio(match["value"]) >= min_log_ratio)
+
+    def with_random(known: Column) -> Column:
+        random = F.filter(
+            _matches(text, token), lambda match: model.log_ratio(match["value"]) >= min_log_ratio
+        )
+        return F.array_append(known, F.array_except(random["place"], F.flatten(known)))
+
     known = F.array(*(_matches(text, pattern)["place"] for pattern in patterns))
-    places = _let(known, lambda known: F.array_append(known, F.array_except(random["place"], F.flatten(known))))
+    places = _let(known.cast("array<array<long>>"), with_random)
     spans = _in_order(places, [pattern.kind for pattern in (*patterns, token)])
     return unstow(stow(docs, text_or_empty().alias("text")), spans=spans)
 
@@ -100,7 +106,7 @@ def _matches(text: Column, pattern: Pattern) -> Column:
 
 
 def _running_totals(steps: Column) -> Column:
-    """Appending to an array copies it, so totals are built in blocks of the root of their number."""
+    """Appending to an array copies it, so n totals are built in blocks of about √n."""
     block = F.ceil(F.sqrt(F.size(steps))).cast("int")
 
     def add(totals: Column, step: Column) -> Column:

@@ -120,7 +120,7 @@ class Forest:
         return unsettled.withColumn("is_probe", is_probe).drop("largest")
 
     def likely_pairs(self, members: DataFrame, threshold: float, most: int) -> DataFrame:
-        """Pairs ``(a, b)`` across components whose overlap bound and signatures allow ``threshold``.
+        """Pairs ``(a, b)`` across components whose overlap and signatures allow ``threshold``.
 
         A probe names its ``most`` likely partners in each tile, and ``has_more`` if it held back
         others. ``members`` are unsettled ones with ``n_shingles``, ``bins`` and ``signature``.

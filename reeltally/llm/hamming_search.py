@@ -88,7 +88,8 @@ def nearest_codes(
         found = tiles.applyInArrow(partial(_search_shard, k, skip_self), schema)
         nearest_first = Window.partitionBy("query_id", "code").orderBy("distance", "vec_id")
         ranked = found.withColumn("rank", F.row_number().over(nearest_first))
-        return materialize(ranked.where(F.col("rank") <= k)["query_id", "rank", "vec_id", "distance"])
+        nearest = ranked.where(F.col("rank") <= k)
+        return materialize(nearest.select("query_id", "rank", "vec_id", "distance"))
 
 
 class MultiIndex:
@@ -174,7 +175,9 @@ def _search_shard(k: int, skip_self: bool, queries: pa.Table, shard: pa.Table) -
         code_numbers = shard["code"].combine_chunks().dictionary_encode().indices.to_numpy()
         by_code = np.argsort(code_numbers, kind="stable")
         needed = np.sort(by_code[places_in_runs(code_numbers[by_code]) < wanted])
-        asking, codes = (binaries_as_rows(t["code"].combine_chunks(), np.uint8) for t in (queries, shard))
+        asking, codes = (
+            binaries_as_rows(table["code"].combine_chunks(), np.uint8) for table in (queries, shard)
+        )
         askers, rows, distances = MultiIndex(codes[needed]).search(asking, wanted)
         rows = needed[rows]
     found = {

@@ -132,9 +132,10 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
     schema = "doc_id long, n_tokens long, steps double, log_counts double, rare array<long>"
     texts = in_small_batches(docs.select(F.col("doc_id").cast("long"), "text"))
     with Workspace() as work:
-        numbered = texts.mapInArrow(score, schema).withColumn("row", F.monotonically_increasing_id())
-        texts = work.store(numbered)
-        looked_up = texts.select("row", F.explode("rare").alias("word")).join(model.vocabulary, "word")
+        texts = texts.mapInArrow(score, schema)
+        texts = work.store(texts.withColumn("row", F.monotonically_increasing_id()))
+        rare_words = texts.select("row", F.explode("rare").alias("word"))
+        looked_up = rare_words.join(model.vocabulary, "word")
         rare = looked_up.groupBy("row").agg(
             F.count("*").alias("rare_known"), F.sum(F.log10(F.col("count") + 1)).alias("rare_logs")
         )
@@ -176,7 +177,8 @@ def _units(words: Words, ranks: np.ndarray, n_own: int) -> np.ndarray:
 def _count_words(batches: Batches) -> Iterator[pa.RecordBatch]:
     def counted(parts: list[pa.RecordBatch]) -> Batches:
         groups = pa.Table.from_batches(parts).group_by(["word", "ending"], use_threads=False)
-        return groups.aggregate([([], "count_all")]).rename_columns({"count_all": "count"}).to_batches()
+        counts = groups.aggregate([([], "count_all")])
+        return counts.rename_columns({"count_all": "count"}).to_batches()
 
     parts = []
     for block in text_blocks(batches):

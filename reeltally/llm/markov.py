@@ -46,9 +46,9 @@ def train_randomness_model(samples: DataFrame) -> RandomnessModel:
 
     Rows with a null token or label are left out. Without samples of both labels every ratio is 0.
     """
-    tokens = samples.select("is_random", "token").where("is_random is not null and length(token) > 1")
+    tokens = samples.select("is_random", "token").dropna().where("length(token) > 1")
     places = tokens.withColumn("place", F.explode(F.sequence(F.lit(1), F.length("token") - 1)))
-    pairs = places.groupBy("is_random", F.substring("token", F.col("place"), 2).alias("pair")).count()
+    pairs = places.groupBy("is_random", F.expr("substring(token, place, 2) as pair")).count()
     counts = {True: Counter(), False: Counter()}
     for is_random, pair, count in pairs.where(F.col("pair").rlike(TOKEN_CHARACTER * 2)).collect():
         counts[is_random][pair] = count

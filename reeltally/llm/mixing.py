@@ -17,13 +17,14 @@ from reeltally.operators.frames import attach, overall
 from reeltally.operators.ordered import OrderedGroups, sum_before
 from reeltally.sources.scratch import Workspace, materialize
 
-_SLICES_PER_SOURCE = 1024
+_SLICE_BITS = 10
 
 
 def cycle_schedules(docs: DataFrame, cycle: Sequence[Sequence[float]]) -> DataFrame:
     """Each ``source`` of ``docs`` with a ``schedule``, dealt in turn by code point, null last."""
     sources = materialize(docs.select("source", F.isnull("source").alias("is_null")).distinct())
-    ranked = OrderedGroups(sources, [], ["is_null", "source"]).fold(sources, rank=sum_before(F.lit(1)))
+    by_name = OrderedGroups(sources, [], ["is_null", "source"])
+    ranked = by_name.fold(sources, rank=sum_before(F.lit(1)))
     schedules = F.array(*(F.lit([float(weight) for weight in each]) for each in cycle))
     return ranked.select("source", schedules[F.col("rank") % len(cycle)].alias("schedule"))
 
@@ -57,17 +58,17 @@ def plan_curriculum(
     rows = stow(docs, "doc_id", "source", size.alias("size"))
     # A source is shuffled slice by slice, so that no task has to sort all of it.
     rows = rows.withColumn("ticket", F.xxhash64(F.lit(seed), "doc_id", "size"))
-    rows = rows.withColumn("slice", F.xxhash64("source", F.pmod("ticket", F.lit(_SLICES_PER_SOURCE))))
+    rows = rows.withColumn("slice", F.xxhash64("source", F.shiftright("ticket", 64 - _SLICE_BITS)))
 
     with Workspace() as work:
         slices = work.store(rows.groupBy("source", "slice").agg(F.sum("size").alias("size")))
         sizes = slices.groupBy("source").agg(F.sum("size").alias("source_size"))
         sources = work.store(attach(sizes, _integrated(schedules), ["source"]))
-        slices = slices.withColumn("slice_start", _size_before(Window.partitionBy("source").orderBy("slice")))
+        slices = slices.withColumn("slice_start", _size_before("source", "slice"))
         slices = attach(slices, _with_targets(sources, share, max_epochs), ["source"])
         slices = materialize(slices.drop("source", "size"))
 
-    start = _size_before(Window.partitionBy("slice").orderBy("ticket", "doc_id"))
+    start = _size_before("slice", "ticket", "doc_id")
     placed = rows.join(slices.hint("shuffle_hash"), "slice")
     placed = placed.withColumn("middle", F.col("slice_start") + start + F.col("size") / 2)
     reached = F.transform(
@@ -86,21 +87,21 @@ def training_order(plan: DataFrame) -> DataFrame:
     return unstow(taken.orderBy("position", "doc_id"), position=F.col("position")).drop("positions")
 
 
-def _size_before(window) -> Column:
-    return F.sum("size").over(window.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
+def _size_before(group: str, *order: str) -> Column:
+    up_to_here = Window.partitionBy(group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return F.sum("size").over(up_to_here) - F.col("size")
 
 
 def _integrated(schedules: DataFrame) -> DataFrame:
-    """Add ``demand``, the area under a schedule up to each of its moments, and its mean ``weight``."""
-    weights = F.transform(F.max("schedule"), lambda each: F.greatest(each.cast("double"), F.lit(0.0)))
-    schedules = schedules.groupBy("source").agg(weights.alias("schedule")).where("size(schedule) > 0")
-    schedule = F.col("schedule")
-    schedules = schedules.withColumn(
-        "schedule", F.when(F.size(schedule) > 1, schedule).otherwise(F.concat(schedule, schedule))
-    )
+    """Add ``demand``, the area under a schedule up to each moment, and its mean ``weight``."""
+    schedule, zero = F.col("schedule"), F.lit(0.0)
+    weights = F.transform(F.max(schedule), lambda weight: F.greatest(weight.cast("double"), zero))
+    start_and_end = F.when(F.size(schedule) > 1, schedule).otherwise(F.concat(schedule, schedule))
+    schedules = schedules.groupBy("source").agg(weights.alias("schedule"))
+    schedules = schedules.where(F.size(schedule) > 0).withColumn("schedule", start_and_end)
 
     def area(weight: Column, moment: Column) -> Column:
-        earlier = F.aggregate(F.slice(schedule, 1, moment), F.lit(0.0), lambda sum, each: sum + each)
+        earlier = F.aggregate(F.slice(schedule, 1, moment), zero, lambda total, each: total + each)
         return earlier + (weight - schedule[0]) / 2
 
     schedules = schedules.withColumn("demand", F.transform(schedule, area))
@@ -121,7 +122,7 @@ def _with_targets(sources: DataFrame, share: float, max_epochs: int) -> DataFram
     )
     open_weight = F.greatest((total_weight or 0) - F.col("full_weight"), "weight")
     level = overall(filled, F.max((share * (total_size or 0) - F.col("full_size")) / open_weight))
-    return sources.withColumn("target", F.least(or_zero(level * F.col("weight")), cap.cast("double")))
+    return sources.withColumn("target", F.least(or_zero(level * F.col("weight")), cap))
 
 
 def _moment(part: Column) -> Column:

@@ -73,7 +73,7 @@ def drop_near_copies(docs: DataFrame, **options) -> DataFrame:
     staying = rows.join(id_lookup(affected), "doc_id", "left_anti")
     if not (repeated := affected.where("kept")).isEmpty():
         repeats = rows.join(id_lookup(repeated), "doc_id", "left_semi").groupBy("doc_id")
-        staying = staying.unionByName(repeats.agg(F.max_by("row", F.struct("row.text")).alias("row")))
+        staying = staying.union(repeats.agg(F.max_by("row", F.struct("row.text"))))
     return unstow(staying)
 
 

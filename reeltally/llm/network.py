@@ -53,7 +53,7 @@ def train_network(features: np.ndarray, labels: np.ndarray, hidden_units: int =
         return network
     is_spare = np.zeros(n_rows, bool)
     for label in (0, 1):
-        is_spare[np.flatnonzero(labels == label)[_CALIBRATION_STRIDE - 1 :: _CALIBRATION_STRIDE]] = 1
+        is_spare |= (labels == label) & (np.cumsum(labels == label) % _CALIBRATION_STRIDE == 0)
     _descend(network, features[~is_spare], labels[~is_spare], random)
     temperature = fit_temperature(network.logits(features[is_spare]), labels[is_spare])
     return network._replace(temperature=temperature)

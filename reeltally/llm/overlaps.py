@@ -23,13 +23,13 @@ _BINS = 96
 
 
 def count_shared_shingles(texts: DataFrame, shingle_words: int) -> DataFrame:
-    """Per ``node``: how many shingles of its ``text`` another ``component`` has, and their ``bins``.
+    """Per ``node``: the shingles of its ``text`` that another ``component`` has too.
 
-    The count is ``n_shared``; nodes without any such shingle have no row.
+    They are counted in all as ``n_shared``, and in their ``bins``. Nodes without any have no row.
     """
     schema = "node long, component long, shingle long"
     shingles = texts.mapInArrow(partial(_shingles, shingle_words), schema)
-    spread = shingles.groupBy("shingle").agg((F.min("component") < F.max("component")).alias("spread"))
+    spread = shingles.groupBy("shingle").agg(F.expr("min(component) < max(component) as spread"))
     counts = [F.count_if(F.col("bin") == number) for number in range(_BINS)]
     return (
         attach(shingles, spread.where("spread"), ["shingle"], "semi")
@@ -41,8 +41,8 @@ def count_shared_shingles(texts: DataFrame, shingle_words: int) -> DataFrame:
 
 def similarity_bounds(rows: pa.RecordBatch, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The most that the Jaccard similarity of each pair of rows can be."""
-    bins, sizes = rows["bins"].flatten().to_numpy().reshape(-1, _BINS), rows["n_shingles"].to_numpy()
-    overlap = np.minimum(bins[left], bins[right]).sum(axis=1)
+    bins = rows["bins"].flatten().to_numpy().reshape(-1, _BINS)
+    overlap, sizes = np.minimum(bins[left], bins[right]).sum(axis=1), rows["n_shingles"].to_numpy()
     return overlap / np.maximum(sizes[left] + sizes[right] - overlap, 1)
 
 

@@ -12,6 +12,7 @@ _BITS_PER_ROTATION = 64
 _SCREEN_BITS = 128
 _ITERATIONS = 20
 _TRIAL_PAIRS = 2000
+_ROWS_AT_ONCE = 1024
 # Planes through the very middle of a tight cluster would tear its near copies apart.
 _LONGEST_CENTRE = 0.9
 _TABLE_COUNTS = (4, 8, 12, 16, 20, 24, 32, 48, 64, 96, 128, 192, 256)
@@ -32,6 +33,10 @@ class Quantiser(NamedTuple):
 
     def encode(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For vectors of length 1: the key in each table, and the code as 64-bit words."""
+        parts = np.array_split(units, len(units) // _ROWS_AT_ONCE + 1)
+        return tuple(map(np.vstack, zip(*map(self._encode, parts))))
+
+    def _encode(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         bits = (units - self.centre) @ self.planes > 0
         shape = len(bits), self.n_tables, self.segment_bits
         segments = bits[:, : self.n_tables * self.segment_bits].reshape(shape)
@@ -46,7 +51,7 @@ def learn_quantiser(
 
     Rotations from different starts, fitted to half of the sample, supply as many bits as needed.
     Recall is measured on the hardest pairs: vectors of the other half, and copies of them turned
-    until their cosine is just ``threshold``. If no number of tables is enough, segments are shortened.
+    until their cosine is just ``threshold``. If more tables do not help, segments are shortened.
     """
     random, centre = np.random.default_rng(0), sample.mean(axis=0)
     centre /= max(np.linalg.norm(centre) / _LONGEST_CENTRE, 1)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltally.llm.columns import fold_case
@@ -25,7 +25,9 @@ def rule_table(spark: SparkSession, verdicts: Mapping[str, str]) -> DataFrame:
     return rules.select(host.alias("host"), path.alias("path"), "verdict")
 
 
-def judge_pages(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None = None) -> DataFrame:
+def judge_pages(
+    pages: DataFrame, rules: DataFrame, redirects: DataFrame | None = None
+) -> DataFrame:
     """Per page: ``page_id``, ``host``, ``path``, its ``rule``, its ``verdict`` and ``blocked_by``.
 
     A rule fits its host and all subdomains where the path starts with its own. The longest fitting
@@ -48,20 +50,20 @@ def judge_pages(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None
         parts = {"host": host_of(url), "path": path_of(url), "node": canonical_form(url)}
         addresses = work.store(union_all([crawled, ends]).withColumns(parts).drop("url"))
 
-        edges = links.select(canonical_form(url).alias("a"), canonical_form(F.col("target")).alias("b"))
+        edges = links.select(canonical_form(url), canonical_form(F.col("target"))).toDF("a", "b")
         aliases = connected_components(edges.where("a != b")).select("node", "component")
         ruled = attach(addresses, _deciding_rules(addresses, rules), ["host", "path"])
         ruled = attach(ruled, aliases, ["node"]).withColumn("node", F.coalesce("component", "node"))
         ruled = work.store(ruled.drop("component"))
 
         blocked = ruled.where((F.col("verdict") == BLOCK) & F.isnotnull("node")).groupBy("node")
-        judged = attach(ruled.where("is_page"), blocked.agg(F.min("rule").alias("by_alias")), ["node"])
+        blocked = blocked.agg(F.min("rule").alias("by_alias"))
+        judged = attach(ruled.where("is_page"), blocked, ["node"])
         blocked_by = F.when(F.isnull("rule"), F.col("by_alias"))
         blocked_by = blocked_by.when(F.col("verdict") == BLOCK, F.col("rule"))
-        verdict = F.when(F.isnull(blocked_by), ALLOW).otherwise(BLOCK).alias("verdict")
-        return materialize(
-            judged.select("page_id", "host", "path", "rule", verdict, blocked_by.alias("blocked_by"))
-        )
+        verdict = F.when(F.isnull(blocked_by), ALLOW).otherwise(BLOCK)
+        judged = judged.withColumns({"verdict": verdict, "blocked_by": blocked_by})
+        return materialize(judged["page_id", "host", "path", "rule", "verdict", "blocked_by"])
 
 
 def _deciding_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
@@ -70,16 +72,25 @@ def _deciding_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
     Hosts meet rules by their endings, so the rules may be a table of any size.
     """
     rules = rules.where(F.col("verdict").isin(ALLOW, BLOCK) & (F.col("host") != "")).select(
-        fold_case(F.col("host")).alias("ending"), F.coalesce("path", F.lit("")).alias("start"), "verdict"
+        fold_case(F.col("host")).alias("ending"), F.coalesce(
+            "path", F.lit("")
+        ).alias("start"), "verdict"
     )
-    labels = lambda name: F.size(F.split(name, r"\."))
-    most_labels = rules.agg(F.max(labels("ending"))).first()[0] or 1
+    most_labels = rules.agg(F.max(_labels_in("ending"))).first()[0] or 1
     endings = F.transform(
-        F.sequence(F.lit(1), F.least(labels("host"), F.lit(most_labels))),
+        F.sequence(F.lit(1), F.least(_labels_in("host"), F.lit(most_labels))),
         lambda count: F.call_function("substring_index", F.col("host"), F.lit("."), -count),
     )
-    fitting = addresses.select("host", "path", F.explode(endings).alias("ending")).join(rules, "ending")
-    fitting = fitting.where(F.startswith("path", "start")).withColumn("rule", F.concat("ending", "start"))
+    fitting = (
+        addresses.select("host", "path", F.explode(endings).alias("ending"))
+        .join(rules, "ending")
+        .where(F.startswith("path", "start"))
+        .withColumn("rule", F.concat("ending", "start"))
+    )
     precedence = F.struct(F.length("rule"), F.col("verdict") == ALLOW, "rule", "verdict")
     best = fitting.groupBy("host", "path").agg(F.max(precedence).alias("best"))
     return best.select("host", "path", "best.rule", "best.verdict")
+
+
+def _labels_in(host: str) -> Column:
+    return F.size(F.split(host, r"\."))

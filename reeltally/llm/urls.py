@@ -58,7 +58,8 @@ def _resolve(address: Column, base: Column) -> Column:
 
     def walk(folders: Column, step: Column) -> Column:
         up = F.slice(folders, 1, F.greatest(F.size(folders) - 1, F.lit(1)))
-        return F.when(step == "..", up).when(step == ".", folders).otherwise(F.array_append(folders, step))
+        down = F.array_append(folders, step)
+        return F.when(step == "..", up).when(step == ".", folders).otherwise(down)
 
     origin = F.regexp_extract(base, "(?s)^.*?://[^/?#]*", 0)
     folders = F.split(F.regexp_replace(path_of(base), "/[^/]*$", ""), "/")

@@ -19,7 +19,7 @@ from reeltally.llm.arrays import (
     rows_as_binaries,
     vectors_as_rows,
 )
-from reeltally.llm.columns import bounded_sample, fingerprint, id_lookup
+from reeltally.llm.columns import bounded_sample, fingerprint, id_lookup, in_small_batches
 from reeltally.llm.components import lowest_reachable, unite
 from reeltally.llm.quantisation import Quantiser, hamming, learn_quantiser, unit_rows
 from reeltally.llm.tiles import BLOCK_ROWS, deal_to_tiles, map_tiles, pairs_in_tiles
@@ -56,7 +56,7 @@ def group_similar_vectors(
         raise ValueError("threshold and recall must lie in (0, 1]")
     group = F.col(within) if within else F.lit(0)
     is_comparable = has_direction(F.col("embedding")) & F.isnotnull(group) & F.isnotnull("vec_id")
-    rows = vectors.select(
+    rows = in_small_batches(vectors).select(
         F.col("vec_id").cast("long"),
         F.when(is_comparable, fingerprint(group, "embedding")).alias("digest"),
         F.xxhash64(group, F.size("embedding")).alias("group"),
@@ -65,7 +65,11 @@ def group_similar_vectors(
     with Workspace() as work:
         equal = rows.where(F.isnotnull("digest")).groupBy("digest", "group", "embedding")
         nodes = work.store(equal.agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")))
-        found = _find_links(work, nodes, _fit(nodes, threshold, recall, sample_rows), threshold, block_rows)
+        quantiser = _fit(nodes, threshold, recall, sample_rows)
+        close = _close_codes(work, nodes, quantiser, block_rows).join(nodes.drop("digest"), "node")
+        rerank = partial(_rerank, quantiser, threshold)
+        found = work.store(map_tiles(close, rerank, "node long, n_links long, root long"))
+
         stars = found.where("node != root").selectExpr("root a", "node b").distinct()
         degrees = found.groupBy("node").agg(F.sum("n_links").alias("to_others"))
         linked = degrees.join(lowest_reachable(work.store(stars)), "node")
@@ -92,32 +96,30 @@ def _fit(nodes: DataFrame, threshold: float, recall: float, sample_rows: int) ->
     """Segments grow with the number of vectors, so that a bucket keeps holding only a few."""
     count, width = nodes.agg(F.count("*"), F.max(F.size("embedding"))).first()
     drawn = bounded_sample(nodes, "node", sample_rows).select("embedding").toArrow()["embedding"]
-    sample = vectors_as_rows(drawn.combine_chunks(), width) if len(drawn) else np.ones((1, width or 1))
+    sample = vectors_as_rows(drawn.combine_chunks(), width or 1)
+    sample = sample if len(sample) else np.ones((1, sample.shape[1]))
     segment_bits = min(max(count.bit_length() - 3, _LEAST_SEGMENT_BITS), 8 * _KEY_BYTES)
     return learn_quantiser(unit_rows(sample), threshold, recall, segment_bits)
 
 
-def _find_links(
-    work: Workspace, nodes: DataFrame, quantiser: Quantiser, threshold: float, block_rows: int
+def _close_codes(
+    work: Workspace, nodes: DataFrame, quantiser: Quantiser, block_rows: int
 ) -> DataFrame:
-    """Partial sums of each ``node``'s ``n_links``, each with a ``root`` that the node reaches."""
-    schema = "node long, group long, keys binary, code binary"
-    coded = nodes.select("node", "group", "embedding").mapInArrow(partial(_encode, quantiser), schema)
-    coded = work.store(coded)
+    """Each ``node`` in each ``tile`` of the Hamming tables in which it meets a close code."""
+    encode, schema = partial(_encode, quantiser), "node long, group long, keys binary, code binary"
+    coded = work.store(nodes.select("node", "group", "embedding").mapInArrow(encode, schema))
     tables = F.explode(F.sequence(F.lit(0), F.lit(quantiser.n_tables - 1)))
     key = F.substring("keys", F.col("table") * _KEY_BYTES + 1, _KEY_BYTES)
-    entries = coded.withColumn("table", tables)
-    entries = entries.select(F.xxhash64("group", "table", key).alias("bucket"), "node", "table", "code")
+    bucket = F.xxhash64("group", "table", key).alias("bucket")
+    entries = coded.withColumn("table", tables).select(bucket, "node", "table", "code")
     sizes = entries.groupBy("bucket").agg(F.count("*").alias("n_members"))
     crowded = id_lookup(work.store(sizes.where(F.col("n_members") > block_rows)))
     members = entries.join(crowded, "bucket", "left")
     members = members.withColumns({"is_probe": F.lit(True), "n_probes": F.col("n_members")})
 
     schema = "tile long, node long, table int, asks boolean, answers boolean"
-    close = map_tiles(deal_to_tiles(members, block_rows), partial(_screen, quantiser.radius), schema)
-    close = close.join(nodes.select("node", "group", "copies", "embedding"), "node")
-    rerank = partial(_rerank, quantiser, threshold)
-    return work.store(map_tiles(close, rerank, "node long, n_links long, root long"))
+    screen = partial(_screen, quantiser.radius)
+    return map_tiles(deal_to_tiles(members, block_rows), screen, schema)
 
 
 def _encode(quantiser: Quantiser, batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -146,6 +148,7 @@ def _screen(radius: int, tiles: pa.RecordBatch) -> Batches:
 
 
 def _rerank(quantiser: Quantiser, threshold: float, tiles: pa.RecordBatch) -> Batches:
+    """Each node's links in these tiles, and the lowest node that they connect it to."""
     node, table, group, copies = numbers_of(tiles, "node", "table", "group", "copies")
     units = _units(tiles, quantiser)
     keys, _ = quantiser.encode(units)

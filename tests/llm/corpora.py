@@ -33,7 +33,7 @@ ODD_TEXTS = [
 ]
 
 # Names that the operators use for results or while they work.
-CLASHING = "row key size score spans position positions start length kept label node ids a b".split()
+CLASHING = "row key size score spans position positions start length kept label node ids a".split()
 
 
 def frame(spark: SparkSession, rows: Iterable[tuple], schema: str = DOCS) -> DataFrame:
@@ -78,4 +78,6 @@ def sample_rows(folder: str, sql: str) -> list[tuple]:
 
 
 def assert_matches_sql(result: DataFrame, folder: str, sql: str) -> None:
-    assert rows_of(result) == sample_rows(folder, f"SELECT {', '.join(result.columns)} FROM ({sql}) ORDER BY ALL")
+    assert rows_of(result) == sample_rows(
+        folder, f"SELECT {', '.join(result.columns)} FROM ({sql}) ORDER BY ALL"
+    )

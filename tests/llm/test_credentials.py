@@ -16,7 +16,12 @@ from tests.llm.corpora import ODD_TEXTS, frame, prose, sample_rows, with_clashes
 
 SAMPLES = "token string, is_random boolean"
 FORMS = [
-    ("assign", r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 2, 12),
+    (
+        "assign",
+        r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""",
+        2,
+        12,
+    ),
     ("access", "AKIA[A-Z0-9]+", 0, 18),
     ("hex", "[0-9a-f]+", 0, 16),
 ]
@@ -45,13 +50,19 @@ def model(spark):
 
 
 def test_lengths_are_judged_and_positions_count_code_points(spark):
-    texts = [f"😀 Token = '{'a' * 16}'", f"é apikey:{'x' * 11} {'0' * 15} AKIA{'X' * 13}", f"AKIA{'X' * 14}"]
+    texts = [
+        f"😀 Token = '{'a' * 16}'",
+        f"é apikey:{'x' * 11} {'0' * 15} AKIA{'X' * 13}",
+        f"AKIA{'X' * 14}",
+    ]
     assert scan(spark, texts) == [[("assign", 11, 27), ("hex", 11, 27)], [], [("access", 0, 18)]]
 
 
 def test_known_forms_in_shuffled_fragments(spark):
     dice = random.Random(1)
-    fragments = ["token", "PassWd", "api_key", "to\u212aen", "secret=", "=", " : ", '"', "'", " ", "\n", "😀"]
+    fragments = [
+        "token", "PassWd", "api_key", "to\u212aen", "secret=", "=", " : ", '"', "'", " ", "\n", "😀"
+    ]
     fragments += ["AKIA", "0123456789", "abcdef", "QWERTY", "x.y-z/+"]
     texts = [*ODD_TEXTS, *("".join(dice.choices(fragments, k=150)) for _ in range(300))]
     expected = list(map(known_spans, texts))
@@ -61,24 +72,37 @@ def test_known_forms_in_shuffled_fragments(spark):
 
 def test_very_long_texts_with_many_secrets_or_one_long_token(spark, model):
     many = " ".join(f"{number:016x}" for number in range(20_000))
-    assert scan(spark, [many, "bade" * 100_000], model) == [known_spans(many), [("hex", 0, 400_000)]]
+    assert scan(spark, [many, "bade" * 100_000], model) == [
+        known_spans(many), [("hex", 0, 400_000)]
+    ]
 
 
 def test_unseen_random_keys_are_found_and_real_identifiers_left_alone(spark, model):
     dice = random.Random(2)
     alphabets = [string.ascii_letters + string.digits, string.ascii_uppercase + string.digits]
-    keys = ["".join(dice.choices(dice.choice(alphabets), k=dice.randint(24, 40))) for _ in range(300)]
-    names = [name for source in (F, spark.range(1), spark.catalog, random) for name in dir(source) if len(name) > 15]
+    keys = [
+        "".join(dice.choices(dice.choice(alphabets), k=dice.randint(24, 40))) for _ in range(300)
+    ]
+    names = [
+        name
+        for source in (F, spark.range(1), spark.catalog, random)
+        for name in dir(source)
+        if len(name) > 15
+    ]
     found = scan(spark, [f"use {token} here" for token in keys + names], model)
     assert sum(spans == [("random", 4, 4 + len(key))] for key, spans in zip(keys, found)) >= 285
     assert sum(map(bool, found[300:])) <= 0.03 * len(names) and len(names) > 80
 
 
 def test_the_ratio_is_the_sum_over_the_pairs_of_characters(spark):
-    samples = [("abab", False), ("a1b2", True), (None, True), ("zz", None), ("", False), ("é é", True)]
+    samples = [
+        ("abab", False), ("a1b2", True), (None, True), ("zz", None), ("", False), ("é é", True)
+    ]
     model = train_randomness_model(frame(spark, samples * 50, SAMPLES))
     ratio = spark.range(1).select(model.log_ratio(F.lit("aba1z+"))).first()[0]
-    assert ratio == pytest.approx(sum(model.log_ratios[pair] for pair in "ab ba a1 1z z+".split()), abs=0.03)
+    assert ratio == pytest.approx(
+        sum(model.log_ratios[pair] for pair in "ab ba a1 1z z+".split()), abs=0.03
+    )
     assert model.log_ratios["ab"] < 0 < model.log_ratios["a1"]
 
 
@@ -87,7 +111,9 @@ def test_rows_keep_their_columns_whatever_their_ids(spark, model):
     found = find_secrets(docs, model)
     assert not re.search("Python|Exchange", plan_of(found))
     assert sorted(found.columns) == sorted(docs.columns)
-    assert rows_of(found.select("doc_id", F.size("spans"), "start")) == [(1, 1, "extra")] * 2 + [(None, 0, "extra")]
+    assert rows_of(found.select("doc_id", F.size("spans"), "start")) == [(1, 1, "extra")] * 2 + [
+        (None, 0, "extra")
+    ]
 
 
 def test_an_empty_table(spark):

@@ -35,7 +35,9 @@ def unigram_figures(training, texts):
 @pytest.fixture(scope="module")
 def grammar(spark):
     dice = random.Random(0)
-    return train_class_model(frame(spark, ((doc, sentence(dice)) for doc in range(200))), n_classes=4)
+    return train_class_model(
+        frame(spark, ((doc, sentence(dice)) for doc in range(200))), n_classes=4
+    )
 
 
 def test_a_move_gains_what_recounting_the_corpus_shows():
@@ -56,7 +58,9 @@ def test_a_move_gains_what_recounting_the_corpus_shows():
 
 def test_exchange_finds_the_planted_classes(grammar):
     class_of = dict(zip(grammar.common_words, grammar.classes[-24:]))
-    found = [{class_of[word] for word in Words(pa.array(kind)).hashes().view(int)} for kind in KINDS]
+    found = [
+        {class_of[word] for word in Words(pa.array(kind)).hashes().view(int)} for kind in KINDS
+    ]
     assert sorted(map(list, found)) == [[1], [2], [3]]
 
 
@@ -74,7 +78,9 @@ def test_the_words_of_a_class_share_its_probability(spark, grammar):
     own, steps = grammar.bigrams[0].argmax(), grammar.transitions()
     known = 1 - 1 / grammar.emission_totals()[own]
     assert steps.sum(axis=1) == pytest.approx(1)
-    assert sum(10**row.score for row in one_word_texts) == pytest.approx(steps[0, own] * known * steps[own, 0])
+    assert sum(10**row.score for row in one_word_texts) == pytest.approx(
+        steps[0, own] * known * steps[own, 0]
+    )
 
 
 def test_counts_are_exact_whether_words_are_broadcast_or_joined(spark):
@@ -84,7 +90,9 @@ def test_counts_are_exact_whether_words_are_broadcast_or_joined(spark):
     docs, results = with_clashes(frame(spark, enumerate(texts))), []
     for words in (10, 10_000):
         options = {"clustered_words": 10, "broadcast_words": words, "max_passes": 2}
-        model = train_class_model(with_clashes(frame(spark, ((None, text) for text in training))), **options)
+        model = train_class_model(
+            with_clashes(frame(spark, ((None, text) for text in training))), **options
+        )
         results.append(rows_of(score_texts(docs, model)))
         assert [row[1:4] for row in results[-1]] == list(unigram_figures(training, texts))
     assert np.array(results[0]) == pytest.approx(np.array(results[1]))

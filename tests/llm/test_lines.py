@@ -35,7 +35,9 @@ def test_short_lines_and_lines_in_four_documents_stay(spark):
 
 
 def test_rows_with_null_or_shared_ids_are_each_cleaned(spark):
-    rows = [(None, f"{FOOTER}\na"), (1, f"b\n{FOOTER}"), (1, f"{FOOTER}\nc"), (2, FOOTER), (2, FOOTER)]
+    rows = [
+        (None, f"{FOOTER}\na"), (1, f"b\n{FOOTER}"), (1, f"{FOOTER}\nc"), (2, FOOTER), (2, FOOTER)
+    ]
     assert [row[:2] for row in cleaned(spark, rows, min_documents=3)] == [
         (1, "b"),
         (1, "c"),

@@ -21,7 +21,9 @@ def reshared_targets(sizes):
     weights = {source: (5, 2, 1)[rank % 3] for rank, source in enumerate(sources)}
     targets, budget = {}, sum(sizes.values())
     while weights:
-        shares = {source: budget * weight / sum(weights.values()) for source, weight in weights.items()}
+        shares = {
+            source: budget * weight / sum(weights.values()) for source, weight in weights.items()
+        }
         full = [source for source, share in shares.items() if share > 3 * sizes[source]]
         if not full:
             return targets | shares
@@ -34,14 +36,18 @@ def reshared_targets(sizes):
 def assert_follows_the_weights(docs, mixed):
     sizes, taken, largest = Counter(), Counter(), Counter()
     for (_, source, text), row in zip(docs, mixed, strict=True):
-        assert row.size == len(words_of(text)) and row.taken in range(0, 3 * row.size + 1, row.size or 1)
+        assert row.size == len(words_of(text)) and row.taken in range(
+            0, 3 * row.size + 1, row.size or 1
+        )
         sizes[source] += row.size
         taken[source] += row.taken
         largest[source] = max(largest[source], row.size)
     targets = reshared_targets(sizes)
     for (_, source, _), row in zip(docs, mixed):
         assert (row.source_size, row.target) == (sizes[source], pytest.approx(targets[source]))
-    assert all(abs(taken[source] - targets[source]) <= largest[source] / 2 + 1e-6 for source in sizes)
+    assert all(
+        abs(taken[source] - targets[source]) <= largest[source] / 2 + 1e-6 for source in sizes
+    )
 
 
 @pytest.mark.parametrize("slice_rows", [1, 10**6])
@@ -62,7 +68,9 @@ def test_capped_sources_pass_their_excess_on(spark, configure, slice_rows):
 
 
 def test_at_every_moment_each_source_has_given_the_integral_of_its_weight(spark):
-    shapes = {"flat": [1.0], "rising": [0.0, 2.0], "late": [0.0, None, 4.0], "dip": [2.0, -1.0, 2.0]}
+    shapes = {
+        "flat": [1.0], "rising": [0.0, 2.0], "late": [0.0, None, 4.0], "dip": [2.0, -1.0, 2.0]
+    }
     integrals = {
         "flat": lambda t: t,
         "rising": lambda t: t**2,
@@ -81,8 +89,17 @@ def test_at_every_moment_each_source_has_given_the_integral_of_its_weight(spark)
 
 
 def test_odd_ids_and_schedules(spark):
-    rows = [(None, "a", "w"), (1, "a", "w"), (1, "a", "w"), (2, "none", "w"), (3, "zero", "w"), (4, "void", "w")]
-    schedules = [("a", [1.0]), ("a", [2.0]), ("zero", [0.0, 0.0]), ("void", None), ("unused", [1.0])]
+    rows = [
+        (None, "a", "w"),
+        (1, "a", "w"),
+        (1, "a", "w"),
+        (2, "none", "w"),
+        (3, "zero", "w"),
+        (4, "void", "w"),
+    ]
+    schedules = [
+        ("a", [1.0]), ("a", [2.0]), ("zero", [0.0, 0.0]), ("void", None), ("unused", [1.0])
+    ]
     plan = plan_curriculum(frame(spark, rows, DOCS), frame(spark, schedules, SCHEDULES))
     found = rows_of(plan.select("doc_id", "target", F.size("positions")))
     assert found == [(1, 6, 2), (1, 6, 2), (2, 0, 0), (3, 0, 0), (4, 0, 0), (None, 6, 2)]

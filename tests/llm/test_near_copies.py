@@ -72,7 +72,9 @@ def test_thresholds_chains_and_odd_texts(spark):
     words, long = [f"w{number}" for number in range(2000)], prose(dice, 150_000)
     exactly, just_below = (words[:79], words[:104]), (words[200:278], words[200:304])
     chain = [words[start : start + 100] for start in range(900, 500, -10)]
-    texts = [*map(" ".join, [*exactly, *just_below, *chain]), *ODD_TEXTS, *ODD_TEXTS, "ONE two three"]
+    texts = [
+        *map(" ".join, [*exactly, *just_below, *chain]), *ODD_TEXTS, *ODD_TEXTS, "ONE two three"
+    ]
     texts += [long, edited(dice, long, 50), long[: len(long) // 2] + prose(dice, 70_000)]
     found = rows_of(group_near_copies(with_clashes(frame(spark, enumerate(texts)))))
     assert found == brute_force(texts)
@@ -88,7 +90,9 @@ def test_crowded_regions_lose_no_link(spark, monkeypatch, forest):
     texts = [edited(dice, original, dice.choice([0, 1, 1, 2, 4, 5, 6])) for _ in range(250)]
     texts += [f"{passage} {prose(dice, dice.randint(7, 40))}" for _ in range(120)]
     dice.shuffle(texts)
-    assert rows_of(group_near_copies(frame(spark, enumerate(texts)), forest=forest)) == brute_force(texts)
+    assert rows_of(
+        group_near_copies(frame(spark, enumerate(texts)), forest=forest)
+    ) == brute_force(texts)
 
 
 def test_a_large_group_is_not_compared_pair_by_pair(spark, monkeypatch):
@@ -102,13 +106,25 @@ def test_a_large_group_is_not_compared_pair_by_pair(spark, monkeypatch):
     monkeypatch.setattr(near_copies, "_confirm", counting)
     dice = random.Random(2)
     original = prose(dice, 200)
-    groups = group_near_copies(frame(spark, ((doc, edited(dice, original, 2)) for doc in range(3000))))
+    groups = group_near_copies(
+        frame(spark, ((doc, edited(dice, original, 2)) for doc in range(3000)))
+    )
     assert rows_of(groups.groupBy("component_id").count()) == [(0, 3000)]
     assert compared.value < 5 * 3000
 
 
 def test_null_and_repeated_ids(spark):
-    rows = [(1, "a"), (1, "a"), (2, "A"), (3, "b"), (3, "c"), (None, "a"), (None, "d"), (4, None), (4, None)]
+    rows = [
+        (1, "a"),
+        (1, "a"),
+        (2, "A"),
+        (3, "b"),
+        (3, "c"),
+        (None, "a"),
+        (None, "d"),
+        (4, None),
+        (4, None),
+    ]
     docs = with_clashes(frame(spark, rows))
     assert rows_of(group_near_copies(docs)) == [
         *[(1, 1, 1, True)] * 2,
@@ -120,7 +136,9 @@ def test_null_and_repeated_ids(spark):
     ]
     kept = drop_near_copies(docs)
     assert kept.columns == docs.columns
-    assert [row[:2] for row in rows_of(kept)] == [(1, "a"), (3, "c"), (4, None), (None, "a"), (None, "d")]
+    assert [row[:2] for row in rows_of(kept)] == [
+        (1, "a"), (3, "c"), (4, None), (None, "a"), (None, "d")
+    ]
 
 
 def test_an_empty_table(spark):

@@ -83,7 +83,9 @@ def assert_gapless(pieces, window):
 def test_every_id_lies_in_exactly_one_piece(spark, encode, pool_tokens):
     dice = random.Random(1)
     texts = [*ODD_TEXTS, prose(dice, 60_000), *(prose(dice, size) for size in range(90))]
-    packed = pack_documents(with_clashes(frame(spark, enumerate(texts))), window=48, pool_tokens=pool_tokens)
+    packed = pack_documents(
+        with_clashes(frame(spark, enumerate(texts))), window=48, pool_tokens=pool_tokens
+    )
     assert "Exchange" not in plan_of(packed)
     pieces, restored = sorted(packed.collect()), defaultdict(list)
     for piece in pieces:
@@ -107,12 +109,18 @@ def test_an_empty_table_has_no_pieces(spark):
 
 def test_sequences_are_padded_unless_their_length_is_a_power_of_two(spark, encode):
     pieces = pack_documents(frame(spark, enumerate(["a b c d", "a b c", None])), window=7, end_id=9)
-    found = [np.frombuffer(ids, "<u4").tolist() for _, _, ids in rows_of(assemble_sequences(pieces, 7, 5))]
+    found = [
+        np.frombuffer(ids, "<u4").tolist()
+        for _, _, ids in rows_of(assemble_sequences(pieces, 7, 5))
+    ]
     assert found == [[*encode("a b c d"), 9, 9, 5], [*encode("a b c"), 9]]
 
 
 def test_the_sample_is_packed_with_little_padding(spark, sample, encode):
-    ids = {doc: [*encode(text), 0] for doc, text in sample_rows(sample, "SELECT doc_id, text FROM documents")}
+    ids = {
+        doc: [*encode(text), 0]
+        for doc, text in sample_rows(sample, "SELECT doc_id, text FROM documents")
+    }
     pieces = packed_pieces(spark, sample).collect()
     for doc_id, start, length, checksum, doc_tokens, _, _ in pieces:
         assert doc_tokens == len(ids[doc_id])

@@ -17,7 +17,9 @@ def by_the_rules(url):
     fitting = [
         rule
         for rule in URL_RULES
-        if f".{host}".endswith(f".{rule.partition('/')[0]}") and path.startswith(rule[rule.index("/") :])
+        if f".{host}".endswith(f".{rule.partition('/')[0]}") and path.startswith(
+            rule[rule.index("/") :]
+        )
     ]
     rule = max(fitting, key=len, default=None)
     return host, path, rule, URL_RULES.get(rule, "allow")
@@ -28,16 +30,35 @@ def canonical(address):
 
 
 def test_the_longest_rule_of_a_host_or_its_parents_decides(spark):
-    urls = [None, "", "example.org/es/", "://", "file:///es/", "http://org/", "http://example.org", "x://org?/es/"]
-    urls += ["HTTP://A.Example.ORG/es/1?q=://#f", "http://myexample.org/es/", "http://example.org/ES/"]
-    urls += ["http://example.org/en/10", "http://example.org/en/2", "http://É.com/de/", "http://a.com:80/fr/"]
-    urls += ["http://a.com#/de/", "http://a.net/?u=http://a.com/de/", f"http://{'a.' * 50_000}com/de/\n"]
+    urls = [
+        None,
+        "",
+        "example.org/es/",
+        "://",
+        "file:///es/",
+        "http://org/",
+        "http://example.org",
+        "x://org?/es/",
+    ]
+    urls += [
+        "HTTP://A.Example.ORG/es/1?q=://#f", "http://myexample.org/es/", "http://example.org/ES/"
+    ]
+    urls += [
+        "http://example.org/en/10",
+        "http://example.org/en/2",
+        "http://É.com/de/",
+        "http://a.com:80/fr/",
+    ]
+    urls += [
+        "http://a.com#/de/", "http://a.net/?u=http://a.com/de/", f"http://{'a.' * 50_000}com/de/\n"
+    ]
     pages = with_clashes(frame(spark, ((page, url, None) for page, url in enumerate(urls)), PAGES))
     found = rows_of(judge_pages(pages, rule_table(spark, URL_RULES)))
     assert [row[1:5] for row in found] == list(map(by_the_rules, urls))
 
 
 def test_declared_addresses_are_found_and_made_absolute(spark):
+    refresh = """<meta content="0; URL='/moved'" http-equiv="Refresh">"""
     cases = {
         canonical("https://b.net/x?a=1&amp;b=2"): "https://b.net/x?a=1&b=2",
         "<LINK href='/top' REL=canonical />": "http://a.net/top",
@@ -45,11 +66,15 @@ def test_declared_addresses_are_found_and_made_absolute(spark):
         canonical("./../../../up/?q=/.."): "http://a.net/up/?q=/..",
         canonical("next.html"): "http://a.net/dir/sub/next.html",
         canonical("?page=2"): "http://a.net/dir/sub/page?page=2",
-        "x" * 2_000_000 + """<meta content="0; URL='/moved'" http-equiv="Refresh">""": "http://a.net/moved",
+        "x" * 2_000_000 + refresh: "http://a.net/moved",
     }
     silent = [None, "", '<meta http-equiv="refresh" content="30">', '<link rel="icon" href="/i">']
-    silent += [f"<!-- {canonical('/old')} -->", f"<script>'{canonical('/js')}'</script>", "<link " * 50_000]
-    pages = frame(spark, ((1, "http://a.net/dir/sub/page?x#y", html) for html in [*cases, *silent]), PAGES)
+    silent += [
+        f"<!-- {canonical('/old')} -->", f"<script>'{canonical('/js')}'</script>", "<link " * 50_000
+    ]
+    pages = frame(
+        spark, ((1, "http://a.net/dir/sub/page?x#y", html) for html in [*cases, *silent]), PAGES
+    )
     assert sorted(row.target for row in declared_links(pages).collect()) == sorted(cases.values())
 
 
@@ -68,8 +93,14 @@ def test_blocks_reach_all_aliases_except_those_that_a_rule_allows(spark, configu
         (9, "http://www.half.net/x", None),
     ]
     hops = [(f"http://hop{hop}.net/", f"http://hop{hop + 1}.net/") for hop in range(20)]
-    hops += [("http://hop20.net/", "http://bad.net/never-crawled"), (None, "http://bad.net/"), ("x", None)]
-    judged = judge_pages(frame(spark, pages, PAGES), rules, frame(spark, hops, "url string, target string"))
+    hops += [
+        ("http://hop20.net/", "http://bad.net/never-crawled"),
+        (None, "http://bad.net/"),
+        ("x", None),
+    ]
+    judged = judge_pages(
+        frame(spark, pages, PAGES), rules, frame(spark, hops, "url string, target string")
+    )
     assert rows_of(judged.drop("host", "path")) == [
         (1, None, "block", "bad.net/"),
         (2, None, "block", "bad.net/"),
@@ -83,10 +114,19 @@ def test_blocks_reach_all_aliases_except_those_that_a_rule_allows(spark, configu
 
 def test_tied_and_broken_rules_and_repeated_rows(spark):
     rules = [("a.net", "/", "block"), ("a.net", "/", "allow"), ("b.net", None, "block")]
-    rules += [(None, "/", "block"), ("", "", "block"), ("a.net", "/x", "maybe"), ("a.net", "/x", None)]
-    pages = [(1, "http://a.net/x", None)] * 2 + [(None, "http://b.net", None), (2, None, canonical("http://b.net"))]
-    judged = judge_pages(frame(spark, pages, PAGES), frame(spark, rules * 2, "host string, path string, verdict string"))
-    assert rows_of(judged.select("page_id", "verdict")) == [(1, "allow"), (1, "allow"), (2, "allow"), (None, "block")]
+    rules += [
+        (None, "/", "block"), ("", "", "block"), ("a.net", "/x", "maybe"), ("a.net", "/x", None)
+    ]
+    pages = [(1, "http://a.net/x", None)] * 2 + [
+        (None, "http://b.net", None), (2, None, canonical("http://b.net"))
+    ]
+    judged = judge_pages(
+        frame(spark, pages, PAGES),
+        frame(spark, rules * 2, "host string, path string, verdict string"),
+    )
+    assert rows_of(judged.select("page_id", "verdict")) == [
+        (1, "allow"), (1, "allow"), (2, "allow"), (None, "block")
+    ]
 
 
 def test_empty_tables(spark):

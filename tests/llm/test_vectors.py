@@ -12,11 +12,19 @@ from reeltally.llm.quantisation import learn_quantiser, learn_rotation, unit_row
 from reeltally.llm.queries import nearest_sign_codes, similar_vector_groups
 from reeltally.llm.vector_copies import group_similar_vectors
 from tests.compare import rows_of
-from tests.llm.corpora import assert_matches_sql, frame, lowest_in_component, sample_rows, with_clashes
+from tests.llm.corpora import (
+    assert_matches_sql,
+    frame,
+    lowest_in_component,
+    sample_rows,
+    with_clashes,
+)
 
 VECTORS = "vec_id long, embedding array<float>, label int"
 CODES = "vec_id long, code binary"
-WITHOUT_DIRECTION = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0], [math.inf] * 2]
+WITHOUT_DIRECTION = [
+    None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0], [math.inf] * 2
+]
 
 
 def turned(random, vectors, cosine):
@@ -27,7 +35,9 @@ def turned(random, vectors, cosine):
 
 def brute_force(vectors, labels):
     units, labels = unit_rows(np.array(vectors, np.float32).astype(float)), np.array(labels)
-    linked = (units @ units.T >= 0.93) & (labels[:, None] == labels) & ~np.eye(len(units), dtype=bool)
+    linked = (units @ units.T >= 0.93) & (labels[:, None] == labels) & ~np.eye(
+        len(units), dtype=bool
+    )
     lowest = lowest_in_component(range(len(units)), np.argwhere(linked).tolist())
     return [(row, linked[row].sum(), lowest[row], row == lowest[row]) for row in lowest]
 
@@ -59,9 +69,14 @@ def test_pairs_right_at_the_threshold_share_a_bucket(dimensions, offset):
 def test_recall_near_the_threshold_and_no_link_below_it(spark):
     random = np.random.default_rng(2)
     originals = random.normal(size=(1000, 64))
-    vectors = np.vstack([originals, turned(random, originals, random.uniform(0.92, 0.94, (1000, 1)))])
+    vectors = np.vstack(
+        [originals, turned(random, originals, random.uniform(0.92, 0.94, (1000, 1)))]
+    )
     labels = np.arange(2000) % 4
-    found, expected = (np.array(rows)[:, 1] for rows in (grouped(spark, vectors, labels, sample_rows=300), brute_force(vectors, labels)))
+    found, expected = (
+        np.array(rows)[:, 1]
+        for rows in (grouped(spark, vectors, labels, sample_rows=300), brute_force(vectors, labels))
+    )
     assert (found <= expected).all()
     assert found.sum() >= 0.95 * expected.sum() > 800
 
@@ -70,14 +85,18 @@ def test_recall_near_the_threshold_and_no_link_below_it(spark):
 def test_every_link_of_a_hot_group_counts_once(spark, block_rows):
     random = np.random.default_rng(3)
     crowd = turned(random, np.repeat(random.normal(size=(1, 32)), 200, axis=0), 0.995)
-    vectors = random.permutation(np.vstack([crowd, crowd[:30], 2 * crowd[:9], random.normal(size=(400, 32))]))
+    vectors = random.permutation(
+        np.vstack([crowd, crowd[:30], 2 * crowd[:9], random.normal(size=(400, 32))])
+    )
     labels = random.choice([1, 1, 1, 2], len(vectors))
     assert grouped(spark, vectors, labels, block_rows=block_rows) == brute_force(vectors, labels)
 
 
 def test_odd_vectors_ids_and_labels(spark):
     lonely = [(row, vector, 1) for row, vector in enumerate(WITHOUT_DIRECTION * 2)]
-    lonely += [(20, [1.0, 0.0], None), (21, [1.0, 0.0], None), (22, [1.0, 0.0, 0.0], 1), (23, [1.0], 1)]
+    lonely += [
+        (20, [1.0, 0.0], None), (21, [1.0, 0.0], None), (22, [1.0, 0.0, 0.0], 1), (23, [1.0], 1)
+    ]
     linked = [(30, [1e-40, 0.0], 1), (31, [3e38, 1.0], 1), (31, [3e38, 1.0], 1)]
     vectors = with_clashes(frame(spark, [*lonely, *linked, (None, [1.0, 0.0], 1)], VECTORS))
     assert rows_of(group_similar_vectors(vectors)) == [
@@ -95,14 +114,18 @@ def test_empty_tables(spark):
 
 
 def test_the_sample_is_grouped_as_by_brute_force(spark, sample):
-    vectors, labels = zip(*sample_rows(sample, "SELECT embedding, label FROM embeddings ORDER BY vec_id"))
+    vectors, labels = zip(
+        *sample_rows(sample, "SELECT embedding, label FROM embeddings ORDER BY vec_id")
+    )
     assert rows_of(similar_vector_groups(spark, sample)) == brute_force(vectors, labels)
 
 
 @pytest.mark.parametrize(("n_rows", "n_bytes"), [(1, 1), (7, 3), (300, 1), (3000, 8), (500, 17)])
 def test_the_index_finds_what_a_full_scan_finds(n_rows, n_bytes):
     random = np.random.default_rng(n_rows)
-    codes, queries = (random.integers(256, size=(rows, n_bytes), dtype=np.uint8) for rows in (n_rows, 20))
+    codes, queries = (
+        random.integers(256, size=(rows, n_bytes), dtype=np.uint8) for rows in (n_rows, 20)
+    )
     _, rows, distances = MultiIndex(codes).search(queries, 10)
     scanned = np.bitwise_count(queries[:, None] ^ codes).sum(axis=2)
     assert rows.tolist() == np.argsort(scanned, kind="stable")[:, :10].ravel().tolist()
@@ -124,9 +147,15 @@ def test_shards_blocks_and_a_hot_code_change_nothing(spark):
     codes = frame(spark, ((row, int(code).to_bytes(2)) for row, code in enumerate(numbers)), CODES)
     expected = []
     for query in range(0, 900, 20):
-        others = sorted((int(numbers[query] ^ code).bit_count(), row) for row, code in enumerate(numbers) if row != query)
+        others = sorted(
+            (int(numbers[query] ^ code).bit_count(), row)
+            for row, code in enumerate(numbers)
+            if row != query
+        )
         expected += [(query, rank, row, far) for rank, (far, row) in enumerate(others[:5], 1)]
-    found = nearest_codes(codes.where("vec_id % 20 = 0"), codes, k=5, shard_rows=200, block_queries=16)
+    found = nearest_codes(
+        codes.where("vec_id % 20 = 0"), codes, k=5, shard_rows=200, block_queries=16
+    )
     assert rows_of(found) == expected
 
 

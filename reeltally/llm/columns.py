@@ -76,11 +76,10 @@ def in_small_batches(texts: DataFrame) -> DataFrame:
     return texts
 
 
-def merge_small_partitions(rows: DataFrame, task_bytes: int = 128 << 20) -> DataFrame:
-    """Give tasks with a high fixed cost about ``task_bytes`` each, unless cores would be idle."""
+def task_count(rows: DataFrame, task_bytes: int = 128 << 20) -> int:
+    """How many tasks ``rows`` are worth: one per ``task_bytes``, or more if cores would be idle."""
     size, cores = input_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(size // task_bytes, min(size // _LEAST_TASK_BYTES, cores), 1)
-    return rows.coalesce(min(tasks, _MOST_TASKS))
+    return min(max(size // task_bytes, min(size // _LEAST_TASK_BYTES, cores), 1), _MOST_TASKS)
 
 
 def bounded_sample(rows: DataFrame, key: str, limit: int) -> DataFrame:

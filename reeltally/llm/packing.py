@@ -22,7 +22,7 @@ from reeltally.llm.arrays import (
     slices_within,
     text_blocks,
 )
-from reeltally.llm.columns import in_small_batches, merge_small_partitions, unstow
+from reeltally.llm.columns import in_small_batches, task_count, unstow
 from reeltally.llm.tokens import BlockTokenizer, read_tokenizer
 
 _NUMBERS = ("start", "length", "doc_tokens", "sequence_id", "offset", "sequence_tokens")
@@ -61,8 +61,9 @@ def pack_documents(
     for name in _NUMBERS:
         schema.add(name, "long")
     pack = partial(_pack_task, read_tokenizer(tokenizer_path), window, end_id, pool_tokens)
-    # Each task leaves a sequence unfilled and has to learn its words anew.
-    pieces = merge_small_partitions(in_small_batches(texts)).mapInArrow(pack, schema.add("ids", "binary"))
+    # Small partitions are merged: each task leaves a sequence unfilled and learns its words anew.
+    texts = in_small_batches(texts).coalesce(task_count(texts))
+    pieces = texts.mapInArrow(pack, schema.add("ids", "binary"))
     task = F.shiftleft(F.spark_partition_id().cast("long"), _SEQUENCE_BITS)
     results = {name: F.col(name) for name in (*_NUMBERS, "ids")}
     return unstow(pieces, **results | {"sequence_id": task + F.col("sequence_id")})

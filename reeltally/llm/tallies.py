@@ -4,44 +4,63 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from reeltally.llm.arrays import Batches, batch_of, binaries_as_rows, rows_as_binaries
-from reeltally.llm.columns import merge_small_partitions
+from reeltally.llm.arrays import Batches, batch_of, binaries_as_rows, numbers_of, rows_as_binaries
+from reeltally.llm.columns import task_count
 
-_TASK_BYTES = 1 << 30
-_SCHEMA = "shard long, counts binary"
+_TASK_BYTES = 16 << 20
+_FAN_IN = 1024
+_SCHEMA = "shard long, team long, counts binary"
+
+Finish = Callable[[int, np.ndarray], np.ndarray]
+
+
+def _as_it_is(shard: int, counts: np.ndarray) -> np.ndarray:
+    return counts
 
 
 def add_up(
-    rows: DataFrame,
-    tally: Callable[[Batches], np.ndarray],
-    finish: Callable[[int, np.ndarray], np.ndarray] = lambda shard, counts: counts,
+    rows: DataFrame, tally: Callable[[Batches], np.ndarray], finish: Finish = _as_it_is
 ) -> np.ndarray:
     """The sum of every task's ``tally``, a matrix of 64-bit counts with one row per shard.
 
-    Each shard is added up by a task of its own, which also applies ``finish`` to it. Only those
-    results are collected, so their size depends neither on the corpus nor on the cluster.
+    Shards are added up apart and in a tree, so that no task sums more than about a thousand parts.
+    The last task of a shard applies ``finish`` to it. Only those results are collected, and their
+    size depends neither on the corpus nor on the cluster.
     """
 
     def count(batches: Batches) -> Iterator[pa.RecordBatch]:
-        shards = tally(batches)
-        yield batch_of(shard=np.arange(len(shards)), counts=rows_as_binaries(shards))
-
-    def combine(batches: Batches) -> Iterator[pa.RecordBatch]:
-        totals = defaultdict(int)
-        for batch in batches:
-            parts = binaries_as_rows(batch["counts"], np.int64)
-            for shard, counts in zip(batch["shard"].to_pylist(), parts):
-                totals[shard] += counts
-        for shard, counts in totals.items():
-            yield batch_of(shard=[shard], counts=[finish(shard, counts).tobytes()])
-
-    tallies = merge_small_partitions(rows, _TASK_BYTES).mapInArrow(count, _SCHEMA)
-    results = tallies.repartition("shard").mapInArrow(combine, _SCHEMA).toArrow()
+        shards, task = tally(batches), TaskContext.get()
+        team = np.full(len(shards), task.partitionId() if task else 0)
+        yield batch_of(shard=np.arange(len(shards)), team=team, counts=rows_as_binaries(shards))
+
+    teams = task_count(rows, _TASK_BYTES)
+    tallies = rows.coalesce(teams).mapInArrow(count, _SCHEMA)
+    while (teams := -(-teams // _FAN_IN)) > 1:
+        tallies = _in_teams(tallies, teams, _as_it_is)
+    results = _in_teams(tallies, 1, finish).toArrow()
     if not results.num_rows:
-        results = pa.Table.from_batches(combine(count([])))
+        results = pa.Table.from_batches(_combine(finish, count([])))
     return binaries_as_rows(results.sort_by("shard")["counts"].combine_chunks(), np.int64)
+
+
+def _in_teams(tallies: DataFrame, teams: int, finish: Finish) -> DataFrame:
+    regrouped = tallies.withColumn("team", F.col("team") % teams).repartition("shard", "team")
+    return regrouped.mapInArrow(partial(_combine, finish), _SCHEMA)
+
+
+def _combine(finish: Finish, batches: Batches) -> Iterator[pa.RecordBatch]:
+    totals = defaultdict(int)
+    for batch in batches:
+        owners = zip(*numbers_of(batch, "shard", "team"))
+        for owner, counts in zip(owners, binaries_as_rows(batch["counts"], np.int64)):
+            totals[owner] += counts
+    for (shard, team), counts in totals.items():
+        yield batch_of(shard=[shard], team=[team], counts=[finish(shard, counts).tobytes()])

@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from reeltally.llm import tallies
 from reeltally.llm.network import fit_temperature, train_network
 from reeltally.llm.quality import drop_poor_documents, score_quality, train_quality_model
 from reeltally.llm.queries import quality_scores
@@ -47,6 +48,14 @@ def test_words_in_the_same_contexts_get_the_same_vectors(spark):
     assert abs(cat @ more) < 0.5 * cat @ dog
 
 
+def test_vectors_are_the_same_when_many_tasks_add_them_up_in_a_tree(spark, monkeypatch):
+    docs = frame(spark, ((label, text) for text, label in labelled_texts(3, 20)))
+    at_once = learn_context_vectors(docs, dimensions=2)
+    monkeypatch.setattr(tallies, "task_count", lambda *_: 5)
+    monkeypatch.setattr(tallies, "_FAN_IN", 2)
+    assert (learn_context_vectors(docs.repartition(5), dimensions=2) == at_once).all()
+
+
 def test_the_network_learns_what_no_line_separates():
     points = np.random.default_rng(0).normal(size=(1200, 2))
     labels = (points.prod(axis=1) > 0).astype(int)
@@ -82,7 +91,10 @@ def test_odd_rows_get_a_score_that_depends_only_on_the_text(spark, model):
 def test_the_whole_of_a_very_long_text_counts(spark, model):
     good = prose(random.Random(2), 200_000)
     texts = [good, good[:50_000] + " spam" * 200_000]
-    assert [row.doc_id for row in drop_poor_documents(frame(spark, enumerate(texts)), model, 0.3).collect()] == [0]
+    assert [
+        row.doc_id
+        for row in drop_poor_documents(frame(spark, enumerate(texts)), model, 0.3).collect()
+    ] == [0]
 
 
 @pytest.mark.parametrize(("labels", "share"), [([], 1 / 2), ([(1, 1)], 2 / 3)])
@@ -97,10 +109,14 @@ def test_held_out_labels_of_the_sample_are_predicted_without_being_seen(spark, s
     labels = dict(sample_rows(sample, "SELECT doc_id, quality FROM labels"))
     rows = sorted(quality_scores(spark, sample).collect())
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 5 == 0) for row in rows)
-    right = [row.predicted == labels[row.doc_id] for row in rows if row.held_out and row.doc_id in labels]
+    right = [
+        row.predicted == labels[row.doc_id] for row in rows if row.held_out and row.doc_id in labels
+    ]
     assert np.mean(right) >= 0.97
 
-    flipped = [(row.doc_id, labels[row.doc_id] ^ row.held_out) for row in rows if row.doc_id in labels]
+    flipped = [
+        (row.doc_id, labels[row.doc_id] ^ row.held_out) for row in rows if row.doc_id in labels
+    ]
     frame(spark, flipped, LABELS).write.parquet(str(tmp_path / "labels.parquet"))
     texts = spark.read.parquet(f"{sample}/documents.parquet").select("doc_id", "text")
     texts.repartition(3).write.parquet(str(tmp_path / "documents.parquet"))

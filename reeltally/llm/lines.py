@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from reeltally.llm.columns import WHITE_SPACE, fingerprint, fold_case, stow, text_or_empty, unstow
 from reeltally.operators.frames import attach
-from reeltally.operators.paths import fits_broadcast
 from reeltally.sources.scratch import Workspace, materialize
 
 
@@ -17,7 +16,7 @@ def drop_repeated_lines(docs: DataFrame, min_documents: int = 5, min_length: int
     Lines end at ``\\n`` and are compared without outer white space and with case folded. One of
     ``min_length`` characters or more that is found in at least ``min_documents`` documents stays
     only in the document with the largest id, as often as it occurs there. Only hashes and positions
-    of lines are shuffled; texts move at most once, to meet the positions that they lose.
+    of lines are shuffled; texts move once, to meet the positions that they lose.
 
     A null or empty text is one empty line and stays as it is; a text that loses all its lines is
     empty. Rows that share an id count as one document, and null is an id below all others. Every
@@ -36,8 +35,8 @@ def drop_repeated_lines(docs: DataFrame, min_documents: int = 5, min_length: int
         )
 
     rows = stow(docs, "doc_id", F.xxhash64("text").alias("version"))
-    losses = losses.hint("broadcast" if fits_broadcast(losses) else "shuffle_hash")
-    return _reassemble(attach(rows, losses, ["doc_id", "version"]))
+    # Hashing the few positions of each partition spares sorting its texts.
+    return _reassemble(attach(rows, losses.hint("shuffle_hash"), ["doc_id", "version"]))
 
 
 def _long_lines(docs: DataFrame, min_length: int) -> DataFrame:

@@ -2,6 +2,7 @@
 
 Documents have a ``doc_id`` and a ``text``; vectors have a ``vec_id`` and an ``embedding``. A word
 is a run of anything but ASCII white space, and folding case changes only the letters A to Z.
+Every operator reads each text in full, however long it is; a single text must fit in memory.
 """
 
 import sys

@@ -19,7 +19,7 @@ def lowest_reachable(links: DataFrame) -> DataFrame:
     """Each ``node`` of the stored links ``(a, b)`` with its ``component``, the lowest it reaches.
 
     A graph that is counted to have at most a million links is labelled by one task, which takes
-    less time than planning a single round of the distributed contraction used beyond that.
+    less time than planning a single step of the distributed contraction used beyond that.
     """
     limit = int(links.sparkSession.conf.get(MAX_TASK_LINKS_SETTING, str(_MAX_TASK_LINKS)))
     if links.count() > limit:

@@ -52,7 +52,8 @@ def find_secrets(
     count code points from 0, without the end. Spans are in order of start, then of the patterns.
 
     A null or empty text has no spans. Every row is scanned on its own, whatever its id, and keeps
-    its columns, except an earlier ``spans``. An empty table gives no rows.
+    its columns, except an earlier ``spans``. Neither texts nor their spans have a limit on length
+    or number. An empty table gives no rows.
     """
     text = F.col("text")
     token = Pattern(RANDOM, f"(?<!{TOKEN_CHARACTER}){TOKEN_CHARACTER}{{{min_length},}}")

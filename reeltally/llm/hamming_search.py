@@ -59,7 +59,8 @@ def nearest_codes(
 
     Ties go to the lower id. With ``skip_self`` a query does not find its own id. Shorter codes are
     filled up with zeros. Rows with a null id or code neither search nor are found, repeated rows
-    count once, and other columns are ignored. With fewer than ``k`` rows, all are returned.
+    count once, and other columns are ignored. With fewer than ``k`` rows, all are returned; if
+    either table is empty, none.
     """
     if k < 1:
         raise ValueError("k must be positive")

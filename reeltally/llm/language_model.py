@@ -124,7 +124,8 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
     ``score`` is the model's log10 probability of the whole text, and ``base_score`` that under
     add-one unigrams. Common words are looked up where the text lies, and the others by a join, so
     the join has no hot keys. A null or blank text is scored as one end mark. Every row is scored
-    on its own, also if its id is null or repeated. Other columns are ignored.
+    on its own and to its last word, also if its id is null or repeated. Other columns are ignored;
+    an empty table gives no rows.
     """
     steps = np.log10(model.transitions() / model.emission_totals())
     tables = model.common_words, np.log10(model.common_counts + 1), model.classes, steps

@@ -20,7 +20,8 @@ def drop_repeated_lines(docs: DataFrame, min_documents: int = 5, min_length: int
 
     A null or empty text is one empty line and stays as it is; a text that loses all its lines is
     empty. Rows that share an id count as one document, and null is an id below all others. Every
-    row is returned with its other columns, except any named like the two counts.
+    row is returned with its other columns, except any named like the two counts. Texts of any
+    length are cleaned in full, and an empty table gives no rows.
     """
     with Workspace() as work:
         lines = work.store(_long_lines(docs, min_length))

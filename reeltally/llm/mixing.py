@@ -49,8 +49,8 @@ def plan_curriculum(
     Null is a source like any other. Nothing is taken from a source without a schedule or with an
     integral of 0, nor is a document of size 0, such as a null or blank text. Null or negative
     weights and sizes are 0, and of several schedules for a source the greatest holds. Every row is
-    planned on its own, also if its id is null or repeated. Columns named like the four new ones are
-    replaced; an empty table gives no rows.
+    planned on its own, also if its id is null or repeated. A long document is never cut. Columns
+    named like the four new ones are replaced; an empty table gives no rows.
     """
     if share < 0 or max_epochs < 1:
         raise ValueError("share must not be negative and max_epochs must be positive")
@@ -82,7 +82,7 @@ def plan_curriculum(
 
 
 def training_order(plan: DataFrame) -> DataFrame:
-    """One row for each of a plan's ``positions``, as its ``position``, sorted by range."""
+    """One row for each of a plan's ``positions``, as its ``position``; range-sorted, ties by id."""
     taken = stow(plan, "doc_id", F.explode("positions").alias("position"))
     return unstow(taken.orderBy("position", "doc_id"), position=F.col("position")).drop("positions")
 

@@ -35,7 +35,8 @@ def group_near_copies(
     A text of fewer than ``shingle_words`` words is one shingle. A null or blank text has none and
     is linked with nothing. An id on several rows stands for all their texts, and each row is
     reported. A row without an id only joins documents with the very same set; failing that, its
-    component is null and it is kept. Other columns are ignored; an empty table gives no rows.
+    component is null and it is kept. Very long texts count with all their shingles. Other columns
+    are ignored; an empty table gives no rows.
     """
     if not 0 < threshold <= 1 or shingle_words < 1:
         raise ValueError("threshold must lie in (0, 1] and shingle_words must be positive")

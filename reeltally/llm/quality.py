@@ -67,7 +67,7 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
 
     Null, empty and blank texts all get one score, that of a text without words. Equal texts get
     equal scores. Every row is returned with its columns, except an earlier ``score``; nothing is
-    shuffled.
+    shuffled. In a very long text all words weigh alike. An empty table gives no rows.
     """
     contexts, network = docs.sparkSession.sparkContext.broadcast(model.contexts), model.network
 

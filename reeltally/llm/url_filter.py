@@ -40,6 +40,7 @@ def judge_pages(
     A null address, or one without a host, has no rule and no alias and is allowed. Null ``html``
     declares nothing. Every row is judged, also if its id is null or repeated. Rules with a null
     host or an unknown verdict are left out, and a null path fits all. Other columns are ignored.
+    Pages and addresses of any length are read in full, and an empty table gives no rows.
     """
     with Workspace() as work:
         given = [] if redirects is None else [redirects.select("url", "target")]

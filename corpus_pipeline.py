@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage is a function of the session, the documents that the stage before it kept, and the folder
-of the tables. All but the last return the columns that they were given. They treat null, empty and
-repeated rows as their operators describe, and an empty table passes through all five.
+of the tables. All but the last return the columns that they were given, extra ones included. Each
+reads whole texts of any length, and an empty table passes through all five.
 """
 
 from __future__ import annotations
@@ -21,12 +21,18 @@ from reeltally.sources.scratch import Workspace, materialize
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects."""
+    """Drop the documents that the quality classifier rejects.
+
+    Only the text decides, so repeated rows stay or go together, as do all null and blank texts.
+    """
     return drop_poor_documents(docs, fit_quality_model(spark, docs, sf_dir), MIN_QUALITY)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take boilerplate lines out of the texts, and correct ``n_chars`` where any went."""
+    """Take boilerplate lines out of the texts, and correct ``n_chars`` where any went.
+
+    Every row stays, even if no line is left of it. Null and empty texts are not changed.
+    """
     cleaned = drop_repeated_lines(stow(docs, "doc_id", "text"))
     row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
@@ -36,19 +42,28 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
+    """Keep one document of each group of near copies, the one with the lowest id.
+
+    Null and blank texts are in no group, and rows without an id stay. A repeated id stays once.
+    """
     return drop_near_copies(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document as often as the curriculum takes it, up to three times, in training order."""
+    """Each document as often as the curriculum takes it, up to three times, in training order.
+
+    Documents without words are never taken. Null is a source, and repeated rows count separately.
+    """
     schedules = cycle_schedules(docs, CURRICULUM)
     plan = plan_curriculum(stow(docs, "doc_id", "source", "text"), schedules)
     return unstow(training_order(plan))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize and pack. ``shard`` names each piece's input file; they sort in training order."""
+    """Tokenize and pack. ``shard`` names each piece's input file; they sort in training order.
+
+    Each repeat of a document is packed anew, and a null or empty text is one end token.
+    """
     shard = F.substring_index(F.input_file_name(), "/", -1)
     return pack_documents(docs.withColumn("shard", shard), carry=("doc_id", "shard"))
 

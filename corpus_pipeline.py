@@ -7,7 +7,8 @@ reads whole texts of any length, and an empty table passes through all five.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltally.llm.columns import stow, unstow
@@ -64,8 +65,15 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     Each repeat of a document is packed anew, and a null or empty text is one end token.
     """
-    shard = F.substring_index(F.input_file_name(), "/", -1)
-    return pack_documents(docs.withColumn("shard", shard), carry=("doc_id", "shard"))
+    return pack_documents(docs.withColumn("shard", _file_name(docs)), carry=("doc_id", "shard"))
+
+
+def _file_name(docs: DataFrame) -> Column:
+    """The file that each row is read from; null for rows that do not come straight from files."""
+    try:
+        return docs.metadataColumn("_metadata")["file_name"]
+    except AnalysisException:
+        return F.lit(None).cast("string")
 
 
 STAGES = [

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,16 +14,22 @@ from reeltally.sources.scratch import Workspace, materialize
 _STEPS_PER_TABLE = 8
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(
+    edges: DataFrame, choose_targets: Callable[[DataFrame, int], DataFrame] | None = None
+) -> DataFrame:
     """``node``, ``component`` (its lowest node) and ``size`` for each end of an edge ``(a, b)``.
 
     Randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into the neighbour
     with the lowest hash. The graph shrinks by a constant factor each time, long chains included.
+
+    ``choose_targets`` may look further than the neighbours. Given the edges and a seed, it returns
+    each ``node`` once, with a ``target`` in the same component.
     """
+    choose_targets = choose_targets or _lowest_neighbours
     with Workspace() as work:
         edges, merges = work.store(edges.select("a", "b")), []
         while not (merges and edges.isEmpty()):
-            merges.append(work.store(_merge_targets(edges, seed=len(merges))))
+            merges.append(work.store(choose_targets(edges, len(merges))))
             edges = work.replace(edges, _contract(edges, merges[-1]))
 
         # Going back from the smallest graph, only the last join is as large as the input.
@@ -37,7 +45,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         return materialize(attach(labels, components, ["target"]).drop("target"))
 
 
-def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
+def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     ends = [
         F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("id"))
         for end in ("a", "b")

@@ -3,28 +3,29 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from reeltally.llm.arrays import Batches, batch_of, numbers_of
+from reeltally.llm.columns import task_count
+from reeltally.llm.words import scramble
 from reeltally.operators.graphs import connected_components
 
-MAX_TASK_LINKS_SETTING = "spark.reeltally.maxTaskLinks"
-_MAX_TASK_LINKS = 1_000_000
+_TASK_BYTES = 32 << 20
 
 
-def lowest_reachable(links: DataFrame) -> DataFrame:
-    """Each ``node`` of the stored links ``(a, b)`` with its ``component``, the lowest it reaches.
+def lowest_reachable(links: DataFrame, block_links: int = 1 << 18) -> DataFrame:
+    """Each ``node`` of the links ``(a, b)`` with its ``component``, the lowest it reaches; stored.
 
-    A graph that is counted to have at most a million links is labelled by one task, which takes
-    less time than planning a single step of the distributed contraction used beyond that.
+    In each round, tasks run union-find over blocks of about ``block_links``, and a node merges into
+    the node of lowest hash that any block connects it to. Rounds repeat until no link is left, so
+    neither the graph nor any one component has to fit in a task.
     """
-    limit = int(links.sparkSession.conf.get(MAX_TASK_LINKS_SETTING, str(_MAX_TASK_LINKS)))
-    if links.count() > limit:
-        return connected_components(links).select("node", "component")
-    return links.select("a", "b").coalesce(1).mapInArrow(_label, "node long, component long")
+    return connected_components(links, partial(_block_roots, block_links)).drop("size")
 
 
 def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
@@ -36,9 +37,29 @@ def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
             roots[:] = further
 
 
-def _label(batches: Batches) -> Iterator[pa.RecordBatch]:
-    if ends := [np.stack(numbers_of(batch, "a", "b")) for batch in batches]:
-        nodes, places = np.unique(np.hstack(ends), return_inverse=True)
-        roots = np.arange(len(nodes))
+def _block_roots(block_links: int, links: DataFrame, seed: int) -> DataFrame:
+    offer, schema = partial(_offer_roots, block_links, seed), "node long, root long, hash long"
+    offers = links.coalesce(task_count(links, _TASK_BYTES)).mapInArrow(offer, schema)
+    return offers.groupBy("node").agg(F.min_by("root", "hash").alias("target"))
+
+
+def _offer_roots(block_links: int, seed: int, batches: Batches) -> Iterator[pa.RecordBatch]:
+    for ends in _blocks(batches, block_links):
+        # The hash is one-to-one, so it tells nodes apart and puts them in a random order.
+        shuffled = scramble(scramble(ends.view(np.uint64)) + seed).view(np.int64)
+        hashes, firsts, places = np.unique(shuffled, return_index=True, return_inverse=True)
+        nodes, roots = ends.ravel()[firsts], np.arange(len(hashes))
         unite(roots, *places.reshape(2, -1))
-        yield batch_of(node=nodes, component=nodes[roots])
+        yield batch_of(node=nodes, root=nodes[roots], hash=hashes[roots])
+
+
+def _blocks(batches: Batches, block_links: int) -> Iterator[np.ndarray]:
+    """The two ends of consecutive links as two rows, from batches gathered to ``block_links``."""
+    parts = []
+    for batch in batches:
+        parts.append(np.stack(numbers_of(batch, "a", "b")))
+        if sum(part.shape[1] for part in parts) >= block_links:
+            yield np.hstack(parts)
+            parts = []
+    if parts:
+        yield np.hstack(parts)

@@ -96,7 +96,7 @@ class _Search:
         self._texts = work.store(self._among(docs.toDF("node", "text"), self._leaves))
         self._tried = work.store(forest.deepest_neighbours(self._leaves))
         self._links = self._confirmed(self._tried, self._texts)
-        self._components = work.store(lowest_reachable(self._links))
+        self._components = lowest_reachable(self._links)
 
     def with_component(self, rows: DataFrame) -> DataFrame:
         """Add the ``component`` that each row's ``node`` is known to be in."""
@@ -124,10 +124,15 @@ class _Search:
             pairs = likely.select("a", "b")
             if not pairs.isEmpty():
                 found = self._confirmed(pairs.join(self._tried, ["a", "b"], "left_anti"), texts)
-                self._tried, self._links = self._tried.union(pairs), self._links.union(found)
-                self._components = work.replace(self._components, lowest_reachable(self._links))
+                self._tried = self._tried.union(pairs)
+                self._add_links(found)
             most, has_more = most * _WIDENING, not likely.where("has_more").isEmpty()
 
+    def _add_links(self, found: DataFrame) -> None:
+        if not found.isEmpty():
+            self._links = self._links.union(found)
+            self._components = lowest_reachable(self._links)
+
     def _among(self, rows: DataFrame, others: DataFrame) -> DataFrame:
         wanted = self._work.store(others.select("node").distinct())
         return rows.join(id_lookup(wanted), "node", "left_semi")

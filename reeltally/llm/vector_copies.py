@@ -72,7 +72,7 @@ def group_similar_vectors(
 
         stars = found.where("node != root").selectExpr("root a", "node b").distinct()
         degrees = found.groupBy("node").agg(F.sum("n_links").alias("to_others"))
-        linked = degrees.join(lowest_reachable(work.store(stars)), "node")
+        linked = degrees.join(lowest_reachable(stars), "node")
         groups = nodes.select("digest", "node", "copies").join(linked, "node", "left")
         component = F.coalesce("component", "node", "vec_id")
         return materialize(

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from reeltally.llm import columns, near_copies
-from reeltally.llm.components import MAX_TASK_LINKS_SETTING, lowest_reachable
+from reeltally.llm.components import lowest_reachable
 from reeltally.llm.definitions import NEAR_COPY_GROUPS_SQL
 from reeltally.llm.forest import Forest
 from reeltally.llm.near_copies import drop_near_copies, group_near_copies
@@ -145,13 +145,17 @@ def test_an_empty_table(spark):
     assert drop_near_copies(frame(spark, [])).collect() == []
 
 
-@pytest.mark.parametrize("task_links", [0, 1000])
-def test_components_are_the_same_in_one_task_and_in_many(spark, configure, task_links):
-    configure({MAX_TASK_LINKS_SETTING: task_links})
+@pytest.mark.parametrize("block_links", [16, 1000])
+def test_components_are_the_same_in_one_block_and_in_many(spark, configure, block_links):
+    configure({"spark.sql.execution.arrow.maxBytesPerBatch": 128})
     dice = random.Random(3)
     links = [(dice.randrange(-50, 150), dice.randrange(-50, 150)) for _ in range(110)]
+    links += [(node, node + 1) for node in range(200, 300)]
+    links += [(2**63 - 1, node) for node in (-(2**63), *range(400, 450))] + [(900, 900)] * 2
+    dice.shuffle(links)
     expected = lowest_in_component({node for link in links for node in link}, links)
-    assert dict(lowest_reachable(frame(spark, links, "a long, b long")).collect()) == expected
+    found = lowest_reachable(frame(spark, links, "a long, b long"), block_links)
+    assert rows_of(found) == sorted(expected.items())
 
 
 def test_the_sample_matches_plain_sql(spark, sample):

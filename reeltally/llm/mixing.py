@@ -12,12 +12,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reeltally.functions.numbers import or_zero
-from reeltally.llm.columns import stow, unstow, word_count
+from reeltally.llm.columns import stow, task_count, unstow, word_count
 from reeltally.operators.frames import attach, overall
 from reeltally.operators.ordered import OrderedGroups, sum_before
 from reeltally.sources.scratch import Workspace, materialize
 
-_SLICE_BITS = 10
+_SLICE_BYTES = 32 << 20
+_LEAST_SLICE_BITS, _MOST_SLICE_BITS = 10, 22
 
 
 def cycle_schedules(docs: DataFrame, cycle: Sequence[Sequence[float]]) -> DataFrame:
@@ -56,17 +57,20 @@ def plan_curriculum(
         raise ValueError("share must not be negative and max_epochs must be positive")
     size = F.greatest((word_count() if size is None else size).cast("long"), F.lit(0))
     rows = stow(docs, "doc_id", "source", size.alias("size"))
-    # A source is shuffled slice by slice, so that no task has to sort all of it.
+    # A source is read in the order of its tickets. It is sorted in slices that share their leading
+    # bits, so no task has all of it, and the number of slices has no effect on the result.
     rows = rows.withColumn("ticket", F.xxhash64(F.lit(seed), "doc_id", "size"))
-    rows = rows.withColumn("slice", F.xxhash64("source", F.shiftright("ticket", 64 - _SLICE_BITS)))
+    rows = rows.withColumn("lead", F.shiftright("ticket", 64 - _slice_bits(docs)))
+    rows = rows.withColumn("slice", F.xxhash64("source", "lead"))
 
     with Workspace() as work:
-        slices = work.store(rows.groupBy("source", "slice").agg(F.sum("size").alias("size")))
+        slices = rows.groupBy("source", "lead", "slice")
+        slices = work.store(slices.agg(F.sum("size").alias("size")))
         sizes = slices.groupBy("source").agg(F.sum("size").alias("source_size"))
         sources = work.store(attach(sizes, _integrated(schedules), ["source"]))
-        slices = slices.withColumn("slice_start", _size_before("source", "slice"))
+        slices = slices.withColumn("slice_start", _size_before("source", "lead"))
         slices = attach(slices, _with_targets(sources, share, max_epochs), ["source"])
-        slices = materialize(slices.drop("source", "size"))
+        slices = materialize(slices.drop("source", "lead", "size"))
 
     start = _size_before("slice", "ticket", "doc_id")
     placed = rows.join(slices.hint("shuffle_hash"), "slice")
@@ -87,6 +91,12 @@ def training_order(plan: DataFrame) -> DataFrame:
     return unstow(taken.orderBy("position", "doc_id"), position=F.col("position")).drop("positions")
 
 
+def _slice_bits(docs: DataFrame) -> int:
+    """Enough bits to keep slices small even if one source holds all of ``docs``."""
+    wanted = task_count(docs, _SLICE_BYTES).bit_length()
+    return min(max(wanted, _LEAST_SLICE_BITS), _MOST_SLICE_BITS)
+
+
 def _size_before(group: str, *order: str) -> Column:
     up_to_here = Window.partitionBy(group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return F.sum("size").over(up_to_here) - F.col("size")

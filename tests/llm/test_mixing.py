@@ -6,6 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from reeltally.llm import columns, mixing
 from reeltally.llm.mixing import cycle_schedules, plan_curriculum, training_order
 from reeltally.llm.queries import CURRICULUM, curriculum_mix
 from reeltally.operators.ordered import MIN_SLICE_ROWS_SETTING
@@ -88,6 +89,15 @@ def test_at_every_moment_each_source_has_given_the_integral_of_its_weight(spark)
     assert set(Counter(row.doc_id for row in rows).values()) == {2}
 
 
+def test_the_finer_slices_of_a_huge_corpus_give_the_same_plan(spark, monkeypatch):
+    docs = frame(spark, ((doc, "ab"[doc % 2], "w " * (doc % 7)) for doc in range(3000)), DOCS)
+    schedules = frame(spark, [("a", [1.0, 3.0]), ("b", [1.0])], SCHEDULES)
+    coarse = sorted(plan_curriculum(docs, schedules).collect())
+    monkeypatch.setattr(columns, "input_bytes", lambda rows: 100 << 40)
+    assert (100 << 40) >> mixing._slice_bits(docs) <= 32 << 20
+    assert sorted(plan_curriculum(docs, schedules).collect()) == coarse
+
+
 def test_odd_ids_and_schedules(spark):
     rows = [
         (None, "a", "w"),

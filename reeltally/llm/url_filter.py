@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reeltally.llm.columns import fold_case
+from reeltally.llm.columns import fold_case, text_or_empty
 from reeltally.llm.urls import canonical_form, declared_links, host_of, path_of
 from reeltally.operators.frames import attach, union_all
 from reeltally.operators.graphs import connected_components
@@ -53,7 +53,8 @@ def judge_pages(
 
         edges = links.select(canonical_form(url), canonical_form(F.col("target"))).toDF("a", "b")
         aliases = connected_components(edges.where("a != b")).select("node", "component")
-        ruled = attach(addresses, _deciding_rules(addresses, rules), ["host", "path"])
+        deciding = _deciding_rules(addresses, work.store(_usable_rules(rules)))
+        ruled = attach(addresses, deciding, ["host", "path"])
         ruled = attach(ruled, aliases, ["node"]).withColumn("node", F.coalesce("component", "node"))
         ruled = work.store(ruled.drop("component"))
 
@@ -67,25 +68,31 @@ def judge_pages(
         return materialize(judged["page_id", "host", "path", "rule", "verdict", "blocked_by"])
 
 
+def _usable_rules(rules: DataFrame) -> DataFrame:
+    """Each well-formed rule as the ``ending`` of a host, the ``start`` of a path and a verdict."""
+    return rules.where(F.col("verdict").isin(ALLOW, BLOCK) & (F.col("host") != "")).select(
+        fold_case(F.col("host")).alias("ending"), text_or_empty("path").alias("start"), "verdict"
+    )
+
+
 def _deciding_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
     """The ``rule`` and ``verdict`` for each ``host`` and ``path`` that any rule fits.
 
-    Hosts meet rules by their endings, so the rules may be a table of any size.
+    An address looks up its host's endings, and then its path cut to each length that their rules
+    have. Its cost is thus bounded by its own length, however many rules its host has.
     """
-    rules = rules.where(F.col("verdict").isin(ALLOW, BLOCK) & (F.col("host") != "")).select(
-        fold_case(F.col("host")).alias("ending"), F.coalesce(
-            "path", F.lit("")
-        ).alias("start"), "verdict"
-    )
+    cuts = rules.groupBy("ending").agg(F.collect_set(F.length("start")).alias("cuts"))
     most_labels = rules.agg(F.max(_labels_in("ending"))).first()[0] or 1
     endings = F.transform(
         F.sequence(F.lit(1), F.least(_labels_in("host"), F.lit(most_labels))),
         lambda count: F.call_function("substring_index", F.col("host"), F.lit("."), -count),
     )
+    hosts = addresses.select("host", "path", F.explode(endings).alias("ending"))
     fitting = (
-        addresses.select("host", "path", F.explode(endings).alias("ending"))
-        .join(rules, "ending")
-        .where(F.startswith("path", "start"))
+        attach(hosts, cuts, ["ending"], "inner")
+        .withColumn("cut", F.explode(F.filter("cuts", lambda cut: cut <= F.length("path"))))
+        .select("host", "path", "ending", F.left("path", "cut").alias("start"))
+        .join(rules, ["ending", "start"])
         .withColumn("rule", F.concat("ending", "start"))
     )
     precedence = F.struct(F.length("rule"), F.col("verdict") == ALLOW, "rule", "verdict")

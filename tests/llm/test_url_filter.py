@@ -57,6 +57,17 @@ def test_the_longest_rule_of_a_host_or_its_parents_decides(spark):
     assert [row[1:5] for row in found] == list(map(by_the_rules, urls))
 
 
+def test_one_host_with_very_many_rules_and_pages(spark):
+    # Trying each of these rules on each page would take 2.5 billion comparisons.
+    numbers = spark.range(50_000)
+    pages = numbers.selectExpr("id page_id", "'http://m.big.net/é' || id || '.html' url", "'' html")
+    verdict = "if(id % 3 = 0, 'block', 'allow') verdict"
+    rules = numbers.selectExpr("'big.net' host", "'/é' || id path", verdict)
+    assert rows_of(judge_pages(pages, rules).select("page_id", "rule", "verdict")) == [
+        (page, f"big.net/é{page}", "allow" if page % 3 else "block") for page in range(50_000)
+    ]
+
+
 def test_declared_addresses_are_found_and_made_absolute(spark):
     refresh = """<meta content="0; URL='/moved'" http-equiv="Refresh">"""
     cases = {

@@ -24,6 +24,7 @@ from reeltally.llm.arrays import (
 )
 from reeltally.llm.columns import in_small_batches, task_count, unstow
 from reeltally.llm.tokens import BlockTokenizer, read_tokenizer
+from reeltally.sources.scratch import materialize
 
 _NUMBERS = ("start", "length", "doc_tokens", "sequence_id", "offset", "sequence_tokens")
 _TEXT_BYTES_AT_ONCE = 4 << 20
@@ -53,6 +54,9 @@ def pack_documents(
     A null or empty text is the single ``end_id``. Every row is packed, whether or not its id is
     null or repeated; pieces of equal length keep the input's order. Other columns are ignored, and
     an empty table gives no pieces.
+
+    The layout follows the order of a task's rows, which after a shuffle can differ from attempt to
+    attempt. Store the pieces before regrouping them, as :func:`assemble_sequences` does.
     """
     if window < 1 or not carry:
         raise ValueError("window must be positive and at least one column must be carried")
@@ -72,8 +76,10 @@ def pack_documents(
 def assemble_sequences(pieces: DataFrame, window: int = 1024, pad_id: int = 0) -> DataFrame:
     """One row per ``sequence_id`` with its ``n_tokens`` and its ``ids``, padded to ``window``.
 
-    A sequence whose length is a power of two batches well as it is, and is left unpadded.
+    A sequence whose length is a power of two batches well as it is, and is left unpadded. The
+    pieces are stored first, so that losing an executor cannot mix two layouts of the same rows.
     """
+    pieces = materialize(pieces.select("sequence_id", "offset", "length", "ids"))
     in_order = F.array_sort(F.collect_list(F.struct("offset", "ids")))["ids"]
     sequences = pieces.groupBy("sequence_id").agg(
         F.sum("length").alias("n_tokens"),

@@ -116,6 +116,20 @@ def test_sequences_are_padded_unless_their_length_is_a_power_of_two(spark, encod
     assert found == [[*encode("a b c d"), 9, 9, 5], [*encode("a b c"), 9]]
 
 
+def test_sequences_stay_whole_when_a_rerun_gets_its_rows_in_another_order(spark, encode):
+    def in_any_order(batches):
+        for batch in batches:
+            yield batch.take(np.random.default_rng().permutation(len(batch)))
+
+    texts = [f" {number}" for number in range(100)]
+    docs = frame(spark, enumerate(texts)).coalesce(1)
+    pieces = pack_documents(docs.mapInArrow(in_any_order, docs.schema), window=4)
+    sequences = assemble_sequences(pieces, 4)
+    halves = (sequences.where(f"sequence_id % 2 = {half}").collect() for half in range(2))
+    ids = np.frombuffer(b"".join(row.ids for half in halves for row in half), "<u4")
+    assert sorted(ids) == sorted(token for text in texts for token in [*encode(text), 0])
+
+
 def test_the_sample_is_packed_with_little_padding(spark, sample, encode):
     ids = {
         doc: [*encode(text), 0]

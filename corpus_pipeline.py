@@ -61,19 +61,22 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize and pack. ``shard`` names each piece's input file; they sort in training order.
+    """Tokenize and pack. Read by ``shard`` and ``sequence_id``, the pieces follow the curriculum.
 
     Each repeat of a document is packed anew, and a null or empty text is one end token.
     """
-    return pack_documents(docs.withColumn("shard", _file_name(docs)), carry=("doc_id", "shard"))
+    sharded = docs.withColumn("shard", _input_shard(docs))
+    return pack_documents(sharded, carry=("doc_id", "shard"), shard="shard")
 
 
-def _file_name(docs: DataFrame) -> Column:
-    """The file that each row is read from; null for rows that do not come straight from files."""
+def _input_shard(docs: DataFrame) -> Column:
+    """A name for each row's file and split that sorts as they were written; null without files."""
     try:
-        return docs.metadataColumn("_metadata")["file_name"]
+        file = docs.metadataColumn("_metadata")
     except AnalysisException:
         return F.lit(None).cast("string")
+    number = F.lpad(F.regexp_extract(file["file_name"], r"\d+", 0), 10, "0")
+    return F.format_string("part-%s-%015d", number, file["file_block_start"])
 
 
 STAGES = [

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from collections.abc import Generator, Iterator, Sequence
 from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -30,6 +31,7 @@ _NUMBERS = ("start", "length", "doc_tokens", "sequence_id", "offset", "sequence_
 _TEXT_BYTES_AT_ONCE = 4 << 20
 _TOKENS_PER_BATCH = 1 << 18
 _SEQUENCE_BITS = 36
+_LEAST_SHARD_WINDOWS = 256
 
 
 def pack_documents(
@@ -39,13 +41,17 @@ def pack_documents(
     end_id: int = 0,
     carry: Sequence[str] = ("doc_id",),
     pool_tokens: int = 1 << 22,
+    shard: str | None = None,
 ) -> DataFrame:
     """Tokenize every text, append ``end_id`` and lay the ids into sequences of ``window`` at most.
 
     A document is cut into full windows and one shorter rest. The rests go, longest first, into the
     open sequence that they fill best. Tasks do that for one pool of about ``pool_tokens``
-    consecutive tokens after another, so nothing is shuffled, and documents that lie far apart in
-    the input, as in a curriculum, never share a sequence.
+    consecutive tokens after another, so nothing is shuffled.
+
+    A task may read files from distant parts of an ordered input, such as a curriculum. A pool
+    therefore also ends where the value in the column ``shard`` changes. Only a shard of under 256
+    windows is packed together with the next, so that many tiny ones do not add padding.
 
     Returns one row per piece: the ``carry`` columns, its ``start`` in the document, its ``length``,
     ``doc_tokens``, ``sequence_id`` (unique, with gaps), its ``offset`` in the sequence,
@@ -60,7 +66,11 @@ def pack_documents(
     """
     if window < 1 or not carry:
         raise ValueError("window must be positive and at least one column must be carried")
-    texts = docs.select(F.struct(*carry).alias("row"), F.make_valid_utf8("text").alias("text"))
+    texts = docs.select(
+        F.struct(*carry).alias("row"),
+        F.xxhash64(shard or F.lit(0)).alias("shard"),
+        F.make_valid_utf8("text").alias("text"),
+    )
     schema = StructType([texts.schema["row"]])
     for name in _NUMBERS:
         schema.add(name, "long")
@@ -140,17 +150,29 @@ def _pack_task(
     tokenizer: str, window: int, end_id: int, pool_tokens: int, batches: Batches
 ) -> Iterator[pa.RecordBatch]:
     encoder, pool, sequences = BlockTokenizer(tokenizer), [], 0
-    for block in text_blocks(batches, min(_TEXT_BYTES_AT_ONCE, pool_tokens)):
+    shard, shard_tokens = None, 0
+    for block in text_blocks(_cut_at_shards(batches), min(_TEXT_BYTES_AT_ONCE, pool_tokens)):
+        earlier, shard = shard, block["shard"][0].as_py()
+        starts_anew = shard != earlier and shard_tokens >= _LEAST_SHARD_WINDOWS * window
+        if starts_anew or sum(len(part.ids) for part in pool) >= pool_tokens:
+            sequences += yield from _pack_pool(pool, window, sequences)
+            pool = []
         tokens, offsets = encoder.encode(block["text"])
         rows = block["row"].take(np.arange(len(block)))
         pool.append(_Tokenized(rows, np.diff(offsets) + 1, np.insert(tokens, offsets[1:], end_id)))
-        if sum(len(part.ids) for part in pool) >= pool_tokens:
-            sequences += yield from _pack_pool(pool, window, sequences)
-            pool = []
+        shard_tokens = len(pool[-1].ids) + (0 if starts_anew else shard_tokens)
     if pool:
         yield from _pack_pool(pool, window, sequences)
 
 
+def _cut_at_shards(batches: Batches) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        shards = batch["shard"].to_numpy()
+        changes = np.flatnonzero(shards[1:] != shards[:-1]) + 1
+        for start, stop in pairwise([0, *changes.tolist(), len(batch)]):
+            yield batch[start:stop]
+
+
 class _Tokenized(NamedTuple):
     """Whole documents: a copy of their carried columns, their token counts and all their ids."""
 

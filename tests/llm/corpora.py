@@ -33,7 +33,9 @@ ODD_TEXTS = [
 ]
 
 # Names that the operators use for results or while they work.
-CLASHING = "row key size score spans position positions start length kept label node ids a".split()
+CLASHING = (
+    "row key size score spans position positions start length kept label node ids shard a".split()
+)
 
 
 def frame(spark: SparkSession, rows: Iterable[tuple], schema: str = DOCS) -> DataFrame:

@@ -103,6 +103,16 @@ def test_null_and_repeated_ids_are_packed_row_by_row(spark):
     assert found == [(1, 2, 0, 0), (1, 2, 0, 2), (None, 1, 0, 6), (None, 2, 0, 4)]
 
 
+@pytest.mark.parametrize(("shard_rows", "n_sequences", "n_mixed"), [(601, 602, 0), (3, 3, 1)])
+def test_only_tiny_shards_share_a_sequence(spark, shard_rows, n_sequences, n_mixed):
+    rows = [(part, "a") for part in (None, "late") for _ in range(shard_rows)]
+    docs = frame(spark, rows, "part string, text string").coalesce(1)
+    pieces = pack_documents(docs, window=4, carry=["part"], shard="part").collect()
+    parts = Counter(sequence for sequence, _ in {(row.sequence_id, row.part) for row in pieces})
+    assert (len(parts), parts.total() - len(parts)) == (n_sequences, n_mixed)
+    assert assert_gapless(pieces, 4).total() == 2 * len(rows)
+
+
 def test_an_empty_table_has_no_pieces(spark):
     assert pack_documents(frame(spark, [])).collect() == []
 

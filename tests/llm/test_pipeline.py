@@ -4,7 +4,7 @@ from collections import Counter
 
 import pytest
 
-from corpus_pipeline import STAGES, run
+from corpus_pipeline import STAGES, pack_sequences, run
 from reeltally.llm.near_copies import group_near_copies
 from reeltally.sources.scratch import materialize
 from tests.llm.corpora import ODD_TEXTS, frame, sample_rows, with_clashes, words_of
@@ -44,6 +44,17 @@ def test_each_stage_works_on_what_the_last_one_kept(spark, sample):
     assert all(piece.shard.startswith("part-") for piece in pieces)
 
 
+def test_sequences_follow_the_order_in_which_the_documents_were_written(spark, configure):
+    configure({"spark.sql.files.minPartitionNum": 1})
+    text = "repeat('word ', cast(300 + id * 7 % 400 as int)) text"
+    docs = materialize(spark.range(0, 3000, 1, 3).selectExpr("id doc_id", text))
+    pieces = pack_sequences(spark, docs, "").collect()
+    in_order = sorted(pieces, key=lambda piece: (piece.shard, piece.sequence_id))
+    assert [piece.doc_id // 1000 for piece in in_order] == [doc // 1000 for doc in range(3000)]
+    places = {(piece.sequence_id, piece.shard) for piece in pieces}
+    assert len(dict(places)) == len(places)
+
+
 @pytest.mark.parametrize("texts", [ODD_TEXTS, []])
 def test_odd_rows_and_an_empty_table_pass_all_stages(spark, tmp_path, texts):
     rows = [(doc or None, text, None, None, None) for doc, text in enumerate(texts)]

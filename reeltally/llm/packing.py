@@ -24,7 +24,7 @@ from reeltally.llm.arrays import (
     text_blocks,
 )
 from reeltally.llm.columns import in_small_batches, task_count, unstow
-from reeltally.llm.tokens import BlockTokenizer, read_tokenizer
+from reeltally.llm.tokens import Loader, read_tokenizer, tokenizer_loader
 from reeltally.sources.scratch import materialize
 
 _NUMBERS = ("start", "length", "doc_tokens", "sequence_id", "offset", "sequence_tokens")
@@ -74,7 +74,8 @@ def pack_documents(
     schema = StructType([texts.schema["row"]])
     for name in _NUMBERS:
         schema.add(name, "long")
-    pack = partial(_pack_task, read_tokenizer(tokenizer_path), window, end_id, pool_tokens)
+    load_tokenizer = tokenizer_loader(read_tokenizer(tokenizer_path))
+    pack = partial(_pack_task, load_tokenizer, window, end_id, pool_tokens)
     # Small partitions are merged: each task leaves a sequence unfilled and learns its words anew.
     texts = in_small_batches(texts).coalesce(task_count(texts))
     pieces = texts.mapInArrow(pack, schema.add("ids", "binary"))
@@ -147,9 +148,9 @@ def best_fit_decreasing(lengths: np.ndarray, window: int) -> tuple[np.ndarray, n
 
 
 def _pack_task(
-    tokenizer: str, window: int, end_id: int, pool_tokens: int, batches: Batches
+    load_tokenizer: Loader, window: int, end_id: int, pool_tokens: int, batches: Batches
 ) -> Iterator[pa.RecordBatch]:
-    encoder, pool, sequences = BlockTokenizer(tokenizer), [], 0
+    encoder, pool, sequences = load_tokenizer(), [], 0
     shard, shard_tokens = None, 0
     for block in text_blocks(_cut_at_shards(batches), min(_TEXT_BYTES_AT_ONCE, pool_tokens)):
         earlier, shard = shard, block["shard"][0].as_py()

@@ -1,9 +1,11 @@
-"""Byte-level BPE for whole blocks of text, running the tokenizer once per distinct word."""
+"""Token ids for whole blocks of text. Byte-level BPE runs only once per distinct word."""
 
 from __future__ import annotations
 
 import json
 import os
+from collections.abc import Callable
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -20,24 +22,49 @@ _WORDS_PER_COPY = 1 << 16
 
 
 def read_tokenizer(path: str | os.PathLike | None = None) -> str:
-    """The definition of a byte-level BPE tokenizer, by default the one in ``$TOKENIZER_DIR``."""
+    """The JSON definition of a tokenizer, by default the byte-level one in ``$TOKENIZER_DIR``."""
     path = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
-    definition = path.read_text(encoding="utf-8")
+    return path.read_text(encoding="utf-8")
+
+
+def tokenizer_loader(definition: str) -> Loader:
+    """What a task calls to get the fastest encoder that gives this tokenizer's exact ids."""
     parts = json.loads(definition)
     splitter = parts["pre_tokenizer"] or {}
-    if (
+    needs_whole_texts = (
         splitter.get("type") != "ByteLevel"
         or splitter["add_prefix_space"]
         or not splitter.get("use_regex", True)
         or parts["normalizer"]
+        or parts["model"].get("continuing_subword_prefix")
+        or parts["model"].get("end_of_word_suffix")
         or any(added["rstrip"] or " " in added["content"] for added in parts["added_tokens"])
-    ):
-        raise ValueError(f"{path} is not a byte-level tokenizer that splits plain text into words")
-    return definition
+    )
+    return partial(TextTokenizer if needs_whole_texts else BlockTokenizer, definition)
 
 
-class BlockTokenizer:
-    """Gives the ids that the tokenizer gives for each whole text, several times faster.
+class TextTokenizer:
+    """Runs any tokenizer on one whole text after another, without truncation or padding."""
+
+    def __init__(self, definition: str):
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts end to end, and the offsets of the texts in them."""
+        parts = [
+            np.array(self._tokenizer.encode(text or "", add_special_tokens=False).ids, "<u4")
+            for text in texts.to_pylist()
+        ]
+        return np.concatenate(parts), offsets_of(np.array([len(part) for part in parts]))
+
+
+Loader = Callable[[], TextTokenizer]
+
+
+class BlockTokenizer(TextTokenizer):
+    """Gives the ids that a byte-level tokenizer gives for each whole text, several times faster.
 
     No token reaches from a visible character into the white space after it, so texts can be cut
     there into words. The ids of the words seen first are remembered, up to 24 MB; any others are
@@ -45,9 +72,7 @@ class BlockTokenizer:
     """
 
     def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
+        super().__init__(definition)
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))

@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 from reeltally.llm import tokens
 from reeltally.llm.packing import assemble_sequences, best_fit_decreasing, pack_documents
 from reeltally.llm.queries import packed_pieces
-from reeltally.llm.tokens import BlockTokenizer, read_tokenizer
+from reeltally.llm.tokens import BlockTokenizer, read_tokenizer, tokenizer_loader
 from tests.compare import plan_of, rows_of
 from tests.llm.corpora import ODD_TEXTS, frame, prose, sample_rows, with_clashes
 
@@ -52,9 +52,18 @@ def test_ids_stay_right_when_no_more_words_can_be_remembered(encode, monkeypatch
         assert split(*tokenizer.encode(pa.array(texts))) == list(map(encode, texts))
 
 
-def test_a_tokenizer_that_changes_the_text_is_refused():
-    with pytest.raises(ValueError, match="byte-level"):
-        read_tokenizer(Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+def test_byte_level_tokenizers_run_once_per_word():
+    assert isinstance(tokenizer_loader(read_tokenizer())(), BlockTokenizer)
+
+
+def test_a_tokenizer_that_changes_the_text_reads_whole_texts(spark):
+    path = Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    tokenizer, texts = Tokenizer.from_file(str(path)), [*ODD_TEXTS, prose(random.Random(2), 3000)]
+    restored = defaultdict(list)
+    for piece in sorted(pack_documents(frame(spark, enumerate(texts)), path).collect()):
+        restored[piece.doc_id] += np.frombuffer(piece.ids, "<u4").tolist()
+    expected = [tokenizer.encode(text or "", add_special_tokens=False).ids + [0] for text in texts]
+    assert list(restored.values()) == expected
 
 
 @settings(deadline=None, database=None)

@@ -111,9 +111,8 @@ def test_rows_keep_their_columns_whatever_their_ids(spark, model):
     found = find_secrets(docs, model)
     assert not re.search("Python|Exchange", plan_of(found))
     assert sorted(found.columns) == sorted(docs.columns)
-    assert rows_of(found.select("doc_id", F.size("spans"), "start")) == [(1, 1, "extra")] * 2 + [
-        (None, 0, "extra")
-    ]
+    counted = rows_of(found.select("doc_id", F.size("spans"), "start"))
+    assert counted == [(1, 1, "extra"), (1, 1, "extra"), (None, 0, "extra")]
 
 
 def test_an_empty_table(spark):

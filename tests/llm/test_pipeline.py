@@ -19,9 +19,8 @@ def test_each_stage_works_on_what_the_last_one_kept(spark, sample):
     assert all(table.dtypes == tables[0].dtypes for table in tables[:-1])
     raw, good, trimmed, unique, mixed, pieces = (table.collect() for table in tables)
 
-    labels, kept = sample_rows(sample, "SELECT doc_id, quality FROM labels"), {
-        row.doc_id for row in good
-    }
+    labels = sample_rows(sample, "SELECT doc_id, quality FROM labels")
+    kept = {row.doc_id for row in good}
     assert set(good) < set(raw)
     assert sum((doc in kept) != quality for doc, quality in labels) <= 0.01 * len(labels)
 
@@ -38,9 +37,8 @@ def test_each_stage_works_on_what_the_last_one_kept(spark, sample):
     assert set(mixed) < set(unique) and max(Counter(mixed).values()) == 3
     assert after == pytest.approx(before, rel=0.02)
 
-    assert Counter(piece.doc_id for piece in pieces if piece.start == 0) == Counter(
-        row.doc_id for row in mixed
-    )
+    packed = Counter(piece.doc_id for piece in pieces if piece.start == 0)
+    assert packed == Counter(row.doc_id for row in mixed)
     assert all(piece.shard.startswith("part-") for piece in pieces)
 
 
@@ -58,9 +56,8 @@ def test_sequences_follow_the_order_in_which_the_documents_were_written(spark, c
 @pytest.mark.parametrize("texts", [ODD_TEXTS, []])
 def test_odd_rows_and_an_empty_table_pass_all_stages(spark, tmp_path, texts):
     rows = [(doc or None, text, None, None, None) for doc, text in enumerate(texts)]
-    with_clashes(frame(spark, rows * 2, DOCUMENTS)).write.parquet(
-        str(tmp_path / "documents.parquet")
-    )
+    docs = with_clashes(frame(spark, rows * 2, DOCUMENTS))
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
     frame(spark, [], "doc_id long, quality int").write.parquet(str(tmp_path / "labels.parquet"))
     packed = sorted(piece.doc_id for piece in run(spark, str(tmp_path)).collect())
     assert packed == [doc for doc, text in enumerate(texts) if words_of(text)]

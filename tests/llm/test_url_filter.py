@@ -17,9 +17,8 @@ def by_the_rules(url):
     fitting = [
         rule
         for rule in URL_RULES
-        if f".{host}".endswith(f".{rule.partition('/')[0]}") and path.startswith(
-            rule[rule.index("/") :]
-        )
+        if f".{host}".endswith(f".{rule.partition('/')[0]}")
+        and path.startswith(rule[rule.index("/") :])
     ]
     rule = max(fitting, key=len, default=None)
     return host, path, rule, URL_RULES.get(rule, "allow")
@@ -128,9 +127,8 @@ def test_tied_and_broken_rules_and_repeated_rows(spark):
     rules += [
         (None, "/", "block"), ("", "", "block"), ("a.net", "/x", "maybe"), ("a.net", "/x", None)
     ]
-    pages = [(1, "http://a.net/x", None)] * 2 + [
-        (None, "http://b.net", None), (2, None, canonical("http://b.net"))
-    ]
+    pages = [(1, "http://a.net/x", None)] * 2
+    pages += [(None, "http://b.net", None), (2, None, canonical("http://b.net"))]
     judged = judge_pages(
         frame(spark, pages, PAGES),
         frame(spark, rules * 2, "host string, path string, verdict string"),

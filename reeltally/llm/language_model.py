@@ -15,13 +15,21 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltally.functions.numbers import or_zero
-from reeltally.llm.arrays import Batches, batch_of, binaries_of, offsets_of, sum_runs, text_blocks
+from reeltally.llm.arrays import (
+    Batches,
+    batch_of,
+    binaries_of,
+    bytes_of,
+    offsets_of,
+    sum_runs,
+    text_blocks,
+)
 from reeltally.llm.columns import in_small_batches
-from reeltally.llm.word_classes import END, exchange_classes, unit_type
+from reeltally.llm.word_classes import END, Corpus, exchange_classes, shared_classes, unit_type
 from reeltally.llm.words import Words
 from reeltally.sources.scratch import Workspace, materialize
 
@@ -36,13 +44,15 @@ class ClassModel:
 
     ``vocabulary`` counts every training word and stays a table; only the ``common_words``, most
     frequent first, travel to the tasks. ``classes`` are given per unit: the end mark, the endings,
-    and then as many common words as were clustered on their own.
+    and then as many common words as were clustered on their own. The table ``joined_classes`` has
+    the ``class`` of every further ``word`` that was.
     """
 
     vocabulary: DataFrame
     common_words: np.ndarray
     common_counts: np.ndarray
     classes: np.ndarray
+    joined_classes: DataFrame
     bigrams: np.ndarray
     class_words: np.ndarray
 
@@ -75,7 +85,6 @@ class ClassModel:
 def train_class_model(
     docs: DataFrame,
     n_classes: int = 32,
-    clustered_words: int = 1 << 14,
     min_count: int = 20,
     tolerance: float = 5e-3,
     max_passes: int = 12,
@@ -83,10 +92,10 @@ def train_class_model(
 ) -> ClassModel:
     """Count all words of ``docs`` and assign each to a class by exchange clustering.
 
-    The ``clustered_words`` most frequent words move between classes on their own, if they occur
-    ``min_count`` times. The others have too little context for that and move together with all
-    words of the same ending, which also gives unseen words a class. Every word keeps its own count.
-    ``broadcast_words`` only sets how many counts are looked up inside tasks instead of by a join.
+    Every word that occurs ``min_count`` times moves between classes on its own. The others have
+    too little context for that and move together with all words of the same ending, which also
+    gives unseen words a class. Every word keeps its own count. ``broadcast_words`` only sets how
+    many counts and classes are looked up inside tasks instead of by a join.
 
     A null or blank text is one end mark, and repeated rows count each time. From an empty table
     every token is unknown.
@@ -96,26 +105,31 @@ def train_class_model(
     texts, context = in_small_batches(docs.select("text")), docs.sparkSession.sparkContext
     counted = texts.mapInArrow(_count_words, "word long, ending long, count long")
     vocabulary = materialize(counted.groupBy("word", "ending").agg(F.sum("count").alias("count")))
-    common = _most_frequent(vocabulary, max(broadcast_words, clustered_words))
-    words, endings, counts = (common[name].to_numpy() for name in ("word", "ending", "count"))
-    n_own = int(np.count_nonzero(counts[:clustered_words] >= min_count))
+    common = _most_frequent(vocabulary, max(broadcast_words, n_classes - 2))
+    words, counts = common["word"].to_numpy(), common["count"].to_numpy()
+    own_words, is_own = words[counts >= min_count], F.col("count") >= min_count
+    n_shared, shared = _FIRST_WORD_UNIT + len(own_words), context.broadcast(own_words)
 
-    # The most frequent words found the classes, and all other units start out together.
-    classes = np.ones(_FIRST_WORD_UNIT + n_own, np.int64)
-    founders = np.arange(min(n_own, n_classes - 2))
-    classes[END], classes[_FIRST_WORD_UNIT + founders] = END, 2 + founders
     with Workspace() as work:
-        encode = partial(_encode, context.broadcast(words[:n_own]))
-        sequences = work.store(texts.mapInArrow(encode, "units binary"))
-        classes, bigrams = exchange_classes(sequences, classes, n_classes, tolerance, max_passes)
-
-    unit_words = np.zeros(len(classes), np.int64)
-    for ending, count in vocabulary.groupBy("ending").count().collect():
-        unit_words[ending] = count
-    np.subtract.at(unit_words, endings[:n_own], 1)
-    unit_words[_FIRST_WORD_UNIT:] = 1
-    class_words = np.bincount(classes, unit_words, n_classes).astype(np.int64)
-    return ClassModel(vocabulary, words, counts, classes, bigrams, class_words)
+        classes, corrections = _first_classes(docs.sparkSession, own_words, n_classes), None
+        further = _less_frequent(vocabulary, words, counts).where(is_own)
+        if not further.isEmpty():
+            unit = n_shared + F.monotonically_increasing_id()
+            further = work.store(further.select(unit.alias("unit"), "word"))
+            classes = classes.union(further.withColumn("class", F.lit(1)))
+            corrections = work.store(_corrections(texts, shared, further))
+        sequences = work.store(texts.mapInArrow(partial(_encode, shared), "units binary"))
+        corpus, classes = Corpus(sequences, n_shared, corrections), work.store(classes)
+        classes, bigrams = exchange_classes(corpus, classes, n_classes, tolerance, max_passes)
+
+    unit_classes, class_words = shared_classes(classes, n_shared), np.zeros(n_classes, np.int64)
+    for ending, count in vocabulary.where(~is_own).groupBy("ending").count().collect():
+        class_words[unit_classes[ending]] += count
+    clustered = classes.where(F.col("unit") >= _FIRST_WORD_UNIT)
+    for word_class, count in clustered.groupBy("class").count().collect():
+        class_words[word_class] += count
+    joined = classes.where(F.col("unit") >= n_shared).select("word", "class")
+    return ClassModel(vocabulary, words, counts, unit_classes, joined, bigrams, class_words)
 
 
 def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
@@ -128,17 +142,30 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
     an empty table gives no rows.
     """
     steps = np.log10(model.transitions() / model.emission_totals())
-    tables = model.common_words, np.log10(model.common_counts + 1), model.classes, steps
+    classes = model.classes.astype(unit_type(len(steps)))
+    tables = model.common_words, np.log10(model.common_counts + 1), classes
     score = partial(_score, docs.sparkSession.sparkContext.broadcast(tables))
-    schema = "doc_id long, n_tokens long, steps double, log_counts double, rare array<long>"
+    schema = (
+        "doc_id long, n_tokens long, classes binary, log_counts double,"
+        " rare array<struct<word: long, place: int>>"
+    )
+
+    @F.arrow_udf("double")
+    def sum_steps(classes: pa.Array, joined: pa.Array) -> pa.Array:
+        return pa.array(_sum_steps(steps, classes, joined))
+
     texts = in_small_batches(docs.select(F.col("doc_id").cast("long"), "text"))
     with Workspace() as work:
         texts = texts.mapInArrow(score, schema)
         texts = work.store(texts.withColumn("row", F.monotonically_increasing_id()))
-        rare_words = texts.select("row", F.explode("rare").alias("word"))
-        looked_up = rare_words.join(model.vocabulary, "word")
+        rare_words = texts.select("row", F.inline("rare"))
+        counted = rare_words.join(model.vocabulary, "word")
+        looked_up = counted.join(model.joined_classes.hint("shuffle_hash"), "word", "left")
+        joined = F.when(F.col("class").isNotNull(), F.struct("place", "class"))
         rare = looked_up.groupBy("row").agg(
-            F.count("*").alias("rare_known"), F.sum(F.log10(F.col("count") + 1)).alias("rare_logs")
+            F.count("*").alias("rare_known"),
+            F.sum(F.log10(F.col("count") + 1)).alias("rare_logs"),
+            F.collect_list(joined).alias("joined"),
         )
         n_unknown = F.size("rare") - or_zero("rare_known") + int(model.n_texts == 0)
         log_counts = F.col("log_counts") + or_zero("rare_logs") + float(np.log10(model.n_texts + 1))
@@ -148,7 +175,7 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
             "n_tokens",
             (F.col("n_tokens") - n_unknown).alias("n_known"),
             (log_counts + base_steps).alias("base_score"),
-            (log_counts + F.col("steps")).alias("score"),
+            (log_counts + sum_steps("classes", "joined")).alias("score"),
         )
         return materialize(scores.withColumn("perplexity", F.expr("pow(10, -score / n_tokens)")))
 
@@ -164,6 +191,43 @@ def _most_frequent(vocabulary: DataFrame, limit: int) -> pa.Table:
     return frequent.orderBy(F.desc("count"), "word").limit(limit).toArrow()
 
 
+def _less_frequent(vocabulary: DataFrame, words: np.ndarray, counts: np.ndarray) -> DataFrame:
+    """The rest of the vocabulary after the ``words`` that :func:`_most_frequent` gave."""
+    if not len(words):
+        return vocabulary
+    count, least = F.col("count"), int(counts[-1])
+    return vocabulary.where((count < least) | (count == least) & (F.col("word") > int(words[-1])))
+
+
+def _first_classes(spark: SparkSession, own_words: np.ndarray, n_classes: int) -> DataFrame:
+    """The most frequent words found the classes, and all other units start out together."""
+    words = np.concatenate([np.arange(_FIRST_WORD_UNIT), own_words])
+    classes, founders = np.ones(len(words), np.int64), np.arange(min(len(own_words), n_classes - 2))
+    classes[END], classes[_FIRST_WORD_UNIT + founders] = END, 2 + founders
+    units = pa.table({"unit": np.arange(len(words)), "word": words, "class": classes})
+    return spark.createDataFrame(units)
+
+
+def _corrections(texts: DataFrame, own_words: Broadcast, further: DataFrame) -> DataFrame:
+    """How the counts of pairs change when the ``further`` words replace their endings.
+
+    Words are replaced from left to right: the one before has its final unit, the next not yet.
+    """
+    schema = "word long, ending int, before int, after int, word_before long"
+    places = texts.mapInArrow(partial(_stand_ins, own_words), schema)
+    further = further.hint("shuffle_hash")
+    # Without a word to look up before it, a word looks itself up, so that null is no hot key.
+    places = places.join(further, "word").withColumn("key", F.coalesce("word_before", "word"))
+    places = places.join(further.toDF("unit_before", "key"), "key", "left")
+    replaced = F.when(F.col("word_before").isNotNull(), F.col("unit_before"))
+    units = {name: F.col(name).cast("long") for name in ("ending", "after")}
+    changes = places.withColumns(units | {"before": F.coalesce(replaced, "before")}).selectExpr(
+        "stack(4, before, unit, 1, before, ending, -1, unit, after, 1, ending, after, -1)"
+        " as (first, second, count)"
+    )
+    return changes.groupBy("first", "second").agg(F.sum("count").alias("count")).where("count != 0")
+
+
 def _ending_units(words: Words) -> np.ndarray:
     return 1 + (words.endings() % _ENDINGS).astype(np.int64)
 
@@ -201,21 +265,53 @@ def _encode(own_words: Broadcast, batches: Batches) -> Iterator[pa.RecordBatch]:
         yield batch_of(units=binaries_of(units, offsets_of(words.counts + 1)))
 
 
+def _stand_ins(own_words: Broadcast, batches: Batches) -> Iterator[pa.RecordBatch]:
+    """Every token that :func:`_encode` writes as its ending, with the units around it."""
+    index = pd.Index(own_words.value)
+    for block in text_blocks(batches):
+        words = Words(block["text"])
+        hashes = words.hashes().view(np.int64)
+        units = _units(words, index.get_indexer(hashes), len(index)).astype(np.int32)
+        tokens = np.insert(hashes, offsets_of(words.counts)[1:], END)
+        is_ending = (units != END) & (units < _FIRST_WORD_UNIT)
+        at = np.flatnonzero(is_ending)
+        yield batch_of(
+            word=tokens[at],
+            ending=units[at],
+            before=units[at - 1],
+            after=units[at + 1],
+            word_before=pa.array(tokens[at - 1], mask=~is_ending[at - 1]),
+        )
+
+
 def _score(tables: Broadcast, batches: Batches) -> Iterator[pa.RecordBatch]:
-    common_words, log_counts, unit_classes, steps = tables.value
+    common_words, log_counts, unit_classes = tables.value
     index, log_counts = pd.Index(common_words), np.append(log_counts, 0.0)
     for block in text_blocks(batches):
         words = Words(block["text"])
-        hashes = words.hashes().view(np.int64)
+        hashes, offsets = words.hashes().view(np.int64), offsets_of(words.counts)
         ranks = index.get_indexer(hashes)
         classes = unit_classes[_units(words, ranks, len(unit_classes) - _FIRST_WORD_UNIT)]
         rare = np.flatnonzero(ranks < 0)
-        rare_offsets = np.searchsorted(rare, offsets_of(words.counts)).astype(np.int32)
+        rare_offsets = np.searchsorted(rare, offsets).astype(np.int32)
+        places = (rare - np.repeat(offsets[:-1], np.diff(rare_offsets))).astype(np.int32)
+        rare_words = pa.StructArray.from_arrays([hashes[rare], places], ["word", "place"])
         yield batch_of(
             doc_id=block["doc_id"],
             n_tokens=words.counts + 1,
-            # A block closes with an end mark, which thus also opens its first text.
-            steps=sum_runs(steps[np.roll(classes, 1), classes], words.counts + 1),
+            classes=binaries_of(classes, offsets_of(words.counts + 1)),
             log_counts=sum_runs(log_counts[ranks], words.counts),
-            rare=pa.ListArray.from_arrays(rare_offsets, hashes[rare]),
+            rare=pa.ListArray.from_arrays(rare_offsets, rare_words),
         )
+
+
+def _sum_steps(steps: np.ndarray, texts: pa.Array, joined: pa.Array) -> np.ndarray:
+    """Per text of classes, the sum of its ``steps`` once the ``joined`` classes are in place."""
+    data, offsets = bytes_of(texts)
+    classes = data.view(unit_type(len(steps))).copy()
+    offsets = offsets // classes.itemsize
+    places, found = (field.to_numpy() for field in joined.flatten().flatten())
+    starts = np.repeat(offsets[:-1], joined.value_lengths().fill_null(0).to_numpy())
+    classes[starts + places] = found
+    # A batch closes with an end mark, which thus also opens its first text.
+    return sum_runs(steps[np.roll(classes, 1), classes], np.diff(offsets))

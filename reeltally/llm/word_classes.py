@@ -2,48 +2,92 @@
 
 Each pass counts, over the whole corpus, the classes that precede and follow every unit. Tasks then
 work out the class to which each of their units would best move, and a share of the units move.
+Classes and counts are tables with a row per unit, so there can be any number of units.
 """
 
 from __future__ import annotations
 
+import zlib
+from collections.abc import Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
-
-from reeltally.llm.arrays import Batches, bytes_of, text_slices
+from pyspark.sql import functions as F
+
+from reeltally.llm.arrays import (
+    Batches,
+    batch_of,
+    binaries_as_rows,
+    bytes_of,
+    numbers_of,
+    rows_as_binaries,
+    text_slices,
+)
+from reeltally.llm.columns import task_count
 from reeltally.llm.tallies import add_up
+from reeltally.sources.scratch import Workspace, materialize
 
 END = 0
-_SHARD_UNITS = 256
+_SHARD_UNITS = 1024
+_UNITS_AT_ONCE = 32
+_FAN_IN = 256
+_TALLY = "shard long, counts binary"
+_UNIT = "unit long, word long, class long"
+
+
+class Corpus(NamedTuple):
+    """Texts as units, of which tasks know the classes of the first ``n_shared``.
+
+    The column ``units`` of ``sequences`` holds each text as :func:`unit_type` numbers, closed by
+    the unit ``END``. Further units have a shared one standing in for them there. If there are any,
+    ``corrections`` has the ``count`` to add to each pair ``first``, ``second`` to make it exact.
+    """
+
+    sequences: DataFrame
+    n_shared: int
+    corrections: DataFrame | None
 
 
 def exchange_classes(
-    sequences: DataFrame, classes: np.ndarray, n_classes: int, tolerance: float, max_passes: int
-) -> tuple[np.ndarray, np.ndarray]:
+    corpus: Corpus, classes: DataFrame, n_classes: int, tolerance: float, max_passes: int
+) -> tuple[DataFrame, np.ndarray]:
     """Improve ``classes``; return the best found and their matrix of class bigram counts.
 
-    The column ``units`` of ``sequences`` holds each text as :func:`unit_type` numbers, closed by
-    the unit ``END``, which has the class ``END`` to itself. Passes stop once the likelihood changes
+    ``classes`` has each ``unit``, its ``class``, and a ``word`` from which its turns to move are
+    drawn. The unit ``END`` has the class ``END`` to itself. Passes stop once the likelihood changes
     by less than ``tolerance`` nats per token. Moves made at the same time can undo each other, so
     a pass that loses likelihood is taken back and tried with half as many.
     """
-    random, share, best = np.random.default_rng(0), 0.75, -np.inf
-    for _ in range(max_passes):
-        bigrams, wishes = _poll(sequences, classes, n_classes)
-        information = mutual_information(bigrams)
-        gain = information - best
-        if gain > 0:
-            best, best_classes, best_bigrams, best_wishes = information, classes, bigrams, wishes
-        else:
-            share /= 2
-        if abs(gain) < tolerance:
-            break
-        restless = random.permutation(np.flatnonzero(best_wishes != best_classes))
-        moving = restless[: int(np.ceil(share * len(restless)))]
-        classes = best_classes.copy()
-        classes[moving] = best_wishes[moving]
-    return best_classes, best_bigrams
+    share, best, wishes = 0.75, -np.inf, None
+    with Workspace() as work:
+        for turn in range(max_passes):
+            contexts = work.store(_contexts(corpus, classes, n_classes))
+            bigrams = add_up(contexts, partial(_count_bigrams, n_classes)).reshape(n_classes, -1)
+            information = mutual_information(bigrams)
+            gain = information - best
+            if gain > 0:
+                best, best_classes, best_bigrams = information, classes, bigrams
+            if abs(gain) < tolerance or turn == max_passes - 1:
+                break
+            if gain > 0:
+                polled = contexts.mapInArrow(partial(_wishes, bigrams), f"{_UNIT}, wish long")
+                wishes = work.replace(wishes, polled)
+                best_classes = wishes.drop("wish")
+            else:
+                share /= 2
+            work.release(contexts)
+            classes = _move(wishes, share, turn)
+        return materialize(best_classes), best_bigrams
+
+
+def shared_classes(classes: DataFrame, n_shared: int) -> np.ndarray:
+    """The classes of the first ``n_shared`` units, in order."""
+    shared = classes.where(F.col("unit") < n_shared).select("unit", F.col("class").cast("int"))
+    return shared.toArrow().sort_by("unit")["class"].to_numpy()
 
 
 def unit_type(n_units: int) -> np.dtype:
@@ -85,16 +129,37 @@ def _n_log_n(counts: np.ndarray) -> np.ndarray:
     return counts * np.log(np.maximum(counts, 1))
 
 
-def _poll(sequences: DataFrame, classes: np.ndarray, n_classes: int) -> tuple[np.ndarray, ...]:
-    """The class bigram counts under ``classes``, and the best class for each unit."""
-    arguments = classes, n_classes
-    shards = add_up(sequences, partial(_count_contexts, *arguments), partial(_wishes, *arguments))
-    bigrams = shards[0, : n_classes**2].reshape(n_classes, n_classes)
-    return bigrams, shards[:, n_classes**2 :].ravel()[: len(classes)]
+def _move(wishes: DataFrame, share: float, turn: int) -> DataFrame:
+    """The classes after about ``share`` of the units that wish to, and at least one, have moved."""
+    ticket = F.pmod(F.xxhash64("word", F.lit(turn)), F.lit(1 << 32)) / (1 << 32)
+    first = wishes.where(F.col("wish") != F.col("class")).agg(F.min(ticket)).first()[0]
+    moved = F.when(ticket <= max(share, first or 0), F.col("wish")).otherwise(F.col("class"))
+    return wishes.select("unit", "word", moved.alias("class"))
 
 
-def _count_contexts(classes: np.ndarray, n_classes: int, batches: Batches) -> np.ndarray:
-    """Per shard of units: the class bigram counts, which every shard needs, and its contexts."""
+def _contexts(corpus: Corpus, classes: DataFrame, n_classes: int) -> DataFrame:
+    """``classes`` with each unit's ``contexts``, as :func:`move_gains` reads them."""
+    shared = classes.sparkSession.sparkContext.broadcast(shared_classes(classes, corpus.n_shared))
+    teams, count = task_count(corpus.sequences), partial(_count_contexts, shared, n_classes)
+    tallies = corpus.sequences.coalesce(teams).mapInArrow(count, _TALLY)
+    while (teams := -(-teams // _FAN_IN)) > 1:
+        dealt = tallies.withColumn("team", F.spark_partition_id() % teams)
+        tallies = dealt.groupBy("shard", "team").applyInArrow(_merge, _TALLY)
+    if corpus.corrections is not None:
+        tallies = tallies.union(_correcting_tallies(corpus, classes, shared, n_classes))
+    shards = _in_shards(classes).groupBy("shard").cogroup(tallies.groupBy("shard"))
+    return shards.applyInArrow(_with_contexts, f"{_UNIT}, contexts binary")
+
+
+def _in_shards(units: DataFrame) -> DataFrame:
+    return units.withColumn("shard", F.expr(f"unit div {_SHARD_UNITS}"))
+
+
+def _count_contexts(
+    shared: Broadcast, n_classes: int, batches: Batches
+) -> Iterator[pa.RecordBatch]:
+    """Per shard of the shared units, their contexts in these sequences."""
+    classes = shared.value
     n_shards, width = -(-len(classes) // _SHARD_UNITS), 2 * n_classes + 1
     contexts = np.zeros(n_shards * _SHARD_UNITS * width, np.int64)
     for batch in batches:
@@ -104,14 +169,76 @@ def _count_contexts(classes: np.ndarray, n_classes: int, batches: Batches) -> np
             np.add.at(contexts, earlier * width + classes[units], 1)
             np.add.at(contexts, units * width + n_classes + classes[earlier], 1)
             np.add.at(contexts, units[units == earlier] * width + 2 * n_classes, 1)
+    counts = list(map(_pack, contexts.reshape(n_shards, -1)))
+    yield batch_of(shard=np.arange(n_shards), counts=counts)
+
+
+def _correcting_tallies(
+    corpus: Corpus, classes: DataFrame, shared: Broadcast, n_classes: int
+) -> DataFrame:
+    """What the corrections add to the contexts. Shared neighbours would be hot keys in a join."""
+    width = 2 * n_classes + 1
+
+    @F.arrow_udf("int")
+    def class_of(units: pa.Array) -> pa.Array:
+        return pa.array(shared.value[units.to_numpy()])
+
+    def as_tally(cells: pa.Table) -> pa.Table:
+        units, slots, counts = numbers_of(cells, "unit", "slot", "count")
+        contexts = np.zeros((_SHARD_UNITS, width), np.int64)
+        contexts[units % _SHARD_UNITS, slots] = counts
+        return pa.table({"shard": cells["shard"][:1], "counts": [_pack(contexts)]})
+
+    sides = f"stack(2, first, second, 0, second, first, {n_classes}) as (unit, neighbour, side)"
+    links = corpus.corrections.selectExpr(sides, "count")
+    is_shared = F.col("neighbour") < corpus.n_shared
+    others = classes.select(F.col("unit").alias("neighbour"), "class").hint("shuffle_hash")
+    looked_up = links.where(is_shared).withColumn("class", class_of("neighbour"))
+    classed = looked_up.unionByName(links.where(~is_shared).join(others, "neighbour"))
+    repeats = corpus.corrections.where("first = second").select("first", F.lit(width - 1), "count")
+    cells = classed.selectExpr("unit", "side + class as slot", "count").union(repeats)
+    summed = cells.groupBy("unit", "slot").agg(F.sum("count").alias("count"))
+    return _in_shards(summed).groupBy("shard").applyInArrow(as_tally, _TALLY)
+
+
+def _pack(counts: np.ndarray) -> bytes:
+    """Counts, most of which are small or 0: their width in bytes, then themselves compressed."""
+    narrow = counts.astype(np.min_scalar_type(-1 - int(np.abs(counts).max())))
+    return bytes([narrow.itemsize]) + zlib.compress(narrow.tobytes(), 1)
+
+
+def _total(tallies: pa.Table) -> np.ndarray:
+    total = np.zeros(1, np.int64)
+    for packed in tallies["counts"].to_pylist():
+        total = total + np.frombuffer(zlib.decompress(packed[1:]), f"i{packed[0]}")
+    return total
+
+
+def _merge(tallies: pa.Table) -> pa.Table:
+    return pa.table({"shard": tallies["shard"][:1], "counts": [_pack(_total(tallies))]})
+
+
+def _with_contexts(units: pa.Table, tallies: pa.Table) -> pa.Table:
+    contexts = _total(tallies).reshape(_SHARD_UNITS, -1)[units["unit"].to_numpy() % _SHARD_UNITS]
+    units = units.select(["unit", "word", "class"])
+    return units.append_column("contexts", rows_as_binaries(contexts))
+
+
+def _count_bigrams(n_classes: int, batches: Batches) -> np.ndarray:
     bigrams = np.zeros((n_classes, n_classes), np.int64)
-    np.add.at(bigrams, classes, contexts.reshape(-1, width)[: len(classes), :n_classes])
-    return np.hstack([np.tile(bigrams.ravel(), (n_shards, 1)), contexts.reshape(n_shards, -1)])
+    for batch in batches:
+        after = binaries_as_rows(batch["contexts"], np.int64)[:, :n_classes]
+        np.add.at(bigrams, batch["class"].to_numpy(), after)
+    return bigrams.reshape(1, -1)
 
 
-def _wishes(classes: np.ndarray, n_classes: int, shard: int, counts: np.ndarray) -> np.ndarray:
-    bigrams, contexts = np.split(counts, [n_classes**2])
-    own = np.resize(classes[shard * _SHARD_UNITS :][:_SHARD_UNITS], _SHARD_UNITS)
-    gains = move_gains(contexts.reshape(_SHARD_UNITS, -1), own, bigrams.reshape(n_classes, -1))
-    gains[:, END] = gains[own == END] = 0
-    return np.concatenate([bigrams, np.where(gains.max(axis=1) > 1e-6, gains.argmax(axis=1), own)])
+def _wishes(bigrams: np.ndarray, batches: Batches) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        contexts, classes = binaries_as_rows(batch["contexts"], np.int64), batch["class"].to_numpy()
+        wishes = []
+        for start in range(0, len(batch), _UNITS_AT_ONCE):
+            own = classes[start:][:_UNITS_AT_ONCE]
+            gains = move_gains(contexts[start:][:_UNITS_AT_ONCE], own, bigrams)
+            gains[:, END] = gains[own == END] = 0
+            wishes.append(np.where(gains.max(axis=1) > 1e-6, gains.argmax(axis=1), own))
+        yield batch.drop_columns("contexts").append_column("wish", pa.array(np.concatenate(wishes)))

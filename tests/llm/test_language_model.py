@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from reeltally.llm import word_classes
 from reeltally.llm.language_model import score_texts, train_class_model
 from reeltally.llm.queries import language_model_scores
 from reeltally.llm.word_classes import move_gains, mutual_information
@@ -89,7 +90,7 @@ def test_counts_are_exact_whether_words_are_broadcast_or_joined(spark):
     texts = [*ODD_TEXTS, training[-1], "unseen " + prose(dice, 50)]
     docs, results = with_clashes(frame(spark, enumerate(texts))), []
     for words in (10, 10_000):
-        options = {"clustered_words": 10, "broadcast_words": words, "max_passes": 2}
+        options = {"broadcast_words": words, "max_passes": 2}
         model = train_class_model(
             with_clashes(frame(spark, ((None, text) for text in training))), **options
         )
@@ -98,6 +99,31 @@ def test_counts_are_exact_whether_words_are_broadcast_or_joined(spark):
     assert np.array(results[0]) == pytest.approx(np.array(results[1]))
 
 
+def test_every_frequent_word_of_a_large_vocabulary_moves_on_its_own(spark):
+    # All these made-up words have one ending, so only their own contexts can tell them apart.
+    pairs = [(f"who{number}ing", f"does{number}ing") for number in range(9000)]
+    training = frame(spark, enumerate(f"the {who} {does}" for who, does in pairs * 20))
+    # Passes go on until no word moves, so that the very last word can be held to its class.
+    model = train_class_model(training, n_classes=4, tolerance=1e-9, broadcast_words=1000)
+    assert sorted(model.class_words) == [0, 1, 9000, 9000]
+    texts = frame(spark, enumerate(f"the {who} {does}" for who, does in pairs))
+    scores = [row.score for row in score_texts(texts, model).collect()]
+    assert scores == pytest.approx([math.log10(1 / 9000**2)] * 9000, abs=0.01)
+
+
+def test_joined_words_and_counts_added_in_a_tree_give_the_same_classes(spark, monkeypatch):
+    dice = random.Random(2)
+    texts = [*ODD_TEXTS, "echo " * 25, *(prose(dice, 100) for _ in range(300))]
+    docs, options = frame(spark, enumerate(texts)), {"n_classes": 6, "max_passes": 3}
+    shared = train_class_model(docs, **options)
+    monkeypatch.setattr(word_classes, "task_count", lambda *_: 3)
+    monkeypatch.setattr(word_classes, "_FAN_IN", 2)
+    joined = train_class_model(docs.repartition(3), broadcast_words=8, **options)
+    assert joined.joined_classes.count() == len(shared.classes) - len(joined.classes) > 100
+    assert (joined.bigrams == shared.bigrams).all()
+    assert (joined.class_words == shared.class_words).all()
+
+
 def test_rows_with_null_or_repeated_ids_are_each_scored(spark, grammar):
     scores = score_texts(frame(spark, [(1, "a"), (1, "a"), (1, "a who1"), (None, None)]), grammar)
     assert [row[:3] for row in rows_of(scores)] == [(1, 2, 1), (1, 2, 1), (1, 3, 2), (None, 1, 1)]

@@ -41,15 +41,17 @@ def find_secrets(
     docs: DataFrame,
     model: RandomnessModel,
     patterns: Sequence[Pattern] = KNOWN_FORMS,
-    min_length: int = 16,
+    min_length: int = 12,
     min_log_ratio: float = 12.0,
 ) -> DataFrame:
     """``docs`` with ``spans``: the ``kind``, ``start`` and ``end`` of every secret in the text.
 
     Each of the ``patterns`` gives its leftmost matches that do not overlap. Beyond them, a token of
-    ``min_length`` or more is a span of the kind ``random`` if the ``model`` finds it likelier to be
-    random by ``min_log_ratio`` nats, unless a pattern has found the very same span. Positions
-    count code points from 0, without the end. Spans are in order of start, then of the patterns.
+    ``min_length`` or more is a span of the kind ``random`` if the ``model`` finds any stretch of
+    it likelier to be random by ``min_log_ratio`` nats, unless a pattern has found the very same
+    span. Keys may hold slashes and dashes, so the span of a key in a path is the whole token.
+    Positions count code points from 0, without the end. Spans are in order of start, then of the
+    patterns.
 
     A null or empty text has no spans. Every row is scanned on its own, whatever its id, and keeps
     its columns, except an earlier ``spans``. Neither texts nor their spans have a limit on length
@@ -60,7 +62,8 @@ def find_secrets(
 
     def with_random(known: Column) -> Column:
         random = F.filter(
-            _matches(text, token), lambda match: model.log_ratio(match["value"]) >= min_log_ratio
+            _matches(text, token),
+            lambda match: model.best_log_ratio(match["value"]) >= min_log_ratio,
         )
         return F.array_append(known, F.array_except(random["place"], F.flatten(known)))
 

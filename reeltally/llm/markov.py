@@ -29,16 +29,29 @@ class RandomnessModel(NamedTuple):
 
     def log_ratio(self, token: Column) -> Column:
         """The log-likelihood ratio, in nats, of a string of ``TOKEN_CHARACTER``."""
+        return self._sums(token)["total"]
+
+    def best_log_ratio(self, token: Column) -> Column:
+        """The highest ratio of any stretch of the string, which the rest of it cannot cancel."""
+        return self._sums(token)["best"]
+
+    def _sums(self, token: Column) -> Column:
         pairs = (chr(one) + chr(other) for one, other in product(_CODES, _CODES))
         table = F.lit(np.round([self.log_ratios.get(pair, 0.0) for pair in pairs], 2))
         codes = F.transform(F.split(token, ""), lambda character: F.ascii(character) - _CODES[0])
 
         def step(state: Column, code: Column) -> Column:
             ratio = F.coalesce(F.get(table, state["last"] * len(_CODES) + code), F.lit(0.0))
-            return F.struct(code.alias("last"), (state["total"] + ratio).alias("total"))
-
-        start = F.struct(F.lit(None).cast("int").alias("last"), F.lit(0.0).alias("total"))
-        return F.aggregate(codes, start, step)["total"]
+            stretch = F.greatest(state["stretch"] + ratio, F.lit(0.0))
+            return F.struct(
+                code.alias("last"),
+                (state["total"] + ratio).alias("total"),
+                stretch.alias("stretch"),
+                F.greatest(state["best"], stretch).alias("best"),
+            )
+
+        sums = (F.lit(0.0).alias(name) for name in ("total", "stretch", "best"))
+        return F.aggregate(codes, F.struct(F.lit(None).cast("int").alias("last"), *sums), step)
 
 
 def train_randomness_model(samples: DataFrame) -> RandomnessModel:

@@ -4,6 +4,7 @@ import hashlib
 import random
 import re
 import string
+from itertools import combinations, pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -37,6 +38,12 @@ def known_spans(text):
     return sorted(spans, key=lambda span: span[1])
 
 
+def random_keys(shortest, longest):
+    """Keys that are made up for the tests."""
+    dice, alphabet = random.Random(3), string.ascii_letters + string.digits
+    return ["".join(dice.choices(alphabet, k=dice.randint(shortest, longest))) for _ in range(300)]
+
+
 def scan(spark, texts, model=RandomnessModel({})):
     found = find_secrets(frame(spark, enumerate(texts)), model).select("doc_id", "spans")
     return [list(map(tuple, spans)) for _, spans in rows_of(found)]
@@ -94,6 +101,27 @@ def test_unseen_random_keys_are_found_and_real_identifiers_left_alone(spark, mod
     assert sum(map(bool, found[300:])) <= 0.03 * len(names) and len(names) > 80
 
 
+def test_keys_inside_paths_are_found(spark, model):
+    # The keys and the path are made up for the test.
+    path = "bade/kilomu/" * 4 + "{}/naperi/sotuan"
+    tokens = [path.format(key) for key in ["badekilomunape", *random_keys(24, 24)]]
+    found = scan(spark, [f"use {token} here" for token in tokens], model)
+    whole = [spans == [("random", 4, 4 + len(token))] for token, spans in zip(tokens, found)]
+    assert found[0] == [] and sum(whole) >= 285
+
+
+def test_a_short_key_is_found_exactly_when_a_stretch_of_it_is_random_enough(spark, model):
+    def spans(key):
+        ratios = [round(model.log_ratios[one + other], 2) for one, other in pairwise(key)]
+        best = max(sum(ratios[start:stop]) for start, stop in combinations(range(len(key)), 2))
+        return [("random", 0, len(key))] if best >= 12 else []
+
+    keys = random_keys(12, 15)
+    expected = list(map(spans, keys))
+    assert {len(key) for key, found in zip(keys, expected) if found} == {12, 13, 14, 15}
+    assert scan(spark, keys, model) == expected
+
+
 def test_the_ratio_is_the_sum_over_the_pairs_of_characters(spark):
     samples = [
         ("abab", False), ("a1b2", True), (None, True), ("zz", None), ("", False), ("é é", True)

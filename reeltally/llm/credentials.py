@@ -16,12 +16,16 @@ _END_BITS = 32
 
 
 class Pattern(NamedTuple):
-    """A known form of secret: the ``group`` that ends a match, if it has ``min_length``."""
+    """A known form of secret: the ``group`` that ends a match, if it has ``min_length``.
+
+    Its span is that group or, with ``whole_match``, also what leads up to it, such as a name.
+    """
 
     kind: str
     regex: str
     group: int = 0
     min_length: int = 1
+    whole_match: bool = False
 
 
 # Values given to a telling name, cloud access key ids, and long hexadecimal numbers.
@@ -96,7 +100,8 @@ def _matches(text: Column, pattern: Pattern) -> Column:
 
     def placed(match: Column, end: Column) -> Column:
         value = F.regexp_extract(match, pattern.regex, pattern.group) if pattern.group else match
-        place = F.shiftleft(end - F.length(value), _END_BITS) + end
+        start = end - F.length(match if pattern.whole_match else value)
+        place = F.shiftleft(start, _END_BITS) + end
         return F.struct(value.alias("value"), place.alias("place"))
 
     def located(matches: Column) -> Column:

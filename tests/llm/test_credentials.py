@@ -28,9 +28,9 @@ FORMS = [
 ]
 
 
-def known_spans(text):
+def known_spans(text, whole_match=False):
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_match else group))
         for kind, regex, group, min_length in FORMS
         for match in re.finditer(regex, text or "")
         if len(match[group]) >= min_length
@@ -148,12 +148,23 @@ def test_an_empty_table(spark):
     assert find_secrets(docs, train_randomness_model(samples_from_corpus(docs))).collect() == []
 
 
+def test_the_listed_span_of_an_assignment_starts_at_its_name(spark, tmp_path):
+    # The keys are made up for the test.
+    texts = [f"😀 Token = '{'a' * 16}' api_key:AKIA{'X' * 14}", f"password={'x' * 11}", None]
+    frame(spark, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+    listed = b"assign:2:27,hex:11:27,assign:29:55,access:37:55"
+    found, nothing = (hashlib.sha256(spans).hexdigest() for spans in (listed, b""))
+    assert rows_of(secret_spans(spark, str(tmp_path)).drop("spans")) == [
+        (0, 2, 1, 1, found), (1, 0, 0, 0, nothing), (2, 0, 0, 0, nothing)
+    ]
+
+
 def test_the_sample_has_its_known_secrets_and_no_word_is_taken_for_one(spark, sample):
     texts = dict(sample_rows(sample, "SELECT doc_id, text FROM documents"))
     rows = secret_spans(spark, sample).collect()
     assert len(rows) == len(texts)
     for doc_id, *counts, digest, listed in rows:
-        known = [":".join(map(str, span)) for span in known_spans(texts[doc_id])]
+        known = [":".join(map(str, span)) for span in known_spans(texts[doc_id], whole_match=True)]
         assert counts == [sum(span.startswith(kind) for span in known) for kind, *_ in FORMS]
         assert digest == hashlib.sha256(",".join(known).encode()).hexdigest()
         assert re.findall(r"(?:assign|access|hex):\d+:\d+", listed) == known

@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.functions.numbers import or_zero, sum_where
 from reeltally.operators.frames import attach, union_all
-from reeltally.sources.scratch import Workspace, materialize
+from reeltally.sources.scratch import Workspace, cached, materialize
 
 _STEPS_PER_TABLE = 8
+_LEAST_TASK_MOVES, _MOST_TASK_MOVES = 50_000, 8_000_000
+# A node with more outgoing edges is a hub, and they are split into parts of about this many.
+_HUB_EDGES = 100_000
 
 
 def connected_components(
@@ -68,12 +73,17 @@ def page_rank(
     ``edges`` has a ``source``, a ``target`` and a positive ``weight``. A walker at a node without
     outgoing edges jumps anywhere. Power iteration goes on until the summed error of all scores,
     judged by how fast the changes shrink, is below ``tolerance``.
+
+    The edges are shuffled once and then stay on the executors; each step moves only scores.
     """
     if not 0 <= damping < 1 or tolerance < 1e-14:
         raise ValueError("damping must lie in [0, 1) and tolerance must be at least 1e-14")
-    with Workspace() as work:
+    with Workspace() as work, ExitStack() as stack:
         degrees = work.store(_degrees(nodes, edges))
-        moves = work.store(_moves(edges, degrees, damping))
+        hubs = F.broadcast(degrees.where("parts > 1").select("node", "parts"))
+        moves = stack.enter_context(cached(_laid_out(work.store(_moves(edges, degrees, damping)))))
+        # Spark relies on the layout of cached rows only once they have been computed.
+        moves.count()
 
         # Scores start near the incoming weights and are scaled to a sum of 1 only at the end.
         scores = degrees.withColumn("score", F.col("in_weight") + 1.0)
@@ -83,7 +93,7 @@ def page_rank(
         while count:
             jumps = ((1 - damping) * total + damping * stuck) / count
             before = scores.select(*degrees.columns, F.col("score").alias("was"))
-            scores = work.replace(scores, _walk(scores, moves, jumps).join(before, "node"))
+            scores = work.replace(scores, _walk(scores, moves, hubs, jumps).join(before, "node"))
             change, total, stuck = scores.agg(F.expr("sum(abs(score - was))"), *masses).first()
             shrink = min(damping**_STEPS_PER_TABLE, change / last_change if last_change else 1)
             if change * shrink / (1 - shrink) <= tolerance * total:
@@ -100,21 +110,33 @@ def _degrees(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         edges.selectExpr("source node", "weight out_weight"),
     ]
     weights = [or_zero(F.sum(name)).alias(name) for name in ("in_weight", "out_weight")]
-    return union_all(ends).groupBy("node").agg(*weights)
+    parts = F.ceil(F.count("out_weight") / _HUB_EDGES).cast("int").alias("parts")
+    return union_all(ends).groupBy("node").agg(*weights, parts)
 
 
 def _moves(edges: DataFrame, degrees: DataFrame, damping: float) -> DataFrame:
     """The ``share`` of its score that a node passes to a target. An empty loop keeps each node."""
     share = F.col("weight") / F.col("out_weight") * damping
     leaving = attach(edges.withColumnRenamed("source", "node"), degrees, ["node"])
-    loops = degrees.select("node", "node", F.lit(0.0))
-    return leaving.select("node", "target", share.alias("share")).union(loops)
+    part = F.pmod(F.xxhash64("target"), "parts").cast("int").alias("part")
+    loops = degrees.select("node", F.lit(0), "node", F.lit(0.0))
+    return leaving.select("node", part, "target", share.alias("share")).union(loops)
+
+
+def _laid_out(moves: DataFrame) -> DataFrame:
+    """Ready for a merge join, in few partitions: each sends a sum per target in every step."""
+    count, cores = moves.count(), moves.sparkSession.sparkContext.defaultParallelism
+    tasks = max(math.ceil(count / _MOST_TASK_MOVES), min(count // _LEAST_TASK_MOVES, cores), 2)
+    return moves.repartition(tasks, "node", "part").sortWithinPartitions("node", "part")
 
 
-def _walk(scores: DataFrame, moves: DataFrame, jumps: float) -> DataFrame:
-    """Several steps in one plan, which lets them share one exchange of the moves."""
+def _walk(scores: DataFrame, moves: DataFrame, hubs: DataFrame, jumps: float) -> DataFrame:
+    """Several steps in one plan, which spares storing and checking the scores after each."""
     arrived = (F.sum(F.col("score") * F.col("share")) + jumps).alias("score")
+    part = F.explode(F.sequence(F.lit(0), F.coalesce("parts", F.lit(1)) - 1)).alias("part")
     for _ in range(_STEPS_PER_TABLE):
-        passed_on = attach(moves, scores, ["node"], "inner")
+        offered = scores.select("node", "score").join(hubs, "node", "left")
+        offered = offered.select("node", part, "score").hint("merge")
+        passed_on = moves.join(offered, ["node", "part"])
         scores = passed_on.groupBy(F.col("target").alias("node")).agg(arrived)
     return scores

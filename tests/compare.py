@@ -50,6 +50,23 @@ def shuffled_rows(frame: DataFrame) -> list[float]:
     return list(map(float, re.findall(r"ShuffleQueryStage.*rowCount=([^)]+)", plan_of(frame))))
 
 
+def largest_shuffle(frame: DataFrame) -> int:
+    """Run ``frame`` and return the most rows in a shuffle, other than one that fills a cache."""
+    frame.collect()
+    largest, nodes = 0, [frame._jdf.queryExecution().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        name, children = node.nodeName(), node.children()
+        if name == "AdaptiveSparkPlan":
+            nodes.append(node.executedPlan())
+        elif name.endswith("QueryStage"):
+            nodes.append(node.plan())
+        elif name == "Exchange":
+            largest = max(largest, node.metrics().apply("shuffleRecordsWritten").value())
+        nodes += (children.apply(index) for index in range(children.size()))
+    return largest
+
+
 @contextmanager
 def watching_writes(watch: Callable[[DataFrame], object]) -> Iterator[None]:
     """Show ``watch`` every frame just before it is stored, intermediate tables included."""

@@ -1,5 +1,7 @@
 """Shuffles and tasks that must not grow faster than they need to."""
 
+from reeltally import Shop
+from reeltally.models import tastes
 from reeltally.operators import graphs
 from tests.compare import largest_shuffle, rows_of, solved_page_rank, watching_writes
 
@@ -21,3 +23,36 @@ def test_page_rank_steps_move_no_edges_and_split_hubs_exactly(spark, configure,
         found = graphs.page_rank(spark.range(70).toDF("node"), given)
     assert max(moved) < len(edges) / 4
     assert rows_of(found) == solved_page_rank(range(70), edges)
+
+
+def assert_passes_move_only_films(spark, tiny, run):
+    """``run`` gets a shop in which 4,000 customers have each rented 3 of 40 films."""
+    shop = Shop.from_folder(spark, tiny).with_tables(
+        rental=spark.range(12_000).selectExpr(
+            "id rental_id",
+            *(f"timestamp_ntz'2024-01-01' {name}" for name in ("rental_date", "return_date")),
+            "pmod(hash(id), 20) * 2 + id % 2 inventory_id",
+            "id % 4000 customer_id",
+            "1L staff_id",
+        ),
+        renter=spark.range(4000).selectExpr("id customer_id"),
+        inventory=spark.range(40).selectExpr("id inventory_id", "id film_id"),
+        film=spark.range(40).selectExpr("id film_id", "3 rental_duration"),
+    )
+    moved = []
+
+    def watch(frame):
+        if "strength" in frame.columns:
+            moved.append(largest_shuffle(frame))
+
+    with watching_writes(watch):
+        result = run(spark, shop)
+    assert 0 < max(moved) <= 40 * (spark.sparkContext.defaultParallelism + 3)
+    return result
+
+
+def test_audiences_are_found_without_moving_links_in_each_pass(spark, tiny, configure):
+    configure(NO_BROADCASTS)
+    report = assert_passes_move_only_films(spark, tiny, tastes.daily_audience_report)
+    assert sum(row.rentals for row in report.collect()) == 12_000
+    assert spark.conf.get("spark.sql.requireAllClusterKeysForCoPartition", None) is None

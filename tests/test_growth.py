@@ -2,6 +2,7 @@
 
 from reeltally import Shop
 from reeltally.models import tastes
+from reeltally.models.recommendations import film_recommendations
 from reeltally.operators import graphs
 from tests.compare import largest_shuffle, rows_of, solved_page_rank, watching_writes
 
@@ -56,3 +57,8 @@ def test_audiences_are_found_without_moving_links_in_each_pass(spark, tiny, conf
     report = assert_passes_move_only_films(spark, tiny, tastes.daily_audience_report)
     assert sum(row.rentals for row in report.collect()) == 12_000
     assert spark.conf.get("spark.sql.requireAllClusterKeysForCoPartition", None) is None
+
+
+def test_films_are_recommended_without_moving_links_in_each_pass(spark, tiny, configure):
+    configure(NO_BROADCASTS)
+    assert assert_passes_move_only_films(spark, tiny, film_recommendations).count() == 40_000

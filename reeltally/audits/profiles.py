@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reeltally.functions.numbers import or_zero, sum_where
 from reeltally.operators.frames import count_rows, union_all
 from reeltally.operators.ranking import winner
+from reeltally.operators.tasks import small_tasks
 from reeltally.sources.schemas import SNAPSHOT_TABLES, column_names
 from reeltally.sources.scratch import Target, target_folder
 from reeltally.sources.shop import Source, open_shop
@@ -46,7 +47,9 @@ def profile_source_tables(spark: SparkSession, source: Source, target: Target =
         or_zero(top["rows"]).alias("top_rows"),
     )
     folder = target_folder(spark, target) / "source_profile"
-    return StoredTable(folder, ["table_name", "column_name"]).replace(profile.drop("place"))
+    # A task keeps a counter for each distinct value that it meets.
+    with small_tasks(cells):
+        return StoredTable(folder, ["table_name", "column_name"]).replace(profile.drop("place"))
 
 
 def _cells(table: str, rows: DataFrame) -> DataFrame:

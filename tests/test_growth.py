@@ -1,10 +1,24 @@
 """Shuffles and tasks that must not grow faster than they need to."""
 
+import re
+
+import pytest
+
 from reeltally import Shop
+from reeltally.audits.profiles import profile_source_tables
 from reeltally.models import tastes
 from reeltally.models.recommendations import film_recommendations
 from reeltally.operators import graphs
-from tests.compare import largest_shuffle, rows_of, solved_page_rank, watching_writes
+from reeltally.operators.paths import input_bytes
+from reeltally.operators.tasks import TASK_BYTES_SETTING
+from tests.compare import (
+    assert_matches_definition,
+    largest_shuffle,
+    plan_of,
+    rows_of,
+    solved_page_rank,
+    watching_writes,
+)
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": -1}
 
@@ -62,3 +76,25 @@ def test_audiences_are_found_without_moving_links_in_each_pass(spark, tiny, conf
 def test_films_are_recommended_without_moving_links_in_each_pass(spark, tiny, configure):
     configure(NO_BROADCASTS)
     assert assert_passes_move_only_films(spark, tiny, film_recommendations).count() == 40_000
+
+
+@pytest.fixture
+def large(spark, awkward, configure):
+    """A shop whose rentals are worth more tasks than there are cores, and that number of tasks."""
+    tasks = spark.sparkContext.defaultParallelism + 10
+    configure({TASK_BYTES_SETTING: input_bytes(Shop.from_folder(spark, awkward).rental) // tasks})
+    return awkward, tasks
+
+
+def widest_shuffle(frame):
+    return max(map(int, re.findall(r"hashpartitioning\(.*, (\d+)\), ", plan_of(frame))), default=0)
+
+
+def test_the_profile_takes_more_tasks_for_more_input(spark, large):
+    (folder, tasks), widths = large, []
+    with watching_writes(lambda frame: widths.append(widest_shuffle(frame))):
+        profile = profile_source_tables(spark, folder)
+    assert min(widths) >= tasks
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes", None) is None
+    assert_matches_definition(profile, "profile_source_tables", folder)

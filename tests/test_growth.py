@@ -2,6 +2,7 @@
 
 import re
 
+import numpy as np
 import pytest
 
 from reeltally import Shop
@@ -98,3 +99,26 @@ def test_the_profile_takes_more_tasks_for_more_input(spark, large):
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
     assert spark.conf.get("spark.sql.files.maxPartitionBytes", None) is None
     assert_matches_definition(profile, "profile_source_tables", folder)
+
+
+def test_communities_are_found_without_moving_links_in_each_pass(spark, tiny, configure):
+    configure(NO_BROADCASTS)
+    members = assert_passes_move_only_films(spark, tiny, tastes.customer_taste_communities)
+    assert members.count() == 4040
+
+
+def test_signals_in_many_tiles_equal_those_of_plain_matrices(spark, monkeypatch):
+    monkeypatch.setattr(tastes, "_TILE_CUSTOMERS", 40)
+    rented = np.random.default_rng(0).random((200, 30)) < np.linspace(0.02, 0.2, 30)
+    rented[0] = True
+    links = spark.createDataFrame(np.argwhere(rented).tolist(), "customer_id long, film_id long")
+    films, passes = tastes.spread_signals(links)
+
+    names = [f"signal_{number}" for number in range(16)]
+    signs = spark.range(30).selectExpr(*(f"signum(xxhash64('{name}', id))" for name in names))
+    per_film, per_customer = rented.sum(axis=0)[:, None], rented.sum(axis=1)[:, None]
+    signals = np.c_[np.ones(30), np.array(signs.collect()) / np.sqrt(per_film)]
+    for _ in range(passes):
+        signals = rented.T @ (rented @ signals / (per_customer + 5)) / per_film
+    found = rows_of(films.select("film_id", "links", "strength", *names))
+    np.testing.assert_allclose(found, np.c_[np.arange(30), per_film, signals], rtol=1e-9)

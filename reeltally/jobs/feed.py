@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from reeltally.concurrency import run_together
 from reeltally.operators.frames import union_all
-from reeltally.operators.narrowing import to_keys_of
+from reeltally.operators.narrowing import to_keys_of, without_keys_of
 from reeltally.operators.ordered import OrderedGroups, row_after, sum_before
 from reeltally.operators.ranking import latest_per_key, newer_than
 from reeltally.sources.folders import Folder
@@ -41,7 +41,7 @@ def live_rentals(versions: DataFrame) -> DataFrame:
 
 def apply_changes(rentals: DataFrame, latest: DataFrame) -> DataFrame:
     """``rentals`` after ``latest``, which holds at most one valid change per rental."""
-    return rentals.join(latest, "rental_id", "anti").unionByName(live_rentals(latest))
+    return without_keys_of(rentals, latest, "rental_id").unionByName(live_rentals(latest))
 
 
 def change_table(folder: Folder) -> StoredTable:

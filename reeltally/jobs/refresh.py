@@ -20,6 +20,7 @@ from reeltally.jobs.feed import live_rentals
 from reeltally.jobs.publish import publish_daily_report, report_table
 from reeltally.operators.calendar import change_from_previous, distinct_days, on_days, timeline
 from reeltally.operators.frames import union_all
+from reeltally.operators.narrowing import with_keys_of
 from reeltally.operators.ranking import top_per_group
 from reeltally.plans.lookups import dated
 from reeltally.sources.schemas import ARRIVING_TABLES, SCHEMAS
@@ -66,9 +67,9 @@ def affected_days(shop: Shop, changes: DataFrame, payments: DataFrame) -> DataFr
     They are the old and new days of changed rentals, and the days of the rentals that a payment
     now pays for or paid for in the version that it replaces.
     """
-    replaced = shop.payment.join(payments.select("payment_id").distinct(), "payment_id", "semi")
+    replaced = with_keys_of(shop.payment, payments, "payment_id")
     touched = union_all(rows.select("rental_id") for rows in (changes, payments, replaced))
-    rentals = shop.rental.join(touched.distinct(), "rental_id", "semi")
+    rentals = with_keys_of(shop.rental, materialize(touched.distinct()), "rental_id")
     return dated(rentals.unionByName(live_rentals(changes))).select("rental_day").distinct()
 
 

@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from reeltally.concurrency import run_together
 from reeltally.operators.frames import attach, conform
+from reeltally.operators.narrowing import without_keys_of
 from reeltally.operators.ranking import latest_per_key, newer_than
 from reeltally.sources.folders import Folder
 from reeltally.sources.schemas import SCHEMAS
@@ -67,7 +68,7 @@ def sound_payments(lines: DataFrame) -> DataFrame:
 
 def apply_payments(payments: DataFrame, uploaded: DataFrame) -> DataFrame:
     """``payments`` with the ``uploaded`` ones added, replacing those of the same id."""
-    return payments.join(uploaded, "payment_id", "anti").unionByName(uploaded.drop("line_id"))
+    return without_keys_of(payments, uploaded, "payment_id").unionByName(uploaded.drop("line_id"))
 
 
 def uploaded_table(folder: Folder) -> StoredTable:

@@ -7,7 +7,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reeltally.operators.paths import fits_broadcast
+
 MAX_BROADCAST_KEYS = 1_000_000
+MAX_BROADCAST_MASKS = 1_000_000
 
 Narrowing = Callable[[DataFrame], DataFrame]
 
@@ -24,3 +27,30 @@ def to_keys_of(rows: DataFrame, key: str) -> Narrowing:
     keys = F.broadcast(keys) if count <= MAX_BROADCAST_KEYS else keys.distinct()
     in_range, is_wanted = F.col(key).between(lowest, highest), F.col(key) == F.col("_wanted")
     return lambda table: table.where(in_range).join(keys, is_wanted, "semi")
+
+
+def with_keys_of(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """The rows of ``table`` whose whole-number ``key`` occurs in ``rows``, a stored table."""
+    return _match_keys(table, rows, key, "semi")
+
+
+def without_keys_of(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """The rows that :func:`with_keys_of` leaves out, those with a null key included."""
+    return _match_keys(table, rows, key, "anti")
+
+
+def _match_keys(table: DataFrame, rows: DataFrame, key: str, how: str) -> DataFrame:
+    """Keys too many for Spark to broadcast are packed into bit masks of 64 neighbours each.
+
+    Up to ``MAX_BROADCAST_MASKS`` counted masks are broadcast; only with more is ``table`` shuffled.
+    """
+    if fits_broadcast(rows):
+        return table.join(rows, key, how)
+    number = F.col(key).cast("bigint")
+    block = F.shiftright(number, 6)
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(number, 64).cast("int"))
+    masks = rows.groupBy(block.alias("_block")).agg(F.bit_or(bit).alias("_mask"))
+    if masks.count() > MAX_BROADCAST_MASKS:
+        return table.join(rows.select(key).distinct(), key, how)
+    occurs = (block == F.col("_block")) & (bit.bitwiseAND(F.col("_mask")) != 0)
+    return table.join(F.broadcast(masks), occurs, how)

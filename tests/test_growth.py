@@ -7,9 +7,11 @@ import pytest
 
 from reeltally import Shop
 from reeltally.audits.profiles import profile_source_tables
+from reeltally.jobs.applied import updated_shop
+from reeltally.jobs.refresh import affected_days
 from reeltally.models import tastes
 from reeltally.models.recommendations import film_recommendations
-from reeltally.operators import graphs
+from reeltally.operators import graphs, narrowing
 from reeltally.operators.paths import input_bytes
 from reeltally.operators.tasks import TASK_BYTES_SETTING
 from tests.compare import (
@@ -122,3 +124,40 @@ def test_signals_in_many_tiles_equal_those_of_plain_matrices(spark, monkeypatch)
         signals = rented.T @ (rented @ signals / (per_customer + 5)) / per_film
     found = rows_of(films.select("film_id", "links", "strength", *names))
     np.testing.assert_allclose(found, np.c_[np.arange(30), per_film, signals], rtol=1e-9)
+
+
+def test_changes_are_laid_over_the_snapshot_without_shuffling_it(spark, tiny, configure):
+    configure(NO_BROADCASTS)
+
+    def rows_like(table, step, *columns):
+        rows = spark.range(0, 50_000, step).selectExpr("id rental_id", *columns)
+        return table.limit(0).unionByName(rows, allowMissingColumns=True)
+
+    shop, day = Shop.from_folder(spark, tiny), "timestamp_ntz'2024-01-01' rental_date"
+    changes = rows_like(shop.rental_feed, 50, "'D' op")
+    payments = rows_like(shop.payment, 50, "id payment_id", "id line_id")
+    shop = shop.with_tables(
+        rental=rows_like(shop.rental, 1, day), payment=rows_like(shop.payment, 1, "id payment_id")
+    )
+    updated = updated_shop(shop, changes, payments)
+    for frame in (updated.rental, updated.payment, affected_days(shop, changes, payments)):
+        assert largest_shuffle(frame) <= 3000
+    assert (updated.rental.count(), updated.payment.count()) == (49_000, 50_000)
+
+
+@pytest.mark.parametrize("limit", [0, 10])
+def test_masks_of_keys_are_exact_and_broadcast_only_within_their_limit(
+    spark, configure, monkeypatch, limit
+):
+    configure(NO_BROADCASTS)
+    monkeypatch.setattr(narrowing, "MAX_BROADCAST_MASKS", limit)
+    listed = [-(2**63), -64, -1, 0, 0, 63, 96, 2**63 - 1]
+    others = [-65, -2, 1, 1, 31, 32, 64, 127, 2**32, None]
+    keys, table = (
+        spark.createDataFrame([(key,) for key in ids], "id long")
+        for ids in ([*listed, None], listed + others)
+    )
+    for narrow, expected in ((narrowing.with_keys_of, listed), (narrowing.without_keys_of, others)):
+        narrowed = narrow(table, keys, "id")
+        assert ("Broadcast" in plan_of(narrowed)) == bool(limit)
+        assert rows_of(narrowed) == [(key,) for key in expected]

@@ -12,6 +12,7 @@ from reeltally.functions.times import day_of
 from reeltally.operators.frames import attach, overall, union_all
 from reeltally.operators.intervals import merge_intervals
 from reeltally.operators.ranking import winner
+from reeltally.operators.tasks import small_tasks
 from reeltally.plans.lookups import dated, film_rentals, known_customers
 from reeltally.plans.rankings import RANKINGS, label_counts
 from reeltally.plans.summaries import several_films
@@ -43,7 +44,8 @@ def stream_daily_leaders(
         earlier = stored.withColumnRenamed("rentals", "earlier")
         total = F.col("rentals") + or_zero("earlier")
         raised = attach(added, earlier, counts.key).withColumn("rentals", total)
-        with counts.merging(raised, label) as changed:
+        # Titles and clerks have nearly as many counts as the batch has rentals.
+        with small_tasks(batch, stored), counts.merging(raised, label) as changed:
             contenders = union_all([leaders.read(), changed])
             best = contenders.groupBy(*key).agg(winner("label", "rentals").alias("won"))
             leaders.replace(best.select(*key, "won.label", "won.rentals"))

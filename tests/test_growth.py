@@ -14,6 +14,7 @@ from reeltally.models.recommendations import film_recommendations
 from reeltally.operators import graphs, narrowing
 from reeltally.operators.paths import input_bytes
 from reeltally.operators.tasks import TASK_BYTES_SETTING
+from reeltally.streaming.rentals import stream_daily_leaders
 from tests.compare import (
     assert_matches_definition,
     largest_shuffle,
@@ -161,3 +162,12 @@ def test_masks_of_keys_are_exact_and_broadcast_only_within_their_limit(
         narrowed = narrow(table, keys, "id")
         assert ("Broadcast" in plan_of(narrowed)) == bool(limit)
         assert rows_of(narrowed) == [(key,) for key in expected]
+
+
+def test_a_larger_batch_of_rentals_is_counted_by_more_tasks(spark, large):
+    (folder, tasks), widths = large, []
+    with watching_writes(lambda frame: widths.append(widest_shuffle(frame))):
+        leaders = stream_daily_leaders(spark, folder)
+    assert min(widths) >= tasks
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+    assert_matches_definition(leaders, "stream_daily_leaders", folder)

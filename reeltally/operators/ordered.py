@@ -18,6 +18,7 @@ from pyspark.sql.types import ArrayType, MapType, StringType
 
 from reeltally.functions.numbers import or_zero
 from reeltally.operators.frames import attach
+from reeltally.operators.tasks import tasks_for
 
 MIN_SLICE_ROWS_SETTING = "spark.reeltally.minSliceRows"
 _MIN_SLICE_ROWS = 50_000
@@ -89,7 +90,7 @@ class OrderedGroups:
     ``order`` must tell all rows of a group apart, and should end with an id: the sample draws rows
     by the hash of that column, a filter that Spark pushes below joins. Constructing the object
     runs the sampling job on ``like``, which may be any frame with about the same distribution as
-    those that are folded later.
+    those that are folded later. The number of tasks that sort the rows grows with its size.
     """
 
     def __init__(self, like: DataFrame, keys: Sequence[str], order: Sequence[str]):
@@ -97,15 +98,19 @@ class OrderedGroups:
         self._group = F.xxhash64(*keys, F.lit(0))
         self._cuts_type = MapType(StringType(), ArrayType(like.select(*order).schema))
         self._cuts = self._draw_cuts(like)
+        self._tasks = tasks_for(like)
 
     def fold(self, rows: DataFrame, **folds: Fold) -> DataFrame:
         """``rows`` with one more column for each named fold."""
+        is_large = self._tasks > rows.sparkSession.sparkContext.defaultParallelism
         if not self._cuts:
-            return self._fold_within(rows, self.keys, folds)
+            spread = rows.repartition(self._tasks, *self.keys) if is_large and self.keys else rows
+            return self._fold_within(spread, self.keys, folds)
 
         slice_keys = [*self.keys, "_slice"]
         # Rows that are already partitioned by group would satisfy the window and stay together.
-        spread = self._sliced(rows).repartition(*slice_keys)
+        layout = [self._tasks, *slice_keys] if is_large else slice_keys
+        spread = self._sliced(rows).repartition(*layout)
         own = self._fold_within(spread, slice_keys, folds)
         large = self._sliced(rows.where(self._group.isin(list(self._cuts))))
         # There are at most two slices per cut, so at most 2 * _MAX_CUTS rows are broadcast.

@@ -7,6 +7,7 @@ import pytest
 
 from reeltally import Shop
 from reeltally.audits.profiles import profile_source_tables
+from reeltally.audits.rentals import copy_double_bookings
 from reeltally.jobs.applied import updated_shop
 from reeltally.jobs.refresh import affected_days
 from reeltally.models import tastes
@@ -171,3 +172,10 @@ def test_a_larger_batch_of_rentals_is_counted_by_more_tasks(spark, large):
     assert min(widths) >= tasks
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
     assert_matches_definition(leaders, "stream_daily_leaders", folder)
+
+
+def test_more_rentals_are_swept_for_double_bookings_by_more_tasks(spark, large):
+    folder, tasks = large
+    blocked = copy_double_bookings(spark, folder)
+    assert blocked.rdd.getNumPartitions() >= tasks
+    assert_matches_definition(blocked, "copy_double_bookings", folder)

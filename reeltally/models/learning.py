@@ -49,7 +49,8 @@ def with_cluster(rows: DataFrame, key: str, point: Column, clusters: int, name:
     if not (count := rows.count()):
         return rows.withColumn(name, F.lit(0))
     located = rows.withColumn("_point", array_to_vector(point))
-    laid_out = located.repartition(count // _POINTS_PER_TASK + 1, key).sortWithinPartitions(key)
+    points = located.select(key, "_point")
+    laid_out = points.repartition(count // _POINTS_PER_TASK + 1, key).sortWithinPartitions(key)
     # The default solver fails when there are fewer distinct points than clusters.
     learner = KMeans(k=clusters, solver="row", tol=0.01, maxIter=100, seed=1)
     learner.setFeaturesCol("_point").setPredictionCol(name)

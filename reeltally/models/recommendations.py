@@ -16,7 +16,8 @@ from reeltally.functions.numbers import or_zero
 from reeltally.functions.times import midnight
 from reeltally.models.learning import quality_table, result_table
 from reeltally.models.tastes import COMMUNITIES, community_sizes, film_communities, who_rented_what
-from reeltally.operators.frames import count_rows, for_each
+from reeltally.operators.frames import for_each
+from reeltally.operators.narrowing import with_keys_of
 from reeltally.operators.ordered import OrderedGroups, sum_before
 from reeltally.operators.ranking import top_per_group
 from reeltally.plans.lookups import film_rentals
@@ -60,21 +61,27 @@ def recommend(history: DataFrame, films: DataFrame, places: int) -> DataFrame:
     lists = OrderedGroups(sortable, ["community"], ["shortfall", "film_id"])
     ranked = lists.fold(sortable, position=sum_before(F.lit(1)))
     ranked = materialize(ranked.withColumn("page", _page(F.col("position"))))
-    wanted = materialize(_pages_to_read(_affinities(history, films), ranked, places))
-
-    # Nearly everyone reads only first pages. They hold about 1,000 films for each community.
-    is_first, keys = F.col("page") < _BROADCAST_PAGES, ["community", "page"]
-    candidates = (
-        wanted.join(F.broadcast(ranked.where(is_first)), keys)
-        .union(wanted.join(ranked.where(~is_first), keys))
-        .withColumn("score", _score("links"))
-        .where("position < depth and score >= assured")
-        .join(history, ["customer_id", "film_id"], "anti")
-    )
+    wanted = materialize(_pages_to_read(_affinities(history, ranked), ranked, places))
+
+    # Nearly everyone reads only first pages, and brings along the films that they have seen there.
+    # Only the history of those who read further has to meet their candidates in a shuffle.
+    is_first, keys = _is_first_page(), ["community", "page"]
+    first = wanted.join(F.broadcast(ranked.where(is_first)), keys)
+    first = _contenders(first.where(~F.array_contains("seen_first", F.col("film_id"))))
+    further = _contenders(wanted.join(ranked.where(~is_first), keys))
+    seen = with_keys_of(history, wanted.where(~is_first), "customer_id")
+    candidates = first.union(further.join(seen, ["customer_id", "film_id"], "anti"))
     best = top_per_group(candidates, ["customer_id"], [F.desc("score"), "film_id"], places)
     return best.select("customer_id", "place", "film_id", "score")
 
 
+def _contenders(films: DataFrame) -> DataFrame:
+    """The ``films`` on a customer's pages that can be among the best, with their ``score``."""
+    scored = films.withColumn("score", _score("links"))
+    within_reach = scored.where("position < depth and score >= assured")
+    return within_reach.select("customer_id", "film_id", "score")
+
+
 def _score(links: str) -> Column:
     return F.col("affinity") * F.col(links) / F.col("volume")
 
@@ -84,15 +91,33 @@ def _page(position: Column) -> Column:
     return F.floor(F.log2(position / _FIRST_PAGE_FILMS + 1))
 
 
-def _affinities(history: DataFrame, films: DataFrame) -> DataFrame:
-    """Each customer's ``affinity`` to each community, and the films ``seen`` in it."""
-    keys = ["customer_id", "community"]
+def _is_first_page() -> Column:
+    """The first pages hold about 1,000 films for each community."""
+    return F.col("page") < _BROADCAST_PAGES
+
+
+def _affinities(history: DataFrame, ranked: DataFrame) -> DataFrame:
+    """Each customer's ``affinity`` to each community, and the number of films ``seen`` in it.
+
+    ``seen_first`` lists those on its first pages. Communities that a customer has never rented from
+    get their rows only after the last shuffle.
+    """
+    seen_first = F.collect_list(F.when(_is_first_page(), F.col("film_id")))
+    visit = F.when(F.isnotnull("community"), F.struct("community", F.struct("seen", "seen_first")))
+    here = F.try_element_at("visits", F.col("community"))
     credit = F.col("seen") + _AVERAGE_TASTE_FILMS * F.col("market_share")
     return (
-        for_each(count_rows(history, ["customer_id"], "films"), films.select("community"))
-        .join(count_rows(history.join(films, "film_id"), keys, "seen"), keys, "left")
-        .join(F.broadcast(community_sizes(films)), "community")
-        .withColumn("seen", or_zero("seen"))
+        history.join(ranked, "film_id", "left")
+        .groupBy("customer_id", "community")
+        .agg(F.count("*").alias("seen"), seen_first.alias("seen_first"))
+        .groupBy("customer_id")
+        .agg(
+            F.sum("seen").alias("films"), F.map_from_entries(F.collect_list(visit)).alias("visits")
+        )
+        .transform(for_each, ranked.select("community"))
+        .join(F.broadcast(community_sizes(ranked)), "community")
+        .withColumn("seen", or_zero(here["seen"]))
+        .withColumn("seen_first", F.coalesce(here["seen_first"], F.array()))
         .withColumn("affinity", credit / (F.col("films") + _AVERAGE_TASTE_FILMS))
     )
 
@@ -108,11 +133,12 @@ def _pages_to_read(affinities: DataFrame, ranked: DataFrame, places: int) -> Dat
     last_page = _page(F.col("depth") - 1)
     suffices = (F.col("page") == last_page) & (F.col("depth") <= F.col("members"))
     assured = F.max(F.when(suffices, _score("fewest"))).over(Window.partitionBy("customer_id"))
+    terms = "depth", "affinity", "volume", "assured", "seen_first"
     return (
         affinities.withColumn("depth", F.col("seen") + places)
         .join(pages, "community")
         .where(F.col("page") <= last_page)
         .withColumn("assured", or_zero(assured))
         .where(_score("most") >= F.col("assured"))
-        .select("customer_id", "community", "page", "depth", "affinity", "volume", "assured")
+        .select("customer_id", "community", "page", *terms)
     )

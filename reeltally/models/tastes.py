@@ -3,47 +3,37 @@
 Random signals are passed back and forth between films and their customers. They even out quickly
 within a community and slowly between communities, so after a few passes films of one taste carry
 nearly the same signals and k-means can separate them (power iteration clustering, Lin and Cohen,
-2010). A pass is two joins and two sums over who rented what; films are never paired.
-
-The links are cut into tiles that stay on the executors. A tile holds all links of some customers,
-so their signals never leave it. Those of films travel to every part of the customers, so there are
-few parts, and each is shared by several tiles that work on one lane of the signals apiece.
+2010). A pass is two sums over who rented what, done in tiles; films are never paired.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reeltally.functions.numbers import money, or_zero, sum_where, sums
 from reeltally.models.learning import quality_table, result_table, with_cluster
+from reeltally.models.tiles import LANES, each_film, film_blocks, link_blocks, passed_on, tiled
 from reeltally.operators.frames import attach, count_rows
 from reeltally.operators.ranking import winner
 from reeltally.plans.lookups import film_rentals, known_customers, rentals_with_payments, with_film
 from reeltally.plans.returns import is_late
-from reeltally.session import changed_settings
 from reeltally.sources.scratch import Target, Workspace, cached, materialize, target_folder
 from reeltally.sources.shop import Shop, Source, open_shop
 
 COMMUNITIES = 16
 _SIGNALS = [f"signal_{number}" for number in range(16)]
+_CARRIED = ["strength", *_SIGNALS]
 # Passes stop once the share of the signals that survives one differs this little from the last.
 _TOLERANCE = 0.05
 # A customer with few films mostly echoes them; this many imagined silent films turn that down.
 _ECHO_DAMPING = 5
 
-_LANES = 4
-# The columns of a tile, and the signal that each of them carries in each lane.
-_SLOTS = {
-    "strength": ["strength"] * _LANES,
-    **{f"slot_{at}": _SIGNALS[at : at + _LANES] for at in range(0, len(_SIGNALS), _LANES)},
-}
-_TILE_LINKS, _TILE_CUSTOMERS = 24_000_000, 1_000_000
-# Rows that already lie together by tile are joined there, whatever the other join keys are.
-_JOINS_WITHIN_TILES = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
+# A full tile takes 256 MB for its links and 128 MB for its customers.
+_TILE_LINKS, _TILE_CUSTOMERS = 64_000_000, 4_000_000
+_BLOCK_LINKS, _BLOCK_FILMS = 1_000_000, 25_000
 
 
 def who_rented_what(shop: Shop) -> DataFrame:
@@ -74,85 +64,40 @@ def spread_signals(links: DataFrame) -> tuple[DataFrame, int]:
     survives a pass rises until the noise is gone, and then stays. ``strength`` starts at 1 and
     travels along, to show how much a film's signals were damped.
     """
-    noise = {
-        name: F.signum(F.xxhash64(F.lit(name), "film_id")) / F.sqrt("links") for name in _SIGNALS
-    }
+    start = {"strength": F.array_repeat(F.lit(1.0), F.size("links"))}
+    start |= {name: _noise(name) for name in _SIGNALS}
     spread = F.sqrt(sum(F.var_pop(F.col(name) / F.col("strength")) for name in _SIGNALS))
     spreads: list[float] = []
-    parts = _part_count(links)
+    blocks, parts = _blocks_and_parts(links)
     with (
         Workspace() as work,
-        changed_settings(links.sparkSession, _JOINS_WITHIN_TILES),
-        cached(_tiled(links, parts)) as tiles,
+        cached(link_blocks(links, blocks, parts)) as packed,
+        cached(tiled(packed, parts)) as tiles,
     ):
-        films = _by_film(_each_link(tiles), ())
-        films = work.store(films.withColumns({"strength": F.lit(1.0), **noise}))
+        films = work.store(film_blocks(packed).withColumns(start))
         while not _has_settled(spreads):
-            films = work.replace(films, _passed_on(films, tiles, parts))
-            spreads.append(films.agg(or_zero(spread)).first()[0])
-        return materialize(films.drop("tiles")), len(spreads)
-
-
-def _part_count(links: DataFrame) -> int:
-    """The fewest parts of the customers whose tiles fit in memory and keep all cores busy."""
-    count, customers = links.agg(F.count("*"), F.approx_count_distinct("customer_id")).first()
-    cores = links.sparkSession.sparkContext.defaultParallelism
-    return math.ceil(max(count / _TILE_LINKS, customers / _TILE_CUSTOMERS, cores / _LANES))
-
-
-def _tiled(links: DataFrame, parts: int) -> DataFrame:
-    """Each film's ``customers`` in each ``tile``, which is also the number of its partition."""
-    keys, first = ["film_id", "part"], F.col("part") * _LANES
-    return (
-        links.withColumn("part", F.pmod(F.xxhash64("customer_id"), F.lit(parts)).cast("int"))
-        .repartition(*keys)
-        .groupBy(*keys)
-        .agg(F.collect_list("customer_id").alias("customers"))
-        .withColumn("tile", F.explode(F.sequence(first, first + _LANES - 1)))
-        .select("tile", "film_id", "customers")
-        .repartitionById(parts * _LANES, "tile")
-        .sortWithinPartitions("tile", "film_id")
-    )
+            films = work.replace(films, passed_on(films, _CARRIED, tiles, parts, _ECHO_DAMPING))
+            spreads.append(each_film(films, _CARRIED).agg(or_zero(spread)).first()[0])
+        return materialize(each_film(films, _CARRIED)), len(spreads)
 
 
-def _each_link(tiles: DataFrame) -> DataFrame:
-    return tiles.withColumn("customer_id", F.explode("customers")).drop("customers")
-
-
-def _passed_on(films: DataFrame, tiles: DataFrame, parts: int) -> DataFrame:
-    """The ``films`` after their signals have gone to their customers and back."""
-    slots = [F.get(F.array(*names), _lane()).alias(slot) for slot, names in _SLOTS.items()]
-    dealt = films.withColumn("tile", F.explode("tiles")).select("tile", "film_id", *slots)
-    dealt = dealt.repartitionById(parts * _LANES, "tile").hint("merge")
-    damped = [(F.sum(slot) / (F.count("*") + _ECHO_DAMPING)).alias(slot) for slot in _SLOTS]
-    received = _each_link(tiles.join(dealt, ["tile", "film_id"]))
-    customers = received.groupBy("tile", "customer_id").agg(*damped).hint("shuffle_hash")
-    return _by_film(_each_link(tiles).join(customers, ["tile", "customer_id"]), _SLOTS)
-
-
-def _by_film(tiles: DataFrame, slots: Collection[str]) -> DataFrame:
-    """Each film's ``tiles``, its number of ``links``, and the mean of each signal in ``slots``."""
-
-    def total(name: str, lane: int) -> Column:
-        return F.sum(F.when(_lane() == lane, F.col(name)))
-
-    links = total("links", 0)
-    means = {
-        name: (total(slot, lane) / links).alias(name)
-        for slot in slots
-        for lane, name in enumerate(_SLOTS[slot])
-    }
-    return (
-        tiles.groupBy("tile", "film_id")
-        .agg(F.count("*").alias("links"), *sums(*slots))
-        .repartition("film_id")
-        .groupBy("film_id")
-        .agg(F.collect_list("tile").alias("tiles"), links.alias("links"), *means.values())
+def _noise(name: str) -> Column:
+    """One signal's start in a block of films."""
+    return F.zip_with(
+        "film_id",
+        "links",
+        lambda film, links: F.signum(F.xxhash64(F.lit(name), film)) / F.sqrt(links),
     )
 
 
-def _lane() -> Column:
-    return F.col("tile") % _LANES
+def _blocks_and_parts(links: DataFrame) -> tuple[int, int]:
+    """The fewest blocks of films and parts of customers that fit in memory and keep cores busy."""
+    members = map(F.approx_count_distinct, ("film_id", "customer_id"))
+    count, films, customers = links.agg(F.count("*"), *members).first()
+    cores = links.sparkSession.sparkContext.defaultParallelism
+    blocks = max(count / _BLOCK_LINKS, films / _BLOCK_FILMS, cores)
+    parts = max(count / _TILE_LINKS, customers / _TILE_CUSTOMERS, cores / LANES, 2)
+    return math.ceil(blocks), math.ceil(parts)
 
 
 def _has_settled(spreads: list[float]) -> bool:

@@ -11,10 +11,11 @@ from reeltally.audits.rentals import copy_double_bookings
 from reeltally.jobs.applied import updated_shop
 from reeltally.jobs.refresh import affected_days
 from reeltally.models import tastes
-from reeltally.models.recommendations import film_recommendations
+from reeltally.models.recommendations import film_recommendations, recommend
 from reeltally.operators import graphs, narrowing
 from reeltally.operators.paths import input_bytes
 from reeltally.operators.tasks import TASK_BYTES_SETTING
+from reeltally.sources.scratch import materialize
 from reeltally.streaming.rentals import stream_daily_leaders
 from tests.compare import (
     assert_matches_definition,
@@ -83,6 +84,28 @@ def test_films_are_recommended_without_moving_links_in_each_pass(spark, tiny, co
     assert assert_passes_move_only_films(spark, tiny, film_recommendations).count() == 40_000
 
 
+def test_signals_travel_by_the_block_and_not_film_by_film(spark):
+    links = spark.range(20_000).selectExpr("pmod(hash(id), 50L) customer_id", "id % 10000 film_id")
+    links, moved = materialize(links.distinct()), []
+    with watching_writes(lambda frame: moved.append(largest_shuffle(frame))):
+        films, _ = tastes.spread_signals(links)
+    assert 0 < max(moved) < films.count() == 10_000
+
+
+def test_recommending_moves_no_more_rows_than_it_lists(spark):
+    history = spark.range(3200).selectExpr("id customer_id", "id % 640 film_id")
+    films = spark.range(640).selectExpr("id film_id", "5L links", "int(id % 16) community")
+    history, films, moved = materialize(history), materialize(films), []
+    with watching_writes(lambda frame: moved.append(largest_shuffle(frame))):
+        listed = materialize(recommend(history, films, places=3))
+    assert max(moved) <= 3200 * 3
+    assert [row[:3] for row in rows_of(listed)] == [
+        (who, place, film)
+        for who in range(3200)
+        for place, film in enumerate(sorted({*range(who % 16, 640, 16)} - {who % 640})[:3], 1)
+    ]
+
+
 @pytest.fixture
 def large(spark, awkward, configure):
     """A shop whose rentals are worth more tasks than there are cores, and that number of tasks."""

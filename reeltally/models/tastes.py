@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from reeltally.functions.numbers import money, or_zero, sum_where, sums
 from reeltally.models.learning import quality_table, result_table, with_cluster
 from reeltally.models.tiles import LANES, each_film, film_blocks, link_blocks, passed_on, tiled
-from reeltally.operators.frames import attach, count_rows
+from reeltally.operators.frames import count_rows
 from reeltally.operators.ranking import winner
 from reeltally.plans.lookups import film_rentals, known_customers, rentals_with_payments, with_film
 from reeltally.plans.returns import is_late
@@ -119,16 +119,19 @@ def best_communities(links: DataFrame, side: str, others: DataFrame) -> DataFram
     """Put each member of one ``side`` of the links where its counterparts exceed chance by most.
 
     ``others`` gives the communities of the other side. No other choice has a higher modularity.
+    Of a member's ``links``, ``links_inside`` lead to counterparts in the chosen ``community``.
     """
     (other_side,) = set(links.columns) - {side}
     shares = F.broadcast(community_sizes(others))
+    chosen = winner("choice", "excess")["choice"]
     return (
         count_rows(links.join(others, other_side), [side, "community"], "shared")
         .join(shares, "community")
         .withColumn("links", F.sum("shared").over(Window.partitionBy(side)))
         .withColumn("excess", F.col("shared") - F.col("links") * F.col("market_share"))
+        .withColumn("choice", F.struct("community", "shared"))
         .groupBy(side, "links")
-        .agg(winner("community", "excess")["community"].alias("community"))
+        .agg(chosen["community"].alias("community"), chosen["shared"].alias("links_inside"))
     )
 
 
@@ -144,26 +147,29 @@ def customer_taste_communities(
     links = who_rented_what(open_shop(spark, source))
     clustered = film_communities(links, communities)
     customers = materialize(best_communities(links, "customer_id", clustered))
-    films = best_communities(links, "film_id", customers)
-    ends = [
-        F.struct(
-            F.lit(kind).alias("member_type"),
-            F.col(f"{kind}_id").alias("member_id"),
-            F.col(f"{kind}_community").alias("community"),
-        )
-        for kind in ("customer", "film")
-    ]
-    members = result_table(folder).replace(
-        attach(links, films.selectExpr("film_id", "community film_community"), ["film_id"])
-        .join(customers.selectExpr("customer_id", "community customer_community"), "customer_id")
-        .select(F.expr("customer_community = film_community is_inside"), F.inline(F.array(*ends)))
-        .groupBy("member_type", "member_id", "community")
-        .agg(F.count("*").alias("links"), F.count_if("is_inside").alias("links_inside"))
-    )
+    films = materialize(best_communities(links, "film_id", customers))
+
+    # Films may have moved since the customers chose, so only the customers' links are counted anew.
+    keys = ["customer_id", "community"]
+    placed = links.join(films.select("film_id", "community"), "film_id")
+    inside = count_rows(placed, keys, "links_inside")
+    recounted = customers.drop("links_inside").join(inside, keys, "left")
+    both = _members(recounted, "customer").union(_members(films, "film"))
+    members = result_table(folder).replace(both)
     quality_table(folder).replace(_modularity(members))
     return members
 
 
+def _members(side: DataFrame, kind: str) -> DataFrame:
+    return side.select(
+        F.lit(kind).alias("member_type"),
+        F.col(f"{kind}_id").alias("member_id"),
+        "community",
+        "links",
+        or_zero("links_inside").alias("links_inside"),
+    )
+
+
 def _modularity(members: DataFrame) -> DataFrame:
     """The share of links inside communities, less the share that chance would put there."""
     is_film = F.col("member_type") == "film"

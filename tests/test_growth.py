@@ -22,9 +22,11 @@ from tests.compare import (
     largest_shuffle,
     plan_of,
     rows_of,
+    shuffled_rows,
     solved_page_rank,
     watching_writes,
 )
+from tests.shops import at, write_shop
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": -1}
 
@@ -134,6 +136,34 @@ def test_communities_are_found_without_moving_links_in_each_pass(spark, tiny, co
     assert members.count() == 4040
 
 
+def test_links_inside_are_counted_exactly_in_one_more_shuffle_of_links(spark, tmp_path, configure):
+    configure(NO_BROADCASTS)
+    alike = np.arange(200)[:, None] % 3 == np.arange(90) % 3
+    rented = np.random.default_rng(0).random((200, 90)) < np.where(alike, 0.6, 0.4)
+    pairs, day = np.argwhere(rented).tolist(), at("01-01 10:00")
+    shop = write_shop(
+        tmp_path,
+        rental=[(n, day, None, film, who, 1) for n, (who, film) in enumerate(pairs)],
+        renter=[(customer, None, 1) for customer in range(200)],
+        inventory=[(film, film) for film in range(90)],
+        film=[(film, None, None, None) for film in range(90)],
+    )
+    moved = []
+
+    def watch(frame):
+        if "community" in frame.columns:
+            moved.extend(shuffled_rows(frame))
+
+    with watching_writes(watch):
+        members = rows_of(tastes.customer_taste_communities(spark, shop, communities=3))
+    # One shuffle places the customers, one the films, and one serves the count.
+    assert sum(rows > len(pairs) / 2 for rows in moved) == 3
+    community, links, links_inside = np.array([row[2:] for row in members]).T
+    inside = rented & (community[:200, None] == community[200:])
+    assert links.tolist() == [*rented.sum(axis=1), *rented.sum(axis=0)]
+    assert links_inside.tolist() == [*inside.sum(axis=1), *inside.sum(axis=0)]
+
+
 def test_signals_in_many_tiles_equal_those_of_plain_matrices(spark, monkeypatch):
     monkeypatch.setattr(tastes, "_TILE_CUSTOMERS", 40)
     rented = np.random.default_rng(0).random((200, 30)) < np.linspace(0.02, 0.2, 30)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -49,8 +51,12 @@ class AppliedChanges:
         )
 
     def add(self, changes: DataFrame, payments: DataFrame) -> None:
-        """Record pending changes and payments as applied."""
-        steps = lambda: self._changes.merge(changes), lambda: self._payments.merge(payments)
+        """Record pending changes and payments as applied.
+
+        An empty batch is not written, as every later read would have to scan and join it.
+        """
+        batches = (self._changes, changes), (self._payments, payments)
+        steps = [partial(table.merge, rows) for table, rows in batches if not rows.isEmpty()]
         run_together(self._spark, *steps)
 
     def stale_days(self) -> DataFrame:

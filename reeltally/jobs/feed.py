@@ -15,7 +15,7 @@ from reeltally.operators.ordered import OrderedGroups, row_after, sum_before
 from reeltally.operators.ranking import latest_per_key, newer_than
 from reeltally.sources.folders import Folder
 from reeltally.sources.schemas import RENTAL_FIELDS, SCHEMAS
-from reeltally.sources.scratch import Target, target_folder
+from reeltally.sources.scratch import Store, Target, materialize, target_folder
 from reeltally.sources.shop import Source, open_shop
 from reeltally.sources.tables import StoredTable
 
@@ -39,9 +39,12 @@ def live_rentals(versions: DataFrame) -> DataFrame:
     return versions.where(~_is_delete()).select("rental_id", *RENTAL_FIELDS)
 
 
-def apply_changes(rentals: DataFrame, latest: DataFrame) -> DataFrame:
-    """``rentals`` after ``latest``, which holds at most one valid change per rental."""
-    return without_keys_of(rentals, latest, "rental_id").unionByName(live_rentals(latest))
+def apply_changes(rentals: DataFrame, latest: DataFrame, store: Store = materialize) -> DataFrame:
+    """``rentals`` after ``latest``, which holds at most one valid change per rental.
+
+    A stream passes its workspace's ``store``, so that no scratch table outlives the batch.
+    """
+    return without_keys_of(rentals, latest, "rental_id", store).unionByName(live_rentals(latest))
 
 
 def change_table(folder: Folder) -> StoredTable:

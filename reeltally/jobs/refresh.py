@@ -67,12 +67,18 @@ def affected_days(shop: Shop, changes: DataFrame, payments: DataFrame) -> DataFr
     They are the old and new days of changed rentals, and the days of the rentals that a payment
     now pays for or paid for in the version that it replaces.
     """
-    replaced = with_keys_of(shop.payment, payments, "payment_id")
+    replaced = _look_up(shop.payment, payments, "payment_id")
     touched = union_all(rows.select("rental_id") for rows in (changes, payments, replaced))
-    rentals = with_keys_of(shop.rental, materialize(touched.distinct()), "rental_id")
+    rentals = _look_up(shop.rental, materialize(touched.distinct()), "rental_id")
     return dated(rentals.unionByName(live_rentals(changes))).select("rental_day").distinct()
 
 
+def _look_up(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The rows that ``batch`` names. Its range of ids lets the scan skip the history outside it."""
+    lowest, highest = batch.agg(F.min(key), F.max(key)).first()
+    return with_keys_of(table.where(F.col(key).between(lowest, highest)), batch, key)
+
+
 def revised_days(
     spark: SparkSession, shop: Shop, report: DataFrame, stale: list[date]
 ) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.operators.paths import fits_broadcast
+from reeltally.sources.scratch import Store, materialize
 
 MAX_BROADCAST_KEYS = 1_000_000
 MAX_BROADCAST_MASKS = 1_000_000
@@ -31,26 +32,30 @@ def to_keys_of(rows: DataFrame, key: str) -> Narrowing:
 
 def with_keys_of(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     """The rows of ``table`` whose whole-number ``key`` occurs in ``rows``, a stored table."""
-    return _match_keys(table, rows, key, "semi")
+    return _match_keys(table, rows, key, "semi", materialize)
 
 
-def without_keys_of(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+def without_keys_of(
+    table: DataFrame, rows: DataFrame, key: str, store: Store = materialize
+) -> DataFrame:
     """The rows that :func:`with_keys_of` leaves out, those with a null key included."""
-    return _match_keys(table, rows, key, "anti")
+    return _match_keys(table, rows, key, "anti", store)
 
 
-def _match_keys(table: DataFrame, rows: DataFrame, key: str, how: str) -> DataFrame:
+def _match_keys(table: DataFrame, rows: DataFrame, key: str, how: str, store: Store) -> DataFrame:
     """Keys too many for Spark to broadcast are packed into bit masks of 64 neighbours each.
 
-    Up to ``MAX_BROADCAST_MASKS`` counted masks are broadcast; only with more is ``table`` shuffled.
+    ``store`` keeps the masks, so the keys are read once however often the result is used. They are
+    broadcast if they pass the size check or number up to ``MAX_BROADCAST_MASKS``; only beyond that
+    is ``table`` shuffled.
     """
     if fits_broadcast(rows):
         return table.join(rows, key, how)
     number = F.col(key).cast("bigint")
     block = F.shiftright(number, 6)
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(number, 64).cast("int"))
-    masks = rows.groupBy(block.alias("_block")).agg(F.bit_or(bit).alias("_mask"))
-    if masks.count() > MAX_BROADCAST_MASKS:
+    masks = store(rows.groupBy(block.alias("_block")).agg(F.bit_or(bit).alias("_mask")))
+    if not fits_broadcast(masks) and masks.count() > MAX_BROADCAST_MASKS:
         return table.join(rows.select(key).distinct(), key, how)
     occurs = (block == F.col("_block")) & (bit.bitwiseAND(F.col("_mask")) != 0)
     return table.join(F.broadcast(masks), occurs, how)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import partial
 
@@ -16,6 +16,7 @@ from reeltally.sources.folders import Folder, TemporaryFolder
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 Target = str | os.PathLike | None
+Store = Callable[[DataFrame], DataFrame]
 
 
 def scratch_folder(spark: SparkSession) -> TemporaryFolder:

@@ -46,7 +46,8 @@ def stream_daily_duration_stats(
         latest = latest_per_key(valid_changes(batch), "rental_id", "change_id")
         with Workspace() as work:
             new = work.store(newer_than(latest, applied, "rental_id", "change_id"))
-            former = apply_changes(in_batch(shop.rental), applied).join(new, "rental_id", "semi")
+            standing = apply_changes(in_batch(shop.rental), applied, work.store)
+            former = standing.join(new, "rental_id", "semi")
             versions = work.store(_weighted(former, -1).union(_weighted(live_rentals(new), 1)))
             moves = _day_totals(_catalogue_of(versions, shop), versions)
             totals = add_totals(days.read(before=label), moves, "rental_day").select(

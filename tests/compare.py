@@ -52,8 +52,17 @@ def shuffled_rows(frame: DataFrame) -> list[float]:
 
 def largest_shuffle(frame: DataFrame) -> int:
     """Run ``frame`` and return the most rows in a shuffle, other than one that fills a cache."""
+    return max(_metrics(frame, "Exchange", "shuffleRecordsWritten"), default=0)
+
+
+def scanned_rows(frame: DataFrame) -> int:
+    """Run ``frame`` and return the rows that it reads from files, without skipped row groups."""
+    return sum(_metrics(frame, "Scan parquet", "numOutputRows"))
+
+
+def _metrics(frame: DataFrame, operator: str, metric: str) -> Iterator[int]:
     frame.collect()
-    largest, nodes = 0, [frame._jdf.queryExecution().executedPlan()]
+    nodes = [frame._jdf.queryExecution().executedPlan()]
     while nodes:
         node = nodes.pop()
         name, children = node.nodeName(), node.children()
@@ -61,10 +70,9 @@ def largest_shuffle(frame: DataFrame) -> int:
             nodes.append(node.executedPlan())
         elif name.endswith("QueryStage"):
             nodes.append(node.plan())
-        elif name == "Exchange":
-            largest = max(largest, node.metrics().apply("shuffleRecordsWritten").value())
+        elif name.strip() == operator:
+            yield node.metrics().apply(metric).value()
         nodes += (children.apply(index) for index in range(children.size()))
-    return largest
 
 
 @contextmanager

period_rollup: shuffle each figure's own columns only

Symptom: The rollup shuffled about three times the size of its input.
Evidence: On 0.09 GB it wrote and read 291 MB of shuffle; 148 MB were rows that carried payment totals by copy and customer, and 37 MB films already repeated for four grains.
Fix: Roll takings, customers and films up apart and repeat rows by grain only after their last large shuffle. Takings pass the lookup joins only if a lookup id repeats, which keeps results the same. No broadcast is forced.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 808 -> 612 s, shuffle 4.00 -> 1.75 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.79 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 670 -> 571 MB; at 6 GB of input CPU 3707 -> 2345 s, shuffle 17.60 -> 10.96 GB, spill 1.55 -> 0.29 GB, read 3.90 -> 4.71 GB, longest task 82 -> 14 s, peak JVM execution memory of a task 1451 -> 1107 MB; with hot keys, at 1 GB of input CPU 676 -> 622 s, shuffle 3.52 -> 1.50 GB, spill 0.02 -> 0.00 GB, read 0.63 -> 0.77 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 1040 -> 704 MB.

@@ -8,16 +8,19 @@ from pyspark.sql import functions as F
 from reeltally.functions.numbers import money, or_zero, percentage, sums
 from reeltally.functions.times import day_of, month_start, week_start
 from reeltally.operators.calendar import fill_gaps, in_periods, timeline
-from reeltally.operators.frames import attach
+from reeltally.operators.frames import attach, count_rows, union_all
+from reeltally.operators.tasks import tasks_for
 from reeltally.plans.lookups import (
     accounts,
+    dated,
     film_rentals,
     is_active,
     rentals_with_payments,
     with_film,
 )
 from reeltally.plans.returns import is_late
-from reeltally.sources.shop import Source, open_shop
+from reeltally.sources.schemas import KEYS
+from reeltally.sources.shop import Shop, Source, open_shop
 
 _GRAINS = ("week", "month", "year", "all")
 _PERIOD = ("grain", "period_start")
@@ -88,46 +91,77 @@ def period_rollup(spark: SparkSession, source: Source) -> DataFrame:
     """Rentals, revenue and exact distinct customers and films by week, month, year and overall.
 
     Rentals are first reduced to the pieces into which weeks and months cut each other. Every period
-    is made of whole pieces, so only those rows are repeated for the four grains.
+    is made of whole pieces, so only those rows are repeated for the four grains. Takings, customers
+    and films are rolled up apart, so that each shuffles only its own columns.
     """
     shop = open_shop(spark, source)
-    piece = F.greatest(week_start("rental_day"), month_start("rental_day")).alias("piece")
-    film_range = [F.min("low_film").alias("low_film"), F.max("high_film").alias("high_film")]
-    customer_pieces = (
-        rentals_with_payments(shop)
-        .transform(with_film, shop, "left")
-        .selectExpr("*", "1 rentals", "film_id low_film", "film_id high_film")
-        .groupBy(piece, "customer_id")
-        .agg(*_takings(), *film_range)
-        .join(accounts(shop), "customer_id", "left")
+    periods = attach(_period_takings(shop), _period_customers(shop), _PERIOD)
+    return attach(periods, _period_films(shop), _PERIOD).select(
+        *_PERIOD,
+        "rentals",
+        money("revenue").alias("revenue"),
+        or_zero("max_paid").alias("max_paid_amount"),
+        or_zero("min_paid").alias("min_paid_amount"),
+        *(or_zero(name).alias(name) for name in ("customers", "films", "multi_film_customers")),
     )
-    several_films = F.col("has_customer") & (F.col("low_film") < F.col("high_film"))
-    periods = (
-        in_periods(customer_pieces, "piece", _GRAINS)
-        .groupBy(*_PERIOD, "customer_id", "has_customer")
-        .agg(*_takings(), *film_range)
+
+
+def _period_takings(shop: Shop) -> DataFrame:
+    rentals = rentals_with_payments(shop).withColumn("rentals", F.lit(1))
+    # A rental counts once per lookup row that it matches, so only repeated ids call for the joins.
+    if _has_repeated_ids(shop, "inventory", "film", "renter"):
+        rentals = with_film(rentals, shop, "left").join(accounts(shop), "customer_id", "left")
+    pieces = rentals.groupBy(_piece()).agg(*_takings())
+    return in_periods(pieces, "piece", _GRAINS).groupBy(*_PERIOD).agg(*_takings())
+
+
+def _period_customers(shop: Shop) -> DataFrame:
+    pieces = (
+        with_film(dated(shop.rental), shop, "left")
+        .groupBy(_piece(), "customer_id")
+        .agg(F.min("film_id").alias("low_film"), F.max("film_id").alias("high_film"))
+        .repartition(_tasks(shop), "customer_id")
+        .join(accounts(shop), "customer_id")
+    )
+    return (
+        in_periods(pieces, "piece", _GRAINS)
+        .groupBy(*_PERIOD, "customer_id")
+        .agg((F.min("low_film") < F.max("high_film")).alias("several_films"))
         .groupBy(*_PERIOD)
         .agg(
-            *_takings(),
-            F.count("has_customer").alias("customers"),
-            F.count_if(several_films).alias("multi_film_customers"),
+            F.count("*").alias("customers"),
+            F.count_if("several_films").alias("multi_film_customers"),
         )
     )
-    films = (
-        in_periods(film_rentals(shop).select(piece, "film_id").distinct(), "piece", _GRAINS)
+
+
+def _period_films(shop: Shop) -> DataFrame:
+    pieces = film_rentals(shop).select(_piece(), "film_id").distinct()
+    # With a film's few pieces in one task, their four-fold repeats are counted without a shuffle.
+    return (
+        in_periods(pieces.repartition(_tasks(shop), "film_id"), "piece", _GRAINS)
         .groupBy(*_PERIOD)
         .agg(F.count_distinct("film_id").alias("films"))
     )
-    return attach(periods, films, _PERIOD).select(
-        *_PERIOD,
-        "rentals",
-        money("revenue").alias("revenue"),
-        or_zero("max_paid").alias("max_paid_amount"),
-        or_zero("min_paid").alias("min_paid_amount"),
-        "customers",
-        or_zero("films").alias("films"),
-        "multi_film_customers",
+
+
+def _has_repeated_ids(shop: Shop, *tables: str) -> bool:
+    ids = union_all(
+        shop.table(name).select(F.lit(name).alias("table"), F.col(KEYS[name]).alias("id"))
+        for name in tables
     )
+    counts = count_rows(ids.dropna().repartition(_tasks(shop), "id"), ["table", "id"], "times")
+    return counts.where("times > 1").count() > 0
+
+
+def _tasks(shop: Shop) -> int:
+    """Set outright, as Spark would merge such narrow rows into few, large hash tables."""
+    configured = int(shop.rental.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(configured, tasks_for(shop.rental))
+
+
+def _piece() -> Column:
+    return F.greatest(week_start("rental_day"), month_start("rental_day")).alias("piece")
 
 
 def _takings() -> list[Column]:

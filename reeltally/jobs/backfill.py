@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from reeltally.functions.times import day_literal
 from reeltally.jobs.applied import AppliedChanges
-from reeltally.jobs.days import rentals_on, report_on, store_days
+from reeltally.jobs.days import IdRange, id_ranges_by_day, rentals_on, report_on, store_days
 from reeltally.jobs.publish import report_table
 from reeltally.jobs.runs import resumable_run
 from reeltally.operators.calendar import distinct_days
@@ -22,11 +22,15 @@ from reeltally.sources.tables import DELETED
 
 
 class _Range(NamedTuple):
-    """Days to store, and the last earlier day with rentals, to which the first is compared."""
+    """Days to store, and the last earlier day with rentals, to which the first is compared.
+
+    ``ids`` spans the rentals of all those days.
+    """
 
     first: date
     last: date
     lead_in: date
+    ids: IdRange
 
 
 def backfill_daily_report(
@@ -55,10 +59,10 @@ def backfill_daily_report(
             label = f"backfill_{run}_{days.first}_{days.last}"
             if not report.has(label):
                 with Workspace() as work:
-                    rentals = rentals_on(shop, _between(days.lead_in, days.last))
+                    rentals = _range_rentals(shop, days)
                     # Changes are laid over the rentals once, not in each pass of the report.
                     rentals = work.store(rentals) if applied.touch_rentals() else rentals
-                    fresh = report_on(spark, shop, rentals)
+                    fresh = report_on(spark, shop, rentals, days.ids)
                     store_days(report, _range_changes(fresh, report.read(), days), label)
     report.serve(view)
     return report.read()
@@ -66,18 +70,30 @@ def backfill_daily_report(
 
 def _yearly_ranges(shop: Shop, stored: DataFrame, first_day: date, last_day: date) -> list[_Range]:
     """Newest first, the years in which there is something to store or to remove."""
-    rented, listed = (distinct_days(rows, "rental_day") for rows in (dated(shop.rental), stored))
+    rented, listed = id_ranges_by_day(shop), distinct_days(stored, "rental_day")
     if None in rented:
         raise DataCheckError("rental_day must be filled, but some rentals have no rental_date")
-    years = {day.year for day in rented + listed if first_day <= day <= last_day}
+    years = {day.year for day in [*rented, *listed] if first_day <= day <= last_day}
     ranges = []
     for year in sorted(years, reverse=True):
         first, last = max(first_day, date(year, 1, 1)), min(last_day, date(year, 12, 31))
         lead_in = max((day for day in rented if day < first), default=first)
-        ranges.append(_Range(first, last, lead_in))
+        ends = {end for day in rented if lead_in <= day <= last for end in rented[day]} - {None}
+        ids = min(ends, default=None), max(ends, default=None)
+        ranges.append(_Range(first, last, lead_in, ids))
     return ranges
 
 
+def _range_rentals(shop: Shop, days: _Range) -> DataFrame:
+    """The rentals of ``days`` and their lead-in.
+
+    The filter on ids drops none of them. It lets the scan skip the row groups of other years,
+    which Spark cannot do by a timestamp without a zone.
+    """
+    in_id_range = F.col("rental_id").between(*days.ids) | F.isnull("rental_id")
+    return rentals_on(shop, _between(days.lead_in, days.last)).where(in_id_range)
+
+
 def _range_changes(fresh: DataFrame, stored: DataFrame, days: _Range) -> DataFrame:
     both = fresh.join(stored.select("rental_day"), "rental_day", "full")
     in_range = both.where(_between(days.first, days.last))

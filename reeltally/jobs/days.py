@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,15 @@ from reeltally.plans.report import daily_report
 from reeltally.sources.shop import Shop
 from reeltally.sources.tables import StoredTable
 
+# The lowest and highest ``rental_id`` of some rentals, both null if none of them has an id.
+IdRange = tuple[int | None, int | None]
+
+
+def id_ranges_by_day(shop: Shop) -> dict[date | None, IdRange]:
+    """Each rental day's range of ids. The calendar, not the data, bounds how many are collected."""
+    days = dated(shop.rental).groupBy("rental_day").agg(F.min("rental_id"), F.max("rental_id"))
+    return {day: (lowest, highest) for day, lowest, highest in days.collect()}
+
 
 def rentals_on(shop: Shop, days: Column) -> DataFrame:
     """The rentals that meet ``days``, a condition on ``rental_day``.
@@ -20,12 +31,15 @@ def rentals_on(shop: Shop, days: Column) -> DataFrame:
     return dated(shop.rental).where(days | F.isnull("rental_day")).select(*shop.rental.columns)
 
 
-def report_on(spark: SparkSession, shop: Shop, rentals: DataFrame) -> DataFrame:
+def report_on(
+    spark: SparkSession, shop: Shop, rentals: DataFrame, ids: IdRange | None = None
+) -> DataFrame:
     """The report on ``rentals``, which are all rentals of some days.
 
     Ids rise with time, so the one range that holds theirs lets the scan skip most other payments.
+    A caller that knows the range passes it as ``ids``, which saves a scan of the rentals.
     """
-    lowest, highest = rentals.agg(F.min("rental_id"), F.max("rental_id")).first()
+    lowest, highest = ids or rentals.agg(F.min("rental_id"), F.max("rental_id")).first()
     payments = shop.payment.where(F.col("rental_id").between(lowest, highest))
     return daily_report(spark, shop.with_tables(rental=rentals, payment=payments))
 

@@ -7,12 +7,14 @@ import pytest
 
 from reeltally import Shop
 from reeltally.jobs.applied import AppliedChanges
+from reeltally.jobs.backfill import backfill_daily_report
 from reeltally.jobs.feed import apply_changes
 from reeltally.jobs.refresh import affected_days
 from reeltally.operators.narrowing import without_keys_of
+from reeltally.plans.report import daily_report
 from reeltally.sources.folders import Folder
 from reeltally.sources.scratch import Workspace
-from tests.compare import rows_of, scanned_rows
+from tests.compare import rows_of, scanned_rows, watching_writes
 from tests.shops import TINY, add_rows, at, write_shop
 
 YEARS = (2022, 2023, 2024)
@@ -86,3 +88,20 @@ def test_empty_batches_add_nothing_to_later_reads(spark, tmp_path):
     assert files[0] == files[1]
     assert applied.over(shop).payment.inputFiles() == shop.payment.inputFiles()
     assert rows_of(applied.over(shop).rental) == TINY["rental"][:5]
+
+
+def test_a_backfill_reads_only_its_year_and_the_day_before(spark, history):
+    read = []
+    with watching_writes(lambda frame: read.append(scanned_rows(frame))):
+        stored = backfill_daily_report(spark, history, None, date(2023, 6, 2), date(2023, 12, 31))
+    # Five passes over the year's rentals, one over its payments, and the small lookups.
+    assert 6 * PER_YEAR <= sum(read) < 7 * PER_YEAR
+    assert [row[1:3] for row in rows_of(stored)] == [*[(143, 0)] * 4, (142, -1), (143, 1)]
+
+
+def test_a_backfill_keeps_rentals_with_null_repeated_and_unordered_ids(spark, tmp_path):
+    odd = [(None, 2023), (None, 2023), (None, 2024), (1, 2024), (-5, 2024), (2**62, 2024)]
+    rentals = [(rental_id, datetime(year, 1, 2), None, 10, 1, 1) for rental_id, year in odd]
+    shop = write_shop(tmp_path, TINY)
+    add_rows(shop, rental=rentals, payment=[(9, 2**62, Decimal("7.00"), 1, None)])
+    assert rows_of(backfill_daily_report(spark, shop)) == rows_of(daily_report(spark, shop))
